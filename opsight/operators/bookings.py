@@ -1,0 +1,86 @@
+"""The application table `shop.bookings`, of which the fleet holds copies.
+
+Logs and scripts carry its rows as *images*: arrays with the text of each column, in table order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from opsight.functions.text import ColumnOrName, column, extract
+from opsight.functions.times import parse_time
+
+SCHEMA_NAME = "shop"
+TABLE_NAME = "bookings"
+
+COLUMN_TYPES = {
+    "booking_id": "bigint",
+    "customer_id": "bigint",
+    "venue_id": "bigint",
+    "status": "string",
+    "amount": "decimal(12,2)",
+    "note": "string",
+    "created_at": "timestamp",
+}
+COLUMNS = list(COLUMN_TYPES)
+VALUE_COLUMNS = COLUMNS[1:]
+ID_COLUMNS = ["booking_id", "customer_id", "venue_id"]
+NUMBER_COLUMNS = [*ID_COLUMNS, "amount"]
+BOOKING = ["instance_id", "booking_id"]
+
+_NUMBER_SHAPES = {
+    "bigint": r"\A[-+]?[0-9]+\z",
+    "decimal(12,2)": r"\A[-+]?[0-9]{1,10}(?:\.[0-9]{1,2})?\z",
+}
+
+
+def is_bookings() -> Column:
+    """Whether the columns `schema_name` and `table_name` name this table."""
+    return (F.col("schema_name") == SCHEMA_NAME) & (F.col("table_name") == TABLE_NAME)
+
+
+def parse_value(name: str, text: ColumnOrName) -> Column:
+    """The text as a value of the named column; null if it does not fit without loss."""
+    data_type = COLUMN_TYPES[name]
+    if data_type in _NUMBER_SHAPES:
+        return extract(text, _NUMBER_SHAPES[data_type], 0).try_cast(data_type)
+    return parse_time(text) if data_type == "timestamp" else column(text)
+
+
+def parse_image(image: ColumnOrName) -> Column:
+    """An image as a typed struct; null if a value is missing or unfit, or the key is null."""
+    texts = [F.get(image, i) for i in range(len(COLUMNS))]
+    values = [parse_value(name, text).alias(name) for name, text in zip(COLUMNS, texts)]
+    fits = (F.size(image) == len(COLUMNS)) & texts[0].isNotNull()
+    for text, value in zip(texts, values):
+        fits &= text.isNull() | value.isNotNull()
+    return F.when(fits, F.struct(*values))
+
+
+def to_image() -> Column:
+    """The table's columns as an image. Equal values give equal text, and nothing is lost."""
+    return F.array(*(F.col(name).cast("string") for name in COLUMNS))
+
+
+def from_image(image: ColumnOrName) -> Column:
+    """The typed struct of an image made by `to_image`; null for null."""
+    values = [
+        F.get(image, i).cast(data_type).alias(name)
+        for i, (name, data_type) in enumerate(COLUMN_TYPES.items())
+    ]
+    return F.when(column(image).isNotNull(), F.struct(*values))
+
+
+def stored_rows(latest: DataFrame, *extra: str) -> DataFrame:
+    """The bookings that exist according to `latest`, which has a `row` struct or null per key."""
+    return latest.where(F.col("row").isNotNull()).select("instance_id", "row.*", *extra)
+
+
+def overlay(bookings: DataFrame, latest: DataFrame) -> DataFrame:
+    """The table after each key in `latest` was set to its `row`, or removed where that is null.
+
+    Any further columns of `bookings` are taken from `latest` as well.
+    """
+    extra = [name for name in bookings.columns if name not in ("instance_id", *COLUMNS)]
+    return bookings.join(latest, BOOKING, "left_anti").unionByName(stored_rows(latest, *extra))

@@ -1,0 +1,55 @@
+"""Streams of engine status dumps. A dump may arrive again at any later time."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from opsight.operators.monitoring import transactions
+from opsight.operators.monitoring.engine_status import DUMP
+from opsight.plans.engine_status import record_new_errors
+from opsight.session import materialize
+from opsight.sources.store import Store, Transaction
+from opsight.streaming.inbox import follow, read_inbox
+
+_ERRORS = """
+    instance_id bigint, section_name string, sampled_at timestamp, error_stamp string,
+    details string"""
+_ALERTS = """
+    instance_id bigint, sampled_at timestamp, alert string, transactions bigint,
+    worst_trx_id string"""
+
+
+def stream_engine_errors(
+    spark: SparkSession, inbox: str, out: str, *, every: str | None = None
+) -> DataFrame:
+    """Append new deadlocks and foreign key errors to `errors` as dumps arrive in time order."""
+    store = Store(spark, out)
+
+    def record(change: Transaction, batch: DataFrame) -> None:
+        record_new_errors(store, change, batch)
+
+    follow(read_inbox(spark, inbox, "status_dumps"), store, "errors", record, every=every)
+    return store.read("errors", _ERRORS)
+
+
+def stream_transaction_alerts(
+    spark: SparkSession, inbox: str, out: str, *, every: str | None = None
+) -> DataFrame:
+    """Append `alerts` on critical and waiting transactions as dumps arrive, in any order.
+
+    However late a repeat comes, it is recognized by the stored alerts. Only those from the batch's
+    earliest time on are read.
+    """
+    store = Store(spark, out)
+
+    def raise_alerts(change: Transaction, batch: DataFrame) -> None:
+        found = materialize(transactions.alerts(batch))
+        earliest = found.agg(F.unix_micros(F.min("sampled_at"))).first()[0]
+        if earliest is not None:
+            recent = F.col("sampled_at") >= F.timestamp_micros(F.lit(earliest))
+            raised = store.read("alerts", _ALERTS).where(recent)
+            change.append("alerts", found.join(raised, DUMP, "left_anti"))
+
+    follow(read_inbox(spark, inbox, "status_dumps"), store, "alerts", raise_alerts, every=every)
+    return store.read("alerts", _ALERTS)

@@ -1,0 +1,63 @@
+"""The inbox that streams read, and the loop that commits each micro-batch exactly once.
+
+An inbox is a folder of *deliveries*: subfolders of Parquet files. A producer writes one under a
+name that starts with an underscore, which Spark ignores, and renames it when it is complete. A
+stream thus sees a delivery whole or not at all.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from opsight.session import use_utc
+from opsight.sources.files import Files
+from opsight.sources.fleet import SCHEMAS
+from opsight.sources.store import Store, Transaction
+
+
+def deliver(rows: DataFrame, inbox: str) -> None:
+    """Put the rows in the inbox as one delivery."""
+    name = uuid.uuid4().hex
+    rows.write.parquet(f"{inbox}/_{name}")
+    Files(rows.sparkSession).rename(f"{inbox}/_{name}", f"{inbox}/{name}")
+
+
+def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """The deliveries as a stream with the declared schema of a fleet table."""
+    use_utc(spark)
+    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
+
+
+def follow(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    handle: Callable[[Transaction, DataFrame], None],
+    *,
+    every: str | None = None,
+    mode: str = "append",
+) -> None:
+    """Pass each micro-batch to `handle`, within a transaction of its own.
+
+    Without `every`, this returns once all deliveries are processed, and the next call resumes from
+    the progress saved under `name`. With an interval such as "10 seconds", it keeps polling.
+
+    Spark repeats a batch after a crash. The commit carries the batch number, so a batch that was
+    already committed is only read, which restores any state that Spark keeps for the stream.
+    """
+    progress = f"{name}_batch"
+
+    def commit(batch: DataFrame, batch_no: int) -> None:
+        if batch_no <= store.note(progress, -1):
+            batch.write.save(format="noop", mode="append")
+            return
+        with store.transaction() as change:
+            handle(change, batch)
+            change.set_note(progress, batch_no)
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(commit).outputMode(mode).trigger(**trigger)
+    writer.start(checkpointLocation=f"{store.root}/_streams/{name}").awaitTermination()
