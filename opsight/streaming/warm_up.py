@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass
 from functools import partial
 
 import pandas as pd
@@ -19,8 +19,9 @@ from opsight.sources.store import Store, Transaction
 from opsight.streaming.inbox import follow, read_inbox
 
 _UNFINISHED = "unfinished"
-_STATE = "started bigint, micros bigint, sample_no bigint, reading bigint, streak int, outcome string"
-_OUTPUT = "instance_id bigint, run_id bigint, outcome string, sample_no bigint, micros bigint"
+_STATE = """
+    started bigint, micros bigint, sample_no bigint, reading bigint, streak int, outcome string"""
+_OUTPUT = f"instance_id bigint, run_id bigint, {_STATE}"
 
 
 def stream_buffer_warm(
@@ -85,7 +86,7 @@ def _advance(
             series.observe(rule, micros, reading)
     if series.sample_no > seen:
         state.update(astuple(series))
-        yield pd.DataFrame([(*key, series.outcome, series.sample_no, series.micros)])
+        yield pd.DataFrame([dict(zip(SERIES, key)) | asdict(series)])
 
 
 def _until_timeout(chunks: Iterator[pd.DataFrame], timeout_micros: int) -> pd.DataFrame:
