@@ -16,7 +16,7 @@ from opsight.functions.formats import abbreviate, duration_text, size_text
 from opsight.functions.text import concat, non_empty
 from opsight.functions.times import seconds_between
 from opsight.operators.joins import attach
-from opsight.operators.ordered import position, running_max, scan
+from opsight.operators.ordered import OrderedGroups, position, running_max
 
 FULL, INCREMENTAL, DUMP, LOGS = 0, 1, 2, 3
 LEVEL_NAMES = ["full", "incr", "dump"]
@@ -26,6 +26,7 @@ PHYSICAL_TOOLS = ("mariabackup", "xtrabackup")
 
 _NO_FILTER = "cat"
 _VERSION_WIDTH = 20
+_SECRET_COLUMNS = ("cryptkey", "kubernetes_bucket_secret")
 
 
 def successful(backups: DataFrame, *levels: int) -> DataFrame:
@@ -50,13 +51,22 @@ def with_activity(backups: DataFrame, instances: DataFrame) -> DataFrame:
     )
 
 
-def with_list_position(backups: DataFrame) -> DataFrame:
-    """Number each instance's backups from 1, newest first."""
-    newest_first = position(backward=True)
-    numbered = scan(backups, ["instance_id"], ["start_time", "uuid"], list_position=newest_first)
+def in_start_order(backups: DataFrame, *ahead: str) -> OrderedGroups:
+    """Each instance's backups in start order, or first by the columns named."""
+    return OrderedGroups.of(backups, ["instance_id"], [*ahead, "start_time", "uuid"])
+
+
+def _listed(rows: DataFrame, groups: OrderedGroups) -> DataFrame:
+    """Number each instance's rows from 1, last first."""
+    numbered = groups.scan(rows, list_position=position(backward=True))
     return numbered.withColumn("list_position", F.col("list_position").cast("int"))
 
 
+def raw_listing(backups: DataFrame) -> DataFrame:
+    """The inventory, newest first, with every column but the secrets."""
+    return _listed(backups.drop(*_SECRET_COLUMNS), in_start_order(backups))
+
+
 def readable_listing(backups: DataFrame, instances: DataFrame) -> DataFrame:
     """The inventory with levels, durations, sizes and status in words."""
     ended = F.col("end_time") >= F.col("start_time")
@@ -70,7 +80,7 @@ def readable_listing(backups: DataFrame, instances: DataFrame) -> DataFrame:
         "dump_info": F.when(F.col("level") == DUMP, F.col("dumplist")),
     }
     described = with_activity(backups, instances).withColumns(texts)
-    listed = with_list_position(described.select("uuid", "instance_id", "start_time", *texts))
+    listed = _listed(described, in_start_order(backups))
     return listed.select("uuid", "instance_id", "list_position", *texts)
 
 
@@ -85,19 +95,9 @@ def point_in_time_listing(backups: DataFrame, instances: DataFrame) -> DataFrame
         "point_in_time": F.col("binlog_last_ts"),
         "status_text": _status_text(),
     }
-    # Backups without a point in time sort by their start, and so still spread over many blocks.
-    order = ["has_point", "sort_time", "start_time", "uuid"]
-    described = (
-        with_activity(backups, instances)
-        .withColumns(texts)
-        .withColumn("has_point", F.col("point_in_time").isNotNull())
-        .withColumn("sort_time", F.coalesce("point_in_time", "start_time"))
-        .select("instance_id", *order, *texts)
-    )
-    listed = scan(
-        described, ["instance_id"], order, cut="sort_time", list_position=position(backward=True)
-    )
-    return listed.select("uuid", "instance_id", F.col("list_position").cast("int"), *texts)
+    described = with_activity(backups, instances).withColumns(texts)
+    listed = _listed(described, in_start_order(backups, "binlog_last_ts"))
+    return listed.select("uuid", "instance_id", "list_position", *texts)
 
 
 def _status_text() -> Column:
@@ -145,8 +145,7 @@ def since_last_full(backups: DataFrame) -> DataFrame:
     recent = attach(backups, last_fulls, ["instance_id"], spread="uuid").where(
         F.col("last_full").isNull() | (start_order() >= F.col("last_full"))
     )
-    listed = with_list_position(recent.select("instance_id", *columns))
-    return listed.select("instance_id", "list_position", *columns)
+    return _listed(recent, in_start_order(backups)).select("instance_id", "list_position", *columns)
 
 
 def freshness(instances: DataFrame, backups: DataFrame, today: date) -> DataFrame:
@@ -184,9 +183,9 @@ def log_gaps(backups: DataFrame) -> DataFrame:
         .groupBy("instance_id", first)
         .agg(F.max("last").alias("last"), F.min(start_order())["uuid"].alias("next_uuid"))
     )
-    reach = running_max("last", inclusive=False)
     return (
-        scan(ranges, ["instance_id"], ["first"], width=10_000, covered=reach)
+        OrderedGroups.of(backups, ["instance_id"], ["first"])
+        .scan(ranges, covered=running_max("last", inclusive=False))
         .where(first - 1 > covered)
         .select(
             "instance_id",

@@ -118,7 +118,7 @@ def layered_deltas(changes: DataFrame, today: date) -> DataFrame:
     A change counts at the latest commit time seen up to it, which keeps the layers in log order
     when a clock steps back.
     """
-    timed = scan(changes, ["instance_id"], LOG_ORDER, cut="line_no", time=running_max("commit_at"))
+    timed = scan(changes, ["instance_id"], LOG_ORDER, time=running_max("commit_at"))
     hourly = F.col("time") >= instant(today)
     start = F.when(hourly, F.date_trunc("hour", "time")).otherwise(F.date_trunc("day", "time"))
     layers = {"layer": F.when(hourly, "hourly").otherwise("daily"), "layer_start": start}

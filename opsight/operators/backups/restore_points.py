@@ -14,7 +14,7 @@ from opsight.functions.times import parse_time
 from opsight.operators.backups.inventory import FULL, INCREMENTAL, LOGS, start_order, successful
 from opsight.operators.backups.runs import LOG_TOOL
 from opsight.operators.joins import attach, least_from, stack
-from opsight.operators.ordered import Measure, last_seen, position, running_max, scan
+from opsight.operators.ordered import OrderedGroups, last_seen, position, running_max
 from opsight.session import materialize
 
 REQUEST = ["instance_id", "request_no"]
@@ -156,21 +156,18 @@ def check_all(requests: DataFrame, backups: DataFrame) -> DataFrame:
 def plan_chains(checked: DataFrame, backups: DataFrame) -> DataFrame:
     """The steps of each request found: its full, incrementals up to the point, then log backups."""
     is_logs = F.col("level") == LOGS
-    pieces = _candidate_pieces(checked.where(F.col("outcome") == FOUND), backups)
-    before_point = _scan_steps(pieces, passed=running_max("beyond")).where(is_logs | ~F.col("passed"))
+    pieces = materialize(_candidate_pieces(checked.where(F.col("outcome") == FOUND), backups))
+    chains = OrderedGroups.of(pieces, REQUEST, ["level", "start_time", "uuid"])
+    taken = chains.scan(pieces, passed=running_max("beyond")).where(is_logs | ~F.col("passed"))
     # Log backups that end before the last restored copy have nothing to add to it.
     resume_at = last_seen(F.when(~is_logs, F.struct("last_number")))
-    needed = _scan_steps(materialize(before_point), resume_at=resume_at).where(
+    needed = chains.scan(taken, resume_at=resume_at).where(
         ~is_logs | (F.col("last_number") >= F.col("resume_at.last_number"))
     )
-    numbered = _scan_steps(needed, step_no=position())
+    numbered = chains.scan(needed, step_no=position())
     return numbered.select(*REQUEST, F.col("step_no").cast("int"), "uuid", "level")
 
 
-def _scan_steps(pieces: DataFrame, **measures: Measure) -> DataFrame:
-    return scan(pieces, REQUEST, ["level", "start_time", "uuid"], cut="start_time", **measures)
-
-
 def _candidate_pieces(found: DataFrame, backups: DataFrame) -> DataFrame:
     """Each request's full and those of its pieces that the request's target does not rule out."""
     level, has_point = F.col("level"), F.col("point").isNotNull()

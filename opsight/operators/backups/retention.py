@@ -14,11 +14,12 @@ from opsight.operators.backups.inventory import (
     FULL,
     INCREMENTAL,
     LOGS,
+    in_start_order,
     start_order,
     with_activity,
 )
 from opsight.operators.joins import attach
-from opsight.operators.ordered import running_sum, scan
+from opsight.operators.ordered import running_sum
 
 _SUNDAY = 1
 
@@ -40,9 +41,7 @@ def expire(backups: DataFrame, instances: DataFrame, now: datetime, days: int) -
     action = F.when(expired, "expired").when(F.col("orphaned"), "cascaded").otherwise("kept")
     freed_bytes = F.coalesce(F.when(action != "kept", F.col("backup_size")), F.lit(0))
     linked = attach(judged, expired_fulls, ["ref_full_backup"], spread="uuid")
-    numbered = scan(
-        linked, ["instance_id"], ["start_time", "uuid"], turn=running_sum(expired.cast("int"))
-    )
+    numbered = in_start_order(backups).scan(linked, turn=running_sum(expired.cast("int")))
     return numbered.select(
         "uuid",
         "instance_id",

@@ -21,7 +21,7 @@ from opsight.operators.backups.inventory import (
 )
 from opsight.operators.joins import attach
 from opsight.operators.logs.binlog import with_header_fields
-from opsight.operators.logs.lines import FILE, LINE, scan_files
+from opsight.operators.logs.lines import FILE, LINE, in_line_order
 from opsight.operators.logs.positions import locate_gtids
 from opsight.operators.ordered import position
 
@@ -91,7 +91,8 @@ def log_outcomes(lines: DataFrame) -> DataFrame:
     has_coordinate = F.col("coordinate").isNotNull() & (from_end <= _COORDINATE_TAIL)
     completed_on = F.try_to_timestamp(extract("stamp", "[0-9]{6}", 0), F.lit("yyMMdd"))
     return (
-        scan_files(parsed, from_end=position(backward=True))
+        in_line_order(lines)
+        .scan(parsed, from_end=position(backward=True))
         .groupBy(*FILE)
         .agg(
             F.bool_or(F.col("says_ok") & (from_end <= _SUCCESS_TAIL)).alias("succeeded"),

@@ -64,6 +64,8 @@ def _as_of(
         probes.withColumn("_tie", F.lit(marks_first)),
         marks.select(*by, at, value, F.lit(not marks_first).alias("_tie")).dropna(),
     )
-    matched = scan(merged, by, [at, "_tie"], **{value: measure})
+    # The remaining columns tell apart the probes, and the marks, that lie at the same place.
+    others = [name for name in merged.columns if name not in (*by, at, "_tie")]
+    matched = scan(merged, by, [at, "_tie", *others], **{value: measure})
     found = F.when(F.col(at).isNotNull(), F.col(value)).alias(value)
     return matched.where(F.col("_tie") == marks_first).select(*probes.columns, found)

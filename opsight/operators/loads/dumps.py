@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from opsight.functions.lists import collect_in_order, or_empty
 from opsight.functions.literals import LITERAL, decode
 from opsight.functions.text import extract, extract_all, extract_number
-from opsight.operators.logs.lines import FILE, LINE, scan_files
-from opsight.operators.ordered import last_seen, next_seen, position, scan
+from opsight.operators.logs.lines import FILE, LINE, in_line_order
+from opsight.operators.ordered import OrderedGroups, last_seen, next_seen, position
 
 DEFINITION = [*FILE, "start_line"]
 
@@ -47,7 +47,8 @@ def definition_lines(lines: DataFrame) -> DataFrame:
     leaves_open = F.when(F.col("closes"), False).when(starts, True)
     comes_to_end = F.when(starts, False).when(F.col("closes"), True)
     return (
-        scan_files(
+        in_line_order(lines)
+        .scan(
             parsed,
             owner=last_seen("start"),
             was_open=last_seen(leaves_open, inclusive=False),
@@ -112,8 +113,8 @@ def column_lines(parts: DataFrame) -> DataFrame:
 
 def schema_catalog(parts: DataFrame) -> DataFrame:
     """The columns of all definitions, numbered within their table."""
-    numbered = scan(column_lines(parts).drop("line"), DEFINITION, ["line_no"], ordinal=position())
-    return numbered.select(
+    tables = OrderedGroups.of(parts, DEFINITION, ["line_no"])
+    return tables.scan(column_lines(parts), ordinal=position()).select(
         *LINE,
         "table_name",
         "column_name",

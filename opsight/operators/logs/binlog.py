@@ -14,8 +14,8 @@ from opsight.functions.literals import decode
 from opsight.functions.text import extract, extract_number, skip_chars
 from opsight.functions.times import LOG_TIME, parse_log_time, seconds_between
 from opsight.operators.joins import attach
-from opsight.operators.logs.lines import FILE, LINE, scan_files
-from opsight.operators.ordered import last_seen, lead, next_seen
+from opsight.operators.logs.lines import FILE, LINE, in_line_order
+from opsight.operators.ordered import OrderedGroups, last_seen, lead, next_seen
 
 # Lines as the log decoder prints them.
 OPENING_LINES = ("BEGIN", "START TRANSACTION")
@@ -82,7 +82,8 @@ def events(lines: DataFrame) -> DataFrame:
     )
     statement = F.when(F.col("kind") == "Rows_query", F.col("next_comment"))
     return (
-        scan_files(parsed, pos=last_seen("offset"), next_comment=lead("comment"))
+        in_line_order(lines)
+        .scan(parsed, pos=last_seen("offset"), next_comment=lead("comment"))
         .where(F.col("event_time").isNotNull())
         .select(*LINE, "pos", *fields, statement.alias("statement_text"))
     )
@@ -93,9 +94,9 @@ def row_changes(lines: DataFrame) -> DataFrame:
 
     A change is committed if the next opening, commit or rollback line of its file is a commit.
     """
-    outcome = F.col("outcome")
+    files, outcome = in_line_order(lines), F.col("outcome")
     return (
-        scan_files(_changes_and_boundaries(lines), outcome=next_seen("boundary"))
+        files.scan(_changes_and_boundaries(lines, files), outcome=next_seen("boundary"))
         .where(F.col("change").isNotNull())
         .select(
             *LINE,
@@ -109,7 +110,7 @@ def row_changes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _changes_and_boundaries(lines: DataFrame) -> DataFrame:
+def _changes_and_boundaries(lines: DataFrame, files: OrderedGroups) -> DataFrame:
     """One row per row change, images assembled, and one per line that opens or ends a transaction.
 
     Every line is grouped with its anchor: the nearest line, at or before it, that is no inner line
@@ -136,7 +137,7 @@ def _changes_and_boundaries(lines: DataFrame) -> DataFrame:
 
     is_anchor = change.isNotNull() | ~F.col("in_change")
     wanted = change.isNotNull() | F.col("committed").isNotNull()
-    placed = scan_files(
+    placed = files.scan(
         parsed,
         anchor=last_seen(F.when(is_anchor, F.col("line_no"))),
         wanted=last_seen(F.when(is_anchor, wanted)),
@@ -176,7 +177,7 @@ def long_transactions(lines: DataFrame, min_secs: int = 1) -> DataFrame:
         event_offset().alias("offset"),
         F.when(line.isin(*OPENING_LINES), True).when(line == COMMIT_LINE, False).alias("opens"),
     )
-    placed = scan_files(
+    placed = in_line_order(lines).scan(
         parsed,
         begin_line=last_seen(F.when(opens, line_no)),
         was_open=last_seen(opens, inclusive=False),
@@ -207,7 +208,7 @@ def transaction_texts(lines: DataFrame, starts: DataFrame) -> DataFrame:
     """
     commit_line = F.when(F.col("line") == COMMIT_LINE, F.col("line_no"))
     wanted = attach(lines, starts.select(*FILE).distinct(), FILE, spread="line_no", how="semi")
-    placed = scan_files(wanted, commit_line=next_seen(commit_line))
+    placed = in_line_order(lines).scan(wanted, commit_line=next_seen(commit_line))
     spans = (
         placed.withColumn("pos", event_offset())
         .join(starts, [*FILE, "pos"], "semi")

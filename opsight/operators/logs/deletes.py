@@ -11,7 +11,7 @@ from opsight.functions.text import extract_number
 from opsight.functions.times import from_unix_seconds, instant
 from opsight.operators.joins import attach
 from opsight.operators.logs.binlog import row_changes, with_header_fields
-from opsight.operators.logs.lines import FILE, LINE, listed_logs, scan_files
+from opsight.operators.logs.lines import FILE, LINE, in_line_order, listed_logs
 from opsight.operators.ordered import last_seen, running_min, running_sum
 
 SETTLE_MINUTES = 10
@@ -43,7 +43,7 @@ def tracked_deletes(lines: DataFrame, instances: DataFrame) -> DataFrame:
     next table map. Comments raise a counter and table maps lower it, though never below zero. A
     map therefore pairs unless it takes the unclipped sum to a new low.
     """
-    line, step = F.col("line"), F.col("step")
+    files, line, step = in_line_order(lines), F.col("line"), F.col("step")
     has_condition = _is_delete_comment() & line.rlike(_CONDITION)
     parsed = with_header_fields(deletion_lines(lines)).select(
         *LINE,
@@ -54,14 +54,14 @@ def tracked_deletes(lines: DataFrame, instances: DataFrame) -> DataFrame:
         F.when(has_condition, F.regexp_extract(line, _CONDITION, 1)).alias("where_condition"),
         from_unix_seconds(extract_number(line, _SET_TIMESTAMP)).alias("event_date"),
     )
-    maps = scan_files(
+    maps = files.scan(
         parsed,
         balance=running_sum(step),
         where_condition=last_seen("where_condition"),
         event_date=last_seen("event_date"),
     ).where(step == -1)
     paired = (
-        scan_files(maps, lowest=running_min("balance", inclusive=False))
+        files.scan(maps, lowest=running_min("balance", inclusive=False))
         .where(F.col("balance") >= F.least("lowest", F.lit(0)))
         .withColumn("tracked_name", _tracked_name())
     )

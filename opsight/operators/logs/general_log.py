@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from opsight.functions.lists import join_in_order
 from opsight.functions.text import NON_SPACE, extract, extract_number, non_empty, skip_chars
 from opsight.functions.times import LOG_TIME, parse_log_time
-from opsight.operators.logs.lines import FILE, LINE, scan_files
-from opsight.operators.ordered import last_seen, position, scan
+from opsight.operators.logs.lines import FILE, LINE, in_line_order
+from opsight.operators.ordered import OrderedGroups, last_seen, position
 
 # The command follows the first 8 characters of a header, or the first 22 if it has a time.
 _HEADER = r"(?s)\A(?:.{2}|.{16})(.{6}) (Query|Connect|Quit|Init DB)\t?"
@@ -38,29 +38,26 @@ def split_by_thread(lines: DataFrame) -> DataFrame:
     Lines before a file's first header belong to no known thread and are dropped.
     """
     parsed = _with_header_fields(lines).select(*LINE, "thread_id", "line")
-    owned = scan_files(parsed, thread_id=last_seen("thread_id")).dropna(subset=["thread_id"])
-    numbered = scan(
-        owned,
-        ["instance_id", "thread_id"],
-        ["file_name", "line_no"],
-        cut="line_no",
-        thread_line_no=position(),
-    )
+    owned = in_line_order(lines).scan(parsed, thread_id=last_seen("thread_id"))
+    instances = OrderedGroups.of(lines, ["instance_id"], ["file_name", "line_no"])
+    threads = instances.split_by("thread_id")
+    numbered = threads.scan(owned.dropna(subset=["thread_id"]), thread_line_no=position())
     return numbered.select(*LINE, "thread_id", "thread_line_no", "line")
 
 
 def records(lines: DataFrame) -> DataFrame:
     """One row per record, with its whole argument and the last time that its file had printed."""
+    return _assemble(lines, in_line_order(lines))
+
+
+def _assemble(lines: DataFrame, files: OrderedGroups) -> DataFrame:
+    record = F.when(F.col("header").isNotNull(), F.struct("line_no", "thread_id", "command"))
+    text = skip_chars("line", F.coalesce(F.length("header"), F.lit(0)))
     parsed = _with_header_fields(lines).select(
-        *LINE,
-        F.when(F.col("header").isNotNull(), F.struct("line_no", "thread_id", "command")).alias(
-            "record"
-        ),
-        "logged_at",
-        skip_chars("line", F.coalesce(F.length("header"), F.lit(0))).alias("text"),
+        *LINE, record.alias("record"), "logged_at", text.alias("text")
     )
     return (
-        scan_files(parsed, record=last_seen("record"), logged_at=last_seen("logged_at"))
+        files.scan(parsed, record=last_seen("record"), logged_at=last_seen("logged_at"))
         .where(F.col("record").isNotNull())
         .groupBy(*FILE, "record", "logged_at")
         .agg(join_in_order("text", "line_no").alias("argument"))
@@ -68,19 +65,19 @@ def records(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_session(log_records: DataFrame) -> DataFrame:
-    """Add the user and current schema of each record's thread, as known within its file.
+def session_records(lines: DataFrame) -> DataFrame:
+    """The `records` with the user and current schema of their thread, as known within its file.
 
     A login sets both, a refused login clears both, and `Init DB` switches the schema.
     """
+    files = in_line_order(lines)
+    log_records = _assemble(lines, files)
     command = F.col("command")
     user = extract("argument", _LOGIN, 1).alias("name")
     schema = F.when(command == "Connect", extract("argument", _LOGIN, 2))
     schema = schema.otherwise(non_empty("argument")).alias("name")
-    sessions = scan(
+    sessions = files.split_by("thread_id").scan(
         log_records,
-        [*FILE, "thread_id"],
-        ["line_no"],
         login=last_seen(F.when(command == "Connect", F.struct(user))),
         schema=last_seen(F.when(command.isin("Connect", "Init DB"), F.struct(schema))),
     )

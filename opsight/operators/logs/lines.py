@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from opsight.functions.coordinates import log_number
 from opsight.functions.text import extract
-from opsight.operators.ordered import Measure, scan
+from opsight.operators.ordered import OrderedGroups
 
 FILE = ["instance_id", "file_name"]
 LINE = [*FILE, "line_no"]
 
 
-def scan_files(lines: DataFrame, **measures: Measure) -> DataFrame:
-    """Add running values per file in line order. Lines that were shipped twice count once."""
-    return scan(lines, FILE, ["line_no"], **measures)
+def in_line_order(lines: DataFrame) -> OrderedGroups:
+    """The files of these lines, for running values from line to line."""
+    return OrderedGroups.of(lines, FILE, ["line_no"])
 
 
 def listed_logs(listings: DataFrame, day: date) -> DataFrame:

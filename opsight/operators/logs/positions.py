@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from opsight.functions.coordinates import file_order, log_number
 from opsight.operators.joins import greatest_up_to
 from opsight.operators.logs.binlog import headers, with_header_fields
-from opsight.operators.logs.lines import FILE, LINE, scan_files
+from opsight.operators.logs.lines import FILE, LINE, in_line_order
 from opsight.operators.ordered import next_seen, position, running_max, scan
 from opsight.session import materialize
 
@@ -43,7 +43,7 @@ def locate_gtids(targets: DataFrame, lines: DataFrame) -> DataFrame:
     line = F.col("line")
     ids = with_header_fields(lines.where(line.contains("\tGTID ") | line.contains("\tXid = ")))
     sequence = F.substring_index("gtid", "-", -1).try_cast("bigint").alias("sequence")
-    gtids = scan_files(ids.select(*LINE, sequence, "xid"), xid=next_seen("xid"))
+    gtids = in_line_order(lines).scan(ids.select(*LINE, sequence, "xid"), xid=next_seen("xid"))
     gtids = materialize(gtids.dropna(subset=["sequence"]))
     commits = gtids.groupBy(*FILE, "sequence").agg(F.min_by("xid", "line_no").alias("xid"))
     return (
@@ -55,7 +55,7 @@ def locate_gtids(targets: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _with_file_holding(targets: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
     """Add the instance's last file whose first id is at most the target's."""
-    files = (
+    files = materialize(
         ids.groupBy(*FILE)
         .agg(F.min_by(id_column, "line_no").alias(id_column))
         .withColumn("file", file_order())
@@ -70,7 +70,7 @@ def locate_times(targets: DataFrame, lines: DataFrame) -> DataFrame:
     A replay reads files in order and stops at the first that starts later, even if the clock
     stepped back in a file after it.
     """
-    starts = (
+    starts = materialize(
         headers(lines, "Start: binlog")
         .groupBy(*FILE)
         .agg(F.min_by("event_time", "line_no").alias("file_start"))

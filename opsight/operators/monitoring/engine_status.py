@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from opsight.functions.text import extract, extract_all, extract_number, non_empty, words
 from opsight.operators.joins import attach
-from opsight.operators.ordered import lag, scan
+from opsight.operators.ordered import OrderedGroups, lag
 
 DUMP = ["instance_id", "sampled_at"]
 BLOCK = [*DUMP, "block_no"]
@@ -167,7 +167,8 @@ def new_errors(sections: DataFrame, last_seen: DataFrame) -> DataFrame:
         F.col("seen_at").isNull() | (F.col("sampled_at") > F.col("seen_at"))
     )
     return (
-        scan(fresh, SECTION, ["sampled_at"], previous=lag("error_stamp"))
+        OrderedGroups.of(sections, SECTION, ["sampled_at"])
+        .scan(fresh, previous=lag("error_stamp"))
         .where(~F.col("error_stamp").eqNullSafe(F.coalesce("previous", "seen_stamp")))
         .select(*sections.columns)
     )

@@ -19,9 +19,9 @@ QUANTILE_ACCURACY = 10_000
 
 
 def completed_requests(probes: DataFrame, *extra: str) -> DataFrame:
-    """Each request that did not fail, once. Works on streams too."""
+    """The requests that did not fail. Repeats stay."""
     columns = [*REQUEST, "elapsed_us", "size_bytes", *extra]
-    return probes.where(F.col("elapsed_us").isNotNull()).select(*columns).distinct()
+    return probes.where(F.col("elapsed_us").isNotNull()).select(*columns)
 
 
 def statistics() -> list[Column]:
@@ -53,10 +53,13 @@ def per_batch(probes: DataFrame, batch_size: int = 100) -> DataFrame:
 
 def per_period(probes: DataFrame, period: str = "1 minute") -> DataFrame:
     """Statistics per device and period of the clock. Works on streams too."""
-    periods = completed_requests(probes).groupBy(*DEVICE, F.window("issued_at", period))
-    summary = periods.agg(*statistics())
-    return summary.withColumn("window", F.col("window.start")).withColumnRenamed(
-        "window", "window_start"
+    return (
+        completed_requests(probes)
+        .distinct()
+        .groupBy(*DEVICE, F.window("issued_at", period))
+        .agg(*statistics())
+        .withColumn("window", F.col("window.start"))
+        .withColumnRenamed("window", "window_start")
     )
 
 
@@ -65,6 +68,7 @@ def per_array(probes: DataFrame) -> DataFrame:
     levels = [["instance_id", "volume_group", "device"][:depth] for depth in (1, 2, 3)]
     summary = (
         completed_requests(probes, "volume_group")
+        .distinct()
         .fillna({"volume_group": NO_GROUP})
         .groupingSets(levels, *levels[-1])
         .agg(*statistics())
@@ -88,6 +92,7 @@ def fleet_percentiles(probes: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("elapsed_us", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         completed_requests(probes)
+        .distinct()
         .groupBy(F.date_trunc("hour", "issued_at").alias("hour_start"), "size_bytes")
         .agg(
             F.count("*").alias("requests"),

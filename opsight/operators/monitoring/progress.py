@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from opsight.functions.formats import eta_text
 from opsight.functions.numbers import cut_ratio, wide
 from opsight.operators.joins import stack
-from opsight.operators.monitoring.samples import SAMPLE, SERIES, probe, scan_series
-from opsight.operators.ordered import lag, position, trailing_sum
+from opsight.operators.monitoring.samples import SAMPLE, SERIES, in_time_order, probe
+from opsight.operators.ordered import lag, position, with_trailing_sum
 from opsight.session import materialize
 
 REBUILD_POLL_SECS = 60
@@ -55,7 +55,7 @@ def copy_eta_minutes() -> Column:
 def rebuild_progress(samples: DataFrame) -> DataFrame:
     """Progress of each `alter` sample, with the time left at its latest speed."""
     polls = usable(probe(samples, "alter")).select(*SAMPLE, "reading", "ceiling_value")
-    return scan_series(polls, previous=lag("reading")).select(
+    return in_time_order(polls).scan(polls, previous=lag("reading")).select(
         *SAMPLE,
         percent_done().alias("percent_done"),
         (F.col("reading") - F.col("previous")).alias("rows_gained"),
@@ -65,16 +65,13 @@ def rebuild_progress(samples: DataFrame) -> DataFrame:
 
 def copy_progress(samples: DataFrame, window: int = SPEED_WINDOW) -> DataFrame:
     """Progress of each `copy` sample, with the time left at the mean of the gains before it."""
-    ppm = F.col("progress_ppm")
+    ppm, previous = F.col("progress_ppm"), F.col("previous")
     polls = usable(probe(samples, "copy")).select(*SAMPLE, progress_ppm().alias("progress_ppm"))
-    polls = materialize(
-        scan_series(polls, previous=lag(ppm)).select(
-            *polls.columns, F.when(F.col("previous") > 0, wide(ppm - F.col("previous"))).alias("gain")
-        )
-    )
-    gains = scan_series(polls.dropna(subset=["gain"]), gain_no=position())
+    series, gain = in_time_order(polls), F.when(previous > 0, wide(ppm - previous))
+    polls = materialize(series.scan(polls, previous=lag(ppm)).withColumn("gain", gain))
+    gains = series.scan(polls.dropna(subset=["gain"]), gain_no=position())
     estimates = (
-        trailing_sum(gains, SERIES, "gain_no", "gain", window, "gain_sum")
+        with_trailing_sum(gains, "gain_sum", SERIES, "gain_no", "gain", window)
         .withColumn("gain_count", F.least(F.col("gain_no") - 1, F.lit(window)))
         .withColumn("eta_minutes", copy_eta_minutes())
     )

@@ -17,7 +17,7 @@ from opsight.operators.joins import attach
 from opsight.operators.logs.binlog import transaction_texts
 from opsight.operators.logs.lines import FILE, listed_logs
 from opsight.operators.logs.positions import commit_ids, locate_xids
-from opsight.operators.monitoring.samples import SAMPLE, SERIES, latest, probe, scan_series
+from opsight.operators.monitoring.samples import SAMPLE, SERIES, in_time_order, latest, probe
 from opsight.operators.ordered import lag, lead, position
 from opsight.session import concurrently, materialize
 
@@ -113,7 +113,7 @@ def repoint_positions(instances: DataFrame, samples: DataFrame, lines: DataFrame
     )
     loggers = instances.join(lines.select("instance_id").distinct(), "instance_id")
     loggers = loggers.select("instance_id", "cluster_id")
-    searches = (
+    searches = materialize(
         attach(replicas, loggers, ["cluster_id"], spread="replica_id", how="inner")
         .where(~F.col("instance_id").isin(F.col("replica_id"), F.col("source_id")))
         .select("replica_id", "instance_id", "xid")
@@ -160,10 +160,11 @@ def slow_stays(samples: DataFrame, min_ms: int = SHORTEST_STAY_MS) -> DataFrame:
         .where(F.col("sql_log.file").isNotNull() & F.col("sql_log.pos").isNotNull())
         .select(*SAMPLE, "sql_log")
     )
-    arrivals = scan_series(polls, previous=lag("sql_log"), poll_no=position())
+    series = in_time_order(polls)
+    arrivals = series.scan(polls, previous=lag("sql_log"), poll_no=position())
     arrivals = arrivals.where(~F.col("sql_log").eqNullSafe(F.col("previous"))).drop("previous")
     return (
-        scan_series(arrivals, departure=lead(F.struct("sampled_at", "poll_no")))
+        series.scan(arrivals, departure=lead(F.struct("sampled_at", "poll_no")))
         .select(
             *SERIES,
             F.col("sampled_at").alias("started_at"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.operators.ordered import Measure, scan
+from opsight.operators.ordered import OrderedGroups
 
 SERIES = ["instance_id", "run_id"]
 SAMPLE = [*SERIES, "sampled_at"]
@@ -21,6 +21,6 @@ def latest(samples: DataFrame, value: str) -> DataFrame:
     return samples.groupBy("instance_id").agg(F.max_by(value, "sampled_at").alias(value))
 
 
-def scan_series(samples: DataFrame, **measures: Measure) -> DataFrame:
-    """Add running values per series. Samples that were shipped twice count once."""
-    return scan(samples, SERIES, ["sampled_at"], **measures)
+def in_time_order(samples: DataFrame) -> OrderedGroups:
+    """The series of these samples, for running values from sample to sample."""
+    return OrderedGroups.of(samples, SERIES, ["sampled_at"])

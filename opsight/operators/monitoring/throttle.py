@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from opsight.functions.times import seconds_between
 from opsight.operators.monitoring.samples import probe
-from opsight.operators.ordered import lag, last_seen, lead, scan
+from opsight.operators.ordered import OrderedGroups, lag, last_seen, lead
 
 MAX_LATENCY_SECS = 600
 POLL = ["run_id", "sampled_at"]
@@ -25,29 +25,37 @@ def worst_latencies(samples: DataFrame) -> DataFrame:
 
 def decisions(polls: DataFrame, max_latency: int = MAX_LATENCY_SECS) -> DataFrame:
     """Each poll's `event`, and the `signal` to send when the state changes."""
-    paused = F.col("worst_latency") > max_latency
-    was_paused = F.col("was_paused").eqNullSafe(True)
-    event = F.when(paused, "paused").when(was_paused, "resumed").otherwise("running")
-    signal = F.when(paused & ~was_paused, "stop").when(~paused & was_paused, "continue")
-    return scan(polls, ["run_id"], ["sampled_at"], was_paused=lag(paused)).select(
-        *polls.columns, event.alias("event"), signal.alias("signal")
-    )
+    return _decide(polls, _runs(polls), max_latency)
 
 
-def with_pauses(decided: DataFrame) -> DataFrame:
-    """Add to `decisions` how each poll stands in its run.
+def decisions_with_pauses(polls: DataFrame, max_latency: int = MAX_LATENCY_SECS) -> DataFrame:
+    """The `decisions`, and how each poll stands in its run.
 
     `paused_by` is the earlier poll that stopped the run, if the run was still paused. `paused_secs`
     is the length of the pause that a `continue` ends. `is_newest` marks the run's last poll.
     """
-    signal = F.col("signal")
+    runs, signal = _runs(polls), F.col("signal")
+    decided = _decide(polls, runs, max_latency)
     stop = F.when(signal == "stop", F.struct("sampled_at", "worst_latency")).alias("stop")
     earlier = last_seen(F.when(signal.isNotNull(), F.struct(stop)), inclusive=False)
     pause = seconds_between("earlier.stop.sampled_at", "sampled_at")
-    placed = scan(decided, ["run_id"], ["sampled_at"], earlier=earlier, later=lead("sampled_at"))
-    return placed.select(
+    return runs.scan(decided, earlier=earlier, later=lead("sampled_at")).select(
         *decided.columns,
         F.col("earlier.stop").alias("paused_by"),
         F.when(signal == "continue", pause).alias("paused_secs"),
         F.col("later").isNull().alias("is_newest"),
     )
+
+
+def _runs(polls: DataFrame) -> OrderedGroups:
+    return OrderedGroups.of(polls, ["run_id"], ["sampled_at"])
+
+
+def _decide(polls: DataFrame, runs: OrderedGroups, max_latency: int) -> DataFrame:
+    paused = F.col("worst_latency") > max_latency
+    was_paused = F.col("was_paused").eqNullSafe(True)
+    event = F.when(paused, "paused").when(was_paused, "resumed").otherwise("running")
+    signal = F.when(paused & ~was_paused, "stop").when(~paused & was_paused, "continue")
+    return runs.scan(polls, was_paused=lag(paused)).select(
+        *polls.columns, event.alias("event"), signal.alias("signal")
+    )

@@ -17,7 +17,7 @@ from opsight.operators.monitoring.engine_status import (
     has_body,
     transactions,
 )
-from opsight.operators.ordered import position, scan
+from opsight.operators.ordered import OrderedGroups, position
 from opsight.session import materialize
 
 # From these values on, a transaction is graded as a warning or as critical.
@@ -92,7 +92,8 @@ def grade_statements(dumps: DataFrame, include_idle: bool = False) -> DataFrame:
         .when(locks > 0, "OK")
     )
     fetched = dumps.where(has_body()).select(*DUMP)
-    numbers = scan(fetched, ["instance_id"], ["sampled_at"], sample_no=position())
+    instances = OrderedGroups.of(dumps, ["instance_id"], ["sampled_at"])
+    numbers = instances.scan(fetched, sample_no=position())
     texts = ["user_name", "query_text", "lock_info"]
     return (
         transactions(dumps, ["trx_id", "runtime_secs", "row_locks", *texts])

@@ -1,34 +1,37 @@
 """Running values over ordered groups of any size.
 
 A Spark window moves a whole group into one task, and one log file, series or instance may hold a
-large share of a table. `scan` therefore cuts each group into blocks along its order. Windows run
-inside blocks; one summary row per block then hands the values on from block to block.
+large share of a table. `OrderedGroups` therefore counts the groups first. Those that fit a task get
+an ordinary window. A *hot* group is range partitioned into blocks along its order; windows run
+inside the blocks, and one summary row per block hands the values on from block to block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
+from opsight.functions.numbers import floor_div
 from opsight.functions.text import ColumnOrName, column
-from opsight.functions.times import HOUR
-from opsight.session import materialize
+from opsight.session import materialize, shuffle_tasks
 
-# Session setting: cut groups into blocks this many times narrower than the operators ask for.
-SPLIT_SETTING = "spark.opsight.scan.split"
-NUMBER_WIDTH = 500_000
-TIME_WIDTH = HOUR
+# A group is hot if it has more rows than this and more than a shuffle task's even share.
+MIN_HOT_ROWS = 50_000
+# Session setting that replaces both conditions by a fixed number of rows.
+HOT_ROWS_SETTING = "spark.opsight.hotGroupRows"
 
 _BLOCK = "_block"
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A value folded over the rows before a row, or over those after it if `backward`."""
+    """A value folded over the rows before a row, or over those after it if `backward`.
+
+    `merge` combines the fold over a row's own block with the fold over the blocks beyond it.
+    """
 
     value: Column
     fold: Callable[[Column], Column]
@@ -84,8 +87,7 @@ def lag(value: ColumnOrName) -> Measure:
 
 def lead(value: ColumnOrName) -> Measure:
     """The next row's value, null or not."""
-    boxed = F.struct(column(value).alias("value"))
-    return _Neighbour(boxed, _last_known, F.coalesce, backward=True)
+    return replace(lag(value), backward=True)
 
 
 def running_sum(value: ColumnOrName, *, backward: bool = False) -> Measure:
@@ -108,94 +110,120 @@ def position(*, backward: bool = False) -> Measure:
     return running_sum(F.lit(1), backward=backward)
 
 
-def scan(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    *,
-    cut: str | None = None,
-    width: int | None = None,
-    **measures: Measure,
-) -> DataFrame:
-    """Add a column for each measure, computed per group `by` in ascending `order`.
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Groups `by` some columns, each in ascending `order`, and a test for rows of the hot ones."""
+
+    by: Sequence[str]
+    order: Sequence[str]
+    is_hot: Column | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Count the groups now, reading only their key columns.
+
+        The result also serves for whatever is derived from `rows` without adding rows, so it pays
+        to count at the source, ahead of any parsing or joining.
+        """
+        spark, key = rows.sparkSession, F.xxhash64(F.lit(0), *by)
+        sizes = rows.groupBy(key.alias("key")).count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).collect()[0]
+        even_share = (total or 0) // shuffle_tasks(spark)
+        limit = int(spark.conf.get(HOT_ROWS_SETTING, None) or max(MIN_HOT_ROWS, even_share))
+        if (largest or 0) <= limit:
+            return cls(by, order, None)
+        # Fewer groups than there are tasks can exceed a task's share, so this list is short.
+        hot_keys = [row.key for row in sizes.where(F.col("count") > limit).collect()]
+        return cls(by, order, key.isin(hot_keys))
+
+    def split_by(self, *columns: str) -> OrderedGroups:
+        """Finer groups. Those within a hot group are all taken to be hot."""
+        return replace(self, by=[*self.by, *columns])
+
+    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """Add a column for each measure. Rows that tie in `order` are copies, and count once."""
+        if self.is_hot is None:
+            return self._evaluate(self._without_copies(rows), rows.columns, measures, {})
+        ordinary = replace(self, is_hot=None).scan(rows.where(~self.is_hot), **measures)
+        return ordinary.unionByName(self._scan_in_blocks(rows.where(self.is_hot), measures))
+
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        """Copies are neighbours in the sort that the measures need anyway."""
+        place, window = F.struct(*self.order), Window.partitionBy(*self.by).orderBy(*self.order)
+        is_copy = F.lag(place).over(window).eqNullSafe(place)
+        return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy"))
+
+    def _scan_in_blocks(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        # Range partitioning samples, so a checkpoint has to fix its outcome before it is used.
+        ranges = rows.distinct().repartitionByRange(
+            shuffle_tasks(rows.sparkSession), *self.by, *self.order
+        )
+        blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+        # Only a block's first and last group can continue in another: two rows per task at most.
+        carried = F.broadcast(self._hand_on(blocks, measures))
+        joined = blocks.join(carried, F.struct(*self.by, _BLOCK) == F.col("_receiver"), "left")
+        inputs = {name: F.col("_carried")[name] for name in measures}
+        return self.split_by(_BLOCK)._evaluate(joined, rows.columns, measures, inputs)
+
+    def _hand_on(self, blocks: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        """For each block of a group that has several, the measures over the blocks beyond it."""
+        order, group = F.struct(*self.order), Window.partitionBy(*self.by)
+        others = group.rowsBetween(Window.unboundedPreceding, -1)
+        earlier, later = others.orderBy(_BLOCK), others.orderBy(F.desc(_BLOCK))
+        carried = [
+            measure.fold(F.col(name)).over(later if measure.backward else earlier).alias(name)
+            for name, measure in measures.items()
+        ]
+        return (
+            blocks.groupBy(*self.by, _BLOCK)
+            .agg(*(measure.summarize(order).alias(name) for name, measure in measures.items()))
+            .withColumns({"_carried": F.struct(*carried), "_blocks": F.count("*").over(group)})
+            .where(F.col("_blocks") > 1)
+            .select(F.struct(*self.by, _BLOCK).alias("_receiver"), "_carried")
+        )
+
+    def _evaluate(
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        measures: Mapping[str, Measure],
+        carried: Mapping[str, Column],
+    ) -> DataFrame:
+        group = Window.partitionBy(*self.by)
+        ascending, descending = group.orderBy(*self.order), group.orderBy(*map(F.desc, self.order))
+        results = [
+            measure.evaluate(ascending, descending, carried.get(name, F.lit(None))).alias(name)
+            for name, measure in measures.items()
+        ]
+        return rows.select(*(name for name in columns if name not in measures), *results)
 
-    Exact copies of a row count once; other rows of a group must differ in `order`. Blocks are cut
-    along the order column `cut`, by default the first. Unless a `width` is given, they span an hour
-    of a timestamp or half a million of a number.
-    """
-    blocked = rows.withColumn(_BLOCK, _block_key(rows, by, order, cut or order[0], width))
-    blocked = blocked.repartition(_BLOCK).distinct()
 
-    row_order = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    summaries = blocked.groupBy(_BLOCK).agg(
-        *(measure.summarize(row_order).alias(name) for name, measure in measures.items())
-    )
-    # Both sides are partitioned by block, so the join moves only the summary rows.
-    joined = blocked.join(_hand_on(summaries, measures).hint("shuffle_hash"), _BLOCK, "left")
-
-    ascending = Window.partitionBy(_BLOCK).orderBy(*order)
-    descending = Window.partitionBy(_BLOCK).orderBy(*map(F.desc, order))
-    results = [
-        measure.evaluate(ascending, descending, F.col(f"_carried_{name}")).alias(name)
-        for name, measure in measures.items()
-    ]
-    return joined.select(*(name for name in rows.columns if name not in measures), *results)
-
-
-def _block_key(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], cut: str, width: int | None
-) -> Column:
-    """A struct, so that null keys form groups of their own and still join."""
-    is_time = isinstance(rows.schema[cut].dataType, TimestampType)
-    width = _narrowed(rows, width or (TIME_WIDTH if is_time else NUMBER_WIDTH))
-    units = F.unix_seconds(cut) if is_time else F.col(cut).cast("bigint")
-    bucket = F.call_function("div", units, F.lit(width)).alias("_bucket")
-    place = F.struct(*order[: list(order).index(cut)], bucket)
-    return F.struct(F.struct(*by).alias("group"), place.alias("place"))
-
-
-def _narrowed(rows: DataFrame, width: int) -> int:
-    return max(1, width // int(rows.sparkSession.conf.get(SPLIT_SETTING, "1")))
-
-
-def _hand_on(summaries: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-    """For each block, the measures folded over the blocks that lead up to it."""
-    group = Window.partitionBy(f"{_BLOCK}.group").rowsBetween(Window.unboundedPreceding, -1)
-    earlier, later = group.orderBy(f"{_BLOCK}.place"), group.orderBy(F.desc(f"{_BLOCK}.place"))
-    carried = [
-        measure.fold(F.col(name))
-        .over(later if measure.backward else earlier)
-        .alias(f"_carried_{name}")
-        for name, measure in measures.items()
-    ]
-    return summaries.select(_BLOCK, *carried)
+def scan(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """`OrderedGroups.scan` for rows that are cheap to count."""
+    return OrderedGroups.of(rows, by, order).scan(rows, **measures)
 
 
 def with_rank(
     rows: DataFrame, name: str, by: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """Number each group's rows from 1 by ascending values that have no natural block width.
-
-    Range partitioning finds blocks of even size. It samples, so its outcome is fixed by a
-    checkpoint before it is used.
-    """
-    keyed = rows.withColumn("_order", F.struct(*order)).repartitionByRange(*by, "_order")
-    ranges = materialize(keyed.withColumn("_range", F.spark_partition_id()))
-    ranked = scan(ranges, by, ["_range", "_order"], width=1, _rank=position())
+    """Number each group's rows from 1 by ascending values, in which they all differ."""
+    keyed = materialize(rows.withColumn("_order", F.struct(*order)))
+    ranked = scan(keyed, by, ["_order"], _rank=position())
     return ranked.select(*rows.columns, F.col("_rank").cast("int").alias(name))
 
 
-def trailing_sum(
-    rows: DataFrame, by: Sequence[str], number: str, value: str, count: int, name: str
+def with_trailing_sum(
+    rows: DataFrame, name: str, by: Sequence[str], number: str, value: str, count: int
 ) -> DataFrame:
     """Add the sum of `value` over the `count` rows before each row.
 
-    `number` counts a group's rows without gaps. The last rows of each block are copied into the
-    next one, which gives every window all that it needs.
+    `number` counts a group's rows without gaps, and cuts it into blocks. The last rows of a block
+    are copied into the next one, which gives every window all that it needs.
     """
-    width = F.lit(max(count, _narrowed(rows, NUMBER_WIDTH)))
-    home = F.call_function("div", F.col(number), width)
-    reach = F.call_function("div", F.col(number) + count, width)
+    width = max(count, int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, None) or MIN_HOT_ROWS))
+    home, reach = floor_div(number, width), floor_div(F.col(number) + count, width)
     window = Window.partitionBy(*by, _BLOCK).orderBy(number).rowsBetween(-count, -1)
     return (
         rows.withColumn(_BLOCK, F.explode(F.sequence(home, reach)))

@@ -25,8 +25,6 @@ from opsight.sources.inventories import read_inventories
 from opsight.sources.log_files import log_lines
 from opsight.sources.store import Layout, Store, empty_frame
 
-_SECRET_COLUMNS = ("cryptkey", "kubernetes_bucket_secret")
-
 
 def backup_inventory_listing(
     spark: SparkSession, data_dir: str, *, out: str | None = None, raw: bool = False
@@ -34,7 +32,7 @@ def backup_inventory_listing(
     """Write the inventory as a readable `listing`, or `raw` with every column but the secrets."""
     fleet = Fleet(spark, data_dir)
     if raw:
-        listing = inventory.with_list_position(fleet["backup_history"].drop(*_SECRET_COLUMNS))
+        listing = inventory.raw_listing(fleet["backup_history"])
     else:
         listing = inventory.readable_listing(fleet["backup_history"], fleet["instances"])
     return Store(spark, out).publish("listing", listing)

@@ -93,7 +93,8 @@ def general_log_thread_split(
 
 def general_log_records(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Assemble statement logs into the table `records`, with time, user and current schema."""
-    return Store(spark, out).publish("records", _session_records(Fleet(spark, data_dir)))
+    records = general_log.session_records(Fleet(spark, data_dir)["general_log_lines"])
+    return Store(spark, out).publish("records", records)
 
 
 def statement_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,8 @@ def statement_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many logged statements test and assign each column."""
     fleet = Fleet(spark, data_dir)
-    return workload.column_usage(_session_records(fleet), fleet["catalog_tables"])
+    records = general_log.session_records(fleet["general_log_lines"])
+    return workload.column_usage(records, fleet["catalog_tables"])
 
 
 def unindexed_filter_report(
@@ -113,7 +115,3 @@ def unindexed_filter_report(
     """Find the columns of large tables that statements filter on without a selective index."""
     catalog = Fleet(spark, data_dir)["catalog_tables"]
     return workload.unindexed_filters(column_usage(spark, data_dir), catalog, min_rows)
-
-
-def _session_records(fleet: Fleet) -> DataFrame:
-    return general_log.with_session(general_log.records(fleet["general_log_lines"]))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from opsight.functions.numbers import floor_div
 from opsight.functions.text import ColumnOrName, extract, extract_number
-from opsight.session import use_utc
+from opsight.session import materialize, shuffle_tasks, use_utc
 from opsight.sources.files import Files
 
 FILE = ("instance_id", "file_name")
@@ -49,7 +49,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
         .orderBy(extract_number(name, _PART, 2), "path", "split_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    splits = (
+    splits = materialize(
         lines.groupBy(*split)
         .count()
         .withColumns({"instance_id": instance_id, "file_name": _log_name(name)})
@@ -87,7 +87,7 @@ def with_encoded_name(lines: DataFrame) -> DataFrame:
 
 def write_log_folder(lines: DataFrame, folder: str, compression: str = "none") -> None:
     """Add each log in `lines` to the folder as UTF-8 text, in line order and without repeats."""
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(lines.sparkSession)
     parts = (
         with_encoded_name(lines.select(*FILE, "line_no", "line"))
         .withColumn("part", floor_div("line_no", LINES_PER_PART))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.functions.text import concat
-from opsight.session import use_utc
+from opsight.session import shuffle_tasks, use_utc
 from opsight.sources.log_files import locate
 
 SAMPLE_MARK = "\n-- sampled at "
@@ -36,7 +36,7 @@ def read_status_folder(spark: SparkSession, folder: str) -> DataFrame:
 def write_status_folder(dumps: DataFrame, folder: str) -> None:
     """Add the dumps to the folder as hourly files. A failed fetch is saved as an empty sample."""
     file = ["instance_id", "hour"]
-    tasks = int(dumps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(dumps.sparkSession)
     stamp = F.col("sampled_at").cast("string")
     (
         dumps.withColumn("hour", F.date_format("sampled_at", "yyyy-MM-dd-HH"))

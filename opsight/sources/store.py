@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsight.session import concurrently, scratch_folder
+from opsight.session import concurrently, scratch_folder, shuffle_tasks
 from opsight.sources.files import Files
 
 # A table spread over more folders than this is rewritten into one.
@@ -51,7 +51,7 @@ class Layout:
         """Write the rows to a new folder. Range partitioning splits even one large subfolder."""
         keys = [*self.by, *self.order]
         if keys:
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            tasks = shuffle_tasks(rows.sparkSession)
             rows = rows.repartitionByRange(*([tasks] if self.by else []), *keys)
             rows = rows.sortWithinPartitions(*keys)
         writer = rows.select(*self.stored_columns(rows)).write.partitionBy(*self.by)

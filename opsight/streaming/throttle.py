@@ -35,8 +35,8 @@ def stream_throttle_signals(
     store = Store(spark, out)
 
     def advance(change: Transaction, batch: DataFrame) -> None:
-        polls = _open_polls(store.read("runs", _RUNS), batch)
-        judged = materialize(throttle.with_pauses(throttle.decisions(polls, max_latency)))
+        polls = materialize(_open_polls(store.read("runs", _RUNS), batch))
+        judged = materialize(throttle.decisions_with_pauses(polls, max_latency))
         final = judged.where(~F.col("is_newest") & ~F.col("is_replayed"))
         change.append("signals", final.dropna(subset=["signal"]).select(*_SIGNAL_COLUMNS))
         newest = judged.where("is_newest").select(*_SIGNAL_COLUMNS, "paused_by")

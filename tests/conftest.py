@@ -1,5 +1,5 @@
 """Fixtures for all tests."""
 
-from tests.support.fixtures import fleet, messy, out, spark
+from tests.support.fixtures import fleet, hot_groups, messy, out, spark
 
-__all__ = ["fleet", "messy", "out", "spark"]
+__all__ = ["fleet", "hot_groups", "messy", "out", "spark"]

@@ -7,7 +7,7 @@ from functools import cache
 
 import pytest
 
-from opsight.operators.ordered import SPLIT_SETTING
+from opsight.operators.ordered import HOT_ROWS_SETTING
 from opsight.session import build_session
 from tests.support.messy_fleet import messy_fleet
 from tests.support.tables import Tables, write_fleet
@@ -28,15 +28,21 @@ def messy(spark, tmp_path_factory) -> Tables:
     return Tables(write_fleet(tmp_path_factory.mktemp("messy"), **rows))
 
 
+@pytest.fixture
+def hot_groups(spark):
+    """Treat all but the smallest groups as hot, so that they are cut into blocks."""
+    spark.conf.set(HOT_ROWS_SETTING, "3")
+    yield
+    spark.conf.unset(HOT_ROWS_SETTING)
+
+
 @pytest.fixture(params=["sample", "messy"])
-def fleet(request, spark):
-    """The sample tables, and the made-up fleet with blocks of a few rows, as hot groups get them."""
+def fleet(request) -> Tables:
+    """The sample tables, and then the made-up fleet with its groups taken to be hot."""
     if request.param == "sample":
-        yield _sample_tables()
-        return
-    spark.conf.set(SPLIT_SETTING, "100000")
-    yield request.getfixturevalue("messy")
-    spark.conf.unset(SPLIT_SETTING)
+        return _sample_tables()
+    request.getfixturevalue("hot_groups")
+    return request.getfixturevalue("messy")
 
 
 @pytest.fixture
