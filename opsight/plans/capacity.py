@@ -132,4 +132,4 @@ def index_cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def _bookings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The catalog entries of bookings, and its rows."""
     fleet = Fleet(spark, data_dir)
-    return fleet["catalog_tables"].where(bookings.is_bookings()), fleet["bookings"]
+    return fleet["catalog_tables"].where(bookings.is_bookings()), fleet.spread("bookings")

@@ -29,6 +29,11 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).depth()
 
+    def size(self, path: str) -> int:
+        """The number of bytes in a file, or in all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         system, location = self._locate(folder)

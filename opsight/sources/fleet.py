@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.session import use_utc
+from opsight.sources.files import Files
 
+_ROW_GROUP_BYTES = 128 * 2**20
 _COORDINATE = "struct<file: string, pos: bigint>"
-LINES_SCHEMA = "instance_id bigint, file_name string, line_no bigint, line string"
+_LINES = "instance_id bigint, file_name string, line_no bigint, line string"
 
 SCHEMAS = {
     "instances": f"""
@@ -17,8 +19,8 @@ SCHEMAS = {
         auto_increment_step int, snapshot_log {_COORDINATE}, archived_booking_id bigint,
         active_runtime_id bigint,
         restore_requests array<struct<backup_id: string, point: string>>""",
-    "binlog_lines": LINES_SCHEMA,
-    "general_log_lines": LINES_SCHEMA,
+    "binlog_lines": _LINES,
+    "general_log_lines": _LINES,
     "tool_lines": "instance_id bigint, kind string, file_name string, line_no bigint, line string",
     "status_dumps": "instance_id bigint, sampled_at timestamp, body string",
     "monitor_samples": f"""
@@ -78,8 +80,21 @@ class Fleet:
         reader = self._spark.read
         if name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
-        return reader.parquet(f"{self._data_dir}/{name}.parquet")
+        return reader.parquet(self._path(name))
+
+    def spread(self, name: str) -> DataFrame:
+        """A table whose rows are costly to process, dealt out to all cores.
+
+        A Parquet row group is read by one task. Only a table too small to have one for every core
+        is shuffled for this.
+        """
+        cores = self._spark.sparkContext.defaultParallelism
+        is_small = Files(self._spark).size(self._path(name)) < cores * _ROW_GROUP_BYTES
+        return self[name].repartition(cores) if is_small else self[name]
 
     def tool_lines(self, kind: str) -> DataFrame:
         """The numbered lines of one kind of file: `dump`, `grants` or `backup_log`."""
         return self["tool_lines"].where(F.col("kind") == kind).drop("kind")
+
+    def _path(self, name: str) -> str:
+        return f"{self._data_dir}/{name}.parquet"

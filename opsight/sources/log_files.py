@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from opsight.functions.numbers import floor_div
 from opsight.functions.text import ColumnOrName, extract, extract_number
-from opsight.session import materialize, shuffle_tasks, use_utc
+from opsight.session import shuffle_tasks, spool, use_utc
 from opsight.sources.files import Files
 
 FILE = ("instance_id", "file_name")
 
 # A log with more lines than this may be written as several parts.
-LINES_PER_PART = 5_000_000
+LINES_PER_PART = 250_000
 
 _PART = r"\Afile_name=([^/]*)/part-([0-9]+)[^/]*\z"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -33,36 +33,32 @@ def log_lines(spark: SparkSession, logs: DataFrame | str) -> DataFrame:
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every log in the folder, numbered from 1 within its log.
 
-    Spark divides large files for reading. Lines are numbered within each such split and shifted by
-    the line counts of the splits before it, so no task handles more than one split of a log.
-    Files outside an instance's subfolder are ignored.
+    Spark divides large files into splits, and gives the lines of a split consecutive ids. The text is
+    read once and spooled with these ids; a line's number is then its id plus a shift per split. So
+    the numbers do not depend on the division, and no log is ever sorted or held by one task. Files
+    outside an instance's subfolder are ignored.
     """
-    split = ["split_start", "path"]
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("value").alias("line"),
+    use_utc(spark)
+    split = ["path", "split_start"]
+    lines = spool(
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value").alias("line"),
+        )
     )
     instance_id, name = locate(spark, folder, "path")
-    earlier_splits = (
-        Window.partitionBy(*FILE)
-        .orderBy(extract_number(name, _PART, 2), "path", "split_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    splits = materialize(
+    so_far = Window.partitionBy(*FILE).orderBy(extract_number(name, _PART, 2), *split)
+    shifts = spool(
         lines.groupBy(*split)
-        .count()
+        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
         .withColumns({"instance_id": instance_id, "file_name": _log_name(name)})
         .where(F.col("instance_id").isNotNull())
-        .withColumn("lines_before", F.coalesce(F.sum("count").over(earlier_splits), F.lit(0)))
-    )
-    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("arrival"))
-    return (
-        lines.withColumn("arrival", F.monotonically_increasing_id())
-        .withColumn("in_split", in_split)
-        .join(splits.hint("shuffle_hash"), split)
-        .select(*FILE, (F.col("lines_before") + F.col("in_split")).alias("line_no"), "line")
+        .select(*split, *FILE, (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
     )
+    line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, split).select(*FILE, line_no, "line")
 
 
 def locate(spark: SparkSession, folder: str, file_url: ColumnOrName) -> tuple[Column, Column]:
