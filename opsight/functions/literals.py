@@ -14,6 +14,7 @@ from opsight.functions.text import ColumnOrName, column, concat
 _QUOTED_BODY = r"'(?:[^'\\]++|\\(?s:.))*+"
 QUOTED = _QUOTED_BODY + "'"
 QUOTED_OR_UNCLOSED = _QUOTED_BODY + r"(?:'|\\?\z)"
+QUOTES_CLOSED = rf"\A(?:[^']++|{QUOTED})*+\z"
 NUMBER = r"[-+]?[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 LITERAL = rf"(?:{QUOTED}|(?:NULL|{NUMBER})(?!\w))"
 

@@ -67,6 +67,11 @@ def parse_time(text: ColumnOrName) -> Column:
     return F.try_to_timestamp(extract(text, rf"\A{_DATE} {_CLOCK}\z", 0), F.lit(TIME_FORMAT))
 
 
+def parse_date(text: ColumnOrName) -> Column:
+    """The day written exactly as `YYYY-MM-DD`; null for anything else."""
+    return extract(text, rf"\A{_DATE}\z", 0).try_cast("date")
+
+
 def parse_log_time(text: ColumnOrName) -> Column:
     """The time of a text that matches `LOG_TIME`, such as `240709  3:05:00`; null if impossible."""
     zero_padded = F.replace(text, F.lit("  "), F.lit(" 0"))

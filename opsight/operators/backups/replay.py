@@ -1,4 +1,4 @@
-"""Rolling copies of the bookings table forward with the row changes in binary logs.
+"""Rolling copies of an application table forward with the row changes in binary logs.
 
 Row images are complete, so only the last change of each key matters. A replay is therefore one
 aggregation and one join, never a walk through the log.
@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsight.functions.coordinates import coordinate, log_number
 from opsight.functions.times import instant
-from opsight.operators.bookings import BOOKING, is_bookings, overlay, parse_image
 from opsight.operators.joins import attach, stack
 from opsight.operators.logs.binlog import row_changes
 from opsight.operators.logs.lines import LINE
 from opsight.operators.ordered import running_max, scan
+from opsight.operators.tables import ROW, ApplicationTable, overlay
 
 LOG_ORDER = ["log_number", "file_name", "line_no"]
 LAYER = ["layer", "layer_start"]
@@ -29,40 +29,47 @@ def snapshots(instances: DataFrame) -> DataFrame:
     return instances.select("instance_id", snapshot.alias("snapshot")).dropna()
 
 
-def copies_of(bookings: DataFrame, instances: DataFrame) -> DataFrame:
-    """The bookings of these instances."""
+def copies_of(table: ApplicationTable, rows: DataFrame, instances: DataFrame) -> DataFrame:
+    """The table's rows on these instances."""
     chosen = instances.select("instance_id")
-    return attach(bookings, chosen, ["instance_id"], spread="booking_id", how="semi")
+    return attach(rows, chosen, ["instance_id"], spread=table.key[0], how="semi")
 
 
-def changes_since(lines: DataFrame, starts: DataFrame) -> DataFrame:
-    """The committed changes of bookings after each instance's `snapshot`, with typed images.
+def changes_since(table: ApplicationTable, lines: DataFrame, starts: DataFrame) -> DataFrame:
+    """The table's committed changes after each instance's `snapshot`, with typed images.
 
     If `starts` has a `target`, changes committed after that are left out. A change whose images
     do not fit the table is marked `skipped`. Files outside the range are not parsed at all.
     """
-    bounded = "target" in starts.columns
     in_range = log_number("file_name") >= F.col("snapshot.log_number")
     wanted = F.col("position") > F.col("snapshot")
-    if bounded:
+    if "target" in starts.columns:
         in_range &= log_number("file_name") <= F.col("target.log_number")
         wanted &= F.col("position") <= F.col("target")
 
+    def is_unfit(side: str) -> Column:
+        return F.col(f"{side}_values").isNotNull() & F.col(side).isNull()
+
+    def key(side: str) -> Column:
+        parts = [F.col(side)[name].alias(name) for name in table.key]
+        return F.when(F.col(side).isNotNull(), F.struct(*parts))
+
     files = attach(lines, starts, ["instance_id"], spread="line_no", how="inner").where(in_range)
-    changes = row_changes(files.select(*lines.columns)).where(F.col("committed") & is_bookings())
-    unfit = [F.col(f"{side}_values").isNotNull() & F.col(side).isNull() for side in ("before", "after")]
+    changes = row_changes(files.select(*lines.columns)).where(F.col("committed") & table.is_named())
     return (
         attach(changes, starts, ["instance_id"], spread="line_no", how="inner")
         .withColumn("position", coordinate("file_name", "commit_pos"))
         .where(wanted)
-        .withColumns({"before": parse_image("before_values"), "after": parse_image("after_values")})
-        .withColumn("skipped", unfit[0] | unfit[1])
+        .withColumn("before", table.parse_image("before_values"))
+        .withColumn("after", table.parse_image("after_values"))
+        .withColumn("skipped", is_unfit("before") | is_unfit("after"))
         .select(
             *LINE,
             "position.log_number",
             "position",
             "commit_at",
-            F.col("before.booking_id").alias("old_key"),
+            key("before").alias("old_key"),
+            key("after").alias("new_key"),
             "after",
             "skipped",
             F.when(F.col("skipped"), F.struct("before_values", "after_values")).alias("images"),
@@ -94,20 +101,21 @@ def stop_before(changes: DataFrame, point: datetime) -> DataFrame:
 
 
 def net_effect(changes: DataFrame, *within: str) -> DataFrame:
-    """Per booking touched, its last `row`, null if it was removed, and when that was committed.
+    """Per key touched, its last `row`, null if it was removed, and when that was committed.
 
     With further columns, there is one such row for each of their values.
     """
-    removal = F.struct(
-        F.col("old_key").alias("booking_id"), F.lit(False).alias("stores"), F.lit(None).alias("row")
-    )
-    storage = F.struct("after.booking_id", F.lit(True).alias("stores"), F.col("after").alias("row"))
+
+    def step(key: str, row: Column, stores: bool) -> Column:
+        return F.struct(F.col(key).alias("key"), row.alias("row"), F.lit(stores).alias("stores"))
+
+    steps = F.array(step("old_key", F.lit(None), False), step("new_key", F.col("after"), True))
     last = F.max_by(F.struct("row", "commit_at"), F.struct(*LOG_ORDER, "stores"))
     return (
         changes.where(~F.col("skipped"))
-        .select("*", F.inline(F.array(removal, storage)))
-        .dropna(subset=["booking_id"])
-        .groupBy(*BOOKING, *within)
+        .select("*", F.inline(steps))
+        .where(F.col("key").isNotNull())
+        .groupBy(*ROW, *within)
         .agg(last["row"].alias("row"), last["commit_at"].alias("changed_at"))
     )
 
@@ -125,15 +133,13 @@ def layered_deltas(changes: DataFrame, today: date) -> DataFrame:
     return net_effect(timed.withColumns(layers), *LAYER).drop("changed_at")
 
 
-def as_full_layer(bookings: DataFrame) -> DataFrame:
+def as_full_layer(rows: DataFrame) -> DataFrame:
     """The full copy as the bottom layer."""
-    return bookings.withColumns(
-        {"layer": F.lit("full"), "layer_start": F.lit(None).cast("timestamp")}
-    )
+    return rows.withColumns({"layer": F.lit("full"), "layer_start": F.lit(None).cast("timestamp")})
 
 
 def lay_over(full_layer: DataFrame, deltas: DataFrame) -> DataFrame:
     """The full copy under all deltas in time order, with the layer that each row comes from."""
     newest = F.max_by(F.struct("row", *LAYER), "layer_start")
-    latest = deltas.groupBy(*BOOKING).agg(newest.alias("newest")).select(*BOOKING, "newest.*")
-    return overlay(full_layer, latest)
+    latest = deltas.groupBy(*ROW).agg(newest.alias("newest")).select(*ROW, "newest.*")
+    return overlay(full_layer, latest, *LAYER)

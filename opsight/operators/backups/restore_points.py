@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from opsight.functions.coordinates import coordinate, log_number
 from opsight.functions.text import extract, extract_number, non_empty, whole_number
 from opsight.functions.times import parse_time
-from opsight.operators.backups.inventory import FULL, INCREMENTAL, LOGS, start_order, successful
+from opsight.operators.backups.inventory import (
+    FULL,
+    INCREMENTAL,
+    LOGS,
+    latest_valid,
+    restore_attributes,
+    start_order,
+    successful,
+)
 from opsight.operators.backups.runs import LOG_TOOL
 from opsight.operators.joins import attach, least_from, stack
 from opsight.operators.ordered import OrderedGroups, last_seen, position, running_max
@@ -26,18 +34,49 @@ _NAMED_BACKUP = ["instance_id", "backup_id"]
 
 def restore_requests(instances: DataFrame) -> DataFrame:
     """One row per request, its `point` also read as `requested_at` or as `requested_position`."""
-    point = F.col("request.point")
-    file_name, offset = extract(point, _POSITION_POINT), extract_number(point, _POSITION_POINT, 2)
     return (
         instances.select("instance_id", F.posexplode("restore_requests").alias("offset", "request"))
         .where(F.col("request").isNotNull())
-        .select(
-            "instance_id",
-            (F.col("offset") + 1).alias("request_no"),
-            "request.*",
-            parse_time(F.translate(point, "T", " ")).alias("requested_at"),
-            coordinate(file_name, offset).alias("requested_position"),
-        )
+        .select("instance_id", (F.col("offset") + 1).alias("request_no"), "request.*")
+        .transform(_with_point)
+    )
+
+
+def named_backups(requests: DataFrame, backups: DataFrame) -> DataFrame:
+    """Each request with the tool, size, filters and coordinate of the backup that it names.
+
+    They are null, and `known` is false, if the request's instance has no such backup.
+    """
+    described = backups.withColumnRenamed("uuid", "backup_id").select(
+        *_NAMED_BACKUP, "level", "backup_tool", *restore_attributes()
+    )
+    known = F.col("level").isNotNull().alias("known")
+    return requests.join(described, _NAMED_BACKUP, "left").select(
+        *REQUEST, "backup_id", known, *described.drop(*_NAMED_BACKUP).columns
+    )
+
+
+def drill_requests(backups: DataFrame) -> DataFrame:
+    """For each instance, a checked request for all that builds on its newest restorable full."""
+    nothing = F.lit(None).cast("string")
+    return (
+        latest_valid(backups)
+        .where("restore_default")
+        .select("instance_id", F.lit(1).alias("request_no"), F.col("uuid").alias("backup_id"))
+        .withColumns({"point": nothing, "piece_uuid": nothing, "better_full": nothing})
+        .transform(_with_point)
+        .withColumn("outcome", F.lit(FOUND))
+    )
+
+
+def _with_point(requests: DataFrame) -> DataFrame:
+    point = F.col("point")
+    file_name, offset = extract(point, _POSITION_POINT), extract_number(point, _POSITION_POINT, 2)
+    return requests.withColumns(
+        {
+            "requested_at": parse_time(F.translate(point, "T", " ")),
+            "requested_position": coordinate(file_name, offset),
+        }
     )
 
 
@@ -58,7 +97,8 @@ def _fulls(backups: DataFrame, *columns: Column) -> DataFrame:
 def check_times(requests: DataFrame, backups: DataFrame) -> DataFrame:
     """For the requests with a time: the `outcome`, and the piece or the other full to use."""
     at, full_moment, outcome = F.col("requested_at"), F.col("full_moment"), F.col("outcome")
-    piece = F.struct("binlog_last_ts", "start_time", "uuid", non_empty("ref_full_backup").alias("full"))
+    own_full = non_empty("ref_full_backup").alias("full")
+    piece = F.struct("binlog_last_ts", "start_time", "uuid", own_full)
     exact_pieces = (
         successful(backups, FULL, INCREMENTAL)
         .groupBy("instance_id", _moment().alias("requested_at"))
@@ -172,7 +212,9 @@ def _candidate_pieces(found: DataFrame, backups: DataFrame) -> DataFrame:
     """Each request's full and those of its pieces that the request's target does not rule out."""
     level, has_point = F.col("level"), F.col("point").isNotNull()
     targets = backups.select(
-        F.col("uuid").alias("piece_uuid"), start_order().alias("target"), level.alias("target_level")
+        F.col("uuid").alias("piece_uuid"),
+        start_order().alias("target"),
+        level.alias("target_level"),
     )
     tools = _fulls(backups, F.col("backup_tool").alias("full_tool"))
     requests = found.join(tools, _NAMED_BACKUP).join(targets, "piece_uuid", "left")

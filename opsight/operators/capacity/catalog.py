@@ -101,12 +101,13 @@ def integer_key_columns(catalog: DataFrame) -> DataFrame:
         )
     )
     keys = F.transform(indexes(), lambda index: index["parts"]["name"])
+    says_unsigned = F.col("column.column_type").endswith("unsigned")
     return (
         catalog.withColumn("keys", keys)
         .withColumn("column", F.explode(named_entries("column_list")))
         .where(F.col("column.data_type").isin(*INTEGER_BITS))
         .where(F.exists("keys", lambda key: F.array_contains(key, name)))
-        .withColumn("is_unsigned", F.col("column.column_type").endswith("unsigned").eqNullSafe(True))
+        .withColumn("is_unsigned", says_unsigned.eqNullSafe(True))
         .select(
             *TABLE,
             name.alias("column_name"),
@@ -145,6 +146,28 @@ def key_headroom(entries: DataFrame, rows: DataFrame, columns: Sequence[str]) ->
     )
 
 
+def counter_headroom(catalog: DataFrame) -> DataFrame:
+    """How much of its type's range each auto-increment key has handed out, and how much is left.
+
+    The counter holds the next value. It also covers deleted rows and tables without a copy.
+    """
+    last_value = F.greatest(wide("auto_increment") - 1, F.lit(0))
+    percent_used = cut_ratio(last_value * 100, "type_limit", 2)
+    ids_left = F.greatest(wide("type_limit") - last_value, F.lit(0))
+    return (
+        integer_key_columns(catalog.where(F.col("auto_increment").isNotNull()))
+        .where("is_auto")
+        .select(
+            *TABLE,
+            "column_name",
+            "type_limit",
+            last_value.cast("bigint").alias("last_value"),
+            percent_used.cast("decimal(24,2)").alias("percent_used"),
+            ids_left.cast("decimal(20,0)").alias("ids_left"),
+        )
+    )
+
+
 def plan_counter_bump(catalog: DataFrame, schemas: Sequence[str], percent: Decimal) -> DataFrame:
     """The statements that raise auto-increment counters, so that a new source reuses no id.
 

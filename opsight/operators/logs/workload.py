@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsight.functions.literals import QUOTES_CLOSED, backquote, mask_quoted
 from opsight.functions.numbers import wide
 from opsight.functions.statements import (
     assigned_columns,
@@ -13,8 +14,9 @@ from opsight.functions.statements import (
     keyword,
     tested_columns,
 )
-from opsight.functions.text import SPACE, extract
+from opsight.functions.text import SPACE, concat, extract
 from opsight.operators.capacity.catalog import TABLE, column_names, index_access
+from opsight.operators.logs.lines import LINE
 from opsight.operators.ordered import with_rank
 
 LARGE_TABLE_ROWS = 10_000
@@ -22,6 +24,9 @@ LARGE_TABLE_ROWS = 10_000
 _READ_OR_CHANGE = rf"\A{keyword('select|delete|update')}"
 _FIRST_TABLE = rf"(?s)\A(?>{keyword('update')}|.*?{keyword('from')}){SPACE}++(?:(\w++)\.)?+(\w++)"
 
+# What makes a SELECT write, lock, or run on into another statement.
+_SIDE_EFFECT = rf"{keyword('into|update|lock|share')}|;|--|#|/\*"
+
 
 def digest(records: DataFrame) -> DataFrame:
     """How often, where and when each statement shape ran."""
@@ -38,6 +43,21 @@ def digest(records: DataFrame) -> DataFrame:
     )
 
 
+def replayable_reads(sessions: DataFrame) -> DataFrame:
+    """The logged SELECTs that only read, each as a `statement` that first selects its schema.
+
+    Replaying them warms the buffer pool of a standby with the pages that real traffic needs. Reads
+    that lock or write, and those with comments or an open quote, are not safe to replay.
+    """
+    text = F.col("argument")
+    is_read = text.rlike(rf"\A{keyword('select')}") & text.rlike(QUOTES_CLOSED)
+    use_schema = concat("USE ", backquote("schema_name"), ";")
+    statement = F.concat_ws(" ", use_schema, concat(text, ";"))
+    return sessions.where(
+        (F.col("command") == "Query") & is_read & ~mask_quoted(text).rlike(_SIDE_EFFECT)
+    ).select(*LINE, "logged_at", "schema_name", statement.alias("statement"))
+
+
 def column_usage(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     """How many statements test and assign each column, and whether the catalog knows it.
 

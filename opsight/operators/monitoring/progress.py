@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from opsight.functions.formats import eta_text
 from opsight.functions.numbers import cut_ratio, wide
 from opsight.operators.joins import stack
-from opsight.operators.monitoring.samples import SAMPLE, SERIES, in_time_order, probe
-from opsight.operators.ordered import lag, position, with_trailing_sum
+from opsight.operators.monitoring.samples import SAMPLE, in_time_order, probe
+from opsight.operators.ordered import OrderedGroups, lag, position, with_trailing_sum
 from opsight.session import materialize
 
 REBUILD_POLL_SECS = 60
@@ -44,6 +44,11 @@ def progress_ppm() -> Column:
     return cut_ratio(wide("reading") * WHOLE_PPM, "ceiling_value").try_cast("bigint")
 
 
+def gain() -> Column:
+    """The progress since `previous_ppm`; null while the copy had not yet begun."""
+    return F.when(F.col("previous_ppm") > 0, wide(F.col("progress_ppm") - F.col("previous_ppm")))
+
+
 def copy_eta_minutes() -> Column:
     """The time left at the mean of `gain_count` earlier gains that add up to `gain_sum`."""
     speed = cut_ratio(wide("gain_sum") * _SPEED_SCALE, "gain_count")
@@ -55,7 +60,8 @@ def copy_eta_minutes() -> Column:
 def rebuild_progress(samples: DataFrame) -> DataFrame:
     """Progress of each `alter` sample, with the time left at its latest speed."""
     polls = usable(probe(samples, "alter")).select(*SAMPLE, "reading", "ceiling_value")
-    return in_time_order(polls).scan(polls, previous=lag("reading")).select(
+    linked = in_time_order(polls).scan(polls, previous=lag("reading"))
+    return linked.select(
         *SAMPLE,
         percent_done().alias("percent_done"),
         (F.col("reading") - F.col("previous")).alias("rows_gained"),
@@ -65,16 +71,23 @@ def rebuild_progress(samples: DataFrame) -> DataFrame:
 
 def copy_progress(samples: DataFrame, window: int = SPEED_WINDOW) -> DataFrame:
     """Progress of each `copy` sample, with the time left at the mean of the gains before it."""
-    ppm, previous = F.col("progress_ppm"), F.col("previous")
     polls = usable(probe(samples, "copy")).select(*SAMPLE, progress_ppm().alias("progress_ppm"))
-    series, gain = in_time_order(polls), F.when(previous > 0, wide(ppm - previous))
-    polls = materialize(series.scan(polls, previous=lag(ppm)).withColumn("gain", gain))
-    gains = series.scan(polls.dropna(subset=["gain"]), gain_no=position())
-    estimates = (
-        with_trailing_sum(gains, "gain_sum", SERIES, "gain_no", "gain", window)
-        .withColumn("gain_count", F.least(F.col("gain_no") - 1, F.lit(window)))
+    series = in_time_order(polls)
+    linked = series.scan(polls, previous_ppm=lag("progress_ppm")).withColumn("gain", gain())
+    return (
+        with_recent_gains(materialize(linked), series, window)
         .withColumn("eta_minutes", copy_eta_minutes())
+        .select(*SAMPLE, "progress_ppm", "eta_minutes", eta_text("eta_minutes").alias("eta_text"))
     )
-    return stack(estimates, polls.where(F.col("gain").isNull())).select(
-        *SAMPLE, ppm, "eta_minutes", eta_text("eta_minutes").alias("eta_text")
-    )
+
+
+def with_recent_gains(
+    polls: DataFrame, series: OrderedGroups, window: int = SPEED_WINDOW
+) -> DataFrame:
+    """Give each poll with a `gain` the `gain_sum` and `gain_count` of the `window` before it."""
+    if window < 1:
+        raise ValueError(f"a speed needs at least one gain, not {window}")
+    gains = series.scan(polls.dropna(subset=["gain"]), gain_no=position())
+    summed = with_trailing_sum(gains, "gain_sum", series.by, "gain_no", "gain", window)
+    counted = summed.withColumn("gain_count", F.least(F.col("gain_no") - 1, F.lit(window)))
+    return stack(counted.drop("gain_no"), polls.where(F.col("gain").isNull()))

@@ -134,7 +134,7 @@ def repoint_positions(instances: DataFrame, samples: DataFrame, lines: DataFrame
 
 
 def repoint_commands(positions: DataFrame, instances: DataFrame, port: int) -> DataFrame:
-    """The command `line` that would move a replica to each position found."""
+    """The `command` that would move a replica to each position found."""
     hosts = instances.select(F.col("instance_id").alias("candidate_id"), "host_name")
     command = concat(
         "CHANGE MASTER TO MASTER_HOST=",
@@ -146,7 +146,7 @@ def repoint_commands(positions: DataFrame, instances: DataFrame, port: int) -> D
         ";",
     )
     found = positions.dropna(subset=["new_pos"]).join(hosts, "candidate_id")
-    return found.select("instance_id", "candidate_id", command.alias("line"))
+    return found.select("instance_id", "candidate_id", command.alias("command"))
 
 
 def slow_stays(samples: DataFrame, min_ms: int = SHORTEST_STAY_MS) -> DataFrame:

@@ -6,6 +6,7 @@ All operators take `placed` rows: a table's rows with the columns that `layout.a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from dateutil.relativedelta import relativedelta
@@ -51,13 +52,16 @@ def plan_archiving(placed: DataFrame, marks: DataFrame, key: str, cutoff: date)
     )
 
 
-def rows_to_archive(placed: DataFrame, plan: DataFrame, archive: DataFrame, key: str) -> DataFrame:
+def rows_to_archive(
+    placed: DataFrame, plan: DataFrame, archive: DataFrame, primary_key: Sequence[str]
+) -> DataFrame:
     """The rows up to each planned key that the archive lacks, whatever their partition."""
+    key = primary_key[0]
     limits = plan.where(F.col("decision") == "archived").select("instance_id", "last_key")
     return (
         attach(placed, limits, ["instance_id"], spread=key, how="inner")
         .where(F.col(key) <= F.col("last_key"))
-        .join(archive, ["instance_id", key], "left_anti")
+        .join(archive, ["instance_id", *primary_key], "left_anti")
         .select(*placed.columns)
     )
 

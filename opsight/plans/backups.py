@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from opsight.functions.times import instant
 from opsight.operators.backups import durations, inventory, retention, runs
 from opsight.operators.joins import attach, stack
-from opsight.operators.logs.lines import FILE, LINE, listed_logs
+from opsight.operators.logs.lines import FILE, listed_logs
 from opsight.operators.monitoring import health, replication
 from opsight.plans.defaults import AS_OF, TODAY
 from opsight.session import materialize, use_utc
 from opsight.sources.fleet import Fleet
 from opsight.sources.inventories import read_inventories
 from opsight.sources.log_files import log_lines
-from opsight.sources.store import Layout, Store, empty_frame
+from opsight.sources.store import Store, empty_frame, grouped_layout
 
 
 def backup_inventory_listing(
@@ -166,7 +166,7 @@ def binlog_backup_run(
     new_rows = runs.log_backup_rows(pending, lines, f"{store.root}/saved_logs", now)
     baseless = logs.select("instance_id").distinct().join(starts, "instance_id", "left_anti")
     with store.transaction() as change:
-        change.upsert("saved_logs", lines, FILE, Layout(by=["instance_id"], order=LINE[1:]))
+        change.upsert("saved_logs", lines, FILE, grouped_layout(lines, FILE, ["line_no"]))
         change.append("inventory", stack(empty_frame(spark, backups.schema), new_rows))
         change.replace("instances_without_base", baseless)
     return pending.join(lines.groupBy(*FILE).count(), FILE, "left").select(
@@ -227,7 +227,7 @@ def _inventory(fleet: Fleet, store: Store, dry_run: bool = False) -> DataFrame:
 
 
 def _purge(store: Store, backups: DataFrame, purged: DataFrame) -> None:
-    """Delete the rows and note their files in one commit. Removing the files is left to the host."""
+    """Delete the rows and list their files in one commit. The hosts remove the files."""
     with store.transaction() as change:
         change.delete("inventory", purged.select("uuid"))
         change.append("files_to_remove", retention.files_of(backups.join(purged, "uuid", "semi")))

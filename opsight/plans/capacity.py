@@ -8,14 +8,26 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.operators import bookings
 from opsight.operators.capacity import catalog, growth, index_statistics
-from opsight.plans.defaults import TODAY
+from opsight.operators.joins import stack
+from opsight.operators.tables import ApplicationTable
+from opsight.plans.defaults import BOOKINGS, TODAY
 from opsight.session import materialize
 from opsight.sources.fleet import Fleet
+from opsight.sources.listings import list_files
 from opsight.sources.store import Layout, Store, text_layout
 
 
+def folder_listing(
+    spark: SparkSession, folder: str, *, out: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """Add today's sizes of the files under `<folder>/<instance id>/` to `file_listings`."""
+    store, listed = Store(spark, out), materialize(list_files(spark, folder, today))
+    with store.transaction() as change:
+        change.upsert("file_listings", listed, ["listed_on"], Layout(by=["listed_on"]))
+    return store.read("file_listings")
+
+
 def growth_sample_load(
     spark: SparkSession,
     data_dir: str,
@@ -30,8 +42,9 @@ def growth_sample_load(
     if day is not None:
         listings = listings.where(F.col("listed_on") == day)
     sizes = growth.table_sizes(listings, skip_schemas, skip_tables)
+    days = listings.select(F.col("listed_on").alias("sample_date")).distinct()
     with store.transaction() as change:
-        change.delete("history", listings.select(F.col("listed_on").alias("sample_date")).distinct())
+        change.delete("history", days)
         change.append("history", sizes, Layout(by=["sample_date"], order=catalog.TABLE))
     return store.read("history")
 
@@ -53,8 +66,8 @@ def table_growth_report(
     report = materialize(growth.top_tables(history, today, modes, top))
     sampled_days = history.agg(F.collect_set("sample_date")).first()[0]
     unsampled = [name for name, day in earlier.items() if day not in sampled_days]
-    lines = growth.report_lines(report, unsampled)
-    Store(spark, out).save("growth_reports", lines, text_layout(by=["report_mode"], order=["rank_no"]))
+    layout = text_layout(by=["report_mode"], order=["rank_no"])
+    Store(spark, out).save("growth_reports", growth.report_lines(report, unsampled), layout)
     return report
 
 
@@ -74,25 +87,42 @@ def table_growth_forecast(
     return growth.forecast(history, today, days_ahead)
 
 
-def largest_tables(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
-    """List each instance's largest tables, with an exact row count where the data is at hand."""
+def largest_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    top: int = 10,
+    counted: tuple[str, ...] = ("shop.bookings",),
+) -> DataFrame:
+    """List each instance's largest tables, with an exact row count where the data is at hand.
+
+    `counted` names, as `schema.table`, the tables of which the fleet holds copies.
+    """
     fleet = Fleet(spark, data_dir)
-    counts = fleet["bookings"].groupBy("instance_id").agg(
-        F.lit(bookings.SCHEMA_NAME).alias("schema_name"),
-        F.lit(bookings.TABLE_NAME).alias("table_name"),
-        F.count("*").alias("counted_rows"),
-    )
-    return catalog.largest_tables(fleet["catalog_tables"], counts, top)
+
+    def row_counts(name: str) -> DataFrame:
+        schema_name, table_name = name.split(".", 1)
+        counts = fleet[table_name].groupBy("instance_id").agg(F.count("*").alias("counted_rows"))
+        names = {"schema_name": F.lit(schema_name), "table_name": F.lit(table_name)}
+        return counts.withColumns(names)
+
+    return catalog.largest_tables(fleet["catalog_tables"], stack(*map(row_counts, counted)), top)
 
 
 def integer_key_headroom(
-    spark: SparkSession, data_dir: str, *, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    table: ApplicationTable = BOOKINGS,
 ) -> DataFrame:
-    """Measure how much of its range each integer key of bookings has used.
+    """Measure how much of its range each integer key of a table has used.
 
     Checked columns go to the CSV table `headroom`, the others to `warnings`.
     """
-    report = materialize(catalog.key_headroom(*_bookings(spark, data_dir), bookings.ID_COLUMNS))
+    fleet = Fleet(spark, data_dir)
+    entries, rows = _entries(fleet, table), fleet[table.table_name]
+    report = materialize(catalog.key_headroom(entries, rows, table.integer_columns))
     warning = F.format_string(
         "WARNING instance %d: %s leads no index and was not checked", "instance_id", "column_name"
     )
@@ -119,17 +149,28 @@ def auto_increment_bump(
     return plan
 
 
-def index_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure exactly how selective every index prefix of bookings is."""
-    return index_statistics.measure_selectivity(*_bookings(spark, data_dir), bookings.COLUMNS)
+def auto_increment_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure from the counters alone how much of its range every auto-increment key has used."""
+    return catalog.counter_headroom(Fleet(spark, data_dir)["catalog_tables"])
 
 
-def index_cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the cardinality of every index prefix of bookings, beside the catalog's figure."""
-    return index_statistics.estimate_cardinality(*_bookings(spark, data_dir), bookings.COLUMNS)
+def index_selectivity(
+    spark: SparkSession, data_dir: str, *, table: ApplicationTable = BOOKINGS
+) -> DataFrame:
+    """Measure exactly how selective every index prefix of a table is."""
+    fleet = Fleet(spark, data_dir)
+    rows = fleet.spread(table.table_name)
+    return index_statistics.measure_selectivity(_entries(fleet, table), rows, table.columns)
 
 
-def _bookings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The catalog entries of bookings, and its rows."""
+def index_cardinality_estimate(
+    spark: SparkSession, data_dir: str, *, table: ApplicationTable = BOOKINGS
+) -> DataFrame:
+    """Estimate the cardinality of every index prefix of a table, beside the catalog's figure."""
     fleet = Fleet(spark, data_dir)
-    return fleet["catalog_tables"].where(bookings.is_bookings()), fleet.spread("bookings")
+    rows = fleet.spread(table.table_name)
+    return index_statistics.estimate_cardinality(_entries(fleet, table), rows, table.columns)
+
+
+def _entries(fleet: Fleet, table: ApplicationTable) -> DataFrame:
+    return fleet["catalog_tables"].where(table.is_named())

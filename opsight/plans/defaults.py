@@ -2,7 +2,27 @@
 
 from datetime import UTC, datetime
 
-# Jobs never read the clock, so that a rerun gives the same result. A scheduler passes `now`;
-# without it, jobs evaluate as of this moment.
+from opsight.operators.tables import ApplicationTable
+
+# Job functions never read the clock, so that a rerun gives the same result. The command line and
+# schedulers pass `now`; without it, jobs evaluate as of this moment.
 AS_OF = datetime(2024, 7, 10, 12, tzinfo=UTC)
 TODAY = AS_OF.date()
+
+# The table that jobs restore, change, partition and measure unless they are given another.
+BOOKINGS = ApplicationTable(
+    schema_name="shop",
+    table_name="bookings",
+    column_types={
+        "booking_id": "bigint",
+        "customer_id": "bigint",
+        "venue_id": "bigint",
+        "status": "string",
+        "amount": "decimal(12,2)",
+        "note": "string",
+        "created_at": "timestamp",
+    },
+    key=["booking_id"],
+    not_null=["created_at"],
+    partition_column="created_at",
+)

@@ -16,14 +16,14 @@ from opsight.sources.store import Store, Transaction, text_layout
 
 def status_sample_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the engine's counters and the number of transactions from every dump."""
-    return engine_status.sample_counters(Fleet(spark, data_dir)["status_dumps"])
+    return engine_status.sample_counters(_dumps(spark, data_dir))
 
 
 def status_transaction_table(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
     """Turn the dumps into the typed table `transactions`."""
-    active = engine_status.transactions(Fleet(spark, data_dir)["status_dumps"])
+    active = engine_status.transactions(_dumps(spark, data_dir))
     return Store(spark, out).publish("transactions", active)
 
 
@@ -54,14 +54,14 @@ def transaction_monitor(
     """
     combinations = [filters] if filters else [[name] for name in transactions.VIEW_FILTERS]
     views = {"+".join(names): transactions.view(names, user) for names in combinations}
-    return transactions.monitor(Fleet(spark, data_dir)["status_dumps"], views, oldest_first)
+    return transactions.monitor(_dumps(spark, data_dir), views, oldest_first)
 
 
 def kill_candidates(
     spark: SparkSession, data_dir: str, *, out: str | None = None, limit_secs: int = 30
 ) -> DataFrame:
     """Write a `kill_log` of the threads that a runtime limit would end. Nothing is killed."""
-    dumps = Fleet(spark, data_dir)["status_dumps"]
+    dumps = _dumps(spark, data_dir)
     candidates = materialize(transactions.kill_candidates(dumps, limit_secs))
     line = F.format_string(
         "%s instance %d: KILL %d (transaction %s of %s, %s for %d seconds, %d row locks)",
@@ -82,7 +82,7 @@ def lock_wait_snapshots(
     wait_count: int = transactions.MANY_WAITS,
 ) -> DataFrame:
     """Keep as `snapshots` the dumps with long or many lock waits. A limit of 0 is switched off."""
-    dumps, store = Fleet(spark, data_dir)["status_dumps"], Store(spark, out)
+    dumps, store = _dumps(spark, data_dir), Store(spark, out)
     triggers = materialize(transactions.lock_wait_triggers(dumps, wait_secs, wait_count))
     unsaved = triggers.join(store.read("snapshots", dumps.schema), DUMP, "left_anti")
     with store.transaction() as change:
@@ -92,7 +92,7 @@ def lock_wait_snapshots(
 
 def lock_wait_root_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each lock wait to the transaction at the head of its chain."""
-    return transactions.root_blockers(Fleet(spark, data_dir)["status_dumps"])
+    return transactions.root_blockers(_dumps(spark, data_dir))
 
 
 def engine_error_watch(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def engine_error_watch(spark: SparkSession, data_dir: str, *, out: str | None =
     The engine repeats its latest error in every dump, so `last_stamps` is kept between runs.
     Dumps without any text are listed as `failed_fetches`.
     """
-    dumps, store = Fleet(spark, data_dir)["status_dumps"], Store(spark, out)
+    dumps, store = _dumps(spark, data_dir), Store(spark, out)
     failed = dumps.where(~engine_status.has_body()).select(*DUMP).distinct()
     with store.transaction() as change:
         errors = record_new_errors(store, change, dumps)
@@ -117,3 +117,7 @@ def record_new_errors(store: Store, change: Transaction, dumps: DataFrame) -> Da
     change.append("errors", errors)
     change.replace("last_stamps", engine_status.last_stamps(stack(known, sections)))
     return errors
+
+
+def _dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Fleet(spark, data_dir).spread("status_dumps")

@@ -19,7 +19,7 @@ from opsight.session import concurrently, materialize
 from opsight.sources.files import Files
 from opsight.sources.fleet import Fleet
 from opsight.sources.log_files import log_lines, with_encoded_name
-from opsight.sources.store import Layout, Store, text_layout
+from opsight.sources.store import Layout, Store, grouped_layout, text_layout
 
 _LOG = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def dump_row_load(spark: SparkSession, data_dir: str, *, out: str | None = None)
     lines, store = Fleet(spark, data_dir).tool_lines("dump"), Store(spark, out)
     rows = materialize(dumps.data_rows(lines))
     with store.transaction() as change:
-        change.replace("rows", rows, Layout(by=["table_name"], order=_ROW_ORDER))
+        change.replace("rows", rows, grouped_layout(rows, ["table_name"], _ROW_ORDER))
         change.replace("quarantine", dumps.broken_inserts(lines))
     return store.read("rows")
 
@@ -91,7 +91,8 @@ def dump_import_publish(spark: SparkSession, data_dir: str, *, out: str | None =
     line = publishing.transcript_line(F.concat_ws(".", *TABLE), decision)
     with store.transaction() as change:
         if "published" in store:
-            outgoing = attach(store.read("published"), shrunken, TABLE, spread="line_no", how="semi")
+            published = store.read("published")
+            outgoing = attach(published, shrunken, TABLE, spread="line_no", how="semi")
             change.upsert("saved", outgoing, TABLE)
         change.delete("published", accepted.select(*TABLE))
         change.append("published", incoming, Layout(order=[*TABLE, "line_no", "tuple_no"]))

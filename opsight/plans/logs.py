@@ -17,7 +17,7 @@ from opsight.plans.defaults import AS_OF
 from opsight.session import materialize
 from opsight.sources.fleet import Fleet
 from opsight.sources.log_files import log_lines
-from opsight.sources.store import Layout, Store
+from opsight.sources.store import Store, grouped_layout, text_layout
 
 _WATERMARKS = "instance_id bigint, watermark timestamp"
 
@@ -73,7 +73,8 @@ def delete_tracker(
         F.col("watermark").isNull() | (F.col("modified_at") > F.col("watermark"))
     )
     relevant = deletes.deletion_lines(log_lines(spark, logs))
-    lines = materialize(attach(relevant, due.drop("watermark"), FILE, spread="line_no", how="inner"))
+    files = due.drop("watermark")
+    lines = materialize(attach(relevant, files, FILE, spread="line_no", how="inner"))
     reached = lines.groupBy("instance_id").agg(F.max("modified_at").alias("watermark"))
     with store.transaction() as change:
         change.append("deletions", deletes.tracked_deletes(lines, fleet["instances"]))
@@ -87,7 +88,7 @@ def general_log_thread_split(
 ) -> DataFrame:
     """Sort statement logs into `threads`, so that one connection can be read alone and in order."""
     threads = materialize(general_log.split_by_thread(log_lines(spark, logs)))
-    layout = Layout(by=["instance_id"], order=["thread_id", "thread_line_no"])
+    layout = grouped_layout(threads, ["instance_id", "thread_id"], ["thread_line_no"])
     return Store(spark, out).publish("threads", threads, layout)
 
 
@@ -102,6 +103,15 @@ def statement_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.digest(general_log.records(Fleet(spark, data_dir)["general_log_lines"]))
 
 
+def warm_up_workload(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Write `warm_up_scripts`: each instance's logged reads, to be replayed on its standby."""
+    records = general_log.session_records(Fleet(spark, data_dir)["general_log_lines"])
+    reads = materialize(workload.replayable_reads(records))
+    layout = text_layout(by=["instance_id"], order=["file_name", "line_no"])
+    Store(spark, out).save("warm_up_scripts", reads.withColumnRenamed("statement", "line"), layout)
+    return reads
+
+
 def column_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many logged statements test and assign each column."""
     fleet = Fleet(spark, data_dir)

@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.operators import bookings
 from opsight.operators.backups import inventory
 from opsight.operators.capacity import catalog
 from opsight.operators.monitoring import health, io_latency, progress, replication, warm_up
 from opsight.operators.monitoring.samples import latest
 from opsight.operators.partitions import layout
-from opsight.plans.defaults import AS_OF
+from opsight.operators.tables import ApplicationTable
+from opsight.plans.defaults import AS_OF, BOOKINGS
 from opsight.sources.fleet import Fleet
 from opsight.sources.store import Store
 
@@ -52,6 +52,13 @@ def io_latency_batches(spark: SparkSession, data_dir: str, *, batch_size: int =
     return io_latency.per_batch(Fleet(spark, data_dir)["io_probes"], batch_size)
 
 
+def io_latency_periods(
+    spark: SparkSession, data_dir: str, *, period: str = "5 minutes"
+) -> DataFrame:
+    """Summarize disk latency for each device and `period` of the clock."""
+    return io_latency.per_period(Fleet(spark, data_dir)["io_probes"], period)
+
+
 def io_array_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare disk latency by device, volume group and instance."""
     return io_latency.per_array(Fleet(spark, data_dir)["io_probes"])
@@ -69,6 +76,7 @@ def fleet_health_report(
     out: str | None = None,
     now: datetime = AS_OF,
     key_range_percent: int = 80,
+    table: ApplicationTable = BOOKINGS,
 ) -> DataFrame:
     """Combine the backup, replication, connection, partition and key checks into `health`."""
     fleet = Fleet(spark, data_dir)
@@ -81,8 +89,8 @@ def fleet_health_report(
     backed_up = instances.join(fulls.select("instance_id").distinct(), "instance_id")
     freshness = inventory.freshness(backed_up, fulls, now.date())
     connections = latest(health.connection_status(samples), "status")
-    entries = tables.where(bookings.is_bookings())
-    keys = catalog.key_headroom(entries, fleet["bookings"], bookings.ID_COLUMNS)
+    entries = tables.where(table.is_named())
+    keys = catalog.key_headroom(entries, fleet[table.table_name], table.integer_columns)
     findings = {
         "backup": freshness.where((F.col("backup_kind") == "full") & (status == "ERROR")),
         "replication": replication.heartbeat_staleness(instances, samples, now).where("stale"),

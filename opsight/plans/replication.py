@@ -11,7 +11,7 @@ from opsight.operators.monitoring import replication, throttle
 from opsight.plans.defaults import AS_OF
 from opsight.session import materialize
 from opsight.sources.fleet import Fleet
-from opsight.sources.store import Store, text_layout
+from opsight.sources.store import Layout, Store, text_layout
 
 
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def replica_repoint(
         replication.repoint_positions(instances, fleet["monitor_samples"], fleet["binlog_lines"])
     )
     commands = replication.repoint_commands(positions, instances, port)
-    layout = text_layout(by=["instance_id", "candidate_id"])
+    layout = Layout(order=["instance_id", "candidate_id"], format="csv")
     Store(spark, out).save("repoint_commands", commands, layout)
     return positions
 

@@ -1,4 +1,4 @@
-"""Jobs that plan restores and rebuild the bookings table from its copy and the binary logs."""
+"""Jobs that plan restores and rebuild an application table from its copy and the binary logs."""
 
 from __future__ import annotations
 
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from opsight.functions.times import as_utc
 from opsight.operators.backups import replay, restore_points
 from opsight.operators.backups.restore_points import FOUND, REQUEST
-from opsight.operators.bookings import BOOKING, overlay
 from opsight.operators.logs.positions import locate_times
 from opsight.operators.monitoring import replication
-from opsight.plans.defaults import AS_OF, TODAY
+from opsight.operators.tables import ROW, ApplicationTable, overlay
+from opsight.plans.defaults import AS_OF, BOOKINGS, TODAY
 from opsight.session import materialize
 from opsight.sources.fleet import Fleet
-from opsight.sources.store import Layout, Store, text_layout
+from opsight.sources.store import Layout, Store, grouped_layout
 
 
 def restore_point_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,17 +42,22 @@ def restore_chain_plan(spark: SparkSession, data_dir: str, *, out: str | None =
     """Write `plans`, one per valid request, of the pieces to restore, and `refused_requests`."""
     requests, backups = _requests_and_backups(spark, data_dir)
     checked = materialize(restore_points.check_all(requests, backups))
-    steps = materialize(restore_points.plan_chains(checked, backups))
-    refused = checked.where(F.col("outcome") != FOUND).select(
-        *REQUEST, "backup_id", "point", F.col("outcome").alias("reason"), "better_full"
-    )
-    lines = steps.join(backups.select("uuid", "bulocation"), "uuid").withColumn(
-        "line", F.concat_ws("\t", "step_no", "level", "uuid", "bulocation")
-    )
-    with Store(spark, out).transaction() as change:
-        change.replace("plans", lines, text_layout(by=REQUEST, order=["step_no"]))
-        change.replace("refused_requests", refused)
-    return steps
+    return _write_plans(Store(spark, out), checked, backups)
+
+
+def restore_drill_plan(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Write `plans` for a trial restore of each instance's newest full with its incrementals.
+
+    A backup counts only once it has been restored, so teams run such a drill on a schedule.
+    """
+    backups = Fleet(spark, data_dir)["backup_history"]
+    checked = materialize(restore_points.drill_requests(backups))
+    return _write_plans(Store(spark, out), checked, backups).drop("request_no")
+
+
+def requested_backup_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each restore request what unpacking the backup it names will take."""
+    return restore_points.named_backups(*_requests_and_backups(spark, data_dir))
 
 
 def point_in_time_restore(
@@ -62,8 +67,9 @@ def point_in_time_restore(
     out: str | None = None,
     point: datetime | str = datetime(2024, 7, 10, 6, tzinfo=UTC),
     now: datetime = AS_OF,
+    table: ApplicationTable = BOOKINGS,
 ) -> DataFrame:
-    """Rebuild bookings, as `restored`, as they were just before a point in time.
+    """Rebuild a table, as `restored`, as it was just before a point in time.
 
     Changes that do not fit the table go to `quarantine`. A point that is no valid time, or lies in
     the future, raises `ValueError`.
@@ -73,16 +79,21 @@ def point_in_time_restore(
         raise ValueError(f"cannot restore to {point}, which is in the future")
     fleet, store = Fleet(spark, data_dir), Store(spark, out)
     starts = replay.snapshots(fleet["instances"])
-    changes = materialize(replay.changes_since(fleet["binlog_lines"], starts))
-    changes = replay.stop_before(changes, point)
+    changes = replay.stop_before(_changes(fleet, table, starts), point)
     with store.transaction() as change:
-        change.replace("restored", _replayed(fleet, starts, changes))
+        change.replace("restored", _replayed(fleet, table, starts, changes))
         change.replace("quarantine", replay.skipped_changes(changes))
     return store.read("restored")
 
 
-def restore_to_position(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Rebuild bookings, as `restored`, as each source's most lagging replica sees them.
+def restore_to_position(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    table: ApplicationTable = BOOKINGS,
+) -> DataFrame:
+    """Rebuild a table, as `restored`, as each source's most lagging replica sees it.
 
     `positions` tells the coordinate reached. A copy cannot be rolled back, so instances whose copy
     is ahead of that replica are listed in `unreachable` instead.
@@ -92,9 +103,9 @@ def restore_to_position(spark: SparkSession, data_dir: str, *, out: str | None =
     ranges = materialize(replay.snapshots(fleet["instances"]).join(targets, "instance_id"))
     reachable = F.col("target") >= F.col("snapshot")
     starts = ranges.where(reachable)
-    changes = materialize(replay.changes_since(fleet["binlog_lines"], starts))
+    changes = _changes(fleet, table, starts)
     with store.transaction() as change:
-        change.replace("restored", _replayed(fleet, starts, changes))
+        change.replace("restored", _replayed(fleet, table, starts, changes))
         change.replace("positions", replay.positions_reached(starts, changes))
         change.replace("unreachable", ranges.where(~reachable))
         change.replace("quarantine", replay.skipped_changes(changes))
@@ -108,6 +119,7 @@ def layered_delta_restore(
     out: str | None = None,
     today: date = TODAY,
     full_only: bool = False,
+    table: ApplicationTable = BOOKINGS,
 ) -> DataFrame:
     """Condense the logs into daily and hourly `deltas`, and lay those over the copy as `restored`.
 
@@ -115,12 +127,11 @@ def layered_delta_restore(
     """
     fleet, store = Fleet(spark, data_dir), Store(spark, out)
     starts = replay.snapshots(fleet["instances"])
-    restored = replay.as_full_layer(replay.copies_of(fleet["bookings"], starts))
+    restored = replay.as_full_layer(replay.copies_of(table, fleet[table.table_name], starts))
     if not full_only:
-        changes = materialize(replay.changes_since(fleet["binlog_lines"], starts))
-        deltas = materialize(replay.layered_deltas(changes, today))
+        deltas = materialize(replay.layered_deltas(_changes(fleet, table, starts), today))
         name = F.concat_ws("-", "layer", F.date_format("layer_start", "yyyy-MM-dd-HH"))
-        layout = Layout(by=["delta"], order=BOOKING)
+        layout = Layout(by=["delta"], order=ROW)
         stored = store.publish("deltas", deltas.withColumn("delta", name), layout)
         restored = replay.lay_over(restored, stored)
     return store.publish("restored", restored)
@@ -131,5 +142,25 @@ def _requests_and_backups(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return restore_points.restore_requests(fleet["instances"]), fleet["backup_history"]
 
 
-def _replayed(fleet: Fleet, starts: DataFrame, changes: DataFrame) -> DataFrame:
-    return overlay(replay.copies_of(fleet["bookings"], starts), replay.net_effect(changes))
+def _write_plans(store: Store, checked: DataFrame, backups: DataFrame) -> DataFrame:
+    """Save the `plans` of the checked requests and the `refused_requests`; return the steps."""
+    steps = restore_points.plan_chains(checked, backups)
+    located = materialize(steps.join(backups.select("uuid", "bulocation"), "uuid"))
+    refused = checked.where(F.col("outcome") != FOUND).select(
+        *REQUEST, "backup_id", "point", F.col("outcome").alias("reason"), "better_full"
+    )
+    with store.transaction() as change:
+        change.replace("plans", located, grouped_layout(located, REQUEST, ["step_no"], "csv"))
+        change.replace("refused_requests", refused)
+    return located.select(*steps.columns)
+
+
+def _changes(fleet: Fleet, table: ApplicationTable, starts: DataFrame) -> DataFrame:
+    return materialize(replay.changes_since(table, fleet["binlog_lines"], starts))
+
+
+def _replayed(
+    fleet: Fleet, table: ApplicationTable, starts: DataFrame, changes: DataFrame
+) -> DataFrame:
+    copies = replay.copies_of(table, fleet[table.table_name], starts)
+    return overlay(copies, replay.net_effect(changes))

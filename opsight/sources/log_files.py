@@ -7,8 +7,9 @@ parts continue each other by number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from opsight.functions.numbers import floor_div
 from opsight.functions.text import ColumnOrName, extract, extract_number
@@ -31,23 +32,35 @@ def log_lines(spark: SparkSession, logs: DataFrame | str) -> DataFrame:
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every log in the folder, numbered from 1 within its log.
+    """Every line of every log in the folder, numbered from 1 within its log."""
+    use_utc(spark)
+    return number_lines(_text_splits(spark.read, folder), folder)
 
-    Spark divides large files into splits, and gives the lines of a split consecutive ids. The text is
-    read once and spooled with these ids; a line's number is then its id plus a shift per split. So
-    the numbers do not depend on the division, and no log is ever sorted or held by one task. Files
-    outside an instance's subfolder are ignored.
-    """
+
+def follow_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the text of the logs that appear in the folder, for `number_lines`."""
     use_utc(spark)
-    split = ["path", "split_start"]
-    lines = spool(
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line"),
-        )
+    return _text_splits(spark.readStream, folder)
+
+
+def _text_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
     )
+
+
+def number_lines(text: DataFrame, folder: str) -> DataFrame:
+    """Number the lines of text, just as it was read from the folder, from 1 within each log.
+
+    Spark divides large files into splits, and gives the lines of a split consecutive ids. The text
+    is read once and spooled with these ids; a line's number is then its id plus a shift per split.
+    So the numbers do not depend on the division, and no log is ever sorted or held by one task.
+    Files outside an instance's subfolder are ignored.
+    """
+    spark, split = text.sparkSession, ["path", "split_start"]
+    lines = spool(text.withColumn("line_id", F.monotonically_increasing_id()))
     instance_id, name = locate(spark, folder, "path")
     so_far = Window.partitionBy(*FILE).orderBy(extract_number(name, _PART, 2), *split)
     shifts = spool(

@@ -28,6 +28,9 @@ from opsight.sources.files import Files
 # A table spread over more folders than this is rewritten into one.
 MAX_FOLDERS = 200
 
+# Subfolders pay off while there are few of them, or while each holds many rows.
+FEW_SUBFOLDERS, ROWS_PER_SUBFOLDER = 400, 100_000
+
 _WRITTEN = "written"
 _DELETED = ".deleted"
 
@@ -63,6 +66,21 @@ def text_layout(by: Sequence[str] = (), order: Sequence[str] = ()) -> Layout:
     return Layout(by, order, "text")
 
 
+def grouped_layout(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], file_format: str = "parquet"
+) -> Layout:
+    """A layout that keeps the rows of each group together, so that it can be read alone.
+
+    The columns in `by` become levels of subfolders as far as that pays off for these rows. Finer
+    groups would each get a tiny file; they share sorted files instead, which readers skip through
+    by their statistics.
+    """
+    levels = [F.approx_count_distinct(F.xxhash64(*by[: i + 1])) for i in range(len(by))]
+    total, *subfolders = rows.agg(F.count("*"), *levels).first()
+    depth = sum(count <= max(FEW_SUBFOLDERS, total // ROWS_PER_SUBFOLDER) for count in subfolders)
+    return Layout(by[:depth], [*by[depth:], *order], file_format)
+
+
 class Store:
     """Reads the tables in a folder and changes them through `transaction`.
 

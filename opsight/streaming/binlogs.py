@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from opsight.functions.coordinates import file_order
 from opsight.operators.backups import replay
-from opsight.operators.bookings import BOOKING, stored_rows
 from opsight.operators.joins import attach
 from opsight.operators.logs import deletes
 from opsight.operators.logs.lines import FILE
-from opsight.plans.defaults import AS_OF
+from opsight.operators.tables import ApplicationTable
+from opsight.plans.changes import merge_rows
+from opsight.plans.defaults import AS_OF, BOOKINGS
 from opsight.session import materialize
 from opsight.sources.fleet import Fleet
 from opsight.sources.store import Store, Transaction
@@ -50,30 +51,34 @@ def stream_delete_tracker(
 
 
 def stream_binlog_apply(
-    spark: SparkSession, data_dir: str, inbox: str, out: str, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    inbox: str,
+    out: str,
+    *,
+    table: ApplicationTable = BOOKINGS,
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep a copy of `bookings` current by merging in each instance's log files, in log order.
+    """Keep a copy of a table current by merging in each instance's log files, in log order.
 
     `applied` holds the file and position reached per instance; files up to it are repeats and are
     ignored. A batch is one commit of whole files, so readers never see half a transaction.
     """
     fleet, store = Fleet(spark, data_dir), Store(spark, out)
     starts = replay.snapshots(fleet["instances"])
-    copies = replay.copies_of(fleet["bookings"], starts)
-    store.seed("bookings", copies.withColumn("changed_at", F.lit(None).cast("timestamp")))
+    copies = replay.copies_of(table, fleet[table.table_name], starts)
+    store.seed(table.table_name, copies.withColumn("changed_at", F.lit(None).cast("timestamp")))
 
     def merge(change: Transaction, batch: DataFrame) -> None:
-        reached = store.read("applied", _APPLIED).select("instance_id", file_order().alias("reached"))
-        unseen = attach(batch, reached, ["instance_id"], spread="line_no").where(
+        marks = store.read("applied", _APPLIED).select("instance_id", file_order().alias("reached"))
+        unseen = attach(batch, marks, ["instance_id"], spread="line_no").where(
             F.col("reached").isNull() | (file_order() > F.col("reached"))
         )
-        changes = materialize(replay.changes_since(unseen.drop("reached"), starts))
-        latest = replay.net_effect(changes)
+        changes = materialize(replay.changes_since(table, unseen.drop("reached"), starts))
         last = F.max_by(F.struct("file_name", "position"), F.struct(*replay.LOG_ORDER))
         applied = changes.groupBy("instance_id").agg(last.alias("last"))
-        change.delete("bookings", latest.select(*BOOKING))
-        change.append("bookings", stored_rows(latest, "changed_at"))
+        merge_rows(change, table, replay.net_effect(changes), "changed_at")
         change.upsert("applied", applied.select("instance_id", "last.*"), ["instance_id"])
 
-    follow(read_inbox(spark, inbox, "binlog_lines"), store, "bookings", merge, every=every)
-    return store.read("bookings")
+    follow(read_inbox(spark, inbox, "binlog_lines"), store, table.table_name, merge, every=every)
+    return store.read(table.table_name)

@@ -1,84 +1,82 @@
-"""Progress of rebuilds and copies from a stream that delivers each series in time order."""
+"""Progress of rebuilds and copies from a stream that delivers each series in time order.
 
-from __future__ import annotations
+The state is a small table rather than Spark's state per key, which would send all of a series' new
+samples through one task. A batch puts the stored samples in front of the new ones and then uses the
+operators of the batch jobs, so a series with a large backlog is spread over the cluster.
+"""
 
-from collections import deque
-from collections.abc import Iterator
-from decimal import Decimal
+from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from opsight.functions.numbers import wide
+from opsight.operators.joins import attach, stack
 from opsight.operators.monitoring import progress
+from opsight.operators.ordered import OrderedGroups, lag, position, running_sum
+from opsight.session import materialize
 from opsight.sources.store import Store, Transaction
 from opsight.streaming.inbox import follow, read_inbox
 
 _SERIES = ["instance_id", "probe", "run_id"]
-_STATE = "micros bigint, reading bigint, progress_ppm bigint, gains array<bigint>"
-_WITH_HISTORY = """
-    instance_id bigint, probe string, run_id bigint, micros bigint, reading bigint,
-    ceiling_value bigint, progress_ppm bigint, previous bigint, gain_sum decimal(38,0),
-    gain_count bigint"""
+_SAMPLE = "instance_id bigint, probe string, run_id bigint, sampled_at timestamp"
+_RECENT = f"{_SAMPLE}, reading bigint, progress_ppm bigint, gain decimal(38,0)"
+_PROGRESS = f"{_SAMPLE}, percent_done decimal(24,2), eta_secs decimal(24,2)"
 
 
 def stream_change_progress(
     spark: SparkSession, inbox: str, out: str, *, every: str | None = None
 ) -> DataFrame:
-    """Append the percentage done and the seconds left at each sample to `progress`."""
+    """Append the percentage done and the seconds left at each sample to `progress`.
+
+    `recent` carries each series' last sample and last 120 gains from batch to batch.
+    """
     store = Store(spark, out)
     samples = progress.usable(read_inbox(spark, inbox, "monitor_samples"))
-    copy_eta_secs = (wide(progress.copy_eta_minutes()) * 60).cast(progress.PERCENT_TYPE)
-    eta_secs = F.when(F.col("probe") == "alter", progress.rebuild_eta_secs()).otherwise(copy_eta_secs)
-    estimates = (
-        samples.where(F.col("probe").isin("alter", "copy"))
-        .select(
-            *_SERIES,
-            F.unix_micros("sampled_at").alias("micros"),
-            "reading",
-            "ceiling_value",
-            F.coalesce(progress.progress_ppm(), F.lit(0)).alias("progress_ppm"),
-        )
-        .groupBy(*_SERIES)
-        .applyInPandasWithState(
-            _add_history, _WITH_HISTORY, _STATE, "append", GroupStateTimeout.NoTimeout
-        )
-        .select(
-            *_SERIES,
-            F.timestamp_micros("micros").alias("sampled_at"),
-            progress.percent_done().alias("percent_done"),
-            eta_secs.alias("eta_secs"),
-        )
+    copy_ppm = F.when(F.col("probe") == "copy", progress.progress_ppm()).alias("progress_ppm")
+    polls = samples.where(F.col("probe").isin("alter", "copy")).select(
+        *_SERIES, "sampled_at", "reading", "ceiling_value", copy_ppm
+    )
+
+    def advance(change: Transaction, batch: DataFrame) -> None:
+        recent = store.read("recent", _RECENT)
+        merged = materialize(_continue_series(recent, batch))
+        series = OrderedGroups.of(merged, _SERIES, ["sampled_at"])
+        linked = series.scan(merged, previous=lag("reading"), previous_ppm=lag("progress_ppm"))
+        gain = F.when(F.col("is_new"), progress.gain()).otherwise(F.col("gain"))
+        linked = materialize(linked.withColumn("gain", gain))
+        change.append("progress", _estimates(linked, series))
+        change.replace("recent", _tails(linked, series).select(*recent.columns))
+
+    follow(polls, store, "progress", advance, every=every)
+    return store.read("progress", _PROGRESS)
+
+
+def _continue_series(recent: DataFrame, polls: DataFrame) -> DataFrame:
+    """The stored samples and, marked `is_new`, the polls after them. Other polls are repeats."""
+    seen = recent.groupBy(*_SERIES).agg(F.max("sampled_at").alias("seen_until"))
+    is_new = F.coalesce(F.col("sampled_at") > F.col("seen_until"), F.lit(True))
+    marked = attach(polls, seen, _SERIES, spread="sampled_at").withColumn("is_new", is_new)
+    return stack(recent, marked.where("is_new").drop("seen_until"))
+
+
+def _estimates(polls: DataFrame, series: OrderedGroups) -> DataFrame:
+    copy_secs = (wide(progress.copy_eta_minutes()) * 60).cast(progress.PERCENT_TYPE)
+    eta_secs = F.when(F.col("probe") == "alter", progress.rebuild_eta_secs()).otherwise(copy_secs)
+    return (
+        progress.with_recent_gains(polls, series)
+        .where("is_new")
+        .withColumns({"percent_done": progress.percent_done(), "eta_secs": eta_secs})
+        .select(*_SERIES, "sampled_at", "percent_done", "eta_secs")
     )
 
-    def append(change: Transaction, batch: DataFrame) -> None:
-        change.append("progress", batch)
-
-    follow(estimates, store, "progress", append, every=every)
-    return store.read("progress", estimates.schema)
-
-
-def _add_history(
-    _series: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Give a series' new samples the previous reading and the recent gains; drop the repeats."""
-    samples = pd.concat(chunks).drop_duplicates("micros").sort_values("micros")
-    reading, ppm, gains = 0, 0, deque(maxlen=progress.SPEED_WINDOW)
-    if state.exists:
-        seen_until, reading, ppm, saved_gains = state.get
-        gains.extend(saved_gains)
-        samples = samples[samples["micros"] > seen_until]
-    if samples.empty:
-        return
-
-    history = []
-    for new_reading, new_ppm in zip(samples["reading"].tolist(), samples["progress_ppm"].tolist()):
-        has_gain = ppm > 0
-        history.append((reading, Decimal(sum(gains)), len(gains) if has_gain else 0))
-        if has_gain:
-            gains.append(new_ppm - ppm)
-        reading, ppm = new_reading, new_ppm
-    state.update((int(samples["micros"].iloc[-1]), reading, ppm, list(gains)))
-    yield samples.assign(**dict(zip(["previous", "gain_sum", "gain_count"], zip(*history))))
+
+def _tails(polls: DataFrame, series: OrderedGroups) -> DataFrame:
+    has_gain = F.col("gain").isNotNull()
+    numbered = series.scan(
+        polls,
+        from_end=position(backward=True),
+        gains_from_end=running_sum(has_gain.cast("int"), backward=True),
+    )
+    is_recent_gain = has_gain & (F.col("gains_from_end") <= progress.SPEED_WINDOW)
+    return numbered.where((F.col("from_end") == 1) | is_recent_gain)

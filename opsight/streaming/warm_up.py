@@ -19,6 +19,7 @@ from opsight.sources.store import Store, Transaction
 from opsight.streaming.inbox import follow, read_inbox
 
 _UNFINISHED = "unfinished"
+_READINGS = "instance_id bigint, run_id bigint, micros bigint, reading bigint"
 _STATE = """
     started bigint, micros bigint, sample_no bigint, reading bigint, streak int, outcome string"""
 _OUTPUT = f"instance_id bigint, run_id bigint, {_STATE}"
@@ -37,6 +38,7 @@ def stream_buffer_warm(
     outcomes = (
         counter_readings(read_inbox(spark, inbox, "monitor_samples"))
         .select(*SERIES, F.unix_micros("sampled_at").alias("micros"), "reading")
+        .mapInPandas(lambda chunks: map(partial(_until_timeout, rule), chunks), _READINGS)
         .groupBy(*SERIES)
         .applyInPandasWithState(
             partial(_advance, rule), _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout
@@ -77,7 +79,9 @@ class _Series:
 def _advance(
     rule: WarmUpRule, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    samples = _until_timeout(chunks, rule.timeout_secs * MICROS)
+    samples = None
+    for chunk in chunks:
+        samples = _until_timeout(rule, pd.concat([samples, chunk], ignore_index=True))
     first = int(samples["micros"].iloc[0])
     series = _Series(*state.get) if state.exists else _Series(started=first, micros=first - 1)
     seen = series.sample_no
@@ -89,11 +93,13 @@ def _advance(
         yield pd.DataFrame([dict(zip(SERIES, key)) | asdict(series)])
 
 
-def _until_timeout(chunks: Iterator[pd.DataFrame], timeout_micros: int) -> pd.DataFrame:
-    """The samples in order, up to the first that is sure to end the series. This bounds memory."""
-    kept = None
-    for chunk in chunks:
-        kept = pd.concat([kept, chunk]).drop_duplicates("micros").sort_values("micros")
-        timely = kept["micros"] <= kept["micros"].iloc[0] + timeout_micros
-        kept = kept.head(timely.sum() + 1)
-    return kept
+def _until_timeout(rule: WarmUpRule, samples: pd.DataFrame) -> pd.DataFrame:
+    """The samples in time order, for each series up to the first that is sure to end it.
+
+    A series started no later than the earliest of any of its samples, so this holds for any part
+    of the stream. Applied ahead of the shuffle, it keeps a long series from flooding one task.
+    """
+    samples = samples.drop_duplicates([*SERIES, "micros"]).sort_values("micros")
+    series = [samples[name] for name in SERIES]
+    deadline = samples["micros"].groupby(series).transform("min") + rule.timeout_secs * MICROS
+    return samples[(samples["micros"] > deadline).groupby(series).cumsum() <= 1]
