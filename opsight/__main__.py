@@ -1,5 +1,7 @@
-"""Entry point of `python -m opsight`."""
+"""Entry point for `python -m opsight` and for spark-submit."""
+
+import sys
 
 from opsight.cli import main
 
-main()
+sys.exit(main())

@@ -5,88 +5,91 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import is_dataclass
-from datetime import date, datetime
-from types import NoneType, UnionType
+from datetime import UTC, date, datetime
+from importlib import import_module
+from pkgutil import iter_modules
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
+from opsight import plans, streaming
 from opsight.functions.times import as_utc
-from opsight.plans import (
-    backups,
-    capacity,
-    changes,
-    engine_status,
-    grants,
-    loads,
-    logs,
-    monitoring,
-    partitions,
-    replication,
-    restores,
-    script_checks,
-)
 from opsight.session import build_session
-from opsight.streaming import binlogs, io_latency, progress, status_dumps, throttle, warm_up
-
-_JOB_MODULES = [
-    *(logs, engine_status, replication, monitoring, capacity, partitions),
-    *(backups, restores, script_checks, changes, loads, grants),
-    *(binlogs, status_dumps, io_latency, progress, throttle, warm_up),
-]
-
-# A job is a public function of these modules that takes the session first.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _JOB_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-    if next(iter(inspect.signature(function).parameters)) == "spark"
-}
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, master, rows, save_to = (options.pop(name) for name in ("job", "master", "show", "save"))
-    result = JOBS[job](build_session(master), **options)
-    if save_to:
-        result.write.parquet(save_to)
-    if rows:
-        result.show(rows, truncate=60)
-
-
-def build_parser() -> argparse.ArgumentParser:
+
+Job = Callable[..., DataFrame]
+
+
+def _jobs_in(package: ModuleType) -> Iterator[Job]:
+    """A job is a public function that takes the session first."""
+    for entry in iter_modules(package.__path__, f"{package.__name__}."):
+        for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
+            is_public = function.__module__ == entry.name and not name.startswith("_")
+            if is_public and list(inspect.signature(function).parameters)[:1] == ["spark"]:
+                yield function
+
+
+JOBS = {job.__name__: job for package in (plans, streaming) for job in _jobs_in(package)}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, show its first rows, and return the exit status."""
+    options = build_parser(datetime.now(UTC)).parse_args(arguments)
+    job = JOBS[options.job]
+    parameters = {parameter.name: getattr(options, parameter.name) for parameter in _options(job)}
+    result = job(build_session(options.master), **parameters)
+    if options.save:
+        result.write.parquet(options.save)
+    if options.show:
+        result.show(options.show, truncate=60)
+    return 1 if options.fail_if and not result.where(options.fail_if).isEmpty() else 0
+
+
+def build_parser(now: datetime) -> argparse.ArgumentParser:
     """A parser whose subcommands, options and help texts come from the jobs themselves."""
     parser = argparse.ArgumentParser(prog="opsight", description="Database fleet jobs on Spark.")
     parser.add_argument("--master", help="Spark master URL, if spark-submit does not set one")
     parser.add_argument("--show", type=int, default=20, help="number of result rows to print")
     parser.add_argument("--save", help="new folder to write the whole result to, as Parquet")
+    parser.add_argument("--fail-if", help="exit with status 1 if a row meets this SQL condition")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description, types = inspect.getdoc(job), get_type_hints(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_parameter(command, parameter, types[parameter.name])
+    for name, job in sorted(JOBS.items()):
+        text, hints = inspect.getdoc(job), get_type_hints(job)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        for parameter in _options(job):
+            _add_parameter(command, _on_the_clock(parameter, now), hints[parameter.name])
     return parser
 
 
-def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: Any) -> None:
-    reading = _how_to_read(hint)
+def _options(job: Job) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
+def _on_the_clock(parameter: inspect.Parameter, now: datetime) -> inspect.Parameter:
+    """`now` and `today` default to the clock here, and any other time has to be given."""
+    if not isinstance(parameter.default, date):
+        return parameter
+    clock = {"now": now.replace(microsecond=0), "today": now.date()}
+    return parameter.replace(default=clock.get(parameter.name, parameter.empty))
+
+
+def _add_parameter(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: Any
+) -> None:
+    settings, option = _how_to_read(hint), "--" + parameter.name.replace("_", "-")
     if parameter.kind is not parameter.KEYWORD_ONLY:
-        command.add_argument(parameter.name, **reading)
-        return
-    option = "--" + parameter.name.replace("_", "-")
-    if parameter.default is parameter.empty:
-        command.add_argument(option, required=True, **reading)
+        command.add_argument(parameter.name, **settings)
+    elif parameter.default is parameter.empty:
+        command.add_argument(option, required=True, **settings)
     else:
-        command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
+        settings |= {"default": parameter.default, "help": "default: %(default)s"}
+        command.add_argument(option, **settings)
 
 
 def _how_to_read(hint: Any) -> dict[str, Any]:
-    """The argparse settings for a type. Mappings and rule objects are given as JSON."""
+    """The argparse settings for a type. Mappings, tables and rules are given as JSON."""
     origin, members = get_origin(hint), get_args(hint)
     if origin is UnionType:
         return _how_to_read(next(m for m in members if m not in (NoneType, DataFrame)))

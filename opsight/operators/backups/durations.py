@@ -31,7 +31,11 @@ def timed_backups(backups: DataFrame) -> DataFrame:
         .withColumn("actual_secs", seconds_between("start_time", "end_time"))
         .where((F.col("datadir_size") > 0) & (F.col("actual_secs") >= 1))
         .select(
-            *"uuid instance_id level start_time actual_secs".split(),
+            "uuid",
+            "instance_id",
+            "level",
+            "start_time",
+            "actual_secs",
             *(F.col(name).cast("string").alias(f"factor_{name}") for name in FACTORS),
             F.ln("datadir_size").alias("log_size"),
             F.ln("actual_secs").alias("log_secs"),
@@ -55,7 +59,8 @@ def predict(model: PipelineModel | None, timed: DataFrame) -> DataFrame:
     estimate = F.lit(None).cast("double")
     if model is not None:
         low, high = map(F.lit, _LOG_RANGE)
-        timed, estimate = model.transform(timed), F.exp(F.greatest(low, F.least(high, "prediction")))
+        timed = model.transform(timed)
+        estimate = F.exp(F.greatest(low, F.least(high, "prediction")))
     return timed.select(
         "uuid", "instance_id", "level", "actual_secs", estimate.alias("predicted_secs")
     )

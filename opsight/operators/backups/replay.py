@@ -15,7 +15,7 @@ from opsight.functions.coordinates import coordinate, log_number
 from opsight.functions.times import instant
 from opsight.operators.joins import attach, stack
 from opsight.operators.logs.binlog import row_changes
-from opsight.operators.logs.lines import LINE
+from opsight.operators.logs.lines import LINE, in_line_order
 from opsight.operators.ordered import running_max, scan
 from opsight.operators.tables import ROW, ApplicationTable, overlay
 
@@ -54,8 +54,9 @@ def changes_since(table: ApplicationTable, lines: DataFrame, starts: DataFrame)
         parts = [F.col(side)[name].alias(name) for name in table.key]
         return F.when(F.col(side).isNotNull(), F.struct(*parts))
 
-    files = attach(lines, starts, ["instance_id"], spread="line_no", how="inner").where(in_range)
-    changes = row_changes(files.select(*lines.columns)).where(F.col("committed") & table.is_named())
+    needed = attach(lines, starts, ["instance_id"], spread="line_no", how="inner").where(in_range)
+    changes = row_changes(needed.select(*lines.columns), in_line_order(lines))
+    changes = changes.where(F.col("committed") & table.is_named())
     return (
         attach(changes, starts, ["instance_id"], spread="line_no", how="inner")
         .withColumn("position", coordinate("file_name", "commit_pos"))

@@ -32,7 +32,11 @@ def expire(backups: DataFrame, instances: DataFrame, now: datetime, days: int) -
     expired = F.col("expired")
     too_old = F.col("start_time") < instant(now - timedelta(days=days))
     judged = with_activity(backups, instances).select(
-        *"uuid instance_id start_time ref_full_backup backup_size".split(),
+        "uuid",
+        "instance_id",
+        "start_time",
+        "ref_full_backup",
+        "backup_size",
         (too_old & F.col("level").isin(FULL, DUMP, LOGS) & ~F.col("active")).alias("expired"),
     )
     expired_fulls = judged.where(expired).select(

@@ -123,7 +123,10 @@ def judge_runs(backups: DataFrame, instances: DataFrame, lines: DataFrame) -> Da
             "uuid",
             "new_status",
             (~F.col("status").eqNullSafe(F.col("new_status"))).alias("changed"),
-            *"lock_timeout binlog_file binlog_position completed_on".split(),
+            "lock_timeout",
+            "binlog_file",
+            "binlog_position",
+            "completed_on",
         )
     )
 
@@ -216,6 +219,10 @@ def log_backup_rows(
             F.col("base_uuid").alias("ref_full_backup"),
             F.col("open_file.file_name").alias("binlog_file"),
             F.lit(_FIRST_EVENT_OFFSET).alias("binlog_position"),
-            *"backup_size binlog_first binlog_last binlog_last_ts instance_id".split(),
+            "backup_size",
+            "binlog_first",
+            "binlog_last",
+            "binlog_last_ts",
+            "instance_id",
         )
     )

@@ -25,11 +25,11 @@ INTEGER_BITS = {"tinyint": 8, "smallint": 16, "mediumint": 24, "int": 32, "bigin
 
 def column_names() -> Column:
     """The names of a table's columns, in lower case."""
-    return F.transform(named_entries("column_list")["name"], F.lower)
+    return F.transform(F.array_compact(or_empty("column_list.name")), F.lower)
 
 
 def indexes() -> Column:
-    """A table's indexes: `name`, `is_unique` and `parts`, each a column `name` and `cardinality`."""
+    """A table's indexes: `name`, `is_unique` and `parts`, each a `name` and a `cardinality`."""
 
     def parts(index: Column) -> Column:
         def part(name: Column, i: Column) -> Column:
@@ -138,7 +138,12 @@ def key_headroom(entries: DataFrame, rows: DataFrame, columns: Sequence[str]) ->
         integer_key_columns(entries)
         .join(maxima, ["instance_id", "column_name"])
         .select(
-            *"instance_id column_name data_type is_unsigned is_auto type_limit".split(),
+            "instance_id",
+            "column_name",
+            "data_type",
+            "is_unsigned",
+            "is_auto",
+            "type_limit",
             F.col("leads_index").alias("checked"),
             max_value.alias("max_value"),
             percent_used.cast("decimal(24,2)").alias("percent_used"),
@@ -203,7 +208,11 @@ def largest_tables(catalog: DataFrame, counts: DataFrame, top: int = 10) -> Data
         .where(F.col("rank_no") <= top)
         .join(counts, TABLE, "left")
         .select(
-            *"instance_id rank_no schema_name table_name total_bytes".split(),
+            "instance_id",
+            "rank_no",
+            "schema_name",
+            "table_name",
+            "total_bytes",
             rounded_ratio("total_bytes", GIB, 2).cast("decimal(14,2)").alias("size_gib"),
             "counted_rows",
         )

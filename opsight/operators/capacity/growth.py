@@ -27,7 +27,7 @@ HORIZONS = {
     "month_2": relativedelta(months=2),
 }
 
-_DATA_FILE = r"\Adata/([^/]+)/([^/]+)\.ibd\z"
+_DATA_FILE = r"\Adata/[^/]++/[^/]+\.ibd\z"
 _LEAST_SLOPE = 1e-9
 _LEAST_FORECAST = 1e-6
 
@@ -38,7 +38,7 @@ def table_sizes(
     skip_tables: Sequence[str] = SKIPPED_TABLES,
 ) -> DataFrame:
     """Whole MiB per day and table data file. `skip_tables` holds names like `schema.table`."""
-    path = F.col("path")
+    path, file_name = F.col("path"), F.substring_index("path", "/", -1)
     skipped_paths = ["data/{}/{}.ibd".format(*name.split(".", 1)) for name in skip_tables]
     return (
         listings.where(path.startswith("data/") & path.rlike(_DATA_FILE))
@@ -46,8 +46,8 @@ def table_sizes(
         .select(
             F.col("listed_on").alias("sample_date"),
             "instance_id",
-            F.regexp_extract(path, _DATA_FILE, 1).alias("schema_name"),
-            F.regexp_extract(path, _DATA_FILE, 2).alias("table_name"),
+            F.split_part(path, F.lit("/"), F.lit(2)).alias("schema_name"),
+            F.left(file_name, F.length(file_name) - len(".ibd")).alias("table_name"),
             floor_div("size_bytes", MIB).alias("size_mib"),
         )
         .where(~F.col("schema_name").isin(list(skip_schemas)))

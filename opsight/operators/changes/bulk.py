@@ -28,9 +28,9 @@ def update_with_undo(
     if assigned_keys := set(key) & set(assignments):
         raise ValueError(f"key columns cannot be assigned: {sorted(assigned_keys)}")
 
-    matched = F.expr(condition)
+    matched, types = F.expr(condition), dict(table.dtypes)
     new_values = {
-        name: F.when(matched, F.expr(value).cast(table.schema[name].dataType)).otherwise(table[name])
+        name: F.when(matched, F.expr(value).cast(types[name])).otherwise(table[name])
         for name, value in assignments.items()
     }
     try:

@@ -34,7 +34,8 @@ def definition_lines(lines: DataFrame) -> DataFrame:
     Only the structure lines keep their text; the bulk of a dump, its data, is not shuffled.
     """
     line, starts = F.col("line"), F.col("start").isNotNull()
-    start = F.struct(F.col("line_no").alias("start_line"), extract(line, _CREATE).alias("table_name"))
+    table_name = extract(line, _CREATE).alias("table_name")
+    start = F.struct(F.col("line_no").alias("start_line"), table_name)
     is_create = line.startswith("CREATE") & line.rlike(_CREATE)
     is_structure = is_create | line.startswith("  ") | line.startswith(")")
     parsed = lines.where(is_structure | line.endswith(";")).select(

@@ -38,8 +38,8 @@ def plan_rewrites(parts: DataFrame, wide_from: int = WIDE_FROM) -> DataFrame:
         .withColumn("new_line", F.regexp_replace(line, _ENGINE, f") ENGINE={TARGET_ENGINE}"))
         .withColumn("action", F.lit("engine"))
     )
-    details = "table_name column_name data_type type_length key_uses action new_line".split()
-    return stack(columns, engines).select(*LINE, *details)
+    details = ["table_name", "column_name", "data_type", "type_length", "key_uses"]
+    return stack(columns, engines).select(*LINE, *details, "action", "new_line")
 
 
 def rewrite(lines: DataFrame, rewrites: DataFrame) -> DataFrame:

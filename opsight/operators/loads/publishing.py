@@ -34,7 +34,7 @@ def dumped_tables(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def decide(tables: DataFrame, rows: DataFrame) -> DataFrame:
-    """The `decision` on each of the `dumped_tables`. One that shrank keeps its old version aside."""
+    """The `decision` on each of the `dumped_tables`. One that shrank keeps its old rows aside."""
     new_rows = F.when(F.col("complete"), F.coalesce("count", F.lit(0)))
     decision = (
         F.when(~F.col("loadable"), "failed")
@@ -53,7 +53,8 @@ def decide(tables: DataFrame, rows: DataFrame) -> DataFrame:
 
 def transcript_line(table: Column, outcome: Column) -> Column:
     """A line on the load of a table with `old_rows` and `new_rows`, graded by its outcome."""
-    grade = F.when(outcome.isin("failed", "refused"), "ERROR").when(outcome == "saved_old", "WARNING")
+    went_wrong = outcome.isin("failed", "refused")
+    grade = F.when(went_wrong, "ERROR").when(outcome == "saved_old", "WARNING")
     counts = [F.coalesce(F.col(n).cast("string"), F.lit("no")) for n in ("old_rows", "new_rows")]
     text = "%s %s: %s (%s rows before, %s rows loaded)"
     return F.format_string(text, grade.otherwise("INFO"), table, outcome, *counts)

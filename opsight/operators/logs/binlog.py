@@ -24,10 +24,12 @@ ROLLBACK_LINE = "ROLLBACK/*!*/;"
 BEFORE_IMAGE_LINE = "### WHERE"
 AFTER_IMAGE_LINE = "### SET"
 
-_HEADER = rf"\A#{LOG_TIME} server id ([0-9]+)  end_log_pos ([0-9]+) (?:CRC32 0x\w+ )?\t"
+_HEADER = rf"\A#{LOG_TIME} server id [0-9]+  end_log_pos [0-9]+ (?:CRC32 0x\w+ )?\t"
 _TABLE = r"`([^`]+)`\.`([^`]+)`"
 _ROW_CHANGE = rf"\A### (?:INSERT INTO|UPDATE|DELETE FROM) {_TABLE}"
 _IMAGE_VALUE = r"\A###   @[0-9]+="
+_HEADER_FIELDS = ["end_log_pos", "event_time", "server_id", "kind"]
+_LABEL_FIELDS = ["schema_name", "table_name", "xid", "gtid"]
 
 
 def event_offset() -> Column:
@@ -45,16 +47,19 @@ def with_header_fields(lines: DataFrame) -> DataFrame:
     shaped = line.contains("end_log_pos") & line.rlike(_HEADER)
     is_header = F.col("event_time").isNotNull()
     table_map = rf"\ATable_map: {_TABLE}"
+
+    def number_after(name: str) -> Column:
+        rest = F.split_part(line, F.lit(f" {name} "), F.lit(2))
+        return F.when(is_header, F.substring_index(rest, " ", 1))
+
     return (
         lines.withColumn("event_time", F.when(shaped, parse_log_time(F.substring(line, 2, 15))))
         .withColumn("label", F.when(is_header, skip_chars(line, F.instr(line, "\t"))))
         .withColumn("kind", F.regexp_extract(label, r"\A[A-Za-z_]*", 0))
         .withColumns(
             {
-                "server_id": F.when(is_header, F.regexp_extract(line, _HEADER, 1)),
-                "end_log_pos": F.when(is_header, F.regexp_extract(line, _HEADER, 2)).try_cast(
-                    "bigint"
-                ),
+                "server_id": number_after("server id"),
+                "end_log_pos": number_after("end_log_pos").try_cast("bigint"),
                 "schema_name": F.when(kind == "Table_map", extract(label, table_map, 1)),
                 "table_name": F.when(kind == "Table_map", extract(label, table_map, 2)),
                 "xid": F.when(kind == "Xid", extract_number(label, r"\AXid = ([0-9]+)")),
@@ -72,29 +77,30 @@ def headers(lines: DataFrame, label_start: str) -> DataFrame:
 
 def events(lines: DataFrame) -> DataFrame:
     """One typed row per event header, with its offset and any logged statement."""
-    line = F.col("line")
-    fields = "end_log_pos event_time server_id kind schema_name table_name xid gtid".split()
-    is_comment = line.startswith("# ") & F.col("offset").isNull()
+    line, header = F.col("line"), F.col("header")
+    fields = F.when(F.col("event_time").isNotNull(), F.struct(*_HEADER_FIELDS, *_LABEL_FIELDS))
+    comment = F.when(line.startswith("# ") & F.col("offset").isNull(), skip_chars(line, 2))
     parsed = (
         with_header_fields(lines)
         .withColumn("offset", event_offset())
-        .select(*LINE, *fields, "offset", F.when(is_comment, skip_chars(line, 2)).alias("comment"))
+        .select(*LINE, fields.alias("header"), "offset", comment.alias("comment"))
     )
-    statement = F.when(F.col("kind") == "Rows_query", F.col("next_comment"))
+    statement = F.when(header["kind"] == "Rows_query", F.col("next_comment"))
     return (
         in_line_order(lines)
         .scan(parsed, pos=last_seen("offset"), next_comment=lead("comment"))
-        .where(F.col("event_time").isNotNull())
-        .select(*LINE, "pos", *fields, statement.alias("statement_text"))
+        .where(header.isNotNull())
+        .select(*LINE, "pos", "header.*", statement.alias("statement_text"))
     )
 
 
-def row_changes(lines: DataFrame) -> DataFrame:
+def row_changes(lines: DataFrame, files: OrderedGroups | None = None) -> DataFrame:
     """One row per changed row, with its decoded images and the fate of its transaction.
 
     A change is committed if the next opening, commit or rollback line of its file is a commit.
+    Where the lines are costly to count, pass as `files` those of the table they were taken from.
     """
-    files, outcome = in_line_order(lines), F.col("outcome")
+    files, outcome = files or in_line_order(lines), F.col("outcome")
     return (
         files.scan(_changes_and_boundaries(lines, files), outcome=next_seen("boundary"))
         .where(F.col("change").isNotNull())

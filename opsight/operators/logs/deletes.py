@@ -77,7 +77,7 @@ def unconditional_deletes(lines: DataFrame) -> DataFrame:
 
 def write_activity(lines: DataFrame, instances: DataFrame) -> DataFrame:
     """Committed row changes and transactions per table and hour, flagging untracked deletes."""
-    changes = row_changes(lines.where(~F.col("line").startswith("###   @")))
+    changes = row_changes(lines.where(~F.col("line").startswith("###   @")), in_line_order(lines))
     counts = {"inserts": "INSERT", "updates": "UPDATE", "deletes": "DELETE"}
     hourly = (
         changes.where(F.col("commit_at").isNotNull())

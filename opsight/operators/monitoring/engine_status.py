@@ -18,9 +18,17 @@ from opsight.operators.ordered import OrderedGroups, lag
 DUMP = ["instance_id", "sampled_at"]
 BLOCK = [*DUMP, "block_no"]
 SECTION = ["instance_id", "section_name"]
-TRANSACTION_FIELDS = (
-    "trx_id runtime_secs state row_locks undo_entries thread_id client_host user_name query_text"
-).split()
+TRANSACTION_FIELDS = [
+    "trx_id",
+    "runtime_secs",
+    "state",
+    "row_locks",
+    "undo_entries",
+    "thread_id",
+    "client_host",
+    "user_name",
+    "query_text",
+]
 
 # Titles and lines as the engine prints them.
 ERROR_SECTIONS = ("LATEST FOREIGN KEY ERROR", "LATEST DETECTED DEADLOCK")

@@ -58,7 +58,9 @@ def summarize(instances: DataFrame, findings: Mapping[str, DataFrame]) -> DataFr
 
     `findings` maps a problem's name to rows whose `instance_id` has it.
     """
-    named = [rows.select("instance_id", F.lit(name).alias("name")) for name, rows in findings.items()]
+    named = [
+        rows.select("instance_id", F.lit(name).alias("name")) for name, rows in findings.items()
+    ]
     found = stack(*named).groupBy("instance_id").agg(F.collect_set("name").alias("found"))
     problems = F.array_intersect(F.lit(list(findings)), or_empty("found"))
     report = materialize(

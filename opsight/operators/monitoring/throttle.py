@@ -14,12 +14,14 @@ POLL = ["run_id", "sampled_at"]
 
 
 def worst_latencies(samples: DataFrame) -> DataFrame:
-    """The greatest finite latency of each poll, in whole seconds."""
+    """The greatest finite latency of each poll, in whole seconds as far as a bigint holds them."""
+    worst = F.max("latency_secs")
+    seconds = F.when(worst >= 0, F.floor(worst)).otherwise(F.ceil(worst))
     return (
         probe(samples, "latency")
         .where(F.abs("latency_secs") < float("inf"))
         .groupBy(*POLL)
-        .agg(F.max("latency_secs").try_cast("bigint").alias("worst_latency"))
+        .agg(seconds.alias("worst_latency"))
     )
 
 

@@ -53,12 +53,12 @@ def view(filters: Collection[str], user: str | None = None) -> Column:
 
 def monitor(dumps: DataFrame, views: Mapping[str, Column], oldest_first: bool = True) -> DataFrame:
     """Each dump's transactions as each view lists them."""
-    fields = "trx_id state runtime_secs row_locks undo_entries thread_id user_name".split()
+    counters = ["runtime_secs", "row_locks", "undo_entries"]
     shown_in = F.array_compact(F.array(*(F.when(v, name) for name, v in views.items())))
     runtime = F.desc("runtime_secs") if oldest_first else F.asc("runtime_secs")
     screen = Window.partitionBy("view_name", *DUMP).orderBy(runtime, "block_no")
     return (
-        transactions(dumps, fields)
+        transactions(dumps, ["trx_id", "state", "thread_id", "user_name", *counters])
         .withColumn("view_name", F.explode(shown_in))
         .select(
             "view_name",
@@ -173,20 +173,22 @@ def root_blockers(dumps: DataFrame) -> DataFrame:
 
     The blocker is the first other transaction that holds a record lock on the awaited page.
     """
+    held_pages = extract_all("block", f"{_RECORD_LOCK}(?!.* waiting$)", 1)
     locks = materialize(
         active_blocks(dumps.where(F.col("body").contains(" waiting")))
         .select(
             *BLOCK,
             "trx_id",
             extract("block", f"{_RECORD_LOCK}.* waiting$").alias("page"),
-            F.array_distinct(extract_all("block", f"{_RECORD_LOCK}(?!.* waiting$)", 1)).alias("held"),
+            F.array_distinct(held_pages).alias("held"),
         )
         .distinct()
     )
     waits = materialize(_with_blockers(locks))
     links = (
-        waits.select(*DUMP, F.col("block_no").alias("node"), F.col("blocker_block").alias("parent"))
-        .join(locks.select(*DUMP, F.col("block_no").alias("node")), [*DUMP, "node"], "right")
+        locks.select(*BLOCK)
+        .join(waits.select(*BLOCK, "blocker_block"), BLOCK, "left")
+        .toDF(*DUMP, "node", "parent")
     )
     paths = trace_to_roots(links, DUMP).toDF(*BLOCK, "root_block", "depth").where("depth > 0")
     roots = locks.select(*BLOCK, "trx_id").toDF(*DUMP, "root_block", "root_trx_id")

@@ -20,8 +20,9 @@ from opsight.session import materialize, shuffle_tasks
 
 # A group is hot if it has more rows than this and more than a shuffle task's even share.
 MIN_HOT_ROWS = 50_000
-# Session setting that replaces both conditions by a fixed number of rows.
-HOT_ROWS_SETTING = "spark.opsight.hotGroupRows"
+# Session setting that replaces both conditions by a fixed number of rows, and the number of groups,
+# largest first, that it applies to.
+HOT_ROWS_SETTING, HOT_GROUPS_BY_SETTING = "spark.opsight.hotGroupRows", 1_000
 
 _BLOCK = "_block"
 
@@ -39,6 +40,11 @@ class Measure:
     inclusive: bool = True
     backward: bool = False
 
+    @property
+    def reads_backward(self) -> bool:
+        """Whether `evaluate` needs the rows sorted last to first."""
+        return self.backward
+
     def summarize(self, order: Column) -> Column:
         """Aggregate: what a whole block hands on."""
         return self.fold(self.value)
@@ -57,6 +63,8 @@ class _Nearest(Measure):
 
 
 class _Neighbour(_Nearest):
+    reads_backward = False
+
     def evaluate(self, ascending: WindowSpec, descending: WindowSpec, carried: Column) -> Column:
         shift = F.lead if self.backward else F.lag
         return self.merge(shift(self.value).over(ascending), carried)["value"]
@@ -126,15 +134,15 @@ class OrderedGroups:
         to count at the source, ahead of any parsing or joining.
         """
         spark, key = rows.sparkSession, F.xxhash64(F.lit(0), *by)
-        sizes = rows.groupBy(key.alias("key")).count()
-        total, largest = sizes.agg(F.sum("count"), F.max("count")).collect()[0]
-        even_share = (total or 0) // shuffle_tasks(spark)
-        limit = int(spark.conf.get(HOT_ROWS_SETTING, None) or max(MIN_HOT_ROWS, even_share))
-        if (largest or 0) <= limit:
-            return cls(by, order, None)
-        # Fewer groups than there are tasks can exceed a task's share, so this list is short.
-        hot_keys = [row.key for row in sizes.where(F.col("count") > limit).collect()]
-        return cls(by, order, key.isin(hot_keys))
+        tasks, fixed_limit = shuffle_tasks(spark), spark.conf.get(HOT_ROWS_SETTING, None)
+        sizes = rows.groupBy(key.alias("key")).agg(F.count("*").alias("size"))
+        large = sizes.where(F.col("size") > int(fixed_limit or MIN_HOT_ROWS))
+        # Fewer groups than there are tasks can exceed a task's share, so none of those is left out.
+        wanted = HOT_GROUPS_BY_SETTING if fixed_limit else tasks
+        largest = large.orderBy(F.desc("size")).take(wanted)
+        even_share = rows.count() // tasks if largest and not fixed_limit else 0
+        hot_keys = [group.key for group in largest if group.size > even_share]
+        return cls(by, order, key.isin(hot_keys) if hot_keys else None)
 
     def split_by(self, *columns: str) -> OrderedGroups:
         """Finer groups. Those within a hot group are all taken to be hot."""
@@ -143,25 +151,29 @@ class OrderedGroups:
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure. Rows that tie in `order` are copies, and count once."""
         if self.is_hot is None:
-            return self._evaluate(self._without_copies(rows), rows.columns, measures, {})
+            backward = all(measure.reads_backward for measure in measures.values())
+            return self._evaluate(self._without_copies(rows, backward), rows.columns, measures, {})
         ordinary = replace(self, is_hot=None).scan(rows.where(~self.is_hot), **measures)
         return ordinary.unionByName(self._scan_in_blocks(rows.where(self.is_hot), measures))
 
-    def _without_copies(self, rows: DataFrame) -> DataFrame:
+    def _window(self, backward: bool) -> WindowSpec:
+        return Window.partitionBy(*self.by).orderBy(*map(F.desc if backward else F.asc, self.order))
+
+    def _without_copies(self, rows: DataFrame, backward: bool) -> DataFrame:
         """Copies are neighbours in the sort that the measures need anyway."""
-        place, window = F.struct(*self.order), Window.partitionBy(*self.by).orderBy(*self.order)
-        is_copy = F.lag(place).over(window).eqNullSafe(place)
+        place = F.struct(*self.order)
+        is_copy = F.lag(place).over(self._window(backward)).eqNullSafe(place)
         return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy"))
 
     def _scan_in_blocks(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        tasks = shuffle_tasks(rows.sparkSession)
         # Range partitioning samples, so a checkpoint has to fix its outcome before it is used.
-        ranges = rows.distinct().repartitionByRange(
-            shuffle_tasks(rows.sparkSession), *self.by, *self.order
-        )
+        ranges = rows.distinct().repartitionByRange(tasks, *self.by, *self.order)
         blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
         # Only a block's first and last group can continue in another: two rows per task at most.
         carried = F.broadcast(self._hand_on(blocks, measures))
-        joined = blocks.join(carried, F.struct(*self.by, _BLOCK) == F.col("_receiver"), "left")
+        is_receiver = F.struct(*self.by, _BLOCK) == F.col("_receiver")
+        joined = blocks.repartitionById(tasks, _BLOCK).join(carried, is_receiver, "left")
         inputs = {name: F.col("_carried")[name] for name in measures}
         return self.split_by(_BLOCK)._evaluate(joined, rows.columns, measures, inputs)
 
@@ -189,8 +201,7 @@ class OrderedGroups:
         measures: Mapping[str, Measure],
         carried: Mapping[str, Column],
     ) -> DataFrame:
-        group = Window.partitionBy(*self.by)
-        ascending, descending = group.orderBy(*self.order), group.orderBy(*map(F.desc, self.order))
+        ascending, descending = self._window(backward=False), self._window(backward=True)
         results = [
             measure.evaluate(ascending, descending, carried.get(name, F.lit(None))).alias(name)
             for name, measure in measures.items()

@@ -41,7 +41,7 @@ def growth_sample_load(
     listings, store = Fleet(spark, data_dir)["file_listings"], Store(spark, out)
     if day is not None:
         listings = listings.where(F.col("listed_on") == day)
-    sizes = growth.table_sizes(listings, skip_schemas, skip_tables)
+    sizes = materialize(growth.table_sizes(listings, skip_schemas, skip_tables))
     days = listings.select(F.col("listed_on").alias("sample_date")).distinct()
     with store.transaction() as change:
         change.delete("history", days)

@@ -66,7 +66,13 @@ def kill_candidates(
     line = F.format_string(
         "%s instance %d: KILL %d (transaction %s of %s, %s for %d seconds, %d row locks)",
         F.col("first_seen_at").cast("string"),
-        *"instance_id thread_id trx_id user_name state runtime_secs row_locks".split(),
+        "instance_id",
+        "thread_id",
+        "trx_id",
+        "user_name",
+        "state",
+        "runtime_secs",
+        "row_locks",
     )
     layout = text_layout(order=["first_seen_at", "instance_id", "thread_id"])
     Store(spark, out).save("kill_log", candidates.withColumn("line", line), layout)

@@ -117,7 +117,7 @@ def parallel_table_import(
     """Refresh the tables that a configuration file lists, side by side, through staging copies.
 
     Each line of the file is a table name and, after white space, the folder to take it from. Every
-    table is a store of its own, `<target>/tables/<name>`, with the tables `published`, `staging` and
+    table is a store of its own, `<target>/tables/<name>`, holding `published`, `staging` and
     `saved`, so one failure stops no other import. The `transcript` goes to the store `target`.
     """
     entries = (line.split(maxsplit=1) for line in Files(spark).read_text(config).splitlines())

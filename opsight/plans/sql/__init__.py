@@ -1,8 +1,19 @@
-"""What the relational jobs return, stated once more in DuckDB's SQL over the fleet tables."""
+"""What the jobs return, stated once more in DuckDB's SQL over the fleet tables.
 
+A file is named after its job, or after a term that several jobs share. `{{name}}` stands for the
+query in another file.
+"""
+
+import re
 from importlib.resources import files
 
 
-def reference_sql(job: str) -> str:
+def has_reference_sql(name: str) -> bool:
+    """Whether SQL states the result of the job of this name."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
+def reference_sql(name: str) -> str:
     """The SQL for the job of this name with its default options. It expects UTC as time zone."""
-    return files(__name__).joinpath(f"{job}.sql").read_text(encoding="utf-8")
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{reference_sql(use[1])})", text)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from opsight.operators.ordered import OrderedGroups
 from opsight.session import concurrently, scratch_folder, shuffle_tasks
 from opsight.sources.files import Files
 
@@ -51,15 +52,23 @@ class Layout:
         return [*self.by, "line"] if self.format == "text" else rows.columns
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        """Write the rows to a new folder. Range partitioning splits even one large subfolder."""
-        keys = [*self.by, *self.order]
-        if keys:
-            tasks = shuffle_tasks(rows.sparkSession)
-            rows = rows.repartitionByRange(*([tasks] if self.by else []), *keys)
-            rows = rows.sortWithinPartitions(*keys)
+        """Write the rows to a new folder."""
+        if self.by or self.order:
+            rows = self._distribute(rows).sortWithinPartitions(*self.by, *self.order)
         writer = rows.select(*self.stored_columns(rows)).write.partitionBy(*self.by)
         writer.format(self.format).option("header", True).save(folder)
 
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        """A subfolder is one task's file, unless it is so large that it is cut along the order."""
+        if not self.by:
+            return rows.repartitionByRange(*self.order)
+        tasks = shuffle_tasks(rows.sparkSession)
+        is_hot = OrderedGroups.of(rows, self.by, self.order).is_hot
+        if is_hot is None:
+            return rows.repartition(tasks, *self.by)
+        place = F.struct(*self.order) if self.order else F.xxhash64(*rows.columns)
+        return rows.repartitionByRange(tasks, *self.by, F.when(is_hot, place))
+
 
 def text_layout(by: Sequence[str] = (), order: Sequence[str] = ()) -> Layout:
     """The layout of scripts and reports: the column `line` as plain text."""

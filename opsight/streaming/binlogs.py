@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import time
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.functions.coordinates import file_order
 from opsight.operators.backups import replay
-from opsight.operators.joins import attach
+from opsight.operators.joins import attach, stack
 from opsight.operators.logs import deletes
 from opsight.operators.logs.lines import FILE
 from opsight.operators.tables import ApplicationTable
 from opsight.plans.changes import merge_rows
 from opsight.plans.defaults import AS_OF, BOOKINGS
 from opsight.session import materialize
-from opsight.sources.fleet import Fleet
+from opsight.sources.fleet import LINES_SCHEMA, Fleet
+from opsight.sources.inbox import read_inbox
 from opsight.sources.store import Store, Transaction
-from opsight.streaming.inbox import follow, read_inbox
+from opsight.streaming.batches import follow
 
 _FILES = "instance_id bigint, file_name string"
 _DELETIONS = f"""{_FILES}, line_no bigint, event_date timestamp, schema_name string,
@@ -35,16 +37,25 @@ def stream_delete_tracker(
     now: datetime = AS_OF,
     every: str | None = None,
 ) -> DataFrame:
-    """Append the deletes on tracked tables to `deletions` as settled log files arrive."""
-    fleet, store = Fleet(spark, data_dir), Store(spark, out)
+    """Append the deletes on tracked tables to `deletions` as settled log files arrive.
+
+    What matters of a file that the listings do not yet show as settled stays in `waiting`, until a
+    later batch finds that it is. While the stream keeps polling, time runs on from `now`.
+    """
+    fleet, store, started = Fleet(spark, data_dir), Store(spark, out), time.monotonic()
 
     def track(change: Transaction, batch: DataFrame) -> None:
-        settled = deletes.settled_logs(fleet["file_listings"], now)
-        due = settled.join(store.read("tracked_files", _FILES), FILE, "left_anti")
-        lines = attach(deletes.deletion_lines(batch), due, FILE, spread="line_no", how="semi")
-        lines = materialize(lines)
-        change.append("deletions", deletes.tracked_deletes(lines, fleet["instances"]))
-        change.append("tracked_files", lines.select(*FILE).distinct())
+        elapsed = timedelta(seconds=time.monotonic() - started if every else 0)
+        settled = deletes.settled_logs(fleet["file_listings"], now + elapsed)
+        arrived = stack(store.read("waiting", LINES_SCHEMA), deletes.deletion_lines(batch))
+        tracked = store.read("tracked_files", _FILES)
+        unseen = attach(arrived, tracked, FILE, spread="line_no", how="anti")
+        lines = materialize(attach(unseen, settled, FILE, spread="line_no"))
+        is_settled = F.col("modified_at").isNotNull()
+        due = lines.where(is_settled)
+        change.append("deletions", deletes.tracked_deletes(due, fleet["instances"]))
+        change.append("tracked_files", due.select(*FILE).distinct())
+        change.replace("waiting", lines.where(~is_settled).drop("modified_at"))
 
     follow(read_inbox(spark, inbox, "binlog_lines"), store, "deletions", track, every=every)
     return store.read("deletions", _DELETIONS)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsight.operators.monitoring.io_latency import DEVICE, per_period
 from opsight.session import materialize
+from opsight.sources.inbox import read_inbox
 from opsight.sources.store import Store, Transaction
-from opsight.streaming.inbox import follow, read_inbox
+from opsight.streaming.batches import follow
 
 
 def stream_io_latency(

@@ -15,8 +15,9 @@ from opsight.operators.joins import attach, stack
 from opsight.operators.monitoring import progress
 from opsight.operators.ordered import OrderedGroups, lag, position, running_sum
 from opsight.session import materialize
+from opsight.sources.inbox import read_inbox
 from opsight.sources.store import Store, Transaction
-from opsight.streaming.inbox import follow, read_inbox
+from opsight.streaming.batches import follow
 
 _SERIES = ["instance_id", "probe", "run_id"]
 _SAMPLE = "instance_id bigint, probe string, run_id bigint, sampled_at timestamp"

@@ -9,8 +9,9 @@ from opsight.operators.monitoring import transactions
 from opsight.operators.monitoring.engine_status import DUMP
 from opsight.plans.engine_status import record_new_errors
 from opsight.session import materialize
+from opsight.sources.inbox import read_inbox
 from opsight.sources.store import Store, Transaction
-from opsight.streaming.inbox import follow, read_inbox
+from opsight.streaming.batches import follow
 
 _ERRORS = """
     instance_id bigint, section_name string, sampled_at timestamp, error_stamp string,

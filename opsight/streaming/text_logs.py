@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opsight.sources.fleet import LINES_SCHEMA
 from opsight.sources.log_files import FILE, follow_log_folder, number_lines
 from opsight.sources.store import Store, Transaction
-from opsight.streaming.inbox import follow
+from opsight.streaming.batches import follow
 
 
 def stream_log_ingest(

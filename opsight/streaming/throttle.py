@@ -9,8 +9,9 @@ from opsight.operators.joins import attach, stack
 from opsight.operators.monitoring import throttle
 from opsight.operators.monitoring.throttle import POLL
 from opsight.session import materialize
+from opsight.sources.inbox import read_inbox
 from opsight.sources.store import Store, Transaction
-from opsight.streaming.inbox import follow, read_inbox
+from opsight.streaming.batches import follow
 
 _SIGNAL_COLUMNS = [*POLL, "signal", "worst_latency", "paused_secs"]
 _SIGNALS = """
@@ -26,7 +27,7 @@ def stream_throttle_signals(
     max_latency: int = throttle.MAX_LATENCY_SECS,
     every: str | None = None,
 ) -> DataFrame:
-    """Emit a `stop` when a run's worst latency exceeds the limit, and a `continue` when it recovers.
+    """Emit `stop` when a run's worst latency exceeds the limit, and `continue` when it recovers.
 
     More samples may still come for a run's newest poll. That poll and any signal of it therefore
     stay in `runs`, beside the poll that paused the run, until a later one arrives; only then is the
@@ -50,7 +51,8 @@ def stream_throttle_signals(
 def _open_polls(runs: DataFrame, samples: DataFrame) -> DataFrame:
     """Each run's polls from its newest stored one on, after a replay of the one that paused it."""
     newest = runs.select("run_id", F.col("sampled_at").alias("newest_at"))
-    fresh = attach(throttle.worst_latencies(samples), newest, ["run_id"], spread="sampled_at").where(
+    polls = throttle.worst_latencies(samples)
+    fresh = attach(polls, newest, ["run_id"], spread="sampled_at").where(
         F.col("newest_at").isNull() | (F.col("sampled_at") >= F.col("newest_at"))
     )
     pauses = runs.select("run_id", "paused_by.*", F.lit(True).alias("is_replayed")).dropna()

@@ -15,8 +15,9 @@ from opsight.functions.times import MICROS
 from opsight.operators.monitoring.samples import SERIES
 from opsight.operators.monitoring.warm_up import WarmUpRule, counter_readings
 from opsight.session import materialize
+from opsight.sources.inbox import read_inbox
 from opsight.sources.store import Store, Transaction
-from opsight.streaming.inbox import follow, read_inbox
+from opsight.streaming.batches import follow
 
 _UNFINISHED = "unfinished"
 _READINGS = "instance_id bigint, run_id bigint, micros bigint, reading bigint"

@@ -29,7 +29,8 @@ def _requests(tables):
 
 
 def _full(backups: list, instance_id: int, uuid: str | None):
-    return next((b for b in backups if (b.uuid, b.instance_id, b.level) == (uuid, instance_id, 0)), None)
+    wanted = uuid, instance_id, 0
+    return next((b for b in backups if (b.uuid, b.instance_id, b.level) == wanted), None)
 
 
 def _position(backup) -> tuple | None:
@@ -69,7 +70,8 @@ def _by_position(backups: list, full, position: tuple | None) -> tuple:
     if position < _position(full):
         return "too_early", None
     family = [backup for backup in backups if backup.ref_full_backup == full.uuid]
-    pieces = [b for b in family if b.backup_tool == "binlogs" and _reaches(b.binlog_last, position[0])]
+    log_backups = [b for b in family if b.backup_tool == "binlogs"]
+    pieces = [b for b in log_backups if _reaches(b.binlog_last, position[0])]
     pieces += [b for b in family if b.level == 1 and _reaches(b.binlog_file, position[0])]
     return ("found", pieces[0].uuid) if pieces else ("not_available", None)
 
@@ -97,7 +99,8 @@ def restore_chain_plan(tables):
         full = _full(backups, key[0], last.ref_full_backup if last else backup_id)
         target = None
         if point is not None:
-            checked = _by_time(backups, full, time) if time else _by_position(backups, full, position)
+            check, wanted = (_by_time, time) if time else (_by_position, position)
+            checked = check(backups, full, wanted)
             target = by_uuid.get(checked[1])
         if not full or (point is not None and not target):
             continue
@@ -122,7 +125,8 @@ def backup_status_record(tables):
     logs = common.files(tables["tool_lines"], "backup_log")
     alive = {(i.instance_id, i.active_runtime_id) for i in tables["instances"]}
     for b in tables["backup_history"]:
-        running = b.status is None and b.runtime_id is not None and (b.instance_id, b.runtime_id) in alive
+        is_alive = b.runtime_id is not None and (b.instance_id, b.runtime_id) in alive
+        running = b.status is None and is_alive
         lines = [line for _, line in logs.get((b.instance_id, b.logfile), [])]
         if b.level not in (0, 1) or running or not lines:
             continue

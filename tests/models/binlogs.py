@@ -66,7 +66,8 @@ def binlog_row_changes(tables):
             if line in (*OPENING, COMMIT, "ROLLBACK/*!*/;"):
                 fate = (last.time, last.end) if line == COMMIT and last else (None, None)
                 for head, sides in pending:
-                    yield Change(*file, *head, sides.get("WHERE"), sides.get("SET"), line == COMMIT, *fate)
+                    before, after = sides.get("WHERE"), sides.get("SET")
+                    yield Change(*file, *head, before, after, line == COMMIT, *fate)
                 pending = []
 
 
@@ -100,7 +101,8 @@ def delete_tracker(tables):
         if row.modified_at and row.modified_at <= NOW - timedelta(minutes=10)
     }
     for (instance_id, name), lines in files(tables["binlog_lines"]).items():
-        instance, counter, condition, time = common.instances(tables).get(instance_id), 0, None, None
+        instance = common.instances(tables).get(instance_id)
+        counter, condition, time = 0, None, None
         for line_no, line in lines if (instance_id, f"logs/{name}") in settled else []:
             event = header(line)
             if stamp := re.fullmatch(r"SET TIMESTAMP=(\d+)/\*!\*/;", line):
@@ -110,7 +112,8 @@ def delete_tracker(tables):
             elif event and event.kind == "Table_map" and counter:
                 counter -= 1
                 names = re.match(r"Table_map: `([^`]+)`\.`([^`]+)`", event.label)
-                if names and _tracks(instance, *names.groups()) and event.server == instance.server_id:
+                is_tracked = names and _tracks(instance, *names.groups())
+                if is_tracked and event.server == instance.server_id:
                     yield instance_id, name, line_no, time, *names.groups(), condition
 
 
@@ -125,7 +128,8 @@ def table_write_activity(tables):
 
 def _replays(tables):
     """Per instance with a readable snapshot: its id, snapshot, rows, and later changes in order."""
-    rows, changes = common.booking_rows(tables), common.group(binlog_row_changes(tables), "instance")
+    rows = common.booking_rows(tables)
+    changes = common.group(binlog_row_changes(tables), "instance")
     for instance in tables["instances"]:
         log = instance.snapshot_log
         if snapshot := log and coordinate(log.file, log.pos):
@@ -143,7 +147,8 @@ def _apply(rows: dict, change: Change, **marks) -> None:
     images = []
     for texts in (change.before, change.after):
         row = dict(zip(COLUMNS, map(common.typed, COLUMNS, texts or [])))
-        if texts is not None and (len(texts) != 7 or common.UNFIT in row.values() or texts[0] is None):
+        is_whole = texts is None or (len(texts) == 7 and texts[0] is not None)
+        if not is_whole or common.UNFIT in row.values():
             return
         images.append(row)
     if images[0]:
@@ -222,7 +227,8 @@ def _search(log: dict, pattern: str, target: int) -> tuple[str | None, list[Head
 
 
 def replica_repoint(tables):
-    logs, samples, pattern = _headers(tables), common.latest_samples(tables, "replica"), r"Xid = (\d+)"
+    logs, pattern = _headers(tables), r"Xid = (\d+)"
+    samples = common.latest_samples(tables, "replica")
     for replica in tables["instances"]:
         if replica.source_id is None or replica.instance_id not in samples:
             continue
@@ -283,4 +289,5 @@ def slow_apply_capture(tables):
             lines = lines[offsets.index(log.pos) :]
             text = "\n".join(lines[: lines.index(COMMIT) + 1]) if COMMIT in lines else None
             if len(stay) >= 2 and ms >= 25:
-                yield *key, start, log.file, log.pos, len(stay), ms, common.cut(ms, len(stay), 1), text
+                average = common.cut(ms, len(stay), 1)
+                yield *key, start, log.file, log.pos, len(stay), ms, average, text

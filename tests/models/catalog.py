@@ -24,7 +24,8 @@ def _bookings_with_entry(tables):
 
 def auto_increment_bump(tables):
     for key, table in common.catalog(tables).items():
-        if key[1] in ("shop", "billing") and "auto_increment" in [c.extra for c in _integer_keys(table)]:
+        has_counter = "auto_increment" in [column.extra for column in _integer_keys(table)]
+        if key[1] in ("shop", "billing") and has_counter:
             current = table.auto_increment or 0
             raised = current * 1002 // 1000 + 1
             yield *key, current, raised, f"ALTER TABLE {key[1]}.{key[2]} AUTO_INCREMENT={raised};"
@@ -51,3 +52,14 @@ def index_selectivity(tables):
                 percent = common.percent(values, len(rows))
                 usable = index.name == "PRIMARY" or percent >= 5
                 yield table.instance_id, index.name, length, len(rows), values, percent, usable
+
+
+def auto_increment_headroom(tables):
+    for key, table in common.catalog(tables).items():
+        for column in _integer_keys(table) if table.auto_increment is not None else []:
+            if column.extra == "auto_increment":
+                signed = not (column.column_type or "").endswith("unsigned")
+                limit = 2 ** (BITS[column.data_type] - signed) - 1
+                last = max(table.auto_increment - 1, 0)
+                used = common.cut(100 * last, limit, 2)
+                yield *key, column.name, limit, last, used, max(limit - last, 0)

@@ -33,7 +33,8 @@ def _columns(body: list[tuple]):
             keys.append((f"{kind}:{key[2] or 'PRIMARY'}", re.findall(_PART, key[3])))
     for line_no, line in body:
         if column := re.match(r"  `([^`]+)` ([A-Za-z]*)(?:\((\d+))?", line):
-            uses = [f"{key}:{names.index(column[1]) + 1}" for key, names in keys if column[1] in names]
+            using = [(key, names) for key, names in keys if column[1] in names]
+            uses = [f"{key}:{names.index(column[1]) + 1}" for key, names in using]
             yield line_no, column, uses
 
 
@@ -41,7 +42,8 @@ def dump_schema_catalog(tables):
     for file, lines in files(tables["tool_lines"], "dump").items():
         for table, body in _definitions(lines):
             for ordinal, (line_no, column, uses) in enumerate(_columns(body), 1):
-                yield *file, line_no, table, column[1], ordinal, column[2], common.number(column[3]), uses
+                length = common.number(column[3])
+                yield *file, line_no, table, column[1], ordinal, column[2], length, uses
 
 
 def dump_engine_migration(tables):
@@ -63,7 +65,8 @@ def dump_engine_migration(tables):
 def dump_row_load(tables):
     for file, lines in files(tables["tool_lines"], "dump").items():
         for line_no, line in lines:
-            if data := re.fullmatch(rf"INSERT INTO `([^`]+)` VALUES ({_TUPLE}(?:,{_TUPLE})*);", line):
+            data = re.fullmatch(rf"INSERT INTO `([^`]+)` VALUES ({_TUPLE}(?:,{_TUPLE})*);", line)
+            if data:
                 for tuple_no, values in enumerate(re.findall(_TUPLE, data[2]), 1):
                     decoded = list(map(common.decode, re.findall(LITERAL, values)))
                     yield *file, line_no, tuple_no, data[1], decoded

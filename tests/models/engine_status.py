@@ -14,7 +14,8 @@ Transaction = namedtuple(
 
 
 def _dumps(tables):
-    for key, dump in sorted(common.index(tables["status_dumps"], "instance_id", "sampled_at").items()):
+    unique = common.index(tables["status_dumps"], "instance_id", "sampled_at")
+    for key, dump in sorted(unique.items()):
         if dump.body:
             yield key, dump.body.split("\n")
 
@@ -48,7 +49,8 @@ def _thread(block: list[str]) -> tuple:
     if not thread:
         return None, None, None, None
     ends = ("---", "Trx read view", "TABLE LOCK ", "RECORD LOCKS ")
-    query = takewhile(lambda line: not line.startswith(ends), block[block.index(thread.string) + 1 :])
+    following = block[block.index(thread.string) + 1 :]
+    query = takewhile(lambda line: not line.startswith(ends), following)
     return int(thread[1]), *_client(thread[2].split()), "\n".join(query) or None
 
 
@@ -76,7 +78,8 @@ def status_transaction_table(tables):
 
 def status_sample_counters(tables):
     kinds = ["queries", "read views open", "transactions active"]
-    patterns = [*(rf"^(\d+) {kind} inside InnoDB" for kind in kinds), r"^History list length ?(\d*)"]
+    patterns = [rf"^(\d+) {kind} inside InnoDB" for kind in kinds]
+    patterns.append(r"^History list length ?(\d*)")
     for key, lines in _dumps(tables):
         counters = [(m := _first(lines, pattern)) and common.number(m[1]) for pattern in patterns]
         blocks = _blocks(lines)
@@ -92,7 +95,8 @@ def status_sample_report(tables):
     for t in _transactions(tables):
         if t.query is not None and "show engine innodb status" not in t.query:
             runtime = "RT_CRITICAL" if t.secs >= 10 else "RT_WARNING" if t.secs >= 3 else "OK"
-            locks = "LOCK_CRITICAL" if t.locks >= 10000 else "LOCK_WARNING" if t.locks >= 1000 else "OK"
+            locks = "LOCK_WARNING" if t.locks >= 1000 else "OK"
+            locks = "LOCK_CRITICAL" if t.locks >= 10000 else locks
             info = [line for line in t.lines if line.startswith(("TABLE LOCK ", "RECORD LOCKS "))]
             grades = t.secs, runtime, t.locks, locks if t.locks else None
             yield *t[:3], numbers[t[:2]], t.id, *grades, t.user, t.query, "\n".join(info) or None
@@ -150,7 +154,8 @@ def stream_transaction_alerts(tables):
 
 def _pages(transaction: Transaction, awaited: bool) -> list[str]:
     lines = [line for line in transaction.lines if line.endswith(" waiting") == awaited]
-    return [m[0] for line in lines if (m := re.match(r"RECORD LOCKS space id \d+ page no \d+", line))]
+    pages = [re.match(r"RECORD LOCKS space id \d+ page no \d+", line) for line in lines]
+    return [page[0] for page in pages if page]
 
 
 def lock_wait_root_blockers(tables):

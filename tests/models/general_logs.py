@@ -73,7 +73,8 @@ def column_usage(tables):
         rest = re.split(r"(?i)\Aupdate\b|\bfrom\b", common.bare(text), maxsplit=1)[1:]
         table = rest and re.match(r"\s+(?:(\w+)\.)?+(\w+)", rest[0], re.ASCII)
         if table and (table[1] or schema):
-            for kind, names in enumerate([common.tested_columns(text), common.assigned_columns(text)]):
+            used = common.tested_columns(text), common.assigned_columns(text)
+            for kind, names in enumerate(used):
                 for name in names:
                     counts[instance_id, table[1] or schema, table[2], name][kind] += 1
     for key, (tested, assigned) in counts.items():
@@ -95,3 +96,16 @@ def unindexed_filter_report(tables):
     for finding in sorted(findings, key=lambda f: (-f[4] * f[5], f)):
         ranks[finding[0]] += 1
         yield *finding, ranks[finding[0]]
+
+
+def warm_up_workload(tables):
+    for *line, _, command, time, text, _, schema in general_log_records(tables):
+        outside = re.sub(common.QUOTED, "?", text).lower()
+        words = re.findall(r"\w+", outside, re.ASCII)
+        is_select = command == "Query" and outside.startswith("select") and words[0] == "select"
+        is_risky = {"into", "update", "lock", "share"} & set(words) or any(
+            mark in outside for mark in ("'", ";", "--", "#", "/*")
+        )
+        if is_select and not is_risky:
+            use = f"USE `{schema.replace('`', '``')}`; " if schema else ""
+            yield *line, time, schema, f"{use}{text};"

@@ -47,7 +47,8 @@ def grants_matrix(tables):
     catalog = common.group(tables["catalog_tables"], "instance_id")
     for instance_id, lines in _listings(tables, "current.sql").items():
         winners = _winners(lines)
-        objects = [(t.schema_name, name) for t in catalog[instance_id] for name in (t.table_name, "*")]
+        entries = catalog[instance_id]
+        objects = [(t.schema_name, name) for t in entries for name in (t.table_name, "*")]
         for key in {*winners, *((*key[:2], *target) for key in winners for target in objects)}:
             yield instance_id, *key, *(name in winners.get(key, "") for name in PRIVILEGES)
 
@@ -58,7 +59,8 @@ def grants_sync(tables):
         old, new = _winners(current[instance_id]), _winners(wanted[instance_id])
         for key in old | new:
             for action, has, lacks in [("GRANT", new, old), ("REVOKE", old, new)]:
-                names = [p for p in PRIVILEGES if p in has.get(key, "") and p not in lacks.get(key, "")]
+                present, absent = has.get(key, ""), lacks.get(key, "")
+                names = [p for p in PRIVILEGES if p in present and p not in absent]
                 if names:
                     yield instance_id, *key, action, ", ".join(names)
 
@@ -67,6 +69,7 @@ def grants_rehost(tables):
     for instance_id, lines in _listings(tables, "current.sql").items():
         exists = ("web_app", "203.0.113.%") in [key[:2] for key in _winners(lines)]
         for line_no, line in lines:
-            moved = re.sub(r"(['`])web_app\1@\1[1]92\.0\.2\.%\1", r"\1web_app\1@\g<1>203.0.113.%\1", line)
+            account = r"(['`])web_app\1@\1[1]92\.0\.2\.%\1"
+            moved = re.sub(account, r"\1web_app\1@\g<1>203.0.113.%\1", line)
             if line.startswith("GRANT ") and moved != line:
                 yield instance_id, line_no, moved.removesuffix(";") + ";", exists

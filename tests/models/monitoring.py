@@ -53,7 +53,8 @@ def stream_change_progress(tables):
 
 def stream_throttle_signals(tables):
     stops = {}
-    for run, time, worst, _, signal in sorted(tables.query(reference_sql("schema_change_throttle"))):
+    decisions = sorted(tables.query(reference_sql("schema_change_throttle")))
+    for run, time, worst, _, signal in decisions:
         if signal == "stop":
             stops[run] = time
             yield run, time, signal, worst, None
@@ -100,17 +101,21 @@ def fleet_health_report(tables):
         return tables.query(reference_sql(name))
 
     has_full = {backup.instance_id for backup in tables["backup_history"] if backup.level == 0}
-    stale_full = {r[0] for r in check("backup_freshness_check") if (r[1], r[4]) == ("full", "ERROR")}
+    freshness = check("backup_freshness_check")
+    stale_full = {row[0] for row in freshness if (row[1], row[4]) == ("full", "ERROR")}
+    coverage = partitions.partition_coverage_check(tables)
+    headroom = catalog.integer_key_headroom(tables)
     connections = {row[0]: row[4] for row in sorted(check("connection_limit_check"))}
     findings = {
         "backup": has_full & stale_full,
         "replication": {row[0] for row in check("heartbeat_staleness") if row[3]},
-        "connections": {i for i, status in connections.items() if status in ("WARNING", "CRITICAL")},
-        "partitions": {r[0] for r in partitions.partition_coverage_check(tables) if r[5] == "CRITICAL"},
-        "key_range": {row[0] for row in catalog.integer_key_headroom(tables) if (row[8] or 0) >= 80},
+        "connections": {i for i in connections if connections[i] in ("WARNING", "CRITICAL")},
+        "partitions": {row[0] for row in coverage if row[5] == "CRITICAL"},
+        "key_range": {row[0] for row in headroom if (row[8] or 0) >= 80},
     }
     troubled = set().union(*findings.values())
     for cluster, members in common.group(tables["instances"], "cluster_id").items():
         ids = {member.instance_id for member in members}
         for i in ids:
-            yield i, cluster, [name for name in findings if i in findings[name]], len(ids & troubled)
+            problems = [name for name in findings if i in findings[name]]
+            yield i, cluster, problems, len(ids & troubled)

@@ -22,7 +22,14 @@ STEPS = {
     "q": relativedelta(months=3),
     "y": relativedelta(years=1),
 }
-UNIT_STARTS = {"h": "07-10 12", "d": "07-10 00", "w": "07-08 00", "m": "07-01 00", "q": "07-01 00", "y": "01-01 00"}
+UNIT_STARTS = {
+    "h": "07-10 12",
+    "d": "07-10 00",
+    "w": "07-08 00",
+    "m": "07-01 00",
+    "q": "07-01 00",
+    "y": "01-01 00",
+}
 
 
 def resolve(spec: str | None) -> datetime | None:

@@ -189,7 +189,8 @@ def commit_batch_outcomes(tables):
             kept = len(numbers)
         for seq in numbers:
             batch = -(-seq // interval) if interval else 1
-            yield script.script_id, seq, batch, seq in _faults(script), seq <= kept and not script.dry_run
+            committed = seq <= kept and not script.dry_run
+            yield script.script_id, seq, batch, seq in _faults(script), committed
 
 
 def _verdict(script, text: str, catalog: dict) -> tuple:
@@ -238,11 +239,13 @@ def change_index_guard(tables):
                 continue
             tested, matches = common.tested_columns(text), []
             for index in sorted(named(table.index_list), key=lambda index: index.name):
-                if length := len([*takewhile(lambda n: n.lower() in tested, index.column_names or [])]):
+                leading = takewhile(lambda name: name.lower() in tested, index.column_names or [])
+                if length := len(list(leading)):
                     values = dict(enumerate(index.cardinalities or [], 1)).get(length)
                     matches.append((index.name, length, common.percent(values, table.table_rows)))
             usable = [match for match in matches if match[0] == "PRIMARY" or match[2] >= 5]
-            small = _verb(text) == "DELETE" and (table.table_rows or 0) < (10**5 if matches else 10**4)
+            limit = 100_000 if matches else 10_000
+            small = _verb(text) == "DELETE" and (table.table_rows or 0) < limit
             refusal = "small_table" if small else "low_selectivity" if matches else "no_index"
             best = [*usable, *matches, (None, None, None)][0]
             yield script.script_id, seq, *best, "indexed" if usable else refusal
@@ -270,7 +273,8 @@ def _run_clean(scripts: list, bookings: dict) -> Counter:
         rows = bookings[script.instance_id]
         for assignments, tests in changes:
             for row in _matching(rows, tests):
-                matches[script.instance_id, row["booking_id"], "UPDATE" if assignments else "DELETE"] += 1
+                verb = "UPDATE" if assignments else "DELETE"
+                matches[script.instance_id, row["booking_id"], verb] += 1
                 if assignments:
                     row.update(assignments)
                 else:
@@ -319,7 +323,8 @@ def replace_with_undo(tables):
 
 
 def _undo_key(table, given: dict, generated: int | None) -> tuple:
-    supplied = {n: common.decode(v) for n, v in given.items() if re.fullmatch(LITERAL, v) and v != "NULL"}
+    literals = {name: value for name, value in given.items() if re.fullmatch(LITERAL, value)}
+    supplied = {name: common.decode(value) for name, value in literals.items() if value != "NULL"}
     indexes = [index for index in named(table.index_list) if index.column_names]
     keys = [("unique", i.column_names) for i in indexes if i.is_unique and i.name != "PRIMARY"]
     keys += [("primary", i.column_names) for i in indexes if i.name == "PRIMARY"]
@@ -356,7 +361,9 @@ def _lookups(script, rows: dict):
         if not (assignment := read(Reader.assignment, script, text)):
             continue
         name, selected, tests = assignment
-        values = [row[selected] for row in _matching(rows, tests)] if tests else [common.decode(selected)]
+        values = [common.decode(selected)]
+        if tests:
+            values = [row[selected] for row in _matching(rows, tests)]
         checks = {
             "duplicate": name in known,
             "no_rows": not values,
@@ -383,7 +390,8 @@ def variable_binding(tables):
         for seq, text in _complete(script):
             if "@" not in text or _verb(text) == "SET":
                 continue
-            values = {name: v for _, at, name, _, outcome, v in lookups if at < seq and outcome == "ok"}
+            earlier = [lookup for lookup in lookups if lookup[1] < seq]
+            values = {name: value for _, _, name, _, outcome, value in earlier if outcome == "ok"}
             ids = [r.insert_id for at, r in sorted(_replies(script).items()) if at < seq]
             ids = [str(insert_id) for insert_id in ids if insert_id is not None]
             uses, bound, replaced = list(re.finditer(r"@(\w+)", text, re.ASCII)), text, 0
@@ -412,7 +420,8 @@ def replace_in_any_case(text: str, needle: str, replacement: str) -> tuple[str,
 def reword_documents(tables):
     for document in tables["documents"]:
         text, total = document.text, 0
-        for pair in [("FÜR", "pour"), ("A$$$", "$1"), ("THE", "the-the"), ("", "x")] if text else []:
+        pairs = [("FÜR", "pour"), ("A$$$", "$1"), ("THE", "the-the"), ("", "x")]
+        for pair in pairs if text else []:
             text, count = replace_in_any_case(text, *pair)
             total += count
         yield document.doc_id, text, total

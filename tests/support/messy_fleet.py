@@ -19,6 +19,7 @@ KNOWN_IDS = range(1, 11)
 IDS = [*range(1, 9), 99]
 LOGS = ["db.1", "db.000002", "db.999999", "db.1000000", "db.1000003"]
 ODD_LOGS = [*LOGS, *LOGS, "db.index", "", None]
+GTID_LISTS = ["", "1-2", "0-1-{0}", "0-1-3, 1-1-{0} ,x"]
 
 
 def messy_fleet(seed: int) -> dict[str, list[dict]]:
@@ -103,7 +104,8 @@ def _backups(random: Random) -> list[dict]:
     rows = []
     for instance_id in IDS:
         fulls = [None, "", "unknown"]
-        for age in sorted(random.choices([*range(0, 140, 7), *range(3, 140, 7), 0, 1, 6, 15], k=45))[::-1]:
+        ages = [*range(0, 140, 7), *range(3, 140, 7), 0, 1, 6, 15]
+        for age in sorted(random.choices(ages, k=45))[::-1]:
             start = NOW - timedelta(days=age, hours=random.choice([0, 0, 12]))
             level = random.choice([0, 1, 1, 1, 2, 3, 3, 3, 3, 4])
             tools = ["binlogs"] * 4 + ["reset-binlogs"] if level == 3 else ["mariabackup"] * 5
@@ -126,7 +128,7 @@ def _backups(random: Random) -> list[dict]:
                 "binlog_first": random.choice(ODD_LOGS),
                 "binlog_last": random.choice(ODD_LOGS),
                 "binlog_last_ts": start + timedelta(seconds=random.choice([0, 1, 100000])),
-                "gtid_binlog_pos": random.choice(["", "1-2", "0-1-{0}", "0-1-3, 1-1-{0} ,x"]).format(
+                "gtid_binlog_pos": random.choice(GTID_LISTS).format(
                     random.randrange(30)
                 ),
             }
@@ -144,7 +146,8 @@ def _binlog_lines(random: Random) -> list[dict]:
     rows = []
     for i in IDS[:5] + IDS[-1:]:
         for number, name in enumerate(["unnumbered", *LOGS]):
-            clock = utc("2024-07-09 17:00:00") + timedelta(hours=3 * number - random.choice([0, 0, 4]))
+            hours = 3 * number - random.choice([0, 0, 4])
+            clock = utc("2024-07-09 17:00:00") + timedelta(hours=hours)
             lines = messy_text.binlog(random, str(i), clock, 5 * number + random.randrange(3))
             rows += _file(random, i, name, lines)
     return rows
@@ -152,7 +155,8 @@ def _binlog_lines(random: Random) -> list[dict]:
 
 def _general_log_lines(random: Random) -> list[dict]:
     files = [(i, name) for i in (1, 2, 3, 99) for name in ("general.1.log", "général 2+%.log")]
-    return [row for i, name in files for row in _file(random, i, name, messy_text.general_log(random))]
+    logs = [_file(random, i, name, messy_text.general_log(random)) for i, name in files]
+    return [row for log in logs for row in log]
 
 
 def _tool_lines(random: Random) -> list[dict]:
@@ -282,7 +286,8 @@ def _file_listings(random: Random) -> list[dict]:
 
 def _partitioning(random: Random) -> dict:
     function = random.choice(["to_days", "TO_DAYS", "to_seconds", "unix_timestamp", "year", "abs"])
-    days = sorted(random.sample(["01-31", "02-29", "03-01", "03-20", "03-25", "05-31", "07-17", "07-18"], 4))
+    bounds = ["01-31", "02-29", "03-01", "03-20", "03-25", "05-31", "07-17", "07-18"]
+    days = sorted(random.sample(bounds, 4))
     entries = []
     for number, day in enumerate(random.choice([days] * 4 + [days[::-1]]), 8):
         bound = utc(f"2024-{day} 00:00:00")
@@ -311,7 +316,8 @@ def _partitioning(random: Random) -> dict:
 
 def _catalog(random: Random) -> list[dict]:
     def column(name: str) -> dict | None:
-        data_type = random.choice(["tinyint", "smallint", "mediumint", "int", "bigint", "text", None])
+        types = ["tinyint", "smallint", "mediumint", "int", "bigint", "text", None]
+        data_type = random.choice(types)
         return {
             "name": random.choice([name] * 30 + [name.upper(), None]),
             "data_type": data_type,
@@ -331,7 +337,9 @@ def _catalog(random: Random) -> list[dict]:
             "cardinalities": _maybe(random, counts),
         }
 
-    names = [("shop", "bookings"), ("crm", "tags"), *((s, f"t{n}") for n in range(5) for s in ("billing", "x"))]
+    names = [("shop", "bookings"), ("crm", "tags")]
+    names += [(schema, f"t{n}") for n in range(5) for schema in ("billing", "x")]
+    index_names = ["PRIMARY", "PRIMARY", "a", "B", "c", None]
     return [
         {
             "instance_id": i,
@@ -342,9 +350,7 @@ def _catalog(random: Random) -> list[dict]:
             "index_length": _maybe(random, 0),
             "auto_increment": random.choice([None, 1, 499, 500, 2**63 - 1]),
             "column_list": [None, *map(column, [*messy_text.COLUMNS, "venue_id"])],
-            "index_list": _maybe(
-                random, [*map(index, random.sample(["PRIMARY", "PRIMARY", "a", "B", "c", None], 5)), None]
-            ),
+            "index_list": _maybe(random, [*map(index, random.sample(index_names, 5)), None]),
         }
         | _partitioning(random)
         for i in IDS[:-2] + IDS[-1:]
@@ -353,8 +359,8 @@ def _catalog(random: Random) -> list[dict]:
 
 
 def _bookings(random: Random) -> list[dict]:
-    days = ["01-05", "01-31", "02-10", "02-29", "03-01", "03-10", "03-20", "03-25", "04-30", "05-31",
-            "06-30", "07-08", "08-31"]
+    days = ["01-05", "01-31", "02-10", "02-29", "03-01", "03-10", "03-20", "03-25", "04-30"]
+    days += ["05-31", "06-30", "07-08", "08-31"]
     return [
         {
             "instance_id": i,
@@ -374,7 +380,8 @@ def _bookings(random: Random) -> list[dict]:
 def _scripts(random: Random) -> list[dict]:
     def reply() -> dict | None:
         counts = {name: random.choice([0] * 9 + [1, None]) for name in ("errors", "warnings")}
-        numbers = {"seq": _maybe(random, random.randrange(6)), "insert_id": random.choice([None, 20, 30])}
+        seq = _maybe(random, random.randrange(6))
+        numbers = {"seq": seq, "insert_id": random.choice([None, 20, 30])}
         return _maybe(random, counts | numbers)
 
     return [

@@ -24,6 +24,7 @@ VALUES = {
 }
 UNFIT = ["1.234", "'x'", "99999999999999999999", "'2024-02-30 00:00:00'", "NULL", "f(1, (2))"]
 COLUMNS = list(VALUES)
+LOGINS = ["ann@h on shop", "bo@h on ", "Access denied for x@h on y"]
 
 
 def _value(random: Random, column: str) -> str:
@@ -37,7 +38,8 @@ def damaged(random: Random, lines: list[str], strays: list[str], rate: float = 0
         if random.random() < rate:
             result.append(random.choice(strays))
         if random.random() > rate:
-            result.append(line[: random.randrange(len(line) + 1)] if random.random() < rate / 3 else line)
+            is_cut = random.random() < rate / 3
+            result.append(line[: random.randrange(len(line) + 1)] if is_cut else line)
     return result
 
 
@@ -120,7 +122,8 @@ def _insert(random: Random) -> str:
 def statement(random: Random) -> str:
     name = random.choice(["v", "V", "v1", "last_insert_id"])
     tail = random.choice(
-        ["OR 1", "&& x", "AND venue_id > 1", "AND note IS NOT NULL", "AND NOT status", "AND colour=1"]
+        ["OR 1", "&& x", "AND venue_id > 1"]
+        + ["AND note IS NOT NULL", "AND NOT status", "AND colour=1"]
     )
     lookup = f"{random.choice(COLUMNS)} FROM {_bookings(random)} WHERE {_condition(random)}"
     others = [
@@ -129,7 +132,10 @@ def statement(random: Random) -> str:
         "UPDATE shop.bookings SET note = 'a', NOTE = 'b' WHERE booking_id = 2",
         "UPDATE crm.tags SET colour = 1 WHERE note = 2", "UPDATE crm.tags SET note = 'where'",
         "DELETE FROM crm.tags WHERE status = 1", "DELETE FROM Shop.bookings WHERE booking_id = 1",
-        "DELETE bookings", "DROP TABLE x", "(SELECT 1)", "select 1 from (select 2) t where a = 1.50",
+        "DELETE bookings",
+        "DROP TABLE x",
+        "(SELECT 1)",
+        "select 1 from (select 2) t where a = 1.50",
     ]
     return random.choice(
         [
@@ -148,7 +154,8 @@ def statement(random: Random) -> str:
 
 def script(random: Random) -> str:
     make = random.choice([plain_change, statement])
-    pieces = [make(random) + random.choice([";", " ;\n", "; ;"]) for _ in range(random.randrange(7))]
+    separators = [";", " ;\n", "; ;"]
+    pieces = [make(random) + random.choice(separators) for _ in range(random.randrange(7))]
     endings = ["UPDATE bookings SET note = 'open; end", "SET x = '\\", " COMMIT ", "\n"]
     return "".join(pieces) + (random.choice(endings) if random.random() < 0.15 else "")
 
@@ -159,8 +166,9 @@ def general_log(random: Random) -> list[str]:
         time = random.choice(["\t\t"] * 3 + [f"240709 {random.randrange(26):2}:00:07\t"])
         command, argument = random.choice(
             [("Query", statement(random))] * 6
-            + [("Connect", random.choice(["ann@h on shop", "bo@h on ", "Access denied for x@h on y"]))]
-            + [("Init DB", random.choice(["shop", "crm", ""])), ("Quit", ""), ("Query", "SELECT 'a")]
+            + [("Connect", random.choice(LOGINS))]
+            + [("Init DB", random.choice(["shop", "crm", ""]))]
+            + [("Quit", ""), ("Query", "SELECT 'a")]
         )
         thread = random.choice(["1", "2", "123456", ""])
         lines += f"{time}{thread:>6} {command}\t{argument}".split("\n")
@@ -171,11 +179,14 @@ def status_dump(random: Random) -> str | None:
     lines = ["", "=" * 37, "3 queries inside InnoDB, 0 queries in queue", "History list length 12"]
     for title in ["LATEST FOREIGN KEY ERROR", "LATEST DETECTED DEADLOCK"] * random.randrange(3):
         stamp = f"2024-07-09  1{random.randrange(3)}:00:00 0x1"
-        lines += ["-" * 24, title, "-" * 24, stamp, "", "---OLD ruler", "TRANSACTION 5, ACTIVE 9 sec"]
+        lines += ["-" * 24, title, "-" * 24, stamp, ""]
+        lines += ["---OLD ruler", "TRANSACTION 5, ACTIVE 9 sec"]
         lines += ["-" * 12]
     for number in range(random.randrange(14)):
-        secs, locks = random.choice([0, 1, 3, 10, 30, 31, 400000]), random.choice([0, 5, 1000, 1059999])
-        state = random.choice([f"ACTIVE {secs} sec"] * 6 + [f"ACTIVE (PREPARED) {secs} sec", "not started"])
+        secs = random.choice([0, 1, 3, 10, 30, 31, 400000])
+        locks = random.choice([0, 5, 1000, 1059999])
+        states = [f"ACTIVE {secs} sec"] * 6 + [f"ACTIVE (PREPARED) {secs} sec", "not started"]
+        state = random.choice(states)
         prefix = random.choice(["", "LOCK WAIT ", "LOCK WAIT ", "ROLLING BACK "])
         words = random.choice(
             ["h web_app update", "h  Web_App", "Waiting for x", "thread declared", "h", "",
@@ -184,7 +195,8 @@ def status_dump(random: Random) -> str | None:
         lock = "RECORD LOCKS space id 1 page no {} n bits 8 lock_mode X"
         lines += [
             f"---TRANSACTION {random.choice(['A', 'B'])}{number % 3}, {state}",
-            f"{prefix}2 lock struct(s), {locks} row lock(s){random.choice(['', ', undo log entries 7'])}",
+            f"{prefix}2 lock struct(s), {locks} row lock(s)"
+            + random.choice(["", ", undo log entries 7"]),
             f"MySQL thread id {number % 4}, OS thread handle 1, query id 9 {words}",
             *random.choice([[], [""], ["SELECT 1", "", " FROM\rt"], ["show engine innodb status"]]),
             *random.choice([[], ["------- TRX HAS BEEN WAITING"], ["Trx read view x"]]),
@@ -193,7 +205,8 @@ def status_dump(random: Random) -> str | None:
             lock.format(random.choice([number, number, 1])),
         ]
     lines += ["-" * 8, "2 read views open inside InnoDB", "-" * 28, "END OF INNODB MONITOR OUTPUT"]
-    body = "\n".join(damaged(random, lines, ["", "-" * 8, "=====", "4 transactions active inside InnoDB"]))
+    strays = ["", "-" * 8, "=====", "4 transactions active inside InnoDB"]
+    body = "\n".join(damaged(random, lines, strays))
     return random.choice([body] * 8 + [body[: random.randrange(len(body))], "", None])
 
 
@@ -204,8 +217,10 @@ def schema_dump(random: Random) -> list[str]:
     for table in random.choices(["bookings", "tags", "new"], k=4):
         lines += [f"CREATE TABLE `{table}` ("]
         lines += [f"  `{name}` {random.choice(types)} NOT NULL," for name in "abcd"]
-        for key in random.sample(["PRIMARY KEY", "UNIQUE KEY `u`", "KEY `a`", "FULLTEXT KEY `f`"], 2):
-            parts = [f"`{name}`{random.choice(['', '(10)'])}" for name in random.sample("abcdef", 2)]
+        kinds = ["PRIMARY KEY", "UNIQUE KEY `u`", "KEY `a`", "FULLTEXT KEY `f`"]
+        for key in random.sample(kinds, 2):
+            keyed = random.sample("abcdef", 2)
+            parts = [f"`{name}`{random.choice(['', '(10)'])}" for name in keyed]
             lines += [f"  {key} ({','.join(parts)}) COMMENT '(`d`)',"]
         engine = f") ENGINE={random.choice(['InnoDB', 'MyISAM'])} DEFAULT CHARSET=utf8"
         lines += random.choice([[engine + ";"], [engine + ";"], [engine, " PARTITION BY x;"], []])
@@ -230,5 +245,6 @@ def grant_listing(random: Random) -> list[str]:
         tail = random.choice(["", ";", " WITH GRANT OPTION", " IDENTIFIED BY PASSWORD '*MADE-UP'"])
         others = [f"-- Grants for {account}", f"GRANT PROXY ON {account} TO {account}",
                   f"GRANT `role` TO {account}"]
-        lines += [random.choice([f"GRANT {privileges} ON {target} TO {account}{tail}"] * 9 + others)]
+        grant = f"GRANT {privileges} ON {target} TO {account}{tail}"
+        lines += [random.choice([grant] * 9 + others)]
     return damaged(random, lines, [""])

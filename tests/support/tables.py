@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
@@ -61,15 +61,23 @@ class Tables:
 
     @cache
     def __getitem__(self, name: str) -> list:
-        return _with_attributes(pq.read_table(f"{self.folder}/{name}.parquet").to_pylist())
+        return _with_attributes(self.records(name))
+
+    def records(self, name: str) -> list[dict]:
+        """The rows of a table as dictionaries."""
+        return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
 
     def query(self, sql: str) -> list[tuple]:
-        """The result of SQL in DuckDB, with each table as a view."""
+        """The rows that SQL gives."""
+        return self.relation(sql).fetchall()
+
+    def relation(self, sql: str) -> duckdb.DuckDBPyRelation:
+        """SQL in DuckDB, with each table as a view."""
         connection = duckdb.connect()
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(self.folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-        return connection.sql(sql).fetchall()
+        return connection.sql(sql)
 
 
 def _with_attributes(value):
@@ -110,7 +118,7 @@ def _in_order(rows) -> list[tuple]:
     def key(value):
         if isinstance(value, float):
             return 1, float(f"{value:.6g}")
-        if isinstance(value, (int, Decimal, str, datetime)):
+        if isinstance(value, (int, Decimal, str, date)):
             return 1, value
         return (0, "") if value is None else (1, repr(value))
 
@@ -121,3 +129,39 @@ def stored_text(store: Store, table: str, subfolder: str = "") -> list[str]:
     """The lines of a stored text table, as someone who opens its files would see them."""
     files = [f for d in store.folders(table) for f in sorted(Path(d, subfolder).rglob("part-*"))]
     return [line for file in files for line in file.read_text().splitlines()]
+
+
+def backup(uuid: str, start: str, level: int = 0, **others) -> dict:
+    """An inventory row of instance 1 that succeeded."""
+    usual = {"instance_id": 1, "backup_tool": "mariabackup", "status": 0}
+    return usual | {"uuid": uuid, "start_time": utc(start), "level": level} | others
+
+
+def booking(booking_id: int, created_at: str = "2024-01-05", **others) -> dict:
+    """A booking of instance 1."""
+    return {"instance_id": 1, "booking_id": booking_id, "created_at": utc(created_at)} | others
+
+
+def instance(instance_id: int = 1, **others) -> dict:
+    """An instance with only the columns that may not be null."""
+    names = {"host_name": f"db{instance_id}.example", "server_id": str(instance_id)}
+    return {"instance_id": instance_id, "cluster_id": 1, "auto_increment_step": 1} | names | others
+
+
+def catalog_entry(name: str, columns: list[str], primary_key: list[str], **others) -> dict:
+    """The catalog row of instance 1 for `schema.table`."""
+    schema_name, table_name = name.split(".")
+    return {
+        "instance_id": 1,
+        "schema_name": schema_name,
+        "table_name": table_name,
+        "column_list": [{"name": column} for column in columns],
+        "index_list": [{"name": "PRIMARY", "is_unique": True, "column_names": primary_key}],
+    } | others
+
+
+def script(script_id: int, text: str, **others) -> dict:
+    """A script for instance 1. Scripts are submitted a second apart, in the order of their ids."""
+    submitted_at = utc("2024-07-09") + timedelta(seconds=script_id)
+    usual = {"instance_id": 1, "default_schema": "shop", "dry_run": False, "ticket": "CHG-1"}
+    return usual | {"script_id": script_id, "submitted_at": submitted_at, "script": text} | others
