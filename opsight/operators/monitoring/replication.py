@@ -19,7 +19,7 @@ from opsight.operators.logs.lines import FILE, listed_logs
 from opsight.operators.logs.positions import commit_ids, locate_xids
 from opsight.operators.monitoring.samples import SAMPLE, SERIES, in_time_order, latest, probe
 from opsight.operators.ordered import lag, lead, position
-from opsight.session import concurrently, materialize
+from opsight.session import concurrently, materialize, spool
 
 STALE_AFTER_SECS = 480
 SHORTEST_STAY_MS = 25
@@ -183,7 +183,7 @@ def slow_stays(samples: DataFrame, min_ms: int = SHORTEST_STAY_MS) -> DataFrame:
 def with_captured_text(stays: DataFrame, instances: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the text of the transaction that each stay was applying, from the source's log."""
     sources = instances.select("instance_id", "source_id")
-    located = materialize(attach(stays, sources, ["instance_id"], spread="started_at"))
+    located = spool(attach(stays, sources, ["instance_id"], spread="started_at"))
     starts = located.select(F.col("source_id").alias("instance_id"), "file_name", "pos")
     texts = transaction_texts(lines, starts).withColumnRenamed("instance_id", "source_id")
     captured = located.join(texts, ["source_id", "file_name", "pos"], "left")

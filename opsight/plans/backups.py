@@ -19,7 +19,7 @@ from opsight.operators.joins import attach, stack
 from opsight.operators.logs.lines import FILE, listed_logs
 from opsight.operators.monitoring import health, replication
 from opsight.plans.defaults import AS_OF, TODAY
-from opsight.session import materialize, use_utc
+from opsight.session import materialize, spool, use_utc
 from opsight.sources.fleet import Fleet
 from opsight.sources.inventories import read_inventories
 from opsight.sources.log_files import log_lines
@@ -160,7 +160,7 @@ def binlog_backup_run(
     fleet, store = Fleet(spark, data_dir), Store(spark, out)
     backups, logs = _inventory(fleet, store), listed_logs(fleet["file_listings"], now.date())
     starts = runs.log_backup_starts(backups, reset)
-    pending = materialize(runs.pending_logs(logs, starts))
+    pending = spool(runs.pending_logs(logs, starts))
     lines = attach(fleet["binlog_lines"], pending.select(*FILE), FILE, spread="line_no", how="semi")
     lines = materialize(lines.distinct())
     new_rows = runs.log_backup_rows(pending, lines, f"{store.root}/saved_logs", now)

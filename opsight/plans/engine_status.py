@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opsight.operators.joins import stack
 from opsight.operators.monitoring import engine_status, transactions
 from opsight.operators.monitoring.engine_status import DUMP
-from opsight.session import materialize
+from opsight.session import materialize, spool
 from opsight.sources.fleet import Fleet
 from opsight.sources.status_files import status_dumps
 from opsight.sources.store import Store, Transaction, text_layout
@@ -89,7 +89,7 @@ def lock_wait_snapshots(
 ) -> DataFrame:
     """Keep as `snapshots` the dumps with long or many lock waits. A limit of 0 is switched off."""
     dumps, store = _dumps(spark, data_dir), Store(spark, out)
-    triggers = materialize(transactions.lock_wait_triggers(dumps, wait_secs, wait_count))
+    triggers = spool(transactions.lock_wait_triggers(dumps, wait_secs, wait_count))
     unsaved = triggers.join(store.read("snapshots", dumps.schema), DUMP, "left_anti")
     with store.transaction() as change:
         change.append("snapshots", dumps.join(unsaved, DUMP, "semi").distinct())

@@ -15,7 +15,7 @@ from opsight.operators.joins import attach
 from opsight.operators.loads import dumps, migration, publishing
 from opsight.operators.loads.publishing import DUMPED_TABLE
 from opsight.operators.logs.lines import FILE
-from opsight.session import concurrently, materialize
+from opsight.session import concurrently, materialize, spool
 from opsight.sources.files import Files
 from opsight.sources.fleet import Fleet
 from opsight.sources.log_files import log_lines, with_encoded_name
@@ -82,7 +82,7 @@ def dump_import_publish(spark: SparkSession, data_dir: str, *, out: str | None =
     lines = fleet.tool_lines("dump")
     rows = store.publish("staged", dumps.data_rows(lines))
     tables = publishing.dumped_tables(lines, fleet["catalog_tables"])
-    decisions = materialize(publishing.decide(tables, rows))
+    decisions = spool(publishing.decide(tables, rows))
 
     decision = F.col("decision")
     accepted = decisions.where(decision != "failed").select(*DUMPED_TABLE, "schema_name")

@@ -14,7 +14,7 @@ from opsight.operators.logs.positions import locate_times
 from opsight.operators.monitoring import replication
 from opsight.operators.tables import ROW, ApplicationTable, overlay
 from opsight.plans.defaults import AS_OF, BOOKINGS, TODAY
-from opsight.session import materialize
+from opsight.session import materialize, spool
 from opsight.sources.fleet import Fleet
 from opsight.sources.store import Layout, Store, grouped_layout
 
@@ -100,7 +100,7 @@ def restore_to_position(
     """
     fleet, store = Fleet(spark, data_dir), Store(spark, out)
     targets = replication.slowest_positions(fleet["instances"], fleet["monitor_samples"])
-    ranges = materialize(replay.snapshots(fleet["instances"]).join(targets, "instance_id"))
+    ranges = spool(replay.snapshots(fleet["instances"]).join(targets, "instance_id"))
     reachable = F.col("target") >= F.col("snapshot")
     starts = ranges.where(reachable)
     changes = _changes(fleet, table, starts)
@@ -156,7 +156,7 @@ def _write_plans(store: Store, checked: DataFrame, backups: DataFrame) -> DataFr
 
 
 def _changes(fleet: Fleet, table: ApplicationTable, starts: DataFrame) -> DataFrame:
-    return materialize(replay.changes_since(table, fleet["binlog_lines"], starts))
+    return spool(replay.changes_since(table, fleet["binlog_lines"], starts))
 
 
 def _replayed(

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+# Spooled files hold at most this many rows, so that reading them spreads over all tasks.
+ROWS_PER_SPOOLED_FILE = 500_000
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -83,9 +85,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, for large results that later steps read in part."""
+    """Like `materialize`, but as Parquet.
+
+    Later steps read only the columns they need. Spark also knows the true size of the result, so
+    one that turns out small joins a large table without a shuffle of that table.
+    """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.option("maxRecordsPerFile", ROWS_PER_SPOOLED_FILE).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -3,6 +3,10 @@
 A log lies at `<folder>/<instance id>/<file name>`, perhaps with the ending `.gz` or `.bz2`. Logs
 written by Spark lie at `<folder>/instance_id=<id>/file_name=<URL-encoded name>/part-*`; their
 parts continue each other by number.
+
+Very many small files are slow on any file system, so logs may also share the text files of a
+subfolder named `bundled`. There, tabs separate each line's instance id, file name, number and text,
+with name and text as SQL literals.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from opsight.functions.literals import decode, encode
 from opsight.functions.numbers import floor_div
 from opsight.functions.text import ColumnOrName, extract, extract_number
 from opsight.session import shuffle_tasks, spool, use_utc
@@ -21,6 +26,7 @@ FILE = ("instance_id", "file_name")
 # A log with more lines than this may be written as several parts.
 LINES_PER_PART = 250_000
 
+_BUNDLES = "bundled"
 _PART = r"\Afile_name=([^/]*)/part-([0-9]+)[^/]*\z"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,10 +63,12 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     Spark divides large files into splits, and gives the lines of a split consecutive ids. The text
     is read once and spooled with these ids; a line's number is then its id plus a shift per split.
     So the numbers do not depend on the division, and no log is ever sorted or held by one task.
-    Files outside an instance's subfolder are ignored.
+    Bundled lines bring their numbers along. Other files outside an instance's folder are ignored.
     """
     spark, split = text.sparkSession, ["path", "split_start"]
-    lines = spool(text.withColumn("line_id", F.monotonically_increasing_id()))
+    spooled = spool(_with_tags(text).withColumn("line_id", F.monotonically_increasing_id()))
+    bundled = spooled.select("tag.*", "line").dropna()
+    lines = spooled.where(F.col("tag").isNull())
     instance_id, name = locate(spark, folder, "path")
     so_far = Window.partitionBy(*FILE).orderBy(extract_number(name, _PART, 2), *split)
     shifts = spool(
@@ -71,7 +79,24 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
         .select(*split, *FILE, (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
     )
     line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, split).select(*FILE, line_no, "line")
+    return lines.join(shifts, split).select(*FILE, line_no, "line").unionByName(bundled)
+
+
+def _with_tags(text: DataFrame) -> DataFrame:
+    """Split each bundled line into a `tag` and its own text. Other lines have no tag."""
+    fields = F.col("fields")
+    is_bundled = F.split_part("path", F.lit("/"), F.lit(-2)) == _BUNDLES
+    tag = F.struct(
+        F.get(fields, 0).try_cast("bigint").alias("instance_id"),
+        decode(F.get(fields, 1)).alias("file_name"),
+        F.get(fields, 2).try_cast("bigint").alias("line_no"),
+    )
+    line = F.when(fields.isNull(), F.col("line")).otherwise(decode(F.get(fields, 3)))
+    return (
+        text.withColumn("fields", F.when(is_bundled, F.split("line", "\t")))
+        .withColumns({"tag": F.when(fields.isNotNull(), tag), "line": line})
+        .drop("fields")
+    )
 
 
 def locate(spark: SparkSession, folder: str, file_url: ColumnOrName) -> tuple[Column, Column]:
@@ -106,3 +131,9 @@ def write_log_folder(lines: DataFrame, folder: str, compression: str = "none") -
     )
     writer = parts.select(*FILE, "line").write.mode("append").partitionBy(*FILE)
     writer.text(folder, compression=compression, lineSep="\n")
+
+
+def bundle_logs(lines: DataFrame, folder: str) -> None:
+    """Add the lines to the folder's bundles, in any order and with any repeats."""
+    tagged = F.concat_ws("\t", "instance_id", encode("file_name"), "line_no", encode("line"))
+    lines.select(tagged).write.mode("append").text(f"{folder}/{_BUNDLES}", lineSep="\n")

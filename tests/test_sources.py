@@ -13,7 +13,7 @@ from opsight import session
 from opsight.plans.capacity import folder_listing
 from opsight.plans.logs import log_file_ingest
 from opsight.sources.fleet import Fleet
-from opsight.sources.log_files import read_log_folder, write_log_folder
+from opsight.sources.log_files import bundle_logs, read_log_folder, write_log_folder
 from opsight.sources.status_files import read_status_folder, write_status_folder
 from tests.support.tables import assert_same_rows, frame, numbered, rows_of
 
@@ -53,6 +53,14 @@ def test_logs_of_any_name_survive_writing_and_reading(spark, out, compression):
     assert_same_rows(read_log_folder(spark, out), frame(spark, "binlog_lines", rows))
 
 
+def test_bundled_logs_are_read_beside_plain_ones(spark, out):
+    plain = numbered(["1\t'looks'\t1\t'bundled'", *ODD_LINES], "plain")
+    bundled = numbered([*ODD_LINES, "NULL", "two\nlines \\n 'quoted'"], "a\tb", instance_id=2)[1:]
+    write_log_folder(frame(spark, "binlog_lines", plain), out)
+    bundle_logs(frame(spark, "binlog_lines", bundled), out)
+    assert_same_rows(read_log_folder(spark, out), frame(spark, "binlog_lines", plain + bundled))
+
+
 def test_status_samples_survive_writing_and_reading(spark, messy, out):
     dumps = Fleet(spark, messy.folder)["status_dumps"]
     write_status_folder(dumps, out)
