@@ -326,7 +326,7 @@ def _undo_key(table, given: dict, generated: int | None) -> tuple:
     literals = {name: value for name, value in given.items() if re.fullmatch(LITERAL, value)}
     supplied = {name: common.decode(value) for name, value in literals.items() if value != "NULL"}
     indexes = [index for index in named(table.index_list) if index.column_names]
-    keys = [("unique", i.column_names) for i in indexes if i.is_unique and i.name != "PRIMARY"]
+    keys = [("unique", i.column_names) for i in indexes if i.is_unique and i.name != "PRIMARY"][:1]
     keys += [("primary", i.column_names) for i in indexes if i.name == "PRIMARY"]
     automatic = [[c.name.lower()] for c in named(table.column_list) if c.extra == "auto_increment"]
     for method, names in keys:
