@@ -25,8 +25,11 @@ def completed_requests(probes: DataFrame, *extra: str) -> DataFrame:
 
 
 def statistics() -> list[Column]:
-    """Aggregates: count, throughput per second spent waiting, and the spread of latencies."""
-    total = F.sum("elapsed_us")
+    """Aggregates: count, throughput per second spent waiting, and the spread of latencies.
+
+    A total beyond the range of a bigint, which only a corrupt probe gives, is null.
+    """
+    total = F.try_sum("elapsed_us")
     transferred = F.sum(F.col("size_bytes").cast("decimal(20,0)")).cast("double")
     return [
         F.count("*").alias("requests"),

@@ -1,4 +1,8 @@
-"""Jobs on table sizes, key ranges and index statistics."""
+"""Jobs on table sizes, key ranges and index statistics.
+
+The growth reports use the `history` that `growth_sample_load` keeps in the same `out`. Without one,
+they take the sizes straight from the fleet's listings.
+"""
 
 from __future__ import annotations
 
@@ -59,15 +63,14 @@ def table_growth_report(
     top: int = 20,
 ) -> DataFrame:
     """Write `growth_reports`: the fleet's top tables by size, growth and percent growth."""
-    listings = Fleet(spark, data_dir)["file_listings"]
-    earlier = growth.horizon_days(today)
-    compared = listings.where(F.col("listed_on").isin(today, *earlier.values()))
-    history = materialize(growth.table_sizes(compared))
+    store, earlier = Store(spark, out), growth.horizon_days(today)
+    is_compared = F.col("sample_date").isin(today, *earlier.values())
+    history = materialize(_history(Fleet(spark, data_dir), store).where(is_compared))
     report = materialize(growth.top_tables(history, today, modes, top))
     sampled_days = history.agg(F.collect_set("sample_date")).first()[0]
     unsampled = [name for name, day in earlier.items() if day not in sampled_days]
     layout = text_layout(by=["report_mode"], order=["rank_no"])
-    Store(spark, out).save("growth_reports", growth.report_lines(report, unsampled), layout)
+    store.save("growth_reports", growth.report_lines(report, unsampled), layout)
     return report
 
 
@@ -75,15 +78,21 @@ def schema_growth_report(
     spark: SparkSession, data_dir: str, *, out: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Rank schemas, as `schema_growth`, by their growth across the fleet over the last month."""
-    history = growth.table_sizes(Fleet(spark, data_dir)["file_listings"])
-    return Store(spark, out).publish("schema_growth", growth.schema_growth(history, today))
+    store = Store(spark, out)
+    history = _history(Fleet(spark, data_dir), store)
+    return store.publish("schema_growth", growth.schema_growth(history, today))
 
 
 def table_growth_forecast(
-    spark: SparkSession, data_dir: str, *, today: date = TODAY, days_ahead: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    today: date = TODAY,
+    days_ahead: int = 30,
 ) -> DataFrame:
     """Fit a trend to every table's size history and project it ahead."""
-    history = growth.table_sizes(Fleet(spark, data_dir)["file_listings"])
+    history = _history(Fleet(spark, data_dir), Store(spark, out))
     return growth.forecast(history, today, days_ahead)
 
 
@@ -172,5 +181,11 @@ def index_cardinality_estimate(
     return index_statistics.estimate_cardinality(_entries(fleet, table), rows, table.columns)
 
 
+def _history(fleet: Fleet, store: Store) -> DataFrame:
+    if "history" in store:
+        return store.read("history")
+    return growth.table_sizes(fleet["file_listings"])
+
+
 def _entries(fleet: Fleet, table: ApplicationTable) -> DataFrame:
     return fleet["catalog_tables"].where(table.is_named())

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.operators.joins import stack
 from opsight.operators.monitoring import engine_status, transactions
-from opsight.operators.monitoring.engine_status import DUMP
+from opsight.operators.monitoring.engine_status import DUMP, ERROR_SECTIONS
 from opsight.session import materialize, spool
 from opsight.sources.fleet import Fleet
 from opsight.sources.status_files import status_dumps
@@ -101,23 +103,31 @@ def lock_wait_root_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.root_blockers(_dumps(spark, data_dir))
 
 
-def engine_error_watch(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def engine_error_watch(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    titles: tuple[str, ...] = ERROR_SECTIONS,
+) -> DataFrame:
     """Append each new deadlock and foreign key error to `errors`, and return the new ones.
 
     The engine repeats its latest error in every dump, so `last_stamps` is kept between runs.
-    Dumps without any text are listed as `failed_fetches`.
+    Dumps without any text are listed as `failed_fetches`. `titles` names the sections to watch.
     """
     dumps, store = _dumps(spark, data_dir), Store(spark, out)
     failed = dumps.where(~engine_status.has_body()).select(*DUMP).distinct()
     with store.transaction() as change:
-        errors = record_new_errors(store, change, dumps)
+        errors = record_new_errors(store, change, dumps, titles)
         change.upsert("failed_fetches", failed, DUMP)
     return errors
 
 
-def record_new_errors(store: Store, change: Transaction, dumps: DataFrame) -> DataFrame:
+def record_new_errors(
+    store: Store, change: Transaction, dumps: DataFrame, titles: Sequence[str] = ERROR_SECTIONS
+) -> DataFrame:
     """Add the dumps' new errors and last stamps to a transaction, and return those errors."""
-    sections = materialize(engine_status.error_sections(dumps))
+    sections = materialize(engine_status.error_sections(dumps, titles))
     known = store.read("last_stamps", engine_status.last_stamps(sections).schema)
     errors = engine_status.new_errors(sections, known)
     change.append("errors", errors)

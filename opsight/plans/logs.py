@@ -59,6 +59,7 @@ def delete_tracker(
     *,
     out: str | None = None,
     now: datetime = AS_OF,
+    settle_minutes: int = deletes.SETTLE_MINUTES,
 ) -> DataFrame:
     """Append the deletes on tracked tables to `deletions`, so that reporting copies can follow.
 
@@ -67,7 +68,7 @@ def delete_tracker(
     so a rerun after a stop neither loses nor repeats a row.
     """
     fleet, store = Fleet(spark, data_dir), Store(spark, out)
-    settled = deletes.settled_logs(fleet["file_listings"], now)
+    settled = deletes.settled_logs(fleet["file_listings"], now, settle_minutes)
     watermarks = store.read("watermarks", _WATERMARKS)
     due = attach(settled, watermarks, ["instance_id"], spread="file_name").where(
         F.col("watermark").isNull() | (F.col("modified_at") > F.col("watermark"))
@@ -98,9 +99,15 @@ def general_log_records(spark: SparkSession, data_dir: str, *, out: str | None =
     return Store(spark, out).publish("records", records)
 
 
-def statement_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the fleet's logged statements by their shape, with literals masked."""
-    return workload.digest(general_log.records(Fleet(spark, data_dir)["general_log_lines"]))
+def statement_digest(spark: SparkSession, data_dir: str, *, starting_with: str = "") -> DataFrame:
+    """Group the fleet's logged statements by their shape, with literals masked.
+
+    `starting_with` narrows this to one kind of statement, such as SELECT, in any case.
+    """
+    records = general_log.records(Fleet(spark, data_dir)["general_log_lines"])
+    if starting_with:
+        records = records.where(F.lower("argument").startswith(starting_with.lower()))
+    return workload.digest(records)
 
 
 def warm_up_workload(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:

@@ -1,0 +1,26 @@
+"""Jobs on the folders in which the other jobs keep their tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from opsight.session import use_utc
+from opsight.sources.store import Store
+
+
+def stored_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """Read a table in `out` as it is now, to look at it or to export it for other tools."""
+    use_utc(spark)
+    return Store(spark, out).read(name)
+
+
+def compact_tables(spark: SparkSession, out: str, names: tuple[str, ...]) -> DataFrame:
+    """Rewrite tables in `out` without their deleted rows, and list the folders no longer in use.
+
+    Nothing is erased. The folders may be cleared away while no job is running on `out`.
+    """
+    use_utc(spark)
+    store = Store(spark, out)
+    for name in names:
+        store.compact(name)
+    return spark.createDataFrame([(folder,) for folder in store.unused_folders()], "folder string")

@@ -1,8 +1,8 @@
 """Folders of text logs, read as and written from numbered lines.
 
 A log lies at `<folder>/<instance id>/<file name>`, perhaps with the ending `.gz` or `.bz2`. Logs
-written by Spark lie at `<folder>/instance_id=<id>/file_name=<URL-encoded name>/part-*`; their
-parts continue each other by number.
+written by Spark lie at `<folder>/instance_id=<id>/file_name=<encoded name>/part-*`; their parts
+continue each other by number.
 
 Very many small files are slow on any file system, so logs may also share the text files of a
 subfolder named `bundled`. There, tabs separate each line's instance id, file name, number and text,
@@ -18,11 +18,10 @@ from pyspark.sql.streaming import DataStreamReader
 from opsight.functions.literals import decode, encode
 from opsight.functions.numbers import floor_div
 from opsight.functions.text import ColumnOrName, extract, extract_number
+from opsight.operators.logs.lines import FILE
 from opsight.session import shuffle_tasks, spool, use_utc
 from opsight.sources.files import Files
 
-FILE = ("instance_id", "file_name")
-
 # A log with more lines than this may be written as several parts.
 LINES_PER_PART = 250_000
 
@@ -109,14 +108,16 @@ def locate(spark: SparkSession, folder: str, file_url: ColumnOrName) -> tuple[Co
 
 
 def _log_name(path: Column) -> Column:
-    # Spark escapes the already encoded name once more when it names the subfolder.
-    encoded = F.replace(F.url_decode(extract(path, _PART)), F.lit(_EMPTY_NAME), F.lit(""))
+    encoded = F.translate(F.replace(extract(path, _PART), F.lit(_EMPTY_NAME), F.lit("")), "~", "%")
     return F.coalesce(F.url_decode(encoded), F.regexp_replace(path, r"\.(?:gz|bz2)\z", ""))
 
 
 def with_encoded_name(lines: DataFrame) -> DataFrame:
-    """The lines with a `file_name` that any file system accepts as the name of a subfolder."""
-    return lines.withColumn("file_name", F.url_encode("file_name"))
+    """The lines with a `file_name` that any file system accepts as the name of a subfolder.
+
+    That is its URL encoding with tildes for percent signs, which Spark would escape once more.
+    """
+    return lines.withColumn("file_name", F.translate(F.url_encode("file_name"), "%", "~"))
 
 
 def write_log_folder(lines: DataFrame, folder: str, compression: str = "none") -> None:

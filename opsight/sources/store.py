@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,7 @@ MAX_FOLDERS = 200
 # Subfolders pay off while there are few of them, or while each holds many rows.
 FEW_SUBFOLDERS, ROWS_PER_SUBFOLDER = 400, 100_000
 
+_PLAIN_NAME = r"\A[\w.#-]{1,64}\z"
 _WRITTEN = "written"
 _DELETED = ".deleted"
 
@@ -80,13 +81,18 @@ def grouped_layout(
 ) -> Layout:
     """A layout that keeps the rows of each group together, so that it can be read alone.
 
-    The columns in `by` become levels of subfolders as far as that pays off for these rows. Finer
-    groups would each get a tiny file; they share sorted files instead, which readers skip through
-    by their statistics.
+    The columns in `by` become levels of subfolders as far as that pays off for these rows, and as
+    far as their values are fit to be names. Finer groups share sorted files instead, which readers
+    skip through by their statistics.
     """
-    levels = [F.approx_count_distinct(F.xxhash64(*by[: i + 1])) for i in range(len(by))]
-    total, *subfolders = rows.agg(F.count("*"), *levels).first()
-    depth = sum(count <= max(FEW_SUBFOLDERS, total // ROWS_PER_SUBFOLDER) for count in subfolders)
+    most = F.greatest(F.lit(FEW_SUBFOLDERS), F.count("*") / ROWS_PER_SUBFOLDER)
+
+    def pays_off(level: int) -> Column:
+        is_odd_name = ~F.col(by[level]).cast("string").rlike(_PLAIN_NAME)
+        subfolders = F.approx_count_distinct(F.xxhash64(*by[: level + 1]))
+        return (subfolders <= most) & (F.count_if(is_odd_name) == 0)
+
+    depth = [*rows.agg(*map(pays_off, range(len(by)))).first(), False].index(False)
     return Layout(by[:depth], [*by[depth:], *order], file_format)
 
 
@@ -112,7 +118,7 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's rows, oldest first."""
-        return [f"{self.root}/{folder}" for folder in self._state["tables"][name]["data"]]
+        return [f"{self.root}/{folder}" for folder in self._table(name)["data"]]
 
     def read(self, name: str, default_schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now; later commits do not affect the returned DataFrame.
@@ -121,7 +127,7 @@ class Store:
         """
         if name not in self and default_schema is not None:
             return empty_frame(self.spark, default_schema)
-        table = self._state["tables"][name]
+        table = self._table(name)
         schema = StructType.fromJson(table["schema"])
         rows = self._load(table["data"], schema, table["layout"]["format"])
         if table["deleted"]:
@@ -140,7 +146,7 @@ class Store:
         self._files.create_text(self._commit_file(change.number), json.dumps(change.state))
         self._state = change.state
         for name in list(self._state["tables"]):
-            table = self._state["tables"][name]
+            table = self._table(name)
             scattered = len(table["data"]) + len(table["deleted"]) > MAX_FOLDERS
             if scattered and table["layout"]["format"] == "parquet":
                 self.compact(name)
@@ -161,7 +167,10 @@ class Store:
 
     def compact(self, name: str) -> None:
         """Rewrite a table into one folder, which frees the folders that hold deleted rows."""
-        self.save(name, self.read(name), Layout(**self._state["tables"][name]["layout"]))
+        layout = Layout(**self._table(name)["layout"])
+        if layout.format != "parquet":
+            raise ValueError(f"{name} is a report in {layout.format}, which is not compacted")
+        self.save(name, self.read(name), layout)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of stopped runs, for when no job is writing here."""
@@ -174,6 +183,11 @@ class Store:
             if version.startswith(f"{_WRITTEN}=") and f"{table}/{version}" not in used
         ]
 
+    def _table(self, name: str) -> dict:
+        if name not in self:
+            raise KeyError(f"{self.root} has no table {name}, only {sorted(self._state['tables'])}")
+        return self._state["tables"][name]
+
     def _load(self, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
         """One scan for the folders of each parent; a renamed table has more than one parent."""
         full_schema = StructType(list(schema)).add(_WRITTEN, "string")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsight.operators.logs.lines import FILE
 from opsight.sources.fleet import LINES_SCHEMA
-from opsight.sources.log_files import FILE, follow_log_folder, number_lines
+from opsight.sources.log_files import follow_log_folder, number_lines
 from opsight.sources.store import Store, Transaction
 from opsight.streaming.batches import follow
 

@@ -78,6 +78,16 @@ def test_the_warm_up_script_only_reads(spark, tmp_path, out):
     assert script == ["USE `shop`; SELECT 'for update;';", "USE `shop`; select 2;"]
 
 
+def test_the_digest_and_the_error_watch_can_be_narrowed(spark, messy):
+    selects = [row for row in models.general_logs.statement_digest(messy) if row[-1]]
+    assert_same_rows(logs.statement_digest(spark, messy.folder, starting_with="Select"), selects)
+
+    titles = ("LATEST DETECTED DEADLOCK",)
+    deadlocks = [row for row in models.engine_status.engine_error_watch(messy) if row[1] in titles]
+    watched = engine_status.engine_error_watch(spark, messy.folder, titles=titles)
+    assert_same_rows(watched, deadlocks)
+
+
 def test_an_engine_error_is_reported_in_one_run_only(spark, messy, out):
     engine_status.engine_error_watch(spark, messy.folder, out=out)
     assert engine_status.engine_error_watch(spark, messy.folder, out=out).isEmpty()

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from opsight.plans.outputs import compact_tables, stored_table
 from opsight.sources import store as store_module
 from opsight.sources.store import Store, grouped_layout, text_layout
 from tests.support.fixtures import stopped_before_commit_of
@@ -68,6 +69,19 @@ def test_a_scattered_table_is_rewritten_and_no_file_is_erased(spark, out, monkey
     assert len(store.unused_folders()) == 5
 
 
+def test_after_compaction_plain_readers_see_no_deleted_row(spark, out):
+    store = Store(spark, out)
+    store.save("rows", versions(spark, "a", 0, 3))
+    with store.transaction() as change:
+        change.delete("rows", spark.range(2))
+
+    assert (store.folders("rows")[0],) in rows_of(compact_tables(spark, out, ("rows",)))
+    files = spark.read.parquet(*Store(spark, out).folders("rows"))
+    assert rows_of(files) == rows_of(stored_table(spark, out, "rows")) == [(2, "a")]
+    with pytest.raises(KeyError, match="has no table"):
+        stored_table(spark, out, "others")
+
+
 @pytest.mark.parametrize("is_hot", [False, True])
 def test_text_keeps_its_order_and_only_a_large_one_has_parts(spark, out, request, is_hot):
     if is_hot:
@@ -88,3 +102,10 @@ def test_small_groups_share_files(spark, outer, inner, subfolders):
     layout = grouped_layout(spark.range(5_000).withColumns(groups), ["outer", "inner"], ["id"])
     assert layout.by == subfolders
     assert [*layout.by, *layout.order] == ["outer", "inner", "id"]
+
+
+@pytest.mark.parametrize("name", ["007", "", "雲" * 120])
+def test_groups_of_any_name_are_stored(spark, out, name):
+    rows = versions(spark, name, 0, 1)
+    stored = Store(spark, out).publish("rows", rows, grouped_layout(rows, ["version"], ["id"]))
+    assert rows_of(stored) == [(0, name)]
