@@ -19,7 +19,9 @@ from opsight.plans.defaults import BOOKINGS, TODAY
 from opsight.session import materialize
 from opsight.sources.fleet import Fleet
 from opsight.sources.listings import list_files
-from opsight.sources.store import Layout, Store, text_layout
+from opsight.sources.store import Layout, Store, empty_frame, text_layout
+
+_ROW_COUNTS = "instance_id bigint, schema_name string, table_name string, counted_rows bigint"
 
 
 def folder_listing(
@@ -115,7 +117,8 @@ def largest_tables(
         names = {"schema_name": F.lit(schema_name), "table_name": F.lit(table_name)}
         return counts.withColumns(names)
 
-    return catalog.largest_tables(fleet["catalog_tables"], stack(*map(row_counts, counted)), top)
+    counts = stack(empty_frame(spark, _ROW_COUNTS), *map(row_counts, counted))
+    return catalog.largest_tables(fleet["catalog_tables"], counts, top)
 
 
 def integer_key_headroom(

@@ -112,19 +112,29 @@ class _Import:
 
 
 def parallel_table_import(
-    spark: SparkSession, config: str, target: str, *, attempts: int = 3
+    spark: SparkSession,
+    config: str,
+    target: str,
+    *,
+    attempts: int = 3,
+    discard_staging: bool = False,
 ) -> DataFrame:
     """Refresh the tables that a configuration file lists, side by side, through staging copies.
 
     Each line of the file is a table name and, after white space, the folder to take it from. Every
     table is a store of its own, `<target>/tables/<name>`, holding `published`, `staging` and
     `saved`, so one failure stops no other import. The `transcript` goes to the store `target`.
+
+    A table with rows in `staging` is refused. If a stopped run left them, pass `discard_staging`.
     """
     entries = (line.split(maxsplit=1) for line in Files(spark).read_text(config).splitlines())
     sources = {e[0]: e[1].strip() for e in entries if len(e) == 2 and not e[0].startswith("#")}
 
     def refresh(name: str) -> _Import:
         store = Store(spark, f"{target}/tables/{name}")
+        if discard_staging and "staging" in store:
+            with store.transaction() as change:
+                change.drop("staging")
         return _import_table(Fleet(spark, sources[name]), name, store, attempts)
 
     imports = [astuple(done) for done in concurrently(spark, refresh, sources)]

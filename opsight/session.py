@@ -59,12 +59,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may fall back to a temporary folder; a cluster has to name one.
+    Only a session on one machine may fall back to a temporary folder; a cluster has to name one.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="opsight-")
     folder = folder.rstrip("/")

@@ -17,8 +17,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from opsight.functions.literals import decode, encode
 from opsight.functions.numbers import floor_div
-from opsight.functions.text import ColumnOrName, extract, extract_number
-from opsight.operators.logs.lines import FILE
+from opsight.functions.text import ColumnOrName, concat, extract, extract_number
+from opsight.operators.logs.lines import FILE, LINE
 from opsight.session import shuffle_tasks, spool, use_utc
 from opsight.sources.files import Files
 
@@ -65,9 +65,7 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     Bundled lines bring their numbers along. Other files outside an instance's folder are ignored.
     """
     spark, split = text.sparkSession, ["path", "split_start"]
-    spooled = spool(_with_tags(text).withColumn("line_id", F.monotonically_increasing_id()))
-    bundled = spooled.select("tag.*", "line").dropna()
-    lines = spooled.where(F.col("tag").isNull())
+    lines = spool(_with_tags(text).withColumn("line_id", F.monotonically_increasing_id()))
     instance_id, name = locate(spark, folder, "path")
     so_far = Window.partitionBy(*FILE).orderBy(extract_number(name, _PART, 2), *split)
     shifts = spool(
@@ -77,23 +75,28 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
         .where(F.col("instance_id").isNotNull())
         .select(*split, *FILE, (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
     )
-    line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, split).select(*FILE, line_no, "line").unionByName(bundled)
+    counted = lines.join(shifts, split, "left").withColumn("line_no", F.expr("line_id + shift"))
+    place = [F.coalesce(F.col("tag")[part], part).alias(part) for part in LINE]
+    is_log_line = F.col("shift").isNotNull() | F.col("tag").isNotNull()
+    return counted.where(is_log_line).select(*place, "line")
 
 
 def _with_tags(text: DataFrame) -> DataFrame:
     """Split each bundled line into a `tag` and its own text. Other lines have no tag."""
-    fields = F.col("fields")
-    is_bundled = F.split_part("path", F.lit("/"), F.lit(-2)) == _BUNDLES
-    tag = F.struct(
+    fields, tag = F.col("fields"), F.col("tag")
+    is_bundled = F.substring_index("path", "/", -2).startswith(f"{_BUNDLES}/")
+    parts = F.struct(
         F.get(fields, 0).try_cast("bigint").alias("instance_id"),
         decode(F.get(fields, 1)).alias("file_name"),
         F.get(fields, 2).try_cast("bigint").alias("line_no"),
     )
-    line = F.when(fields.isNull(), F.col("line")).otherwise(decode(F.get(fields, 3)))
+    is_whole = tag.instance_id.isNotNull() & tag.file_name.isNotNull() & tag.line_no.isNotNull()
+    damaged = F.raise_error(concat("a line without a valid tag in ", F.col("path")))
+    line = F.when(fields.isNull(), F.col("line")).when(is_whole, decode(F.get(fields, 3)))
     return (
         text.withColumn("fields", F.when(is_bundled, F.split("line", "\t")))
-        .withColumns({"tag": F.when(fields.isNotNull(), tag), "line": line})
+        .withColumn("tag", F.when(F.size(fields) == 4, parts))
+        .withColumn("line", F.coalesce(line, damaged))
         .drop("fields")
     )
 

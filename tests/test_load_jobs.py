@@ -95,6 +95,10 @@ def test_each_import_has_its_own_outcome(spark, tmp_path, out):
     assert rows_of(Store(spark, f"{out}/tables/shrunk").read("published")) == [(None,), (7,), (7,)]
     assert len(stored_text(Store(spark, out), "transcript")) == len(names)
 
+    config.write_text(f"busy {tmp_path}")
+    retried = loads.parallel_table_import(spark, str(config), out, discard_staging=True)
+    assert rows_of(retried) == [("busy", 1, 3, "replaced", 3, None)]
+
 
 def test_a_failed_extract_is_tried_again(spark, tmp_path, out, monkeypatch):
     answers = [AnalysisException("the source is not there yet"), spark.range(2)]

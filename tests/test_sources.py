@@ -61,6 +61,13 @@ def test_bundled_logs_are_read_beside_plain_ones(spark, out):
     assert_same_rows(read_log_folder(spark, out), frame(spark, "binlog_lines", plain + bundled))
 
 
+def test_a_damaged_bundle_stops_the_job_instead_of_losing_lines(spark, tmp_path):
+    # The second line is cut off on purpose.
+    put(tmp_path / "bundled" / "shipment", b"1\t'a'\t1\t'text'\n1\t'a\n")
+    with pytest.raises(Exception, match="without a valid tag"):
+        read_log_folder(spark, str(tmp_path))
+
+
 def test_status_samples_survive_writing_and_reading(spark, messy, out):
     dumps = Fleet(spark, messy.folder)["status_dumps"]
     write_status_folder(dumps, out)
