@@ -47,7 +47,8 @@ def replayable_reads(sessions: DataFrame) -> DataFrame:
     """The logged SELECTs that only read, each as a `statement` that first selects its schema.
 
     Replaying them warms the buffer pool of a standby with the pages that real traffic needs. Reads
-    that lock or write, and those with comments or an open quote, are not safe to replay.
+    that lock or write, and those with comments or an open quote, are not safe to replay. What a
+    stored function does cannot be seen here, so replay with an account that may only read.
     """
     text = F.col("argument")
     is_read = text.rlike(rf"\A{keyword('select')}") & text.rlike(QUOTES_CLOSED)

@@ -1,11 +1,12 @@
+-- Empty lines are removed, and then an empty line stands for each ruler.
 WITH dumps AS (
-    SELECT DISTINCT instance_id, sampled_at, regexp_replace(body || chr(10), '\n+', chr(10), 'g')
-        AS text
+    SELECT DISTINCT instance_id, sampled_at, ltrim(body || chr(10), chr(10))
+        .regexp_replace('\n+', chr(10), 'g')
+        .regexp_replace('(?m)^(-{5}|={5}).*', '', 'g') AS text
     FROM status_dumps
 ), sections AS (
-    SELECT *, regexp_extract(
-        text, '(?m)^(?:-{5}|={5}).*\n' || section_name || '\n(?:-{5}|={5}).*((?s).*)', 1
-    ).regexp_replace('(?s)\n((-{5}|={5}).*)?$', '').string_split(chr(10))[2:] AS content
+    SELECT *, regexp_extract(text, '(?m)^\n' || section_name || '\n\n((?:.+\n)+)', 1)
+        .regexp_extract_all('.+') AS content
     FROM (
         SELECT *, unnest(['LATEST FOREIGN KEY ERROR', 'LATEST DETECTED DEADLOCK']) AS section_name
         FROM dumps

@@ -10,6 +10,8 @@ SELECT DISTINCT instance_id, sampled_at,
     len(heads)::INT AS blocks,
     len([head FOR head IN heads IF NOT contains(head, 'not started')])::INT AS started_blocks,
     regexp_matches(body, '(?m)^END OF INNODB MONITOR OUTPUT$') AS complete
-FROM (SELECT *, regexp_extract_all(body, '(?m)^---TRANSACTION [^,\n]+, .*') AS heads
-    FROM status_dumps)
+FROM (
+    SELECT *, regexp_extract_all(body, '(?m)^---TRANSACTION [^,\n]+, .*') AS heads
+    FROM status_dumps
+)
 WHERE body <> ''

@@ -219,7 +219,7 @@ def _monitor_samples(random: Random) -> list[dict]:
 
     def applying() -> dict:
         moves_on = random.random() < 0.3
-        position = _coordinate(random) if moves_on else rows[-1].get("sql_log")
+        position = _coordinate(random) if moves_on or not rows else rows[-1].get("sql_log")
         return {"sql_log": position, "sql_running": random.random() < 0.9}
 
     def latency() -> dict:
