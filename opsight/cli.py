@@ -94,8 +94,9 @@ def _how_to_read(hint: Any) -> dict[str, Any]:
     if origin is UnionType:
         return _how_to_read(next(m for m in members if m not in (NoneType, DataFrame)))
     if origin is tuple:
-        is_pair = get_origin(members[0]) is tuple
-        return {"nargs": 2, "action": "append"} if is_pair else {"nargs": "*", "type": members[0]}
+        if get_origin(members[0]) is tuple:
+            return {"nargs": 2, "action": "append"}
+        return {"nargs": "*"} | _how_to_read(members[0])
     if origin is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
     if is_dataclass(hint):

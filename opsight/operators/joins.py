@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsight.operators.ordered import Measure, running_max, running_min, scan
+from opsight.session import shuffle_tasks
 
-SALTS = 8
+_LEAST_SALTS = 8
+_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def attach(
@@ -18,12 +21,17 @@ def attach(
 ) -> DataFrame:
     """Join many rows per key with a lookup that has few rows per key.
 
-    The rows of a key are salted by their `spread` column. Both sides then pass through a shuffle
-    of their own, which also lets adaptive execution split what is still too large. Spark
-    broadcasts the lookup instead only if it finds it below the broadcast threshold.
+    The rows of a key are salted by their `spread` column. The square root of the shuffle width
+    weighs the spread of a hot key against the copies of the lookup, and adaptive execution is told
+    to split what is still too large. Spark broadcasts the lookup instead only if it finds it below
+    the broadcast threshold.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    spark = rows.sparkSession
+    if spark.conf.get(_SPLIT_SKEW, None) is None:
+        spark.conf.set(_SPLIT_SKEW, "true")
+    salts = max(_LEAST_SALTS, isqrt(shuffle_tasks(spark)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ class ApplicationTable:
 
     `key` names the primary key. Its first column is the one that servers generate ids for and that
     archives are measured by. `partition_column` is the time that range partitions divide.
+    `copied_as` is the name of its copy among the fleet's tables, if that is not `table_name`.
     """
 
     schema_name: str
@@ -39,6 +42,7 @@ class ApplicationTable:
     key: Sequence[str]
     not_null: Sequence[str] = ()
     partition_column: str | None = None
+    copied_as: str | None = None
 
     def __post_init__(self) -> None:
         named = {*self.key, *self.not_null, self.partition_column} - {None}
@@ -48,6 +52,16 @@ class ApplicationTable:
             if data_type not in _TEXT_PARSERS and not _number_shape(data_type):
                 raise ValueError(f"column {name} has the unsupported type {data_type}")
 
+    @property
+    def name(self) -> str:
+        """The table's name with its schema."""
+        return f"{self.schema_name}.{self.table_name}"
+
+    @property
+    def copy(self) -> str:
+        """The name of its copy among the fleet's tables."""
+        return self.copied_as or self.table_name
+
     @property
     def columns(self) -> list[str]:
         """The column names; a name's index is its *place* in an image."""
@@ -125,6 +139,16 @@ def _number_shape(data_type: str) -> str | None:
     return NUMBER if data_type in ("float", "double") else None
 
 
+def names_any(tables: Sequence[ApplicationTable]) -> Column:
+    """Whether the columns `schema_name` and `table_name` name one of the tables."""
+    return reduce(or_, (table.is_named() for table in tables), F.lit(False))
+
+
+def key_text(table: ApplicationTable, key: Column) -> Column:
+    """A `key` as text, with colons between its parts; null for null."""
+    return F.when(key.isNotNull(), F.concat_ws(":", *(key[name] for name in table.key)))
+
+
 def touched_keys(latest: DataFrame) -> DataFrame:
     """The instance and key columns of the rows in `latest`, as the table names them."""
     return latest.select("instance_id", "key.*")

@@ -22,8 +22,9 @@ from opsight.plans.defaults import AS_OF, TODAY
 from opsight.session import materialize, spool, use_utc
 from opsight.sources.fleet import Fleet
 from opsight.sources.inventories import read_inventories
+from opsight.sources.layouts import Layout
 from opsight.sources.log_files import log_lines
-from opsight.sources.store import Store, empty_frame, grouped_layout
+from opsight.sources.store import Store, empty_frame
 
 
 def backup_inventory_listing(
@@ -166,7 +167,7 @@ def binlog_backup_run(
     new_rows = runs.log_backup_rows(pending, lines, f"{store.root}/saved_logs", now)
     baseless = logs.select("instance_id").distinct().join(starts, "instance_id", "left_anti")
     with store.transaction() as change:
-        change.upsert("saved_logs", lines, FILE, grouped_layout(lines, FILE, ["line_no"]))
+        change.upsert("saved_logs", lines, FILE, Layout(by=FILE, order=["line_no"]))
         change.append("inventory", stack(empty_frame(spark, backups.schema), new_rows))
         change.replace("instances_without_base", baseless)
     return pending.join(lines.groupBy(*FILE).count(), FILE, "left").select(

@@ -26,3 +26,14 @@ BOOKINGS = ApplicationTable(
     not_null=["created_at"],
     partition_column="created_at",
 )
+
+TAGS = ApplicationTable(
+    schema_name="crm",
+    table_name="tags",
+    column_types={"customer_id": "bigint", "tag": "string", "weight": "int"},
+    key=["customer_id", "tag"],
+    copied_as="customer_tags",
+)
+
+# All tables of which the fleet holds copies, for the jobs that take several at once.
+COPIED_TABLES = (BOOKINGS, TAGS)

@@ -12,8 +12,9 @@ from opsight.operators.monitoring import engine_status, transactions
 from opsight.operators.monitoring.engine_status import DUMP, ERROR_SECTIONS
 from opsight.session import materialize, spool
 from opsight.sources.fleet import Fleet
+from opsight.sources.layouts import text_layout
 from opsight.sources.status_files import status_dumps
-from opsight.sources.store import Store, Transaction, text_layout
+from opsight.sources.store import Store, Transaction
 
 
 def status_sample_counters(spark: SparkSession, data_dir: str) -> DataFrame:

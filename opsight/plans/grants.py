@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from opsight.operators import grants
 from opsight.session import materialize
 from opsight.sources.fleet import Fleet
-from opsight.sources.store import Store, text_layout
+from opsight.sources.layouts import text_layout
+from opsight.sources.store import Store
 
 
 def grants_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from opsight.operators.monitoring import replication, throttle
 from opsight.plans.defaults import AS_OF
 from opsight.session import materialize
 from opsight.sources.fleet import Fleet
-from opsight.sources.store import Layout, Store, text_layout
+from opsight.sources.layouts import Layout, text_layout
+from opsight.sources.store import Store
 
 
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:

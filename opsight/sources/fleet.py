@@ -60,6 +60,7 @@ SCHEMAS = {
     "bookings": """
         instance_id bigint, booking_id bigint, customer_id bigint, venue_id bigint,
         status string, amount decimal(12,2), note string, created_at timestamp""",
+    "customer_tags": "instance_id bigint, customer_id bigint, tag string, weight int",
     "change_scripts": """
         script_id bigint, instance_id bigint, submitted_at timestamp, ticket string,
         default_schema string, dry_run boolean, commit_interval int, script string,

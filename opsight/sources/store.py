@@ -1,10 +1,11 @@
 """The output folder of a job: named tables that change together or not at all.
 
 Spark writes every change to a new folder, `<root>/<table>/written=<commit>/`. A small numbered
-file in `<root>/_commits/` then lists the folders that make up each table, and readers go by the
-newest such file. A run that stops half way therefore changes nothing. Deleting stores the keys,
-which hide older rows on reading, so a small change never rewrites a large table.
+file in `<root>/_commits/` then lists the paths that make up each table, and readers go by the
+newest such file. A run that stops half way therefore changes nothing.
 
+The listed paths hold exactly a table's rows, so any Parquet reader can use them. Deleting takes the
+files that hold such rows off the list and writes their other rows again; all other files stay.
 Nothing is ever overwritten or erased. `Store.unused_folders` tells what may be cleared away.
 """
 
@@ -15,85 +16,21 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
+from functools import reduce
+from itertools import accumulate
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsight.operators.ordered import OrderedGroups
-from opsight.session import concurrently, scratch_folder, shuffle_tasks
+from opsight.session import concurrently, scratch_folder, spool
 from opsight.sources.files import Files
+from opsight.sources.layouts import SOURCE_FILE, Layout
 
-# A table spread over more folders than this is rewritten into one.
-MAX_FOLDERS = 200
-
-# Subfolders pay off while there are few of them, or while each holds many rows.
-FEW_SUBFOLDERS, ROWS_PER_SUBFOLDER = 400, 100_000
-
-_PLAIN_NAME = r"\A[\w.#-]{1,64}\z"
-_WRITTEN = "written"
-_DELETED = ".deleted"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table's files are arranged: a subfolder for each value of `by`, rows in `order`.
-
-    A subfolder with many rows holds several part files, which continue each other by number.
-    """
-
-    by: Sequence[str] = ()
-    order: Sequence[str] = ()
-    format: str = "parquet"
-
-    def stored_columns(self, rows: DataFrame) -> list[str]:
-        """Text files keep only the column `line`."""
-        return [*self.by, "line"] if self.format == "text" else rows.columns
-
-    def write(self, rows: DataFrame, folder: str) -> None:
-        """Write the rows to a new folder."""
-        if self.by or self.order:
-            rows = self._distribute(rows).sortWithinPartitions(*self.by, *self.order)
-        writer = rows.select(*self.stored_columns(rows)).write.partitionBy(*self.by)
-        writer.format(self.format).option("header", True).save(folder)
-
-    def _distribute(self, rows: DataFrame) -> DataFrame:
-        """A subfolder is one task's file, unless it is so large that it is cut along the order."""
-        if not self.by:
-            return rows.repartitionByRange(*self.order)
-        tasks = shuffle_tasks(rows.sparkSession)
-        is_hot = OrderedGroups.of(rows, self.by, self.order).is_hot
-        if is_hot is None:
-            return rows.repartition(tasks, *self.by)
-        place = F.struct(*self.order) if self.order else F.xxhash64(*rows.columns)
-        return rows.repartitionByRange(tasks, *self.by, F.when(is_hot, place))
-
-
-def text_layout(by: Sequence[str] = (), order: Sequence[str] = ()) -> Layout:
-    """The layout of scripts and reports: the column `line` as plain text."""
-    return Layout(by, order, "text")
-
-
-def grouped_layout(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], file_format: str = "parquet"
-) -> Layout:
-    """A layout that keeps the rows of each group together, so that it can be read alone.
-
-    The columns in `by` become levels of subfolders as far as that pays off for these rows, and as
-    far as their values are fit to be names. Finer groups share sorted files instead, which readers
-    skip through by their statistics.
-    """
-    most = F.greatest(F.lit(FEW_SUBFOLDERS), F.count("*") / ROWS_PER_SUBFOLDER)
-
-    def pays_off(level: int) -> Column:
-        is_odd_name = ~F.col(by[level]).cast("string").rlike(_PLAIN_NAME)
-        subfolders = F.approx_count_distinct(F.xxhash64(*by[: level + 1]))
-        return (subfolders <= most) & (F.count_if(is_odd_name) == 0)
-
-    depth = [*rows.agg(*map(pays_off, range(len(by)))).first(), False].index(False)
-    return Layout(by[:depth], [*by[depth:], *order], file_format)
+_WRITTEN = "written="
 
 
 class Store:
@@ -108,6 +45,7 @@ class Store:
         self.root = (root or scratch_folder(spark)).rstrip("/")
         self._files = Files(spark)
         self._state = self._newest_commit()
+        self._scans: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -117,8 +55,8 @@ class Store:
         return self._state["notes"].get(key, default)
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a table's rows, oldest first."""
-        return [f"{self.root}/{folder}" for folder in self._table(name)["data"]]
+        """The folders, and after a delete perhaps single files, that hold a table, oldest first."""
+        return [f"{self.root}/{path}" for path in self._table(name)["data"]]
 
     def read(self, name: str, default_schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now; later commits do not affect the returned DataFrame.
@@ -127,32 +65,21 @@ class Store:
         """
         if name not in self and default_schema is not None:
             return empty_frame(self.spark, default_schema)
-        table = self._table(name)
-        schema = StructType.fromJson(table["schema"])
-        rows = self._load(table["data"], schema, table["layout"]["format"])
-        if table["deleted"]:
-            key = table["key"]
-            gone = self._load(table["deleted"], StructType([schema[k] for k in key]), "parquet")
-            same_key = [rows[k] == gone[k] for k in key]
-            rows = rows.join(gone, [*same_key, rows[_WRITTEN] < gone[_WRITTEN]], "left_anti")
-        return rows.select(*schema.names)
+        return self._scan(name).drop(SOURCE_FILE)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and commit them together when the block ends without an error."""
         change = Transaction(self._state)
         yield change
-        concurrently(self.spark, lambda write: write.run(self.root), change.writes)
+        concurrently(self.spark, lambda name: self._write(change, name), change.rows | change.keys)
         self._files.create_text(self._commit_file(change.number), json.dumps(change.state))
+        tables = change.state["tables"]
+        self._scans = {n: self._scans[n] for n in self._scans if tables.get(n) == self._table(n)}
         self._state = change.state
-        for name in list(self._state["tables"]):
-            table = self._table(name)
-            scattered = len(table["data"]) + len(table["deleted"]) > MAX_FOLDERS
-            if scattered and table["layout"]["format"] == "parquet":
-                self.compact(name)
 
     def save(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
-        """Replace one table."""
+        """Replace one table. Saving a table's own rows gathers its small files."""
         with self.transaction() as change:
             change.replace(name, rows, layout)
 
@@ -165,22 +92,15 @@ class Store:
         """The stored table, which starts as a copy of `rows` on the first run."""
         return self.read(name) if name in self else self.publish(name, rows, layout)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table into one folder, which frees the folders that hold deleted rows."""
-        layout = Layout(**self._table(name)["layout"])
-        if layout.format != "parquet":
-            raise ValueError(f"{name} is a report in {layout.format}, which is not compacted")
-        self.save(name, self.read(name), layout)
-
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of stopped runs, for when no job is writing here."""
         tables = self._state["tables"].values()
-        used = {folder for table in tables for folder in table["data"] + table["deleted"]}
+        used = {_lineage(path)[1] for table in tables for path in table["data"]}
         return [
             f"{self.root}/{table}/{version}"
             for table in self._files.names(self.root)
             for version in self._files.names(f"{self.root}/{table}")
-            if version.startswith(f"{_WRITTEN}=") and f"{table}/{version}" not in used
+            if version.startswith(_WRITTEN) and f"{table}/{version}" not in used
         ]
 
     def _table(self, name: str) -> dict:
@@ -188,16 +108,32 @@ class Store:
             raise KeyError(f"{self.root} has no table {name}, only {sorted(self._state['tables'])}")
         return self._state["tables"][name]
 
-    def _load(self, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
-        """One scan for the folders of each parent; a renamed table has more than one parent."""
-        full_schema = StructType(list(schema)).add(_WRITTEN, "string")
-        rows = None
-        for parent in sorted({folder.split("/")[0] for folder in folders}):
-            paths = [f"{self.root}/{f}" for f in folders if f.startswith(f"{parent}/")]
-            options = {"basePath": f"{self.root}/{parent}", "header": True}
-            part = self.spark.read.load(paths, file_format, full_schema, **options)
-            rows = part if rows is None else rows.unionByName(part)
-        return rows
+    def _scan(self, name: str) -> DataFrame:
+        """The rows with their `SOURCE_FILE`. The files are listed once per version of the table."""
+        if name not in self._scans:
+            table = self._table(name)
+            schema, layout = StructType.fromJson(table["schema"]), Layout(**table["layout"])
+            if not table["data"]:
+                return empty_frame(self.spark, schema.add(SOURCE_FILE, "string"))
+            reader = self.spark.read.options(basePath=f"{self.root}/{table['parent']}")
+            self._scans[name] = layout.read(reader, self.folders(name), schema)
+        return self._scans[name]
+
+    def _write(self, change: Transaction, name: str) -> None:
+        """Write a table's new rows, with those that stay of the files that lose some."""
+        table = change.state["tables"][name]
+        rows = [change.rows[name]] if name in change.rows else []
+        if name in change.keys:
+            keys, stored = spool(change.keys[name]), self._scan(name)
+            if touched := _files_holding(stored, keys):
+                rewritten = stored.where(F.col(SOURCE_FILE).isin(touched)).drop(SOURCE_FILE)
+                rows.append(rewritten.join(keys, keys.columns, "left_anti").to(rewritten.schema))
+                table["data"] = _paths_without(table, stored.inputFiles(), touched)
+        if rows:
+            folder = f"{table['parent']}/{_WRITTEN}{change.label}"
+            layout = Layout(**table["layout"])
+            layout.write(reduce(DataFrame.unionByName, rows), f"{self.root}/{folder}")
+            table["data"].append(folder)
 
     def _commit_file(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}.json"
@@ -213,25 +149,16 @@ class Store:
         return json.loads(self._files.read_text(self._commit_file(newest)))
 
 
-@dataclass(frozen=True)
-class _Write:
-    rows: DataFrame
-    layout: Layout
-    folder: str
-
-    def run(self, root: str) -> None:
-        self.layout.write(self.rows, f"{root}/{self.folder}")
-
-
 class Transaction:
-    """The changes of one commit: per table, at most one set of new rows and one of deleted keys."""
+    """The changes of one commit: per table, at most one set of new `rows` and of deleted `keys`."""
 
     def __init__(self, previous: dict):
         self.number = previous["commit"] + 1
+        self.label = f"{self.number:010d}-{uuid.uuid4().hex[:8]}"
         self.state = copy.deepcopy(previous) | {"commit": self.number}
-        self.writes: list[_Write] = []
+        self.rows: dict[str, DataFrame] = {}
+        self.keys: dict[str, DataFrame] = {}
         self._tables = self.state["tables"]
-        self._label = f"{self.number:010d}-{uuid.uuid4().hex[:8]}"
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Make the rows the table's whole content."""
@@ -245,20 +172,16 @@ class Transaction:
         schema = StructType([rows.schema[kept] for kept in layout.stored_columns(rows)])
         table = self._tables.setdefault(
             name,
-            {"schema": schema.jsonValue(), "layout": asdict(layout), "data": [], "deleted": []},
+            {"schema": schema.jsonValue(), "layout": asdict(layout), "parent": name, "data": []},
         )
         if column_types(schema) != column_types(StructType.fromJson(table["schema"])):
             raise ValueError(f"{schema.simpleString()} does not fit the stored table {name}")
-        table["data"].append(self._plan_write(name, rows, layout))
+        self.rows[name] = rows
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows of earlier commits that equal a row of `keys` in its columns."""
-        if name not in self._tables:
-            return
-        table = self._tables[name]
-        if table.setdefault("key", keys.columns) != keys.columns:
-            raise ValueError(f"rows of {name} are deleted by {table['key']}, not {keys.columns}")
-        table["deleted"].append(self._plan_write(name + _DELETED, keys, Layout()))
+        if self._tables.get(name, {}).get("data"):
+            self.keys[name] = keys
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], layout: Layout = Layout()
@@ -273,17 +196,17 @@ class Transaction:
 
     def drop(self, name: str) -> None:
         """Forget a table, if there is one."""
-        self._tables.pop(name, None)
+        for by_name in (self._tables, self.rows, self.keys):
+            by_name.pop(name, None)
+
+    def note(self, key: str, default: Any = None) -> Any:
+        """A note as this commit would leave it."""
+        return self.state["notes"].get(key, default)
 
     def set_note(self, key: str, value: Any) -> None:
         """Save a small JSON value with the commit."""
         self.state["notes"][key] = value
 
-    def _plan_write(self, parent: str, rows: DataFrame, layout: Layout) -> str:
-        folder = f"{parent}/{_WRITTEN}={self._label}"
-        self.writes.append(_Write(rows, layout, folder))
-        return folder
-
 
 def column_types(schema: StructType) -> dict[str, str]:
     """Each column's type, for comparing schemas whatever their order and nullability."""
@@ -295,3 +218,35 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(0).select(*nulls).limit(0)
+
+
+def _files_holding(stored: DataFrame, keys: DataFrame) -> list[str]:
+    """The files with any of the keys, whose range lets the scan skip folders and files."""
+    ends = [end(name).cast("string") for name in keys.columns for end in (F.min, F.max)]
+    limits = keys.agg(*ends).first()
+    if None in limits:
+        return []
+    for field, low, high in zip(keys.schema, limits[::2], limits[1::2]):
+        typed = (F.lit(limit).cast(field.dataType) for limit in (low, high))
+        stored = stored.where(F.col(field.name).between(*typed))
+    files = stored.join(keys, keys.columns, "left_semi").select(SOURCE_FILE).distinct()
+    return [url for (url,) in files.collect()]
+
+
+def _paths_without(table: dict, files: list[str], removed: list[str]) -> list[str]:
+    """The fewest paths, within the table's present ones, that hold its other files."""
+
+    def lineage(url: str) -> list[str]:
+        return _lineage("/".join(unquote(url).split("/")[-len(table["layout"]["by"]) - 3 :]))
+
+    listed, broken = set(table["data"]), {path for url in removed for path in lineage(url)}
+    kept = set()
+    for paths in map(lineage, files):
+        start = next(depth for depth, path in enumerate(paths) if path in listed)
+        kept.update([path for path in paths[start:] if path not in broken][:1])
+    return sorted(kept)
+
+
+def _lineage(path: str) -> list[str]:
+    """The folders above a relative path, outermost first, and then the path itself."""
+    return list(accumulate(path.split("/"), "{}/{}".format))

@@ -7,9 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from opsight.plans.outputs import compact_tables, stored_table
-from opsight.sources import store as store_module
-from opsight.sources.store import Store, grouped_layout, text_layout
+from opsight.sources.layouts import Layout, text_layout
+from opsight.sources.store import Store
 from tests.support.fixtures import stopped_before_commit_of
 from tests.support.tables import rows_of, stored_text
 
@@ -57,29 +56,33 @@ def test_rows_of_another_schema_are_refused(spark, out):
         change.append("rows", spark.range(1))
 
 
-def test_a_scattered_table_is_rewritten_and_no_file_is_erased(spark, out, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
-    store = Store(spark, out)
-    for start, version in enumerate("abc"):
-        with store.transaction() as change:
-            change.upsert("rows", versions(spark, version, start, 3), ["id"])
+def test_a_change_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    store, rows = Store(spark, str(tmp_path / "a b%+")), versions(spark, "a", 0, 9)
+    store.save("rows", rows.withColumn("part", F.col("id") % 3), Layout(by=["part"]))
+    [first] = store.folders("rows")
+    with store.transaction() as change:
+        change.delete("rows", spark.range(1).withColumnRenamed("id", "part"))
+    with store.transaction() as change:
+        change.delete("rows", spark.range(4, 5))
 
-    assert rows_of(store.read("rows")) == [(0, "a"), (1, "b"), (2, "c")]
-    assert len(store.folders("rows")) == 1
-    assert len(store.unused_folders()) == 5
+    untouched, rewritten = store.folders("rows")
+    assert untouched == f"{first}/part=2"
+    assert rows_of(spark.read.parquet(rewritten), "id") == [(1,), (7,)]
+    assert rows_of(store.read("rows"), "id") == [(1,), (2,), (5,), (7,), (8,)]
+    assert len(list(Path(first).rglob("part-*.parquet"))) == 3
 
 
-def test_after_compaction_plain_readers_see_no_deleted_row(spark, out):
+def test_a_table_may_lose_all_rows_and_get_new_ones(spark, out):
     store = Store(spark, out)
-    store.save("rows", versions(spark, "a", 0, 3))
+    store.save("rows", versions(spark, "a", 0, 3), Layout(by=["version"]))
     with store.transaction() as change:
-        change.delete("rows", spark.range(2))
-
-    assert (store.folders("rows")[0],) in rows_of(compact_tables(spark, out, ("rows",)))
-    files = spark.read.parquet(*Store(spark, out).folders("rows"))
-    assert rows_of(files) == rows_of(stored_table(spark, out, "rows")) == [(2, "a")]
+        change.delete("rows", spark.range(5))
+    assert rows_of(store.read("rows")) == []
+    with store.transaction() as change:
+        change.upsert("rows", versions(spark, "b", 0, 1), ["id"])
+    assert rows_of(Store(spark, out).read("rows")) == [(0, "b")]
     with pytest.raises(KeyError, match="has no table"):
-        stored_table(spark, out, "others")
+        store.read("others")
 
 
 @pytest.mark.parametrize("is_hot", [False, True])
@@ -93,19 +96,19 @@ def test_text_keeps_its_order_and_only_a_large_one_has_parts(spark, out, request
     assert (len(list(Path(out).rglob("part-*"))) > 1) == is_hot
 
 
-@pytest.mark.parametrize(
-    ("outer", "inner", "subfolders"),
-    [(3, 10, ["outer", "inner"]), (3, 1_000, ["outer"]), (1_000, 3, [])],
-)
-def test_small_groups_share_files(spark, outer, inner, subfolders):
-    groups = {"outer": F.col("id") % outer, "inner": F.col("id") % inner}
-    layout = grouped_layout(spark.range(5_000).withColumns(groups), ["outer", "inner"], ["id"])
-    assert layout.by == subfolders
-    assert [*layout.by, *layout.order] == ["outer", "inner", "id"]
+@pytest.mark.parametrize("groups", [3, 450])
+def test_the_layout_is_the_same_at_every_size(spark, out, groups):
+    rows = spark.range(groups).withColumns({"outer": F.col("id") % 3, "inner": F.col("id")})
+    Store(spark, out).save("rows", rows, Layout(by=["outer", "inner"], order=["id"]))
+    assert len(list(Path(out).glob("rows/*/outer=*/inner=*"))) == groups
 
 
-@pytest.mark.parametrize("name", ["007", "", "雲" * 120])
-def test_groups_of_any_name_are_stored(spark, out, name):
-    rows = versions(spark, name, 0, 1)
-    stored = Store(spark, out).publish("rows", rows, grouped_layout(rows, ["version"], ["id"]))
-    assert rows_of(stored) == [(0, name)]
+def test_groups_of_any_name_get_a_folder_and_can_be_dropped(spark, out):
+    names = ["007", "", None, "雲" * 120, "a/b={c}", "__HIVE_DEFAULT_PARTITION__"]
+    store = Store(spark, out)
+    rows = spark.createDataFrame([*enumerate(names)], "id long, name string")
+    assert rows_of(store.publish("rows", rows, Layout(by=["name"]))) == list(enumerate(names))
+    assert len(list(Path(out).glob("rows/*/name=*"))) == len(names)
+    with store.transaction() as change:
+        change.delete("rows", rows.where("id >= 3").select("name"))
+    assert rows_of(store.read("rows")) == list(enumerate(names[:3]))
