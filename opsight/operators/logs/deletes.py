@@ -28,12 +28,15 @@ def settled_logs(listings: DataFrame, now: datetime, minutes: int = SETTLE_MINUT
     return listed_logs(listings, now.date()).where(settled).select(*FILE, "modified_at")
 
 
-def deletion_lines(lines: DataFrame) -> DataFrame:
-    """The small share of lines that delete tracking looks at."""
+def concerns_deletes() -> Column:
+    """Whether a line is among the small share that delete tracking looks at."""
     line = F.col("line")
-    return lines.where(
-        line.startswith("SET TIMESTAMP=") | line.contains("\tTable_map") | _is_delete_comment()
-    )
+    return line.startswith("SET TIMESTAMP=") | line.contains("\tTable_map") | _is_delete_comment()
+
+
+def deletion_lines(lines: DataFrame) -> DataFrame:
+    """The lines that `concerns_deletes` accepts."""
+    return lines.where(concerns_deletes())
 
 
 def tracked_deletes(lines: DataFrame, instances: DataFrame) -> DataFrame:

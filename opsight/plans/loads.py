@@ -18,8 +18,9 @@ from opsight.operators.logs.lines import FILE
 from opsight.session import concurrently, materialize, spool
 from opsight.sources.files import Files
 from opsight.sources.fleet import Fleet
-from opsight.sources.log_files import log_lines, with_encoded_name
-from opsight.sources.store import Layout, Store, grouped_layout, text_layout
+from opsight.sources.layouts import Layout, text_layout
+from opsight.sources.log_files import encoded_name, log_lines, shortened_names
+from opsight.sources.store import Store
 
 _LOG = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ def dump_row_load(spark: SparkSession, data_dir: str, *, out: str | None = None)
     lines, store = Fleet(spark, data_dir).tool_lines("dump"), Store(spark, out)
     rows = materialize(dumps.data_rows(lines))
     with store.transaction() as change:
-        change.replace("rows", rows, grouped_layout(rows, ["table_name"], _ROW_ORDER))
+        change.replace("rows", rows, Layout(by=["table_name"], order=_ROW_ORDER))
         change.replace("quarantine", dumps.broken_inserts(lines))
     return store.read("rows")
 
@@ -59,34 +60,37 @@ def dump_engine_migration(
     """Rewrite a folder of dumps for the transactional engine, as the text files `dumps`.
 
     Character columns of `wide_from` or more become text unless a key uses them; `column_log` names
-    both kinds. Definitions that never end are left alone and listed in `unfinished`.
+    both kinds. Definitions that never end are left alone and listed in `unfinished`. A dump whose
+    name is too long for a folder gets a short one, which `shortened_names` explains.
     """
     lines = materialize(log_lines(spark, logs))
     parts = materialize(dumps.definition_lines(lines))
     rewrites = migration.plan_rewrites(parts, wide_from)
     rewritten = materialize(migration.rewrite(lines, rewrites))
     with Store(spark, out).transaction() as change:
-        text = rewritten.withColumnRenamed("new_line", "line")
-        change.replace("dumps", with_encoded_name(text), text_layout(by=FILE, order=["line_no"]))
+        text = rewritten.withColumns({"file_name": encoded_name(), "line": F.col("new_line")})
+        change.replace("dumps", text, text_layout(by=FILE, order=["line_no"]))
+        change.replace("shortened_names", shortened_names(rewritten))
         change.replace("column_log", rewrites.dropna(subset=["column_name"]).drop("new_line"))
         change.replace("unfinished", dumps.definitions(parts).where(~F.col("ends")).drop("ends"))
     return rewritten
 
 
 def dump_import_publish(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Load dumped tables into `staged`, then let those that did not fail replace `published` ones.
+    """Load the dumped tables that did not fail into `staged`, then let them replace `published`.
 
     The earlier rows of a table that shrank are kept in `saved`, with a warning in the `transcript`.
     """
     fleet, store = Fleet(spark, data_dir), Store(spark, out)
     lines = fleet.tool_lines("dump")
-    rows = store.publish("staged", dumps.data_rows(lines))
+    parsed = materialize(dumps.data_rows(lines))
     tables = publishing.dumped_tables(lines, fleet["catalog_tables"])
-    decisions = spool(publishing.decide(tables, rows))
+    decisions = spool(publishing.decide(tables, parsed))
 
     decision = F.col("decision")
     accepted = decisions.where(decision != "failed").select(*DUMPED_TABLE, "schema_name")
-    incoming = attach(rows, accepted, DUMPED_TABLE, spread="line_no", how="inner")
+    loadable = attach(parsed, accepted, DUMPED_TABLE, spread="line_no", how="inner")
+    incoming = store.publish("staged", loadable)
     shrunken = decisions.where(decision == "saved_old").select(*TABLE)
     line = publishing.transcript_line(F.concat_ws(".", *TABLE), decision)
     with store.transaction() as change:
@@ -127,8 +131,7 @@ def parallel_table_import(
 
     A table with rows in `staging` is refused. If a stopped run left them, pass `discard_staging`.
     """
-    entries = (line.split(maxsplit=1) for line in Files(spark).read_text(config).splitlines())
-    sources = {e[0]: e[1].strip() for e in entries if len(e) == 2 and not e[0].startswith("#")}
+    sources = _import_sources(Files(spark).read_text(config))
 
     def refresh(name: str) -> _Import:
         store = Store(spark, f"{target}/tables/{name}")
@@ -145,6 +148,17 @@ def parallel_table_import(
     return report
 
 
+def _import_sources(config: str) -> dict[str, str]:
+    """Each table's folder. Two folders for one table are an error, as only one could be kept."""
+    sources = {}
+    for entry in (line.strip().split(maxsplit=1) for line in config.splitlines()):
+        if len(entry) == 2 and not entry[0].startswith("#"):
+            name, folder = entry
+            if sources.setdefault(name, folder) != folder:
+                raise ValueError(f"{name} is to come from both {sources[name]} and {folder}")
+    return sources
+
+
 def _import_table(source: Fleet, name: str, store: Store, attempts: int) -> _Import:
     """Stage, count and swap one table. A staging copy with rows may be another run's work."""
 

@@ -14,10 +14,11 @@ from opsight.operators.joins import attach
 from opsight.operators.logs import binlog, deletes, general_log, workload
 from opsight.operators.logs.lines import FILE
 from opsight.plans.defaults import AS_OF
-from opsight.session import materialize
+from opsight.session import materialize, spool
 from opsight.sources.fleet import Fleet
+from opsight.sources.layouts import Layout, text_layout
 from opsight.sources.log_files import log_lines
-from opsight.sources.store import Store, grouped_layout, text_layout
+from opsight.sources.store import Store
 
 _WATERMARKS = "instance_id bigint, watermark timestamp"
 
@@ -48,7 +49,8 @@ def long_transaction_scan(
     spark: SparkSession, logs: DataFrame | str, *, out: str | None = None, min_secs: int = 1
 ) -> DataFrame:
     """Report, as `long_transactions`, where in binary logs transactions ran `min_secs` or more."""
-    report = binlog.long_transactions(log_lines(spark, logs), min_secs)
+    lines = log_lines(spark, logs, needed=binlog.times_transactions())
+    report = binlog.long_transactions(lines, min_secs)
     return Store(spark, out).publish("long_transactions", report)
 
 
@@ -63,8 +65,8 @@ def delete_tracker(
 ) -> DataFrame:
     """Append the deletes on tracked tables to `deletions`, so that reporting copies can follow.
 
-    A run takes the settled files that are newer than their instance's watermark. Their rows, the
-    `quarantine` of deletes without a condition and the new `watermarks` are committed together,
+    A run opens only the settled files that are newer than their instance's watermark. Their rows,
+    the `quarantine` of deletes without a condition and the new `watermarks` are committed together,
     so a rerun after a stop neither loses nor repeats a row.
     """
     fleet, store = Fleet(spark, data_dir), Store(spark, out)
@@ -73,9 +75,9 @@ def delete_tracker(
     due = attach(settled, watermarks, ["instance_id"], spread="file_name").where(
         F.col("watermark").isNull() | (F.col("modified_at") > F.col("watermark"))
     )
-    relevant = deletes.deletion_lines(log_lines(spark, logs))
-    files = due.drop("watermark")
-    lines = materialize(attach(relevant, files, FILE, spread="line_no", how="inner"))
+    files = spool(due.drop("watermark"))
+    relevant = deletes.deletion_lines(log_lines(spark, logs, files, deletes.concerns_deletes()))
+    lines = materialize(relevant.join(files, FILE))
     reached = lines.groupBy("instance_id").agg(F.max("modified_at").alias("watermark"))
     with store.transaction() as change:
         change.append("deletions", deletes.tracked_deletes(lines, fleet["instances"]))
@@ -87,9 +89,12 @@ def delete_tracker(
 def general_log_thread_split(
     spark: SparkSession, logs: DataFrame | str, *, out: str | None = None
 ) -> DataFrame:
-    """Sort statement logs into `threads`, so that one connection can be read alone and in order."""
+    """Sort statement logs into `threads`, so that one connection can be read alone and in order.
+
+    Each instance has a folder, sorted by thread, in which a filter on `thread_id` skips the rest.
+    """
     threads = materialize(general_log.split_by_thread(log_lines(spark, logs)))
-    layout = grouped_layout(threads, ["instance_id", "thread_id"], ["thread_line_no"])
+    layout = Layout(by=["instance_id"], order=["thread_id", "thread_line_no"])
     return Store(spark, out).publish("threads", threads, layout)
 
 

@@ -2,11 +2,13 @@
 
 A log lies at `<folder>/<instance id>/<file name>`, perhaps with the ending `.gz` or `.bz2`. Logs
 written by Spark lie at `<folder>/instance_id=<id>/file_name=<encoded name>/part-*`; their parts
-continue each other by number.
+continue each other by number. Two endings of the encoded name make any table of lines writable:
 
-Very many small files are slow on any file system, so logs may also share the text files of a
-subfolder named `bundled`. There, tabs separate each line's instance id, file name, number and text,
-with name and text as SQL literals.
+- `@<n>` marks a stretch of a log that starts with line n.
+- `@listed<n>` marks a stretch that plain text cannot hold, because its numbers have gaps or a line
+  holds a line feed. Each of its lines is a number, a tab and the text as an SQL literal.
+
+A name too long for a folder is shortened with its digest, and kept in full in `<folder>/_names`.
 """
 
 from __future__ import annotations
@@ -22,83 +24,100 @@ from opsight.operators.logs.lines import FILE, LINE
 from opsight.session import shuffle_tasks, spool, use_utc
 from opsight.sources.files import Files
 
-# A log with more lines than this may be written as several parts.
-LINES_PER_PART = 250_000
+# A longer log is written in stretches of this many lines, each by a task of its own.
+LINES_PER_STRETCH = 250_000
+
+# What tells apart the files of a log.
+PART = [*FILE, "stretch", "part_no"]
 
-_BUNDLES = "bundled"
-_PART = r"\Afile_name=([^/]*)/part-([0-9]+)[^/]*\z"
+_PART = r"\Afile_name=([^/@]*)(?:@([^/]*))?/part-([0-9]+)[^/]*\z"
+_LISTED = "listed"
+_NAMES = "_names/table"
+_LONGEST_NAME, _SHORTENED = 200, "~~"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def log_lines(spark: SparkSession, logs: DataFrame | str) -> DataFrame:
-    """Numbered lines, given either as such or as a folder of text logs."""
+def log_lines(
+    spark: SparkSession,
+    logs: DataFrame | str,
+    files: DataFrame | None = None,
+    needed: Column | None = None,
+) -> DataFrame:
+    """Numbered lines, given either as such or as a folder for `read_log_folder`."""
     use_utc(spark)
-    return logs if isinstance(logs, DataFrame) else read_log_folder(spark, logs)
+    if isinstance(logs, str):
+        return read_log_folder(spark, logs, files, needed)
+    return logs if files is None else logs.join(files, FILE, "left_semi")
+
 
+def read_log_folder(
+    spark: SparkSession, folder: str, files: DataFrame | None = None, needed: Column | None = None
+) -> DataFrame:
+    """Every line of every log in the folder, numbered from 1 within its log.
 
-def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every log in the folder, numbered from 1 within its log."""
+    With `files`, no other log is opened. Lines that fail the condition `needed` come back empty,
+    which saves storing their text on the way.
+    """
     use_utc(spark)
-    return number_lines(_text_splits(spark.read, folder), folder)
+    text = _text_splits(spark.read, folder)
+    if files is not None:
+        instance_id, path = locate(spark, folder, "path")
+        text = text.where(F.concat_ws("/", instance_id, _log_name(path)).isin(_wanted(files)))
+    if needed is not None:
+        text = text.withColumn("line", F.when(needed, F.col("line")).otherwise(""))
+    lines, parts = read_parts(text, folder)
+    return number_lines(lines, with_offsets(parts)).select(*LINE, "line")
 
 
 def follow_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the text of the logs that appear in the folder, for `number_lines`."""
+    """A stream of the text of the logs that appear in the folder, for `read_parts`."""
     use_utc(spark)
     return _text_splits(spark.readStream, folder)
 
 
-def _text_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
-
-
-def number_lines(text: DataFrame, folder: str) -> DataFrame:
-    """Number the lines of text, just as it was read from the folder, from 1 within each log.
+def read_parts(text: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """For text just as it was read: each line's `place` in its `PART`, and each part's `size`.
 
     Spark divides large files into splits, and gives the lines of a split consecutive ids. The text
-    is read once and spooled with these ids; a line's number is then its id plus a shift per split.
-    So the numbers do not depend on the division, and no log is ever sorted or held by one task.
-    Bundled lines bring their numbers along. Other files outside an instance's folder are ignored.
+    is read once and spooled with these ids; a line's place is then its id plus a shift per split.
+    So places do not depend on the division, and no log is ever sorted or held by one task. Files
+    outside an instance's folder are ignored.
     """
     spark, split = text.sparkSession, ["path", "split_start"]
-    lines = spool(_with_tags(text).withColumn("line_id", F.monotonically_increasing_id()))
-    instance_id, name = locate(spark, folder, "path")
-    so_far = Window.partitionBy(*FILE).orderBy(extract_number(name, _PART, 2), *split)
-    shifts = spool(
+    lines = spool(text.withColumn("line_id", F.monotonically_increasing_id()))
+    instance_id, path = locate(spark, folder, "path")
+    part = [
+        instance_id,
+        _log_name(path),
+        F.regexp_extract(path, _PART, 2),
+        F.coalesce(extract_number(path, _PART, 3), F.lit(0)),
+    ]
+    so_far = F.sum("size").over(Window.partitionBy(*PART).orderBy(*split))
+    splits = spool(
         lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-        .withColumns({"instance_id": instance_id, "file_name": _log_name(name)})
+        .agg(F.count("*").alias("size"), F.max("line_id").alias("last_id"))
+        .withColumns(dict(zip(PART, part)))
         .where(F.col("instance_id").isNotNull())
-        .select(*split, *FILE, (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
-    )
-    counted = lines.join(shifts, split, "left").withColumn("line_no", F.expr("line_id + shift"))
-    place = [F.coalesce(F.col("tag")[part], part).alias(part) for part in LINE]
-    is_log_line = F.col("shift").isNotNull() | F.col("tag").isNotNull()
-    return counted.where(is_log_line).select(*place, "line")
-
-
-def _with_tags(text: DataFrame) -> DataFrame:
-    """Split each bundled line into a `tag` and its own text. Other lines have no tag."""
-    fields, tag = F.col("fields"), F.col("tag")
-    is_bundled = F.substring_index("path", "/", -2).startswith(f"{_BUNDLES}/")
-    parts = F.struct(
-        F.get(fields, 0).try_cast("bigint").alias("instance_id"),
-        decode(F.get(fields, 1)).alias("file_name"),
-        F.get(fields, 2).try_cast("bigint").alias("line_no"),
-    )
-    is_whole = tag.instance_id.isNotNull() & tag.file_name.isNotNull() & tag.line_no.isNotNull()
-    damaged = F.raise_error(concat("a line without a valid tag in ", F.col("path")))
-    line = F.when(fields.isNull(), F.col("line")).when(is_whole, decode(F.get(fields, 3)))
-    return (
-        text.withColumn("fields", F.when(is_bundled, F.split("line", "\t")))
-        .withColumn("tag", F.when(F.size(fields) == 4, parts))
-        .withColumn("line", F.coalesce(line, damaged))
-        .drop("fields")
+        .transform(_with_full_names, folder)
+        .withColumn("shift", so_far - F.col("last_id"))
     )
+    place = (F.col("line_id") + F.col("shift")).alias("place")
+    placed = lines.join(splits, split).select(*PART, place, "listed_no", "line")
+    return placed, splits.groupBy(*PART).agg(F.sum("size").alias("size"))
+
+
+def with_offsets(parts: DataFrame) -> DataFrame:
+    """Add each part's `offset`: the number of the line before its first."""
+    earlier = F.sum("size").over(Window.partitionBy(*FILE, "stretch").orderBy("part_no"))
+    first = F.coalesce(F.col("stretch").try_cast("bigint"), F.lit(1))
+    return parts.withColumn("offset", first + (earlier - F.col("size") - 1))
+
+
+def number_lines(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add `line_no` to the lines of `read_parts`, given their parts `with_offsets`."""
+    number = F.coalesce("listed_no", F.col("offset") + F.col("place"))
+    return lines.join(parts, PART).select(*lines.columns, number.alias("line_no"))
 
 
 def locate(spark: SparkSession, folder: str, file_url: ColumnOrName) -> tuple[Column, Column]:
@@ -110,34 +129,78 @@ def locate(spark: SparkSession, folder: str, file_url: ColumnOrName) -> tuple[Co
     return extract_number(file_url, pattern), name
 
 
-def _log_name(path: Column) -> Column:
-    encoded = F.translate(F.replace(extract(path, _PART), F.lit(_EMPTY_NAME), F.lit("")), "~", "%")
-    return F.coalesce(F.url_decode(encoded), F.regexp_replace(path, r"\.(?:gz|bz2)\z", ""))
-
-
-def with_encoded_name(lines: DataFrame) -> DataFrame:
-    """The lines with a `file_name` that any file system accepts as the name of a subfolder.
+def encoded_name() -> Column:
+    """The `file_name` in a form that any file system accepts as the name of a subfolder.
 
     That is its URL encoding with tildes for percent signs, which Spark would escape once more.
     """
-    return lines.withColumn("file_name", F.translate(F.url_encode("file_name"), "%", "~"))
+    encoded = F.translate(F.url_encode("file_name"), "%", "~")
+    shortened = concat(F.substring(encoded, 1, 60), _SHORTENED, F.sha2("file_name", 256))
+    return F.when(F.length(encoded) <= _LONGEST_NAME, encoded).otherwise(shortened)
+
+
+def shortened_names(lines: DataFrame) -> DataFrame:
+    """The `short_name` and `full_name` of the logs whose name `encoded_name` has to shorten."""
+    names = lines.select("file_name").distinct().select(encoded_name(), "file_name")
+    return names.toDF("short_name", "full_name").where(F.col("short_name").contains(_SHORTENED))
 
 
 def write_log_folder(lines: DataFrame, folder: str, compression: str = "none") -> None:
     """Add each log in `lines` to the folder as UTF-8 text, in line order and without repeats."""
-    tasks = shuffle_tasks(lines.sparkSession)
-    parts = (
-        with_encoded_name(lines.select(*FILE, "line_no", "line"))
-        .withColumn("part", floor_div("line_no", LINES_PER_PART))
-        .repartitionByRange(tasks, *FILE, "part")
+    line, number, stretch = F.col("line"), F.col("line_no"), Window.partitionBy(*FILE, "block")
+    first, last = F.min(number).over(stretch), F.max(number).over(stretch)
+    is_plain = F.count_if(~line.contains("\n")).over(stretch) == last - first + 1
+    start = first.cast("string")
+    ending = F.when(~is_plain, concat(_LISTED, start)).when(first != 1, start)
+    # Readers take one byte order mark off the start of a file.
+    has_mark = (number == first) & line.startswith(_BYTE_ORDER_MARK)
+    text = F.when(~is_plain, F.concat_ws("\t", number, encode(line)))
+    text = text.when(has_mark, concat(_BYTE_ORDER_MARK, line)).otherwise(line)
+    stretches = (
+        lines.select(*LINE, "line", floor_div(number - 1, LINES_PER_STRETCH).alias("block"))
+        .repartition(shuffle_tasks(lines.sparkSession), *FILE, "block")
         .distinct()
-        .sortWithinPartitions(*FILE, "line_no")
+        .withColumns({"file_name": F.concat_ws("@", encoded_name(), ending), "line": text})
+        .sortWithinPartitions(*LINE)
     )
-    writer = parts.select(*FILE, "line").write.mode("append").partitionBy(*FILE)
+    if not (names := shortened_names(lines)).isEmpty():
+        names.write.mode("append").parquet(f"{folder}/{_NAMES}")
+    writer = stretches.select(*FILE, "line").write.mode("append").partitionBy(*FILE)
     writer.text(folder, compression=compression, lineSep="\n")
 
 
-def bundle_logs(lines: DataFrame, folder: str) -> None:
-    """Add the lines to the folder's bundles, in any order and with any repeats."""
-    tagged = F.concat_ws("\t", "instance_id", encode("file_name"), "line_no", encode("line"))
-    lines.select(tagged).write.mode("append").text(f"{folder}/{_BUNDLES}", lineSep="\n")
+def _text_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    url, value = F.col("_metadata.file_path"), F.col("value")
+    is_listed = url.contains(_LISTED) & url.rlike(rf"/file_name=[^/]*@{_LISTED}[^/]*/part-[^/]*\z")
+    number, literal = (F.substring_index(value, "\t", side) for side in (1, -1))
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        url.alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.when(is_listed, number.cast("bigint")).alias("listed_no"),
+        F.when(is_listed, decode(literal)).otherwise(value).alias("line"),
+    )
+
+
+def _log_name(path: Column) -> Column:
+    """The name that a path below an instance's folder tells, which may be a shortened one."""
+    encoded = F.replace(F.regexp_extract(path, _PART, 1), F.lit(_EMPTY_NAME), F.lit(""))
+    return (
+        F.when(~path.rlike(_PART), F.regexp_replace(path, r"\.(?:gz|bz2)\z", ""))
+        .when(encoded.contains(_SHORTENED), encoded)
+        .otherwise(F.url_decode(F.translate(encoded, "~", "%")))
+    )
+
+
+def _wanted(files: DataFrame) -> list[str]:
+    """Both spellings of each log, for pruning the list of files that Spark holds anyway."""
+    names = F.explode(F.array_distinct(F.array("file_name", encoded_name())))
+    return [f"{instance}/{name}" for instance, name in files.select("instance_id", names).collect()]
+
+
+def _with_full_names(parts: DataFrame, folder: str) -> DataFrame:
+    spark = parts.sparkSession
+    if not Files(spark).exists(f"{folder}/{_NAMES}"):
+        return parts
+    names = spark.read.parquet(f"{folder}/{_NAMES}").distinct()
+    named = parts.join(names, F.col("file_name") == F.col("short_name"), "left")
+    return named.withColumn("file_name", F.coalesce("full_name", "file_name")).drop(*names.columns)

@@ -1,7 +1,8 @@
 """Engine status samples saved as text, one file per instance and hour.
 
 A sampler appends each dump to a file under `<folder>/<instance id>/`, after an empty line and a
-line `-- sampled at <time>`.
+line `-- sampled at <time>`. A line of the dump that starts like that, after any number of `>`, gets
+one more `>` in front.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from opsight.sources.log_files import locate
 
 SAMPLE_MARK = "\n-- sampled at "
 
+_LINE_START, _LOOKS_LIKE_MARK = r"(?<![^\n])", f"(?=>*+{SAMPLE_MARK[1:]})"
+
 
 def status_dumps(spark: SparkSession, samples: DataFrame | str) -> DataFrame:
     """Status dumps, given either as rows or as a folder of sample files."""
@@ -26,10 +29,11 @@ def read_status_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per sample. The mark serves as the record separator, so nothing is shuffled."""
     records = spark.read.text(folder, lineSep=SAMPLE_MARK, recursiveFileLookup=True)
     instance_id, _ = locate(spark, folder, "_metadata.file_path")
+    body = F.regexp_replace("value", r"\A[^\n]*+\n?|\n\z", "")
     return records.select(
         instance_id.alias("instance_id"),
         F.substring_index("value", "\n", 1).try_cast("timestamp").alias("sampled_at"),
-        F.regexp_replace("value", r"\A[^\n]*+\n?|\n\z", "").alias("body"),
+        F.regexp_replace(body, f"{_LINE_START}>{_LOOKS_LIKE_MARK}", "").alias("body"),
     ).dropna(subset=["instance_id", "sampled_at"])
 
 
@@ -38,11 +42,12 @@ def write_status_folder(dumps: DataFrame, folder: str) -> None:
     file = ["instance_id", "hour"]
     tasks = shuffle_tasks(dumps.sparkSession)
     stamp = F.col("sampled_at").cast("string")
+    body = F.regexp_replace(F.coalesce("body", F.lit("")), _LINE_START + _LOOKS_LIKE_MARK, ">")
     (
         dumps.withColumn("hour", F.date_format("sampled_at", "yyyy-MM-dd-HH"))
         .repartition(tasks, *file)
         .sortWithinPartitions(*file, "sampled_at")
-        .select(*file, concat(SAMPLE_MARK, stamp, "\n", F.coalesce("body", F.lit(""))))
+        .select(*file, concat(SAMPLE_MARK, stamp, "\n", body))
         .write.mode("append")
         .partitionBy(*file)
         .text(folder, lineSep="\n")

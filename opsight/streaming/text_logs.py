@@ -4,25 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsight.operators.logs.lines import FILE
+from opsight.operators.joins import stack
+from opsight.operators.logs.lines import FILE, LINE
+from opsight.session import spool
+from opsight.sources import log_files
 from opsight.sources.fleet import LINES_SCHEMA
-from opsight.sources.log_files import follow_log_folder, number_lines
+from opsight.sources.log_files import PART
 from opsight.sources.store import Store, Transaction
 from opsight.streaming.batches import follow
 
+_PARTS = """instance_id bigint, file_name string, stretch string, part_no bigint, size bigint,
+    offset bigint"""
+
 
 def stream_log_ingest(
     spark: SparkSession, logs: str, out: str, *, every: str | None = None
 ) -> DataFrame:
     """Add the numbered `lines` of each plain or compressed log that appears in a folder.
 
-    A shipper copies a log under a name that starts with an underscore or a dot, and renames it when
-    it is complete. A log that comes again, say compressed, replaces its earlier lines.
+    A shipper copies a file under a name that starts with an underscore or a dot, and renames it
+    when it is complete. The parts of a log may come in any batches: `parts` keeps their sizes, by
+    which the numbering continues. A part that comes again, say compressed, replaces its lines, and
+    one that comes late moves those of the parts after it.
     """
     store = Store(spark, out)
 
     def ingest(change: Transaction, batch: DataFrame) -> None:
-        change.upsert("lines", number_lines(batch, logs), FILE)
-
-    follow(follow_log_folder(spark, logs), store, "lines", ingest, every=every)
-    return store.read("lines", LINES_SCHEMA)
+        lines, arrived = log_files.read_parts(batch, logs)
+        known = store.read("parts", _PARTS).join(arrived, FILE, "left_semi")
+        others = known.join(arrived, PART, "left_anti")
+        merged = log_files.with_offsets(stack(others, arrived))
+        changed = spool(merged.join(others, [*PART, "offset"], "left_anti"))
+        if not (replaced := known.join(changed, PART, "left_semi").select(*PART)).isEmpty():
+            moved = store.read("lines").join(replaced.join(arrived, PART, "left_anti"), PART)
+            lines = stack(lines, moved.select(*lines.columns))
+            change.delete("lines", replaced)
+            change.delete("parts", replaced)
+        change.append("lines", log_files.number_lines(lines, changed))
+        change.append("parts", changed)
+
+    follow(log_files.follow_log_folder(spark, logs), store, "lines", ingest, every=every)
+    return store.read("lines", LINES_SCHEMA).select(*LINE, "line")

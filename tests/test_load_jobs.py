@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.errors import AnalysisException
 
 from opsight.plans import loads
@@ -58,6 +59,21 @@ def test_a_migrated_dump_needs_no_further_migration(spark, out):
     assert rows_of(again, "line_no", "new_line") == list(enumerate(expected, 1))
 
 
+def test_a_dump_may_have_a_name_too_long_for_a_folder(spark, out):
+    name = "雲" * 30 + ".sql"
+    loads.dump_engine_migration(spark, frame(spark, "binlog_lines", numbered(CRM, name)), out=out)
+    store = Store(spark, out)
+    [(short_name, full_name)] = rows_of(store.read("shortened_names"))
+    assert full_name == name
+    assert stored_text(store, "dumps", f"instance_id=1/file_name={short_name}") == CRM
+
+
+def test_two_sources_for_one_table_are_refused(spark, tmp_path, out):
+    (tmp_path / "import.conf").write_text("orders /one\norders /one \norders /other\n")
+    with pytest.raises(ValueError, match="both /one and /other"):
+        loads.parallel_table_import(spark, str(tmp_path / "import.conf"), out)
+
+
 def test_only_complete_dumps_are_published(spark, tmp_path, out):
     catalog = [catalog_entry("shop.notes", ["title"], ["title"], table_rows=5)]
     data = write_fleet(tmp_path, tool_lines=DUMPS, catalog_tables=catalog)
@@ -66,6 +82,7 @@ def test_only_complete_dumps_are_published(spark, tmp_path, out):
 
     store = Store(spark, out)
     assert "staged" not in store
+    assert set(rows_of(spark.read.parquet(f"{out}/staged"), "table_name")) == {("notes",)}
     assert rows_of(store.read("published"), "table_name") == [("notes",)] * 2
     assert rows_of(store.read("saved"), "table_name") == [("notes",)] * 2
     assert stored_text(store, "transcript") == [

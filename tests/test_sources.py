@@ -12,10 +12,11 @@ import pytest
 from opsight import session
 from opsight.plans.capacity import folder_listing
 from opsight.plans.logs import log_file_ingest
+from opsight.sources import log_files
 from opsight.sources.fleet import Fleet
-from opsight.sources.log_files import bundle_logs, read_log_folder, write_log_folder
+from opsight.sources.log_files import read_log_folder, write_log_folder
 from opsight.sources.status_files import read_status_folder, write_status_folder
-from tests.support.tables import assert_same_rows, frame, numbered, rows_of
+from tests.support.tables import assert_same_rows, frame, numbered, rows_of, utc
 
 ODD_LINES = ["", "same", "same", "  padded\t", "carriage\rreturn", "雲 🎫", ""]
 
@@ -47,25 +48,34 @@ def test_line_numbers_do_not_depend_on_splits_or_compression(spark, tmp_path, sm
 
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_logs_of_any_name_survive_writing_and_reading(spark, out, compression):
-    names = ["db.000001", "_hidden", "a/b c%20+=.gz", "", "Ünï"]
+    names = ["db.000001", "_hidden", "a/b c%20+=.gz", "", "Ünï", "x@listed1", "雲" * 99, "雲" * 100]
     rows = [row for name in names for row in numbered(ODD_LINES, name, instance_id=-3)]
     write_log_folder(frame(spark, "binlog_lines", rows[::-1] + rows[:5]), out, compression)
     assert_same_rows(read_log_folder(spark, out), frame(spark, "binlog_lines", rows))
 
 
-def test_bundled_logs_are_read_beside_plain_ones(spark, out):
-    plain = numbered(["1\t'looks'\t1\t'bundled'", *ODD_LINES], "plain")
-    bundled = numbered([*ODD_LINES, "NULL", "two\nlines \\n 'quoted'"], "a\tb", instance_id=2)[1:]
-    write_log_folder(frame(spark, "binlog_lines", plain), out)
-    bundle_logs(frame(spark, "binlog_lines", bundled), out)
-    assert_same_rows(read_log_folder(spark, out), frame(spark, "binlog_lines", plain + bundled))
+def test_any_lines_survive_writing_and_reading(spark, out, monkeypatch):
+    monkeypatch.setattr(log_files, "LINES_PER_STRETCH", 4)
+    marked = numbered(["\ufeffstarts with a mark"] * 6, "marked")
+    broken = numbered([*ODD_LINES, "NULL", "two\nlines \\n 'quoted'", "1\t'looks listed'"], "a\tb")
+    rows = frame(spark, "binlog_lines", marked + broken + numbered(ODD_LINES * 2, "gaps")[1::2])
+    write_log_folder(rows, out)
+    assert_same_rows(read_log_folder(spark, out), rows)
 
 
-def test_a_damaged_bundle_stops_the_job_instead_of_losing_lines(spark, tmp_path):
-    # The second line is cut off on purpose.
-    put(tmp_path / "bundled" / "shipment", b"1\t'a'\t1\t'text'\n1\t'a\n")
-    with pytest.raises(Exception, match="without a valid tag"):
-        read_log_folder(spark, str(tmp_path))
+def test_only_the_wanted_logs_are_opened(spark, out):
+    rows = frame(spark, "binlog_lines", numbered(["a"], "雲" * 99) + numbered(["b"], "db.2"))
+    write_log_folder(rows, out)
+    # This file is corrupt on purpose: opening it would stop the job.
+    put(Path(out, "1", "db.1.gz"), b"not compressed")
+    assert_same_rows(read_log_folder(spark, out, rows.select("instance_id", "file_name")), rows)
+
+
+def test_a_dump_may_hold_the_sample_mark(spark, out):
+    body = "-- sampled at one\nA\n-- sampled at noon\n>>-- sampled at B\r>-- sampled at "
+    dump = {"instance_id": 1, "sampled_at": utc("2024-07-10"), "body": body}
+    write_status_folder(frame(spark, "status_dumps", [dump]), out)
+    assert rows_of(read_status_folder(spark, out), "body") == [(body,)]
 
 
 def test_status_samples_survive_writing_and_reading(spark, messy, out):
