@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.functions.literals import QUOTES_CLOSED, backquote, mask_quoted
+from opsight.functions.literals import QUOTED, backquote
 from opsight.functions.numbers import wide
 from opsight.functions.statements import (
     assigned_columns,
@@ -14,7 +14,7 @@ from opsight.functions.statements import (
     keyword,
     tested_columns,
 )
-from opsight.functions.text import SPACE, concat, extract
+from opsight.functions.text import SPACE, concat, extract, extract_all
 from opsight.operators.capacity.catalog import TABLE, column_names, index_access
 from opsight.operators.logs.lines import LINE
 from opsight.operators.ordered import with_rank
@@ -24,8 +24,24 @@ LARGE_TABLE_ROWS = 10_000
 _READ_OR_CHANGE = rf"\A{keyword('select|delete|update')}"
 _FIRST_TABLE = rf"(?s)\A(?>{keyword('update')}|.*?{keyword('from')}){SPACE}++(?:(\w++)\.)?+(\w++)"
 
-# What makes a SELECT write, lock, or run on into another statement.
-_SIDE_EFFECT = rf"{keyword('into|update|lock|share')}|;|--|#|/\*"
+# Text in single quotes, double quotes or backquotes, which hide each other's quote characters.
+_ANY_QUOTED = rf"""{QUOTED}|"(?:[^"\\]++|\\(?s:.))*+"|`[^`]*+`"""
+
+# What makes a SELECT write, lock, assign or advance a sequence, or run on into other commands.
+_ACTING_WORD = keyword("into|update|lock|share|procedure|next|nextval")
+_SIDE_EFFECT = rf"""{_ACTING_WORD}|[;#\\'"`]|--|/\*|:="""
+
+# The words that may stand before a bracket: keywords, and built-in functions that only compute.
+_HARMLESS_CALLS = """
+    all and any as between by distinct else exists from having in index join like not on or over
+    select then union using when where
+    abs avg cast ceil ceiling char_length coalesce concat concat_ws convert count curdate date
+    date_add date_format date_sub datediff day floor from_unixtime greatest group_concat hour if
+    ifnull least left length lower max min month now nullif right round substr substring sum
+    timestampdiff trim unix_timestamp upper year
+""".split()
+_NAME_CHARACTER = r"[^\s(),=<>+*/%!&|^~-]"
+_CALL = rf"(?<!{_NAME_CHARACTER})({_NAME_CHARACTER}++)\s*+\("
 
 
 def digest(records: DataFrame) -> DataFrame:
@@ -47,16 +63,18 @@ def replayable_reads(sessions: DataFrame) -> DataFrame:
     """The logged SELECTs that only read, each as a `statement` that first selects its schema.
 
     Replaying them warms the buffer pool of a standby with the pages that real traffic needs. Reads
-    that lock or write, and those with comments or an open quote, are not safe to replay. What a
-    stored function does cannot be seen here, so replay with an account that may only read.
+    that lock or write, and those with comments or an open quote, are not safe to replay. Nor are
+    those that call anything but the built-in functions known to be harmless.
     """
     text = F.col("argument")
-    is_read = text.rlike(rf"\A{keyword('select')}") & text.rlike(QUOTES_CLOSED)
+    masked = F.regexp_replace(F.regexp_replace(text, _ANY_QUOTED, "?"), r"\.\s++", ".")
+    calls = extract_all(F.lower(masked), _CALL, 1)
+    is_read = text.rlike(rf"\A{keyword('select')}") & ~masked.rlike(_SIDE_EFFECT)
+    is_harmless = F.size(F.array_except(calls, F.lit(_HARMLESS_CALLS))) == 0
     use_schema = concat("USE ", backquote("schema_name"), ";")
     statement = F.concat_ws(" ", use_schema, concat(text, ";"))
-    return sessions.where(
-        (F.col("command") == "Query") & is_read & ~mask_quoted(text).rlike(_SIDE_EFFECT)
-    ).select(*LINE, "logged_at", "schema_name", statement.alias("statement"))
+    reads = sessions.where((F.col("command") == "Query") & is_read & is_harmless)
+    return reads.select(*LINE, "logged_at", "schema_name", statement.alias("statement"))
 
 
 def column_usage(sessions: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH bare AS (
     SELECT instance_id, schema_name AS current_schema_name,
-        argument.regexp_replace('(?s)''([^''\\]|\\.?)*''?', '?', 'g').replace('`', '') AS text
+        argument.regexp_replace('(?s)''([^''\\]|\\.?)*''?', '?', 'g')
+            .regexp_replace('\b`+\b', ' ', 'g').replace('`', '') AS text
     FROM {{general_log_records}}
     WHERE command = 'Query' AND regexp_matches(argument, '(?i)^(select|delete|update)\b')
 ), parts AS (

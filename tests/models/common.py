@@ -79,7 +79,8 @@ def typed(column: str, text: str | None):
         return time_of(text) or UNFIT
     if column == "amount":
         return Decimal(text) if re.fullmatch(r"-?\d{1,10}(\.\d\d?)?", text) else UNFIT
-    return int(text) if number(text.removeprefix("-")) is not None else UNFIT
+    limit = 2**31 if column == "weight" else 2**63
+    return int(text) if re.fullmatch("-?[0-9]+", text) and -limit <= int(text) < limit else UNFIT
 
 
 def cut(dividend: int, divisor: int, decimals: int = 0) -> Decimal:
@@ -124,7 +125,11 @@ def latest_samples(tables, probe: str) -> dict:
 
 
 def bare(statement: str) -> str:
-    return re.sub(r"'(?:[^'\\]|\\[\s\S]?)*'?", "?", statement).replace("`", "")
+    text = ""
+    for piece in re.sub(r"'(?:[^'\\]|\\[\s\S]?)*'?", "?", statement).split("`"):
+        would_glue = re.fullmatch(r"\w\w", text[-1:] + piece[:1], re.ASCII)
+        text += f" {piece}" if would_glue else piece
+    return text
 
 
 def tokens(statement: str) -> list[str]:

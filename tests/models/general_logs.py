@@ -100,11 +100,14 @@ def unindexed_filter_report(tables):
 
 def warm_up_workload(tables):
     for *line, _, command, time, text, _, schema in general_log_records(tables):
-        outside = re.sub(common.QUOTED, "?", text).lower()
+        quoted = "|".join([common.QUOTED, common.QUOTED.replace("'", '"'), "`[^`]*`"])
+        outside = re.sub(quoted, "?", text).lower()
         words = re.findall(r"\w+", outside, re.ASCII)
         is_select = command == "Query" and outside.startswith("select") and words[0] == "select"
-        is_risky = {"into", "update", "lock", "share"} & set(words) or any(
-            mark in outside for mark in ("'", ";", "--", "#", "/*")
+        is_risky = (
+            {"into", "update", "lock", "share"} & set(words)
+            or any(mark in outside for mark in ("'", '"', "`", ";", "--", "#", "/*", "\\"))
+            or set(re.findall(r"([\w?.@]+)\s*\(", outside)) - {"count", "from", "in", "max", "sum"}
         )
         if is_select and not is_risky:
             use = f"USE `{schema.replace('`', '``')}`; " if schema else ""

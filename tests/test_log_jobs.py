@@ -78,6 +78,17 @@ def test_the_warm_up_script_only_reads(spark, tmp_path, out):
     assert script == ["USE `shop`; SELECT 'for update;';", "USE `shop`; select 2;"]
 
 
+def test_no_side_effect_hides_in_a_replayed_read(spark, tmp_path):
+    # The unsafe statements are made up for the test.
+    unsafe = ["\"'\"; DROP TABLE t; SELECT \"'\"", "`'`; DROP TABLE t; SELECT `'`", '"open']
+    unsafe += ["GET_LOCK('a', 9)", "NEXTVAL(s)", "SLEEP (999)", "`sleep`(9)", "shop . count(1)"]
+    unsafe += ["NEXT VALUE FOR s", "@a := 1", "1 \\! ls", "écount(1)", "max(BENCHMARK(9, 1))"]
+    safe = ["COUNT(*), \"it's;\" FROM `a;b` WHERE a IN (1, 2) AND (b=(1))", "'SLEEP(1)'"]
+    lines = numbered([f"\t\t     7 Query\tSELECT {text}" for text in unsafe + safe], "general.log")
+    reads = logs.warm_up_workload(spark, write_fleet(tmp_path, general_log_lines=lines))
+    assert_same_rows(reads.select("statement"), [(f"SELECT {text};",) for text in safe])
+
+
 def test_the_digest_and_the_error_watch_can_be_narrowed(spark, messy):
     selects = [row for row in models.general_logs.statement_digest(messy) if row[-1]]
     assert_same_rows(logs.statement_digest(spark, messy.folder, starting_with="Select"), selects)
