@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from opsight.functions.text import ColumnOrName, column
 
+_STRETCH = 256
+
 
 def or_empty(items: ColumnOrName) -> Column:
     """The list, with an empty one in place of null."""
@@ -43,3 +45,24 @@ def join_in_order(
 ) -> Column:
     """Aggregate: the texts of `collect_in_order`, joined by the separator."""
     return F.array_join(collect_in_order(text, order, where), separator)
+
+
+def running_states(
+    items: ColumnOrName, start: Column, advance: Callable[[Column, Column], Column]
+) -> Column:
+    """The state after each element of a list that is not empty, from `advance(state, element)`.
+
+    Adding to a list copies it, so states are gathered in short stretches, joined at the end.
+    """
+
+    def add_state(states: Column, item: Column) -> Column:
+        return F.concat(states, F.array(advance(F.element_at(states, -1), item)))
+
+    def add_stretch(stretches: Column, first: Column) -> Column:
+        last = F.array(F.element_at(F.element_at(stretches, -1), -1))
+        states = F.aggregate(F.slice(items, first, _STRETCH), last, add_state)
+        return F.concat(stretches, F.array(F.slice(states, 2, _STRETCH)))
+
+    firsts = F.sequence(F.lit(1), F.size(items), F.lit(_STRETCH))
+    states = F.flatten(F.aggregate(firsts, F.array(F.array(start)), add_stretch))
+    return F.slice(states, 2, F.size(items))

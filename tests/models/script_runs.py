@@ -17,42 +17,59 @@ POOLS = {
     "Owner": [1, 2, 3, 4],
     "colour": ["red", "green", "x;\ny", None],
 }
+VARIABLE = "@v"
 
 
 @dataclass(frozen=True)
 class Statement:
+    """A SET reads the weight of the row that it matches into `VARIABLE`."""
+
     verb: str
     tests: dict = field(default_factory=dict)
     assignments: dict = field(default_factory=dict)
     rows: list = field(default_factory=list)
 
-    @property
-    def problem(self) -> str | None:
-        return None if self.rows or self.tests else "no_where"
-
     def text(self) -> str:
         if self.rows:
             tuples = ", ".join(f"({_listed(row.values())})" for row in self.rows)
             return f"{self.verb} INTO crm.tags ({', '.join(POOLS)}) VALUES {tuples};"
         tests = " AND ".join(f"{name} IN ({_listed(pool)})" for name, pool in self.tests.items())
+        if self.verb == "SET":
+            return f"SET {VARIABLE} = (SELECT weight FROM crm.tags WHERE {tests});"
         values = ", ".join(f"{name}={_listed([value])}" for name, value in self.assignments.items())
         head = f"UPDATE crm.tags SET {values}" if values else "DELETE FROM crm.tags"
         return f"{head} WHERE {tests};" if tests else f"{head};"
 
-    def run(self, table: dict) -> tuple[int, bool]:
-        """Change the table; tell the number of rows touched and whether a key was taken."""
-        clashes = False
-        for row in self.rows:
-            if self.verb == "INSERT" and key_of(row) in table:
-                clashes = True
-            else:
-                table[key_of(row)] = dict(row)
-        matched = [row for row in table.values() if self.tests and self._matches(row)]
+    def run(self, table: dict, variables: dict) -> tuple[str | None, int]:
+        """Change the table or the variables; tell any problem, and the number of rows touched."""
+        if self.rows:
+            new = {key_of(row): dict(row) for row in self.rows}
+            if self.verb == "INSERT" and len(new.keys() - table.keys()) < len(self.rows):
+                return "duplicate_key", 0
+            table |= new
+            return None, len(self.rows)
+        matched = [row for row in table.values() if self._matches(row)]
+        if problem := self._problem(matched, variables):
+            return problem, 0
         for row in matched:
-            row.update(self.assignments)
+            row |= {name: variables.get(value, value) for name, value in self.assignments.items()}
             if self.verb == "DELETE":
                 del table[key_of(row)]
-        return len(self.rows) + len(matched), clashes
+            elif self.verb == "SET":
+                variables[VARIABLE] = row["weight"]
+        return None, len(matched)
+
+    def _problem(self, matched: list[dict], variables: dict) -> str | None:
+        is_lookup = self.verb == "SET"
+        problems = {
+            "no_where": not self.tests,
+            "unset_variable": VARIABLE in self.assignments.values() and not variables,
+            "duplicate": is_lookup and variables,
+            "no_rows": is_lookup and not matched,
+            "many_rows": is_lookup and len(matched) > 1,
+            "null_value": is_lookup and [row["weight"] for row in matched] == [None],
+        }
+        return next((name for name, applies in problems.items() if applies), None)
 
     def _matches(self, row: dict) -> bool:
         return all(row[name] in set(pool) - {None} for name, pool in self.tests.items())
@@ -60,7 +77,7 @@ class Statement:
 
 def _listed(values) -> str:
     def literal(value) -> str:
-        if isinstance(value, str):
+        if isinstance(value, str) and value != VARIABLE:
             return "'" + value.replace("'", "\\'") + "'"
         return "NULL" if value is None else str(value)
 
@@ -90,6 +107,10 @@ def random_scripts(random: Random, count: int) -> list[tuple[dict, list[Statemen
     scripts = []
     for script_id in range(1, count + 1):
         statements = [random_statement(random) for _ in range(random.randrange(1, 5))]
+        if random.random() < 0.3:
+            read, written = ({name: [random.choice(POOLS[name])] for name in KEY} for _ in range(2))
+            statements.insert(random.randrange(len(statements) + 1), Statement("SET", read))
+            statements.append(Statement("UPDATE", written, {"weight": VARIABLE}))
         options = {"dry_run": random.random() < 0.1, "commit_interval": random.choice([None, 1, 2])}
         text = "\n".join(statement.text() for statement in statements)
         scripts.append((script(script_id, text, **options), statements))
@@ -110,17 +131,16 @@ def run(scripts: list[tuple[dict, list[Statement]]], rows: list[dict]) -> tuple[
     """The audit (script, seq, problem, outcome, rows touched) and the rows left in the end."""
     audit, table = [], {key_of(row): row for row in rows}
     for submitted, statements in scripts:
-        problems, states, touched = [s.problem for s in statements], [table], []
-        for i, statement in enumerate(statements[: _committed_count(submitted, problems)]):
+        states, variables, results = [table], {}, []
+        for statement in statements:
             states.append(copy.deepcopy(states[-1]))
-            count, clashes = statement.run(states[-1])
-            touched.append(count)
-            problems[i] = "duplicate_key" if clashes else None
+            results.append(statement.run(states[-1], variables))
 
-        kept = _committed_count(submitted, problems)
+        kept = _committed_count(submitted, [problem for problem, _ in results])
         table = states[kept]
-        for i, problem in enumerate(problems):
+        for i, (problem, touched) in enumerate(results):
             lost = "rejected" if problem else "dry_run" if submitted["dry_run"] else "rolled_back"
-            result = ("committed", touched[i]) if i < kept else (lost, 0)
-            audit.append((submitted["script_id"], i + 1, problem, *result))
+            outcome = "committed" if i < kept else lost
+            counted = 0 if outcome == "rolled_back" else touched
+            audit.append((submitted["script_id"], i + 1, problem, outcome, counted))
     return audit, list(table.values())
