@@ -6,6 +6,7 @@ aggregation and one join, never a walk through the log.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,10 @@ from opsight.functions.coordinates import coordinate, log_number
 from opsight.functions.times import instant
 from opsight.operators.joins import attach, stack
 from opsight.operators.logs.binlog import row_changes
-from opsight.operators.logs.lines import LINE, in_line_order
+from opsight.operators.logs.lines import FILE, LINE, in_line_order
 from opsight.operators.ordered import running_max, scan
-from opsight.operators.tables import ROW, ApplicationTable, overlay
+from opsight.operators.tables import ROW, ApplicationTable, names_any, overlay
+from opsight.session import spool
 
 LOG_ORDER = ["log_number", "file_name", "line_no"]
 LAYER = ["layer", "layer_start"]
@@ -35,17 +37,40 @@ def copies_of(table: ApplicationTable, rows: DataFrame, instances: DataFrame) ->
     return attach(rows, chosen, ["instance_id"], spread=table.key[0], how="semi")
 
 
-def changes_since(table: ApplicationTable, lines: DataFrame, starts: DataFrame) -> DataFrame:
-    """The table's committed changes after each instance's `snapshot`, with typed images.
-
-    If `starts` has a `target`, changes committed after that are left out. A change whose images
-    do not fit the table is marked `skipped`. Files outside the range are not parsed at all.
-    """
+def needed_files(lines: DataFrame, starts: DataFrame) -> DataFrame:
+    """The files from each instance's `snapshot` on, and up to any `target`, with these columns."""
     in_range = log_number("file_name") >= F.col("snapshot.log_number")
-    wanted = F.col("position") > F.col("snapshot")
     if "target" in starts.columns:
         in_range &= log_number("file_name") <= F.col("target.log_number")
+    return lines.select(*FILE).distinct().join(starts, "instance_id").where(in_range)
+
+
+def logged_changes(
+    tables: Sequence[ApplicationTable], lines: DataFrame, files: DataFrame
+) -> DataFrame:
+    """The tables' changes in `needed_files` whose `position` of commit lies within the range.
+
+    Other files are not parsed, and the images of other tables are not decoded.
+    """
+    files, wanted = spool(files), F.col("position") > F.col("snapshot")
+    if "target" in files.columns:
         wanted &= F.col("position") <= F.col("target")
+    needed = lines.join(files, FILE, "left_semi")
+    return (
+        row_changes(needed, in_line_order(lines), names_any(tables))
+        .join(files, FILE)
+        .withColumn("position", coordinate("file_name", "commit_pos"))
+        .where(F.col("committed") & wanted)
+    )
+
+
+def changes_since(table: ApplicationTable, lines: DataFrame, starts: DataFrame) -> DataFrame:
+    """The table's `typed_changes` after each instance's `snapshot`, and up to any `target`."""
+    return typed_changes(table, logged_changes([table], lines, needed_files(lines, starts)))
+
+
+def typed_changes(table: ApplicationTable, logged: DataFrame) -> DataFrame:
+    """The table's `logged_changes` with typed images; those that do not fit it are `skipped`."""
 
     def is_unfit(side: str) -> Column:
         return F.col(f"{side}_values").isNotNull() & F.col(side).isNull()
@@ -54,13 +79,8 @@ def changes_since(table: ApplicationTable, lines: DataFrame, starts: DataFrame)
         parts = [F.col(side)[name].alias(name) for name in table.key]
         return F.when(F.col(side).isNotNull(), F.struct(*parts))
 
-    needed = attach(lines, starts, ["instance_id"], spread="line_no", how="inner").where(in_range)
-    changes = row_changes(needed.select(*lines.columns), in_line_order(lines))
-    changes = changes.where(F.col("committed") & table.is_named())
     return (
-        attach(changes, starts, ["instance_id"], spread="line_no", how="inner")
-        .withColumn("position", coordinate("file_name", "commit_pos"))
-        .where(wanted)
+        logged.where(table.is_named())
         .withColumn("before", table.parse_image("before_values"))
         .withColumn("after", table.parse_image("after_values"))
         .withColumn("skipped", is_unfit("before") | is_unfit("after"))
@@ -71,6 +91,7 @@ def changes_since(table: ApplicationTable, lines: DataFrame, starts: DataFrame)
             "commit_at",
             key("before").alias("old_key"),
             key("after").alias("new_key"),
+            "before",
             "after",
             "skipped",
             F.when(F.col("skipped"), F.struct("before_values", "after_values")).alias("images"),
@@ -101,24 +122,24 @@ def stop_before(changes: DataFrame, point: datetime) -> DataFrame:
     return bounded.where(F.col("stop").isNull() | (order < F.col("stop"))).drop("stop")
 
 
+def steps(changes: DataFrame) -> DataFrame:
+    """What the changes do: each removes its old `key`, and then `stores` a `row` under the new."""
+
+    def step(key: str, row: Column, stores: bool) -> Column:
+        return F.struct(F.col(key).alias("key"), row.alias("row"), F.lit(stores).alias("stores"))
+
+    both = F.array(step("old_key", F.lit(None), False), step("new_key", F.col("after"), True))
+    return changes.where(~F.col("skipped")).select("*", F.inline(both)).dropna(subset=["key"])
+
+
 def net_effect(changes: DataFrame, *within: str) -> DataFrame:
     """Per key touched, its last `row`, null if it was removed, and when that was committed.
 
     With further columns, there is one such row for each of their values.
     """
-
-    def step(key: str, row: Column, stores: bool) -> Column:
-        return F.struct(F.col(key).alias("key"), row.alias("row"), F.lit(stores).alias("stores"))
-
-    steps = F.array(step("old_key", F.lit(None), False), step("new_key", F.col("after"), True))
     last = F.max_by(F.struct("row", "commit_at"), F.struct(*LOG_ORDER, "stores"))
-    return (
-        changes.where(~F.col("skipped"))
-        .select("*", F.inline(steps))
-        .where(F.col("key").isNotNull())
-        .groupBy(*ROW, *within)
-        .agg(last["row"].alias("row"), last["commit_at"].alias("changed_at"))
-    )
+    latest = [last["row"].alias("row"), last["commit_at"].alias("changed_at")]
+    return steps(changes).groupBy(*ROW, *within).agg(*latest)
 
 
 def layered_deltas(changes: DataFrame, today: date) -> DataFrame:

@@ -94,15 +94,19 @@ def events(lines: DataFrame) -> DataFrame:
     )
 
 
-def row_changes(lines: DataFrame, files: OrderedGroups | None = None) -> DataFrame:
+def row_changes(
+    lines: DataFrame, files: OrderedGroups | None = None, is_wanted: Column | None = None
+) -> DataFrame:
     """One row per changed row, with its decoded images and the fate of its transaction.
 
     A change is committed if the next opening, commit or rollback line of its file is a commit.
     Where the lines are costly to count, pass as `files` those of the table they were taken from.
+    With `is_wanted`, a condition on `schema_name` and `table_name`, no other image is decoded.
     """
     files, outcome = files or in_line_order(lines), F.col("outcome")
+    is_wanted = F.lit(True) if is_wanted is None else is_wanted
     return (
-        files.scan(_changes_and_boundaries(lines, files), outcome=next_seen("boundary"))
+        files.scan(_changes_and_boundaries(lines, files, is_wanted), outcome=next_seen("boundary"))
         .where(F.col("change").isNotNull())
         .select(
             *LINE,
@@ -116,7 +120,7 @@ def row_changes(lines: DataFrame, files: OrderedGroups | None = None) -> DataFra
     )
 
 
-def _changes_and_boundaries(lines: DataFrame, files: OrderedGroups) -> DataFrame:
+def _changes_and_boundaries(lines: DataFrame, files: OrderedGroups, is_wanted: Column) -> DataFrame:
     """One row per row change, images assembled, and one per line that opens or ends a transaction.
 
     Every line is grouped with its anchor: the nearest line, at or before it, that is no inner line
@@ -142,9 +146,9 @@ def _changes_and_boundaries(lines: DataFrame, files: OrderedGroups) -> DataFrame
     )
 
     is_anchor = change.isNotNull() | ~F.col("in_change")
-    wanted = change.isNotNull() | F.col("committed").isNotNull()
+    wanted = (change.isNotNull() & is_wanted) | F.col("committed").isNotNull()
     placed = files.scan(
-        parsed,
+        parsed.select("*", "change.schema_name", "change.table_name"),
         anchor=last_seen(F.when(is_anchor, F.col("line_no"))),
         wanted=last_seen(F.when(is_anchor, wanted)),
         image=last_seen(F.when(is_anchor, "").otherwise(image)),
@@ -171,6 +175,13 @@ def _changes_and_boundaries(lines: DataFrame, files: OrderedGroups) -> DataFrame
     )
 
 
+def times_transactions() -> Column:
+    """Whether `long_transactions` may look at the text of a line."""
+    line = F.col("line")
+    is_event = line.startswith("# at ") | line.contains("end_log_pos")
+    return is_event | line.isin(*OPENING_LINES, COMMIT_LINE)
+
+
 def long_transactions(lines: DataFrame, min_secs: int = 1) -> DataFrame:
     """Committed transactions whose first and last event lie at least `min_secs` apart.
 

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.functions.times import as_utc
-from opsight.operators.backups import replay, restore_points
+from opsight.functions.times import as_utc, instant
+from opsight.operators.backups import replay, restore_points, trials
 from opsight.operators.backups.restore_points import FOUND, REQUEST
+from opsight.operators.capacity.catalog import TABLE
+from opsight.operators.joins import attach, stack
+from opsight.operators.logs.lines import LINE
 from opsight.operators.logs.positions import locate_times
 from opsight.operators.monitoring import replication
 from opsight.operators.tables import ROW, ApplicationTable, overlay
-from opsight.plans.defaults import AS_OF, BOOKINGS, TODAY
+from opsight.plans.defaults import AS_OF, BOOKINGS, COPIED_TABLES, TODAY
 from opsight.session import materialize, spool
 from opsight.sources.fleet import Fleet
-from opsight.sources.store import Layout, Store, grouped_layout
+from opsight.sources.layouts import Layout
+from opsight.sources.store import Store
+
+_LOG = logging.getLogger(__name__)
 
 
 def restore_point_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +78,9 @@ def point_in_time_restore(
 ) -> DataFrame:
     """Rebuild a table, as `restored`, as it was just before a point in time.
 
-    Changes that do not fit the table go to `quarantine`. A point that is no valid time, or lies in
-    the future, raises `ValueError`.
+    Changes that do not fit the table go to `quarantine`. Instances whose copy is newer than the
+    point, or whose logs end before it, come as close as they can and are listed in `unreachable`.
+    A point that is no valid time, or lies in the future, raises `ValueError`.
     """
     point = as_utc(point)
     if point > as_utc(now):
@@ -83,9 +91,48 @@ def point_in_time_restore(
     with store.transaction() as change:
         change.replace("restored", _replayed(fleet, table, starts, changes))
         change.replace("quarantine", replay.skipped_changes(changes))
+        change.replace("unreachable", _unreachable(_reach(fleet, point)))
+    if not store.read("unreachable").isEmpty():
+        _LOG.warning("some instances cannot reach %s; see unreachable in %s", point, store.root)
     return store.read("restored")
 
 
+def restore_copy_reach(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, point: datetime | None = None
+) -> DataFrame:
+    """Check that each requested time lies between an instance's copy and the end of its logs.
+
+    With `point`, that time is checked for every instance instead. Misses go to `unreachable`.
+    """
+    checked = spool(_reach(Fleet(spark, data_dir), point))
+    Store(spark, out).save("unreachable", _unreachable(checked))
+    return checked
+
+
+def replay_conflict_check(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    tables: tuple[ApplicationTable, ...] = COPIED_TABLES,
+) -> DataFrame:
+    """Try the logs on the tables' copies, to find where a restore would abort or a copy drifted.
+
+    Changes that are not clean go to `conflicts`, and each instance's first fatal one to `aborts`.
+    """
+    fleet = Fleet(spark, data_dir)
+    lines, known = fleet["binlog_lines"], fleet["catalog_tables"].select(*TABLE)
+    files = replay.needed_files(lines, replay.snapshots(fleet["instances"]))
+    logged = replay.logged_changes(tables, lines, files)
+    logged = spool(attach(logged, known, TABLE, spread="line_no", how="semi"))
+    tried = [trials.conflicts(t, fleet[t.copy], replay.typed_changes(t, logged)) for t in tables]
+    outcomes = spool(stack(*tried))
+    with Store(spark, out).transaction() as change:
+        change.replace("conflicts", outcomes.where(F.col("outcome") != trials.CLEAN))
+        change.replace("aborts", trials.first_aborts(outcomes))
+    return outcomes.select(*LINE, "table_name", "row_key", "outcome")
+
+
 def restore_to_position(
     spark: SparkSession,
     data_dir: str,
@@ -127,7 +174,7 @@ def layered_delta_restore(
     """
     fleet, store = Fleet(spark, data_dir), Store(spark, out)
     starts = replay.snapshots(fleet["instances"])
-    restored = replay.as_full_layer(replay.copies_of(table, fleet[table.table_name], starts))
+    restored = replay.as_full_layer(replay.copies_of(table, fleet[table.copy], starts))
     if not full_only:
         deltas = materialize(replay.layered_deltas(_changes(fleet, table, starts), today))
         name = F.concat_ws("-", "layer", F.date_format("layer_start", "yyyy-MM-dd-HH"))
@@ -142,6 +189,19 @@ def _requests_and_backups(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return restore_points.restore_requests(fleet["instances"]), fleet["backup_history"]
 
 
+def _reach(fleet: Fleet, point: datetime | None) -> DataFrame:
+    instances = fleet["instances"]
+    requests = restore_points.restore_requests(instances)
+    if point is not None:
+        requests = instances.withColumns({"request_no": F.lit(1), "requested_at": instant(point)})
+    timed = requests.select(*REQUEST, "requested_at").dropna()
+    return trials.with_reach(timed, instances, fleet["binlog_lines"])
+
+
+def _unreachable(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("outcome") != trials.REACHABLE)
+
+
 def _write_plans(store: Store, checked: DataFrame, backups: DataFrame) -> DataFrame:
     """Save the `plans` of the checked requests and the `refused_requests`; return the steps."""
     steps = restore_points.plan_chains(checked, backups)
@@ -150,7 +210,7 @@ def _write_plans(store: Store, checked: DataFrame, backups: DataFrame) -> DataFr
         *REQUEST, "backup_id", "point", F.col("outcome").alias("reason"), "better_full"
     )
     with store.transaction() as change:
-        change.replace("plans", located, grouped_layout(located, REQUEST, ["step_no"], "csv"))
+        change.replace("plans", located, Layout(by=REQUEST, order=["step_no"], format="csv"))
         change.replace("refused_requests", refused)
     return located.select(*steps.columns)
 
@@ -162,5 +222,5 @@ def _changes(fleet: Fleet, table: ApplicationTable, starts: DataFrame) -> DataFr
 def _replayed(
     fleet: Fleet, table: ApplicationTable, starts: DataFrame, changes: DataFrame
 ) -> DataFrame:
-    copies = replay.copies_of(table, fleet[table.table_name], starts)
+    copies = replay.copies_of(table, fleet[table.copy], starts)
     return overlay(copies, replay.net_effect(changes))

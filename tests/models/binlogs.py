@@ -291,3 +291,60 @@ def slow_apply_capture(tables):
             if len(stay) >= 2 and ms >= 25:
                 average = common.cut(ms, len(stay), 1)
                 yield *key, start, log.file, log.pos, len(stay), ms, average, text
+
+
+def restore_copy_reach(tables):
+    logs, second = _headers(tables), timedelta(seconds=1)
+    for instance in tables["instances"]:
+        own, log = logs.get(instance.instance_id, {}), instance.snapshot_log
+        events = [(name, h) for name in own for h in own[name] if coordinate(name, h.end)]
+        earliest, latest = None, max((h.time + second for _, h in events), default=None)
+        if snapshot := log and coordinate(log.file, log.pos):
+            covered = [h.time + second for name, h in events if coordinate(name, h.end) <= snapshot]
+            in_file = [h.time + second for name, h in events if name == log.file]
+            earliest = max(covered or in_file[:1], default=None)
+        for request_no, request in enumerate(instance.restore_requests or [], 1):
+            if time := request and common.time_of((request.point or "").replace("T", " ")):
+                outcome = "unknown_copy"
+                if earliest:
+                    in_time = "not_available" if time > latest else "reachable"
+                    outcome = "too_early" if time < earliest else in_time
+                yield instance.instance_id, request_no, time, earliest, latest, outcome
+
+
+def _row(texts: list | None, typed_like: list[str], key_size: int):
+    """An image as a tuple; None without one, and UNFIT if it does not fit."""
+    if texts is None:
+        return None
+    row = tuple(map(common.typed, typed_like, texts))
+    fits = len(texts) == len(typed_like) and common.UNFIT not in row and None not in row[:key_size]
+    return row if fits else common.UNFIT
+
+
+def replay_conflict_check(tables):
+    copies = {
+        ("shop", "bookings"): ("bookings", COLUMNS, 1),
+        ("crm", "tags"): ("customer_tags", ["customer_id", "note", "weight"], 2),
+    }
+    instances, catalog, rows = common.instances(tables), common.catalog(tables), {}
+    for name, (copy, _, key_size) in copies.items():
+        for instance_id, *values in (vars(row).values() for row in tables[copy]):
+            rows[instance_id, name, *values[:key_size]] = tuple(values)
+    for c in sorted(binlog_row_changes(tables), key=lambda c: (log_order(c.file), c.line)):
+        name, log = (c.schema, c.table), getattr(instances.get(c.instance), "snapshot_log", None)
+        snapshot = log and coordinate(log.file, log.pos)
+        is_later = snapshot and (coordinate(c.file, c.pos) or snapshot) > snapshot
+        if not is_later or name not in copies or (c.instance, *name) not in catalog:
+            continue
+        _, columns, size = copies[name]
+        before, after = _row(c.before, columns, size), _row(c.after, columns, size)
+        key, outcome = None, "bad_image"
+        if common.UNFIT not in (before, after) and (before or after):
+            key = ":".join(map(str, (before or after)[:size]))
+            present = before and rows.pop((c.instance, name, *before[:size]), None)
+            outcome = "clean" if present == before else "drifted" if present else "missing_row"
+            if after:
+                if (c.instance, name, *after[:size]) in rows and outcome != "missing_row":
+                    outcome = "duplicate_key"
+                rows[c.instance, name, *after[:size]] = after
+        yield c.instance, c.file, c.line, ".".join(name), key, outcome

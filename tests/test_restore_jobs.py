@@ -12,7 +12,16 @@ from opsight.operators.tables import ApplicationTable
 from opsight.plans import restores
 from opsight.sources.store import Store
 from tests.support.fixtures import stopped_before_commit_of
-from tests.support.tables import backup, instance, numbered, rows_of, stored_text, utc, write_fleet
+from tests.support.tables import (
+    backup,
+    catalog_entry,
+    instance,
+    numbered,
+    rows_of,
+    stored_text,
+    utc,
+    write_fleet,
+)
 
 SEATS = ApplicationTable(
     "hall", "seats", {"guest": "string", "row": "string", "seat": "int"}, key=["row", "seat"]
@@ -72,6 +81,50 @@ def test_an_impossible_point_is_rejected(spark, data, point):
         restores.point_in_time_restore(spark, data, point=point)
 
 
+def test_a_point_before_the_copy_is_reported(spark, data, out):
+    restores.point_in_time_restore(spark, data, out=out, table=SEATS, point="2020-01-01 00:00:00")
+    missed = rows_of(Store(spark, out).read("unreachable"), "instance_id", "outcome")
+    assert missed == [(1, "too_early"), *((number, "unknown_copy") for number in (2, 3, 4))]
+
+
+@pytest.mark.parametrize(
+    ("point", "outcome"),
+    [
+        ("2024-07-09 08:00:00", "too_early"),
+        ("2024-07-09 08:00:01", "reachable"),
+        ("2024-07-10 07:30:01", "reachable"),
+        ("2024-07-10 07:30:02", "not_available"),
+    ],
+)
+def test_the_reach_of_a_copy(spark, data, point, outcome):
+    checked = restores.restore_copy_reach(spark, data, point=utc(point))
+    assert rows_of(checked.where("instance_id = 1"), "outcome") == [(outcome,)]
+
+
+def test_conflicts_are_judged_on_what_earlier_changes_left(spark, data, out):
+    ann, bo, cy = ["'Ann'", "'A'", "1"], ["'Bo'", "'A'", "2"], ["NULL", "'A'", "2"]
+    tried = [
+        ("clean", "UPDATE", {"WHERE": bo, "SET": cy}),
+        ("drifted", "UPDATE", {"WHERE": bo, "SET": cy}),
+        ("clean", "UPDATE", {"WHERE": cy, "SET": cy}),
+        ("duplicate_key", "UPDATE", {"WHERE": ann, "SET": bo}),
+        ("missing_row", "DELETE FROM", {"WHERE": ann}),
+        ("bad_image", "INSERT INTO", {"SET": ["'Di'", "NULL", "4"]}),
+    ]
+    log = sum((transaction("240709  9:00:00", 9, head, **sides) for _, head, sides in tried), [])
+    write_fleet(
+        Path(data),
+        instances=[instance(snapshot_log={"file": "db.1", "pos": 4})],
+        binlog_lines=numbered(log, "db.1"),
+        catalog_tables=[catalog_entry("hall.seats", SEATS.columns, SEATS.key)],
+    )
+    judged = restores.replay_conflict_check(spark, data, out=out, tables=(SEATS,))
+    assert [row[1] for row in rows_of(judged, "line_no", "outcome")] == [row[0] for row in tried]
+    aborts = Store(spark, out).read("aborts")
+    assert rows_of(aborts, "row_key", "outcome") == [("A:1", "duplicate_key")]
+    assert Store(spark, out).read("conflicts").count() == 4
+
+
 def test_a_restore_to_a_position_reports_how_far_it_came(spark, data, out):
     restored = restores.restore_to_position(spark, data, out=out, table=SEATS)
     assert rows_of(restored, "guest", "seat") == [("Ann", 3), ("Bo", 2)]
