@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from opsight.functions.coordinates import file_order
 from opsight.operators.backups import replay
-from opsight.operators.joins import attach, stack
+from opsight.operators.joins import stack
 from opsight.operators.logs import deletes
 from opsight.operators.logs.lines import FILE
 from opsight.operators.tables import ApplicationTable
-from opsight.plans.changes import merge_rows
+from opsight.plans.copies import merge_rows
 from opsight.plans.defaults import AS_OF, BOOKINGS
-from opsight.session import materialize
+from opsight.session import materialize, spool
 from opsight.sources.fleet import LINES_SCHEMA, Fleet
 from opsight.sources.inbox import read_inbox
+from opsight.sources.layouts import Layout
 from opsight.sources.store import Store, Transaction
 from opsight.streaming.batches import follow
 
@@ -47,15 +48,14 @@ def stream_delete_tracker(
     def track(change: Transaction, batch: DataFrame) -> None:
         elapsed = timedelta(seconds=time.monotonic() - started if every else 0)
         settled = deletes.settled_logs(fleet["file_listings"], now + elapsed)
-        arrived = stack(store.read("waiting", LINES_SCHEMA), deletes.deletion_lines(batch))
-        tracked = store.read("tracked_files", _FILES)
-        unseen = attach(arrived, tracked, FILE, spread="line_no", how="anti")
-        lines = materialize(attach(unseen, settled, FILE, spread="line_no"))
-        is_settled = F.col("modified_at").isNotNull()
-        due = lines.where(is_settled)
+        waiting = store.read("waiting", LINES_SCHEMA)
+        known = stack(store.read("tracked_files", _FILES), waiting.select(*FILE).distinct())
+        unseen = spool(deletes.deletion_lines(batch).join(known, FILE, "left_anti"))
+        due = materialize(stack(waiting, unseen).join(settled, FILE, "left_semi"))
         change.append("deletions", deletes.tracked_deletes(due, fleet["instances"]))
         change.append("tracked_files", due.select(*FILE).distinct())
-        change.replace("waiting", lines.where(~is_settled).drop("modified_at"))
+        change.delete("waiting", due.select(*FILE).distinct())
+        change.append("waiting", unseen.join(settled, FILE, "left_anti"))
 
     follow(read_inbox(spark, inbox, "binlog_lines"), store, "deletions", track, every=every)
     return store.read("deletions", _DELETIONS)
@@ -73,22 +73,23 @@ def stream_binlog_apply(
     """Keep a copy of a table current by merging in each instance's log files, in log order.
 
     `applied` holds the file and position reached per instance; files up to it are repeats and are
-    ignored. A batch is one commit of whole files, so readers never see half a transaction.
+    ignored. A batch is one commit of whole files, so readers never see half a transaction. The
+    copy has a folder per instance, and a batch rewrites only the files that hold its keys.
     """
     fleet, store = Fleet(spark, data_dir), Store(spark, out)
     starts = replay.snapshots(fleet["instances"])
-    copies = replay.copies_of(table, fleet[table.table_name], starts)
-    store.seed(table.table_name, copies.withColumn("changed_at", F.lit(None).cast("timestamp")))
+    copies = replay.copies_of(table, fleet[table.copy], starts)
+    unchanged = copies.withColumn("changed_at", F.lit(None).cast("timestamp"))
+    store.seed(table.table_name, unchanged, Layout(by=["instance_id"], order=table.key))
 
     def merge(change: Transaction, batch: DataFrame) -> None:
         marks = store.read("applied", _APPLIED).select("instance_id", file_order().alias("reached"))
-        unseen = attach(batch, marks, ["instance_id"], spread="line_no").where(
-            F.col("reached").isNull() | (file_order() > F.col("reached"))
-        )
-        changes = materialize(replay.changes_since(table, unseen.drop("reached"), starts))
+        files = replay.needed_files(batch, starts.join(marks, "instance_id", "left"))
+        unseen = files.where(F.col("reached").isNull() | (file_order() > F.col("reached")))
+        changes = spool(replay.typed_changes(table, replay.logged_changes([table], batch, unseen)))
         last = F.max_by(F.struct("file_name", "position"), F.struct(*replay.LOG_ORDER))
         applied = changes.groupBy("instance_id").agg(last.alias("last"))
-        merge_rows(change, table, replay.net_effect(changes), "changed_at")
+        merge_rows(store, change, table, replay.net_effect(changes), "changed_at")
         change.upsert("applied", applied.select("instance_id", "last.*"), ["instance_id"])
 
     follow(read_inbox(spark, inbox, "binlog_lines"), store, table.table_name, merge, every=every)

@@ -2,36 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from opsight.operators.monitoring.io_latency import DEVICE, per_period
-from opsight.session import materialize
+from opsight.functions.numbers import floor_div
+from opsight.operators.monitoring.io_latency import DEVICE, REQUEST, completed_requests, per_period
+from opsight.session import spool
 from opsight.sources.inbox import read_inbox
+from opsight.sources.layouts import Layout
 from opsight.sources.store import Store, Transaction
 from opsight.streaming.batches import follow
 
+_PERIOD = ["hour", *DEVICE, "window_start"]
+_BY_HOUR = Layout(by=_PERIOD[:1], order=_PERIOD[1:])
+
 
 def stream_io_latency(
-    spark: SparkSession,
-    inbox: str,
-    out: str,
-    *,
-    period: str = "1 minute",
-    max_delay: str | None = None,
-    every: str | None = None,
+    spark: SparkSession, inbox: str, out: str, *, period: str = "1 minute", every: str | None = None
 ) -> DataFrame:
     """Keep `latency` up to date with the statistics of each device and period.
 
-    By default every probe counts once however late it comes, for which Spark remembers them all.
-    Where shipping has a known `max_delay`, such as "2 hours", a watermark bounds that state.
+    Every probe counts once, however late it comes. The probes seen so far are a table, `probes`,
+    with a folder per hour. A batch reads only the hours that it touches and computes only its own
+    periods again, so neither its cost nor Spark's state grows with the history.
     """
     store, probes = Store(spark, out), read_inbox(spark, inbox, "io_probes")
-    if max_delay:
-        probes = probes.withWatermark("issued_at", max_delay)
-    statistics = per_period(probes, period)
 
-    def upsert(change: Transaction, changed: DataFrame) -> None:
-        change.upsert("latency", materialize(changed), [*DEVICE, "window_start"])
+    def update(change: Transaction, batch: DataFrame) -> None:
+        start = F.window("issued_at", period)["start"]
+        requests = completed_requests(batch).distinct().withColumn("window_start", start)
+        arrived = spool(requests.withColumn("hour", _hour()))
+        hours = arrived.agg(F.collect_set("hour")).first()[0]
+        known = store.read("probes", arrived.schema).where(F.col("hour").isin(hours))
+        fresh = spool(arrived.join(known, REQUEST, "left_anti"))
+        touched = known.join(fresh, _PERIOD, "left_semi").unionByName(fresh)
+        statistics = spool(per_period(touched, period).withColumn("hour", _hour()))
+        change.append("probes", fresh, _BY_HOUR)
+        change.upsert("latency", statistics, _PERIOD, _BY_HOUR)
+
+    follow(probes, store, "latency", update, every=every)
+    return store.read("latency", per_period(probes, period).schema).drop("hour")
+
 
-    follow(statistics, store, "latency", upsert, every=every, mode="update")
-    return store.read("latency", statistics.schema)
+def _hour() -> Column:
+    return floor_div(F.unix_seconds("window_start"), 3600)

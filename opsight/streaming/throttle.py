@@ -29,22 +29,24 @@ def stream_throttle_signals(
 ) -> DataFrame:
     """Emit `stop` when a run's worst latency exceeds the limit, and `continue` when it recovers.
 
-    More samples may still come for a run's newest poll. That poll and any signal of it therefore
-    stay in `runs`, beside the poll that paused the run, until a later one arrives; only then is the
-    signal appended to `signals`. Returns the signals of both tables.
+    More samples may still come for a run's newest poll, so it stays in `runs`, beside the poll that
+    paused the run. They cannot take back a `stop`, which goes to `signals` at once and at most has
+    its `worst_latency` raised there. A `continue` waits until a later poll confirms it. Returns the
+    signals of both tables.
     """
     store = Store(spark, out)
 
     def advance(change: Transaction, batch: DataFrame) -> None:
         polls = materialize(_open_polls(store.read("runs", _RUNS), batch))
         judged = materialize(throttle.decisions_with_pauses(polls, max_latency))
-        final = judged.where(~F.col("is_newest") & ~F.col("is_replayed"))
-        change.append("signals", final.dropna(subset=["signal"]).select(*_SIGNAL_COLUMNS))
+        is_final = ~F.col("is_replayed") & (~F.col("is_newest") | (F.col("signal") == "stop"))
+        signals = judged.where(is_final).dropna(subset=["signal"]).select(*_SIGNAL_COLUMNS)
+        change.upsert("signals", signals, POLL)
         newest = judged.where("is_newest").select(*_SIGNAL_COLUMNS, "paused_by")
         change.replace("runs", newest)
 
     follow(read_inbox(spark, inbox, "monitor_samples"), store, "signals", advance, every=every)
-    provisional = store.read("runs", _RUNS).dropna(subset=["signal"]).drop("paused_by")
+    provisional = store.read("runs", _RUNS).where(F.col("signal") == "continue").drop("paused_by")
     return stack(store.read("signals", _SIGNALS), provisional)
 
 

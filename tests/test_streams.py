@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from opsight.sources.inbox import deliver
+from opsight.sources.log_files import read_log_folder
 from opsight.sources.store import Store
 from opsight.streaming import binlogs, io_latency, progress, status_dumps, throttle, warm_up
 from opsight.streaming.text_logs import stream_log_ingest
@@ -148,3 +150,37 @@ def test_a_text_log_is_read_once_it_has_its_name(spark, tmp_path, out):
     (folder / "_db.2").rename(folder / "db.2")
     second = [(5, "db.2", 1, "b"), (5, "db.2", 2, "half")]
     assert rows_of(stream_log_ingest(spark, str(folder.parent), out)) == first + second
+
+
+def test_the_parts_of_a_log_may_come_in_any_batches(spark, tmp_path, out):
+    logs = tmp_path / "logs"
+    folder = logs / "instance_id=5" / "file_name=db.1"
+    folder.mkdir(parents=True)
+    for number, text in [(0, "a\nb\n"), (2, "d\n"), (1, "c\n")]:
+        (folder / f"part-{number}.txt").write_text(text)
+        lines = stream_log_ingest(spark, str(logs), out)
+    assert rows_of(lines, "line_no", "line") == list(enumerate("abcd", 1))
+    assert_same_rows(lines, read_log_folder(spark, str(logs)))
+
+
+def test_a_stop_is_stored_at_once_and_only_once(spark, tmp_path, out):
+    inbox = str(tmp_path / "inbox")
+    poll = {"probe": "latency", "run_id": 1, "sampled_at": common.NOW}
+    for node, latency in [(1, 900), (2, 950)]:
+        sample = poll | {"instance_id": node, "latency_secs": latency}
+        deliver(frame(spark, "monitor_samples", [sample]), inbox)
+        throttle.stream_throttle_signals(spark, inbox, out)
+        stored = Store(spark, out).read("signals")
+        assert rows_of(stored, "signal", "worst_latency") == [("stop", latency)]
+
+
+def test_a_late_probe_counts_without_state_and_leaves_other_hours_alone(spark, tmp_path, out):
+    inbox, disk = str(tmp_path / "inbox"), {"instance_id": 1, "device": "sda", "size_bytes": 1}
+    for times in (["01-01 00:00:01", "07-10 00:00:00"], ["01-01 00:00:01", "01-01 00:00:02"]):
+        probes = [disk | {"issued_at": utc(f"2024-{time}"), "elapsed_us": 5} for time in times]
+        deliver(frame(spark, "io_probes", probes), inbox)
+        latency = io_latency.stream_io_latency(spark, inbox, out)
+    counts = rows_of(latency, "window_start", "requests")
+    assert counts == [(utc("2024-01-01"), 2), (utc("2024-07-10"), 1)]
+    assert "written=0000000001" in Store(spark, out).folders("latency")[0]
+    assert not list(Path(out).glob("_streams/*/state"))
