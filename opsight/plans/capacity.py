@@ -12,14 +12,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.operators.capacity import catalog, growth, index_statistics
+from opsight.operators.capacity import catalog, growth, index_statistics, key_maxima
 from opsight.operators.joins import stack
 from opsight.operators.tables import ApplicationTable
-from opsight.plans.defaults import BOOKINGS, TODAY
-from opsight.session import materialize
+from opsight.plans.defaults import BOOKINGS, COPIED_TABLES, TODAY
+from opsight.session import materialize, spool
 from opsight.sources.fleet import Fleet
+from opsight.sources.layouts import Layout, text_layout
 from opsight.sources.listings import list_files
-from opsight.sources.store import Layout, Store, empty_frame, text_layout
+from opsight.sources.store import Store, empty_frame
 
 _ROW_COUNTS = "instance_id bigint, schema_name string, table_name string, counted_rows bigint"
 
@@ -133,7 +134,7 @@ def integer_key_headroom(
     Checked columns go to the CSV table `headroom`, the others to `warnings`.
     """
     fleet = Fleet(spark, data_dir)
-    entries, rows = _entries(fleet, table), fleet[table.table_name]
+    entries, rows = _entries(fleet, table), fleet[table.copy]
     report = materialize(catalog.key_headroom(entries, rows, table.integer_columns))
     warning = F.format_string(
         "WARNING instance %d: %s leads no index and was not checked", "instance_id", "column_name"
@@ -145,6 +146,37 @@ def integer_key_headroom(
     return report
 
 
+def fleet_key_headroom(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    tables: tuple[ApplicationTable, ...] = COPIED_TABLES,
+) -> DataFrame:
+    """Measure the integer keys of all tables at once, from their copies or else from dumps.
+
+    Checked columns go to the CSV table `headroom`. The others, and the tables whose rows are not at
+    hand, go to `warnings`.
+    """
+    fleet, name = Fleet(spark, data_dir), F.concat_ws(".", *catalog.TABLE)
+    entries = fleet["catalog_tables"].where(~F.col("schema_name").isin(*key_maxima.SYSTEM_SCHEMAS))
+    copied = [key_maxima.of_copy(table, fleet[table.copy]) for table in tables]
+    sources = stack(key_maxima.of_dumps(fleet.tool_lines("dump")), *copied).groupBy(*catalog.TABLE)
+    at_hand = spool(sources.agg(*(F.min_by(c, "source").alias(c) for c in ("source", "maxima"))))
+    report = spool(key_maxima.headroom(entries, at_hand))
+    unchecked = F.format_string("WARNING %s: %s leads no index", name, "column_name")
+    no_rows = F.format_string("WARNING %s: neither a copy nor a complete dump", name)
+    warnings = stack(
+        report.where(~F.col("checked")).select(unchecked.alias("line")),
+        entries.join(at_hand, catalog.TABLE, "left_anti").select(no_rows.alias("line")),
+    )
+    with Store(spark, out).transaction() as change:
+        layout = Layout(order=[*catalog.TABLE, "column_name"], format="csv")
+        change.replace("headroom", report.where("checked").drop("checked"), layout)
+        change.replace("warnings", warnings, text_layout())
+    return report
+
+
 def auto_increment_bump(
     spark: SparkSession,
     data_dir: str,
@@ -171,7 +203,7 @@ def index_selectivity(
 ) -> DataFrame:
     """Measure exactly how selective every index prefix of a table is."""
     fleet = Fleet(spark, data_dir)
-    rows = fleet.spread(table.table_name)
+    rows = fleet.spread(table.copy)
     return index_statistics.measure_selectivity(_entries(fleet, table), rows, table.columns)
 
 
@@ -180,7 +212,7 @@ def index_cardinality_estimate(
 ) -> DataFrame:
     """Estimate the cardinality of every index prefix of a table, beside the catalog's figure."""
     fleet = Fleet(spark, data_dir)
-    rows = fleet.spread(table.table_name)
+    rows = fleet.spread(table.copy)
     return index_statistics.estimate_cardinality(_entries(fleet, table), rows, table.columns)
 
 

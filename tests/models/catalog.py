@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from itertools import takewhile
 
-from tests.models import common
+from tests.models import common, dumps
 from tests.models.common import COLUMNS, named
 
 BITS = {"tinyint": 8, "smallint": 16, "mediumint": 24, "int": 32, "bigint": 64}
@@ -43,6 +44,26 @@ def integer_key_headroom(tables):
             yield table.instance_id, column.name, *kind, checked, *used
 
 
+def fleet_key_headroom(tables):
+    sources = {key: ("dump", rows) for key, rows in dumps.dumped_rows(tables).items()}
+    for name, copy in {("shop", "bookings"): "bookings", ("crm", "tags"): "customer_tags"}.items():
+        for instance_id, rows in common.group(tables[copy], "instance_id").items():
+            sources[instance_id, *name] = "copy", list(map(vars, rows))
+    for key, table in common.catalog(tables).items():
+        if key not in sources or key[1] in ("mysql", "information_schema"):
+            continue
+        source, rows = sources[key]
+        for column in _integer_keys(table):
+            unsigned = (column.column_type or "").endswith("unsigned")
+            limit = 2 ** (BITS[column.data_type] - (not unsigned)) - 1
+            checked = [column.name] in [(i.column_names or [])[:1] for i in named(table.index_list)]
+            texts = [str(row.get(column.name)) for row in rows]
+            top = max((int(text) for text in texts if re.fullmatch(r"-?\d{1,20}", text)), default=0)
+            used = (top, common.cut(100 * top, limit, 2)) if checked else (None, None)
+            kind = column.data_type, unsigned, column.extra == "auto_increment", limit
+            yield *key, column.name, source, *kind, checked, *used
+
+
 def index_selectivity(tables):
     for table, rows in _bookings_with_entry(tables):
         for index in named(table.index_list):

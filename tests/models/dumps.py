@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from tests.models import common
 from tests.models.common import LITERAL, files
@@ -86,3 +86,17 @@ def dump_import_publish(tables):
             else:
                 decision = "created" if not entry else "saved_old" if new < old else "replaced"
             yield instance_id, name, table, schema, new, old, decision
+
+
+def dumped_rows(tables) -> dict[tuple, list[dict]]:
+    """The rows of each table in a complete dump, by the columns of its first definition."""
+    tuples, found = defaultdict(list), {}
+    for instance_id, name, _, _, table, values in dump_row_load(tables):
+        tuples[instance_id, name, table].append(values)
+    for (instance_id, name), lines in files(tables["tool_lines"], "dump").items():
+        if name.endswith(".sql") and lines[-1][1].startswith("-- Dump completed"):
+            for table, body in _definitions(lines):
+                names = [column[1] for _, column, _ in _columns(body)]
+                rows = [dict([*zip(names, row)][::-1]) for row in tuples[instance_id, name, table]]
+                found.setdefault((instance_id, name[:-4], table), rows)
+    return found
