@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
 
-from opsight.plans.sql import reference_sql
 from tests.models import catalog, common, partitions
 
 
@@ -44,8 +44,60 @@ def online_copy_eta(tables):
             yield *key, sample.sampled_at, ppm, eta, text
 
 
+def alter_progress_eta(tables):
+    for key, samples in common.series(tables, "alter").items():
+        previous = None
+        for sample in samples:
+            read, total = sample.reading, sample.ceiling_value
+            if read is None or read < 0 or (total or 0) <= 0:
+                continue
+            gained, eta = None if previous is None else read - previous, None
+            if previous and gained > 0 and total > read:
+                eta = common.cut(total - read, gained, 2) * 60
+            previous = read
+            yield *key, sample.sampled_at, common.cut(100 * read, total, 2), gained, eta
+
+
+def schema_change_throttle(tables):
+    polls, paused = defaultdict(list), set()
+    for sample in tables["monitor_samples"]:
+        latency = sample.latency_secs
+        if sample.probe == "latency" and latency is not None and math.isfinite(latency):
+            polls[sample.run_id, sample.sampled_at].append(int(latency))
+    for (run, time), latencies in sorted(polls.items()):
+        if max(latencies) > 600:
+            yield run, time, max(latencies), "paused", None if run in paused else "stop"
+            paused.add(run)
+        elif run in paused:
+            yield run, time, max(latencies), "resumed", "continue"
+            paused.remove(run)
+        else:
+            yield run, time, max(latencies), "running", None
+
+
+def heartbeat_staleness(tables):
+    samples = common.group(tables["monitor_samples"], "instance_id", "probe")
+    for replica in (row.instance_id for row in tables["instances"] if row.source_id is not None):
+        beats = [sample.heartbeat_at for sample in samples[replica, "replica"]]
+        last = max(filter(None, beats), default=None)
+        delay = last and int((common.NOW - last).total_seconds())
+        yield replica, last, delay, last is None or delay >= 480
+
+
+def connection_limit_check(tables):
+    for sample in sum(common.series(tables, "connections").values(), []):
+        used, limit = sample.reading, sample.ceiling_value
+        key = sample.instance_id, sample.sampled_at
+        if used is None or (limit or 0) <= 0:
+            yield *key, None, None, "UNKNOWN", 3
+        else:
+            code = 2 if used >= limit else int(used >= limit * 80 // 100)
+            status = ["OK", "WARNING", "CRITICAL"][code]
+            yield *key, limit * 80 // 100, int(common.cut(100 * used, limit)), status, code
+
+
 def stream_change_progress(tables):
-    for instance_id, run, time, done, _, eta in tables.query(reference_sql("alter_progress_eta")):
+    for instance_id, run, time, done, _, eta in alter_progress_eta(tables):
         yield instance_id, "alter", run, time, done, eta
     for instance_id, run, time, ppm, eta, _ in online_copy_eta(tables):
         yield instance_id, "copy", run, time, common.cut(ppm, 10000, 2), eta and eta * 60
@@ -53,8 +105,7 @@ def stream_change_progress(tables):
 
 def stream_throttle_signals(tables):
     stops = {}
-    decisions = sorted(tables.query(reference_sql("schema_change_throttle")))
-    for run, time, worst, _, signal in decisions:
+    for run, time, worst, _, signal in schema_change_throttle(tables):
         if signal == "stop":
             stops[run] = time
             yield run, time, signal, worst, None
@@ -97,18 +148,18 @@ def replication_chain_roots(tables):
 
 
 def fleet_health_report(tables):
-    def check(name: str) -> list[tuple]:
-        return tables.query(reference_sql(name))
+    fulls = common.group([b for b in tables["backup_history"] if b.level == 0], "instance_id")
+
+    def is_stale(backups: list) -> bool:
+        ends = [backup.end_time for backup in backups if backup.status == 0 and backup.end_time]
+        return not ends or (common.NOW.date() - max(ends).date()).days not in (0, 1)
 
-    has_full = {backup.instance_id for backup in tables["backup_history"] if backup.level == 0}
-    freshness = check("backup_freshness_check")
-    stale_full = {row[0] for row in freshness if (row[1], row[4]) == ("full", "ERROR")}
     coverage = partitions.partition_coverage_check(tables)
     headroom = catalog.integer_key_headroom(tables)
-    connections = {row[0]: row[4] for row in sorted(check("connection_limit_check"))}
+    connections = {row[0]: row[4] for row in sorted(connection_limit_check(tables))}
     findings = {
-        "backup": has_full & stale_full,
-        "replication": {row[0] for row in check("heartbeat_staleness") if row[3]},
+        "backup": {i for i in fulls if is_stale(fulls[i])},
+        "replication": {row[0] for row in heartbeat_staleness(tables) if row[3]},
         "connections": {i for i in connections if connections[i] in ("WARNING", "CRITICAL")},
         "partitions": {row[0] for row in coverage if row[5] == "CRITICAL"},
         "key_range": {row[0] for row in headroom if (row[8] or 0) >= 80},
