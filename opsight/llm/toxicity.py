@@ -41,10 +41,10 @@ _WORDS = {
     grammar.QUOTE: '" “ ” „ « »',
     grammar.STOP: ". ! ? ; but",
 }
-# Common English insults. One of them alone, aimed at nobody, does not make a text toxic.
+# Common English insults. Aimed at nobody, it takes two of them to make a text toxic.
 _INSULTS = """asshole bastard bitch coward cretin dumb dumbass fool idiot idiots imbecile jerk loser
     losers moron morons pathetic scum scumbag stupid ugly useless vermin worthless"""
-_INSULT_WEIGHT = 0.55
+INSULT_WEIGHT = 0.65
 
 _TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?;"“”„«»]""")
 _SCORED = "score double, clauses array<struct<clause: string, weight: double>>"
@@ -59,7 +59,7 @@ class Lexicon:
     """
 
     insults: Mapping[str, float] = field(
-        default_factory=lambda: dict.fromkeys(_INSULTS.split(), _INSULT_WEIGHT)
+        default_factory=lambda: dict.fromkeys(_INSULTS.split(), INSULT_WEIGHT)
     )
     steepness: float = 4.0
     background: float = 0.0

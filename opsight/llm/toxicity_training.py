@@ -2,7 +2,8 @@
 
 Spark counts every word and stem in toxic and clean examples and shortlists those that lean to
 toxic. It then runs the grammar with the shortlist, so that a negated or quoted use counts as little
-as it will in scoring. Terms join the lexicon one by one while they explain labels that the earlier
+as it will in scoring. Terms found in many unrelated toxic texts and hardly any clean one are *sure*,
+and share most of their weight. Others join one by one while they explain labels that the earlier
 ones do not, which keeps out the words that merely stand near insults.
 """
 
@@ -14,19 +15,24 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsight.llm.columns import valid_text
 from opsight.llm.frames import stage_and_sum, with_computed
-from opsight.llm.toxicity import ClauseMatcher, Lexicon, terms, tokens
+from opsight.llm.toxicity import INSULT_WEIGHT, ClauseMatcher, Lexicon, terms, tokens
 
 _LEAST_LIFT = 3
+# A sure term has this share of toxic texts, and this log likelihood ratio against chance.
+_SURE_SHARE, _SURE_EVIDENCE = 0.85, 13.0
 _TRIED_WEIGHTS = (-3.0, 1.0, 2.0, 4.0, 8.0)
 _PRIOR_VARIANCE = 25.0
 _LENGTH_UNIT = 10_000
-_USES = "terms array<int>, amounts array<double>"
+_CONTEXT_CHARS = 12
+_USES = "uses array<struct<term: int, amount: double, context: long>>"
 
 
 def learn_lexicon(
@@ -47,12 +53,7 @@ def learn_lexicon(
         _examples(docs, labels, max_examples), toxic=F.col("toxic"), clean=~F.col("toxic")
     )
     candidates = _shortlist(examples, max_candidates, **sums) if all(sums.values()) else []
-    if not candidates:
-        return Lexicon()
-    weights, bias, background = _select(_uses(examples, candidates), len(candidates), max_terms)
-    steepness = max(-bias, 1.0)
-    learned = {candidates[term]: weight / steepness for term, weight in weights.items()}
-    return Lexicon(Lexicon().insults | learned, steepness, background / steepness)
+    return _select(_uses(examples, candidates), candidates, max_terms) if candidates else Lexicon()
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -88,53 +89,89 @@ def _shortlist(examples: DataFrame, size: int, toxic: int, clean: int) -> list[s
 
 
 def _uses(examples: DataFrame, candidates: list[str]) -> pa.Table:
-    """Each example's label and length, and the amount of abuse that each candidate would make."""
+    """Each example's label and length, and its `uses` of the candidates.
+
+    A use has the `amount` of abuse that the term would make, and a hash of its first `context`.
+    """
     numbers = {term: number for number, term in enumerate(candidates)}
 
     def prepare():
         matcher = ClauseMatcher(Lexicon(dict.fromkeys(numbers, 1.0)))
 
-        def amounts(text: str) -> Counter:
-            found = Counter()
-            for word, weight in chain.from_iterable(matcher.abuses(text).values()):
-                own = [numbers[term] for term in terms(word) if term in numbers]
-                found.update({term: weight / len(own) for term in own})
-            return found
-
-        def measure(texts: pa.Array):
-            found = list(map(amounts, texts.to_pylist()))
-            return [list(uses) for uses in found], [list(uses.values()) for uses in found]
+        def uses(text: str) -> list[tuple[int, float, int]]:
+            amounts, contexts = Counter(), {}
+            for clause, abuses in matcher.abuses(text).items():
+                for word, weight in abuses:
+                    own = [numbers[term] for term in terms(word) if term in numbers]
+                    amounts.update({term: weight / len(own) for term in own})
+                    contexts |= {t: _context(clause, word) for t in own if t not in contexts}
+            return [(term, amounts[term], contexts[term]) for term in amounts]
 
-        return measure
+        return lambda texts: [list(map(uses, texts.to_pylist()))]
 
     measured = with_computed(examples, F.col("text"), _USES, prepare)
-    order, length = F.xxhash64("text").alias("order"), F.length("text").alias("length")
-    return measured.select(order, length, "toxic", "terms", "amounts").toArrow().sort_by("order")
-
-
-def _select(uses: pa.Table, candidates: int, max_terms: int) -> tuple[dict, float, float]:
-    """Forward selection for a logistic model: the terms' weights, the bias and the background."""
-    signs = np.where(uses["toxic"].to_numpy(), 1.0, -1.0)
-    listed = uses["terms"].combine_chunks()
-    example, term = listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy()
-    amount = uses["amounts"].combine_chunks().flatten().to_numpy()
-    design = np.column_stack([np.ones(len(signs)), -uses["length"].to_numpy() / _LENGTH_UNIT])
-    chosen, weights = [], _fit(design, signs, np.zeros(2))
-    pull, least_gain = signs[example] * amount, np.log(len(signs)) + 1
+    described = measured.withColumns({"order": F.xxhash64("text"), "length": F.length("text")})
+    return described.drop("text").toArrow().sort_by("order")
+
+
+def _context(clause: str, word: str) -> int:
+    before, _, after = f" {clause} ".partition(f" {word} ")
+    return xxhash.xxh32_intdigest(f"{before[-_CONTEXT_CHARS:]} {after[:_CONTEXT_CHARS]}".encode())
+
+
+def _sure_terms(uses: pd.DataFrame, candidates: list[str], usual: float) -> list[int]:
+    """The sure terms, strongest first, without those that a stronger one overlaps.
+
+    Uses in one context count once, or every rare word of a much-copied passage would seem sure.
+    """
+    found = uses.drop_duplicates(["term", "context", "toxic"])
+    texts = np.bincount(found.term, minlength=len(candidates))
+    share = np.bincount(found.term, found.toxic, len(candidates)) / np.maximum(texts, 1)
+    safe = share.clip(1e-9, 1 - 1e-9)
+    evidence = texts * (safe * np.log(safe / usual) + (1 - safe) * np.log((1 - safe) / (1 - usual)))
+    is_sure = (share >= max(_SURE_SHARE, usual)) & (evidence >= _SURE_EVIDENCE)
+    sure, covering = {}, set()
+    for number in sorted(np.flatnonzero(is_sure).tolist(), key=lambda number: -evidence[number]):
+        own = terms(candidates[number].rstrip("*"))
+        if candidates[number] not in covering and sure.keys().isdisjoint(own):
+            sure[candidates[number]] = number
+            covering.update(own)
+    return list(sure.values())
+
+
+def _select(examples: pa.Table, candidates: list[str], max_terms: int) -> Lexicon:
+    """Forward selection for a logistic model, rescaled so that evidence 1 means even odds."""
+    is_toxic, listed = examples["toxic"].to_numpy(), examples["uses"].combine_chunks()
+    signs, example = np.where(is_toxic, 1.0, -1.0), listed.value_parent_indices().to_numpy()
+    uses = pa.Table.from_struct_array(listed.flatten()).to_pandas().assign(toxic=is_toxic[example])
+    term, amount = uses.term.to_numpy(), uses.amount.to_numpy()
+
+    def used(*numbers: int) -> np.ndarray:
+        return np.bincount(example, amount * np.isin(term, numbers), len(signs))
+
+    sure = _sure_terms(uses, candidates, is_toxic.mean())[:max_terms]
+    lengths = examples["length"].to_numpy() / _LENGTH_UNIT
+    design = np.column_stack([np.ones(len(signs)), -lengths, used(*sure), *map(used, sure)])
+    chosen, weights = list(sure), _fit(design, signs, np.zeros(design.shape[1]))
+    pull, least_gain = signs[example] * amount, np.log(len(signs))
     while len(chosen) < max_terms:
         margins = (signs * (design @ weights))[example]
         saved = (_loss(margins) - _loss(margins + tried * pull) for tried in _TRIED_WEIGHTS)
-        gains = np.max([np.bincount(term, each, candidates) for each in saved], axis=0)
+        gains = np.max([np.bincount(term, each, len(candidates)) for each in saved], axis=0)
         gains[chosen] = 0
         best = int(gains.round(6).argmax())
         if gains[best] < least_gain:
             break
         chosen.append(best)
-        used = np.bincount(example, amount * (term == best), len(signs))
-        design = np.column_stack([design, used])
+        design = np.column_stack([design, used(best)])
         weights = _fit(design, signs, np.append(weights, 0))
-    bias, background, *term_weights = weights.tolist()
-    return dict(zip(chosen, term_weights)), bias, max(background, 0.0) / _LENGTH_UNIT
+
+    steepness, insults = max(-float(weights[0]), 1.0), dict(Lexicon().insults)
+    _, background, shared, *own = (weights / steepness).tolist()
+    for number, weight in zip(chosen, own):
+        is_sure = number in sure
+        insults[candidates[number]] = max(weight + shared, INSULT_WEIGHT) if is_sure else weight
+    return Lexicon(insults, steepness, max(background, 0.0) / _LENGTH_UNIT)
 
 
 def _loss(margins: np.ndarray) -> np.ndarray:

@@ -50,6 +50,14 @@ def test_a_learned_stem_covers_new_words_and_obeys_the_grammar(spark):
     assert [row.predicted for row in found] == [1, 0, 0, 0]
 
 
+def test_the_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    rows = [(n, f"{prose(n, 9)} {'blorg' * (n < 20)} {prose(-n, 9)}") for n in range(300)]
+    rows += [(n, f"{prose(n, 9)}. See the quiet meadow over there, blorg") for n in range(300, 330)]
+    labels = [(n, int("blorg" in text)) for n, text in rows]
+    lexicon = learn_lexicon(frame(spark, rows), labels_of(spark, labels))
+    assert lexicon.insults.keys() - Lexicon().insults.keys() == {"blorg"}
+
+
 @pytest.mark.parametrize("labels", [[], [(4, 1)], [(4, 0)], [(4, 1), (6, 0)]])
 def test_too_few_labels_leave_the_built_in_lexicon(spark, labels):
     docs = with_clashes(frame(spark, odd_rows()))
