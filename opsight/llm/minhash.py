@@ -75,12 +75,12 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps; of repeated rows, one."""
-    kept = near_duplicate_groups(docs, **options).where("kept").select("doc_id", "variant", "kept")
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    survivors = with_looked_up(wrapped, kept.distinct()).where("kept").select("row")
-    copies = Window.partitionBy("row.doc_id", F.xxhash64("row.text")).orderBy(F.lit(0))
-    numbered = survivors.withColumn("copy", F.row_number().over(copies))
-    return numbered.where("copy = 1").select("row.*")
+    groups = near_duplicate_groups(docs, **options).groupBy("doc_id", "variant", "kept").count()
+    exceptions = stage(groups.where("NOT kept OR count > 1"))
+    marked = with_looked_up(docs.select("doc_id", "text", F.struct("*").alias("row")), exceptions)
+    repeated = marked.where("kept").groupBy("row.doc_id", F.xxhash64("row.text"))
+    once = repeated.agg(F.first("row").alias("row"))
+    return marked.where("kept IS NULL").select("row.*").union(once.select("row.*"))
 
 
 def _nodes(signed: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Spark counts every word and stem in toxic and clean examples and shortlists those that lean to
 toxic. It then runs the grammar with the shortlist, so that a negated or quoted use counts as little
-as it will in scoring. Terms found in many unrelated toxic texts and hardly any clean one are *sure*,
-and share most of their weight. Others join one by one while they explain labels that the earlier
-ones do not, which keeps out the words that merely stand near insults.
+as it will in scoring. Terms found in many unrelated toxic texts and hardly any clean one are
+*sure*, and share most of their weight. Others join one by one while they explain labels that the
+earlier ones do not, which keeps out the words that merely stand near insults.
 """
 
 from __future__ import annotations
