@@ -62,14 +62,16 @@ def with_reach(requests: DataFrame, instances: DataFrame, lines: DataFrame) -> D
     The copy is as new as the newest event up to its coordinate, or else as the first of its file.
     A replay stops before a point, so both ends lie a second after their events.
     """
-    time, position = F.col("event_time"), coordinate("file_name", "end_log_pos")
-    headers = with_header_fields(lines).select(*LINE, time, position.alias("position")).dropna()
-    copies = instances.select("instance_id", "snapshot_log")
-    snapshot = coordinate("snapshot_log.file", "snapshot_log.pos")
-    in_its_file = snapshot.isNotNull() & (F.col("file_name") == F.col("snapshot_log.file"))
+    position = coordinate("file_name", "end_log_pos").alias("position")
+    headers = with_header_fields(lines.where(F.col("line").contains("end_log_pos")))
+    headers = headers.select(*LINE, "event_time", position)
+    time = F.when(F.col("position").isNotNull(), F.col("event_time"))
+    snapshot = coordinate("snapshot_log.file", "snapshot_log.pos").alias("snapshot")
+    copies = instances.select("instance_id", "snapshot_log.file", snapshot)
+    in_its_file = F.col("snapshot").isNotNull() & (F.col("file_name") == F.col("file"))
     copied_at = F.coalesce(
-        F.max(F.when(F.col("position") <= snapshot, time)),
-        F.min_by(time, F.when(in_its_file, F.col("line_no"))),
+        F.max(F.when(F.col("position") <= F.col("snapshot"), time)),
+        F.min_by(time, F.when(in_its_file & time.isNotNull(), F.col("line_no"))),
     )
     reach = (
         attach(headers, copies, ["instance_id"], spread="line_no", how="inner")

@@ -90,7 +90,7 @@ def fleet_health_report(
     freshness = inventory.freshness(backed_up, fulls, now.date())
     connections = latest(health.connection_status(samples), "status")
     entries = tables.where(table.is_named())
-    keys = catalog.key_headroom(entries, fleet[table.table_name], table.integer_columns)
+    keys = catalog.key_headroom(entries, fleet[table.copy], table.integer_columns)
     findings = {
         "backup": freshness.where((F.col("backup_kind") == "full") & (status == "ERROR")),
         "replication": replication.heartbeat_staleness(instances, samples, now).where("stale"),

@@ -18,7 +18,7 @@ from opsight.operators.logs.positions import locate_times
 from opsight.operators.monitoring import replication
 from opsight.operators.tables import ROW, ApplicationTable, overlay
 from opsight.plans.defaults import AS_OF, BOOKINGS, COPIED_TABLES, TODAY
-from opsight.session import materialize, spool
+from opsight.session import materialize, spool, spool_all
 from opsight.sources.fleet import Fleet
 from opsight.sources.layouts import Layout
 from opsight.sources.store import Store
@@ -87,12 +87,14 @@ def point_in_time_restore(
         raise ValueError(f"cannot restore to {point}, which is in the future")
     fleet, store = Fleet(spark, data_dir), Store(spark, out)
     starts = replay.snapshots(fleet["instances"])
-    changes = replay.stop_before(_changes(fleet, table, starts), point)
+    logged = replay.changes_since(table, fleet["binlog_lines"], starts).drop("before")
+    logged, missed = spool_all(logged, _unreachable(_reach(fleet, point)))
+    changes = replay.stop_before(logged, point)
     with store.transaction() as change:
         change.replace("restored", _replayed(fleet, table, starts, changes))
         change.replace("quarantine", replay.skipped_changes(changes))
-        change.replace("unreachable", _unreachable(_reach(fleet, point)))
-    if not store.read("unreachable").isEmpty():
+        change.replace("unreachable", missed)
+    if not missed.isEmpty():
         _LOG.warning("some instances cannot reach %s; see unreachable in %s", point, store.root)
     return store.read("restored")
 
@@ -216,7 +218,7 @@ def _write_plans(store: Store, checked: DataFrame, backups: DataFrame) -> DataFr
 
 
 def _changes(fleet: Fleet, table: ApplicationTable, starts: DataFrame) -> DataFrame:
-    return spool(replay.changes_since(table, fleet["binlog_lines"], starts))
+    return spool(replay.changes_since(table, fleet["binlog_lines"], starts).drop("before"))
 
 
 def _replayed(

@@ -96,6 +96,11 @@ def spool(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def spool_all(*frames: DataFrame) -> list[DataFrame]:
+    """`spool` several frames side by side."""
+    return concurrently(frames[0].sparkSession, spool, frames)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

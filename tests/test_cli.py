@@ -41,8 +41,8 @@ def test_lists_pairs_and_tables_are_read():
     assert (options.columns, options.replacements) == (["x", "y"], [["a", "b"], ["c", "d"]])
 
     table = {"schema_name": "s", "table_name": "t", "column_types": {"id": "int"}, "key": ["id"]}
-    options = parse("change_script_run", "data", "--table", json.dumps(table), "--override")
-    assert (options.table, options.override) == (ApplicationTable(**table), True)
+    options = parse("change_script_run", "data", "--tables", json.dumps(table), "--override")
+    assert (options.tables, options.override) == ([ApplicationTable(**table)], True)
 
 
 def test_a_job_prints_saves_and_sets_the_exit_status(spark, tmp_path, out, capsys):
