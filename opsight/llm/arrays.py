@@ -82,3 +82,10 @@ def bucket_bounds(sorted_keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np
     numbers = ((sorted_keys >> half) * np.uint64(buckets) >> half).astype(np.int64)
     bounds = run_bounds(numbers)
     return numbers[bounds[:-1]], bounds
+
+
+def doubling_steps(covered: int, wanted: int) -> Iterator[int]:
+    """The offsets at which ranges of `covered` items are joined until they span `wanted`."""
+    while covered < wanted:
+        yield min(covered, wanted - covered)
+        covered *= 2

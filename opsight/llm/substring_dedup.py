@@ -33,6 +33,8 @@ from opsight.llm.suffix_arrays import SuffixArray, Symbols
 _ORDER = ["doc_id", "variant", "start"]
 _PASSAGE = "doc_id long, variant long, start long, data binary"
 _ANCHORS_PER_BUCKET = 1_000_000
+# The hashes of this many bytes fit into a processor's cache.
+_HASHED_AT_ONCE = 2**14
 _MAX_BUSY_SHARDS = 100_000
 _UNKNOWN, _MISSING = -2, -1
 
@@ -199,16 +201,24 @@ class _Pass:
     def _anchors(self, shard: _Passages) -> tuple[np.ndarray, np.ndarray]:
         """The anchors along a shard, and the bounds of the runs of places that have them."""
         padded = np.append(shard.data, np.zeros(self.window + 8, np.uint8))
+        least = np.empty(len(shard.data), np.uint64)
+        for start in range(0, len(least), _HASHED_AT_ONCE):
+            part = least[start : start + _HASHED_AT_ONCE]
+            hashes = self._least_hashes(padded[start : start + len(part) + self.window + 8])
+            np.bitwise_or(hashes[: len(part)], np.uint64(1), out=part)
+        least[~shard.is_window] = 0
+        bounds = arrays.run_bounds(least)
+        return arrays.scramble(least[bounds[:-1]]), bounds
+
+    def _least_hashes(self, data: np.ndarray) -> np.ndarray:
         covered = min(8, self.anchor_bytes)
-        words = np.ndarray(len(padded) - 8, "<u8", padded, strides=1)
-        hashes = words << np.uint64(64 - 8 * covered) ^ np.uint64(self.seed)
-        for step in _doubling_steps(covered, self.anchor_bytes):
+        hashes = np.ndarray(len(data) - 8, "<u8", data, strides=1) << np.uint64(64 - 8 * covered)
+        hashes ^= np.uint64(self.seed)
+        for step in arrays.doubling_steps(covered, self.anchor_bytes):
             hashes = arrays.scramble(hashes[:-step]) + hashes[step:]
-        for step in _doubling_steps(1, self.window - self.anchor_bytes + 1):
+        for step in arrays.doubling_steps(1, self.window - self.anchor_bytes + 1):
             hashes = np.minimum(hashes[:-step], hashes[step:])
-        hashes = (hashes[: len(shard.data)] | np.uint64(1)) * shard.is_window
-        bounds = arrays.run_bounds(hashes)
-        return arrays.scramble(hashes[bounds[:-1]]), bounds
+        return hashes
 
     def _visitors(self, rows: pa.Table, directory: pa.Table) -> pa.Table:
         """The passages of a shard whose windows have one earlier home, which is their `shard`."""
@@ -257,7 +267,7 @@ class _Pass:
 
     def _repeats_within(self, shard: _Passages, suffixes: SuffixArray) -> np.ndarray:
         """Equal windows are neighbours in the suffix array; all but the first of them repeat."""
-        is_same = suffixes.common_prefixes(self.window) == self.window
+        is_same = suffixes.common_prefixes(self.window, at_least=self.window) == self.window
         ranks = np.flatnonzero(is_same | np.roll(is_same, -1))
         places, is_first = suffixes.order[ranks], ~is_same[ranks]
         windows = np.where(shard.is_window[places], places, len(shard.data))
@@ -301,10 +311,3 @@ def _earlier_homes(listings: pa.Table) -> pa.Table:
         "homes": arrays.pack(homes[later], bounds),
     }
     return pa.table(answers).filter(np.diff(bounds) > 0)
-
-
-def _doubling_steps(covered: int, wanted: int) -> Iterator[int]:
-    """The offsets at which ranges of `covered` items are joined until they span `wanted`."""
-    while covered < wanted:
-        yield min(covered, wanted - covered)
-        covered *= 2

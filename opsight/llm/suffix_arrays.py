@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from opsight.llm.arrays import doubling_steps
+
 _KEY_BITS = 63
 _LANE_LENGTH = 32
 _SEARCHES_AT_ONCE = 2**14
@@ -15,7 +17,8 @@ class Symbols:
     def __init__(self, values: np.ndarray):
         self.size = len(values)
         self.padded = np.append(values, np.zeros(8, values.dtype))
-        self._words = np.ndarray(self.size + 1, "<u8", self.padded, strides=values.itemsize)
+        self._words = np.ndarray(self.size + 1, "<u8", self.padded, strides=values.itemsize).copy()
+        self._bits_shift = (8 * values.itemsize).bit_length() - 1
 
     def extend_matches(
         self,
@@ -26,16 +29,22 @@ class Symbols:
         limits: np.ndarray,
     ) -> np.ndarray:
         """How far each pair of starts agrees, up to its limit, given that `known` symbols do."""
-        lengths = known.copy()
-        going = np.flatnonzero(lengths < limits)
+        lengths, is_equal = self._advance(starts, other, other_starts, known)
+        going = np.flatnonzero(is_equal & (lengths < limits))
         while going.size:
-            reached = lengths[going]
-            bits = self._words[starts[going] + reached]
-            bits ^= other._words[other_starts[going] + reached]
-            reached += np.bitwise_count(~bits & (bits - 1)) // (8 * self.padded.itemsize)
+            pairs = starts.take(going), other, other_starts.take(going)
+            reached, is_equal = self._advance(*pairs, lengths.take(going))
             lengths[going] = reached
-            going = going[(bits == 0) & (reached < limits[going])]
-        return np.minimum(lengths, limits)
+            going = going.compress(is_equal & (reached < limits.take(going)))
+        return np.minimum(lengths, limits, out=lengths)
+
+    def _advance(
+        self, starts: np.ndarray, other: Symbols, other_starts: np.ndarray, known: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The lengths after comparing eight more bytes, and whether those were all equal."""
+        bits = self._words.take(starts + known, mode="clip")
+        bits ^= other._words.take(other_starts + known, mode="clip")
+        return known + (np.bitwise_count(~bits & (bits - 1)) >> self._bits_shift), bits == 0
 
 
 class SuffixArray:
@@ -43,29 +52,32 @@ class SuffixArray:
 
     def __init__(self, values: np.ndarray):
         self._text = Symbols(values)
-        self.order = sort_suffixes(values)
+        self.order, self._tied = sort_suffixes(values)
 
-    def common_prefixes(self, limit: int) -> np.ndarray:
+    def common_prefixes(self, limit: int, at_least: int = 0) -> np.ndarray:
         """The prefix length, up to `limit`, that each suffix in `order` shares with the one before.
 
         Kasai's algorithm visits the suffixes in text order, because each shares at least its
-        predecessor's length less one. Here the text is cut into lanes that advance in step.
+        predecessor's length less one. Here the text is cut into lanes that advance in step. Lanes
+        in which the sorting found no tie of `at_least` symbols are skipped, and read as 0.
         """
         text, size = self._text, self._text.size
-        sorted_before, lengths = np.empty((2, size), np.int64)
-        sorted_before[self.order] = np.append(size, self.order)[:-1]
-        carried = np.zeros(-(-size // _LANE_LENGTH), np.int64)
-        for step in range(_LANE_LENGTH):
-            here = np.arange(step, size, _LANE_LENGTH)
-            there = sorted_before[here]
-            known = np.maximum(carried[: len(here)] - 1, 0)
+        sorted_before = np.full(size + _LANE_LENGTH, size, np.int32)
+        sorted_before[self.order[1:]] = self.order[:-1]
+        tied = [suffixes for depth, suffixes in self._tied.items() if depth <= at_least]
+        lanes = np.arange(0, size, _LANE_LENGTH)
+        if tied:
+            lanes = lanes.take(np.flatnonzero(np.bincount(tied[-1] // _LANE_LENGTH)))
+        lengths, carried = np.zeros_like(sorted_before), np.zeros_like(lanes)
+        for here in (lanes + step for step in range(_LANE_LENGTH)):
+            there, known = sorted_before.take(here), np.maximum(carried - 1, 0)
             limits = np.minimum(limit, size - np.maximum(here, there))
             carried = lengths[here] = text.extend_matches(here, text, there, known, limits)
-        return lengths[self.order]
+        return lengths.take(self.order)
 
     def keep(self, is_kept: np.ndarray) -> None:
         """Let later searches find only the suffixes that start at the marked places."""
-        self.order = self.order[is_kept[self.order]]
+        self.order = self.order.compress(is_kept.take(self.order))
 
     def longest_matches(
         self, patterns: Symbols, starts: np.ndarray, lengths: np.ndarray
@@ -99,41 +111,50 @@ class SuffixArray:
         low_match, high_match = np.zeros((2, len(starts)), np.int64)
         for _ in range(len(self.order).bit_length()):
             middle = np.maximum((low + high) >> 1, 0)
-            suffixes = self.order[middle]
+            suffixes = self.order.take(middle)
             left, known = text.size - suffixes, np.minimum(low_match, high_match)
             limits = np.minimum(lengths, left)
             match = text.extend_matches(suffixes, patterns, starts, known, limits)
-            is_less = text.padded[suffixes + match] < patterns.padded[starts + match]
-            passes = np.where(match == lengths, pass_equal, is_less | (match == left))
-            low, low_match = np.where(passes, middle, low), np.where(passes, match, low_match)
-            high, high_match = np.where(passes, high, middle), np.where(passes, high_match, match)
+            passes = text.padded.take(suffixes + match) < patterns.padded.take(starts + match)
+            passes |= match == left
+            passes = passes | (match == lengths) if pass_equal else passes & (match < lengths)
+            # Products choose without branching, which on random outcomes is several times faster.
+            rises, falls = passes.astype(np.int64), (~passes).astype(np.int64)
+            low += rises * (middle - low)
+            high += falls * (middle - high)
+            np.maximum(low_match, rises * match, out=low_match)
+            np.maximum(high_match, falls * match, out=high_match)
         return high, low_match, high_match
 
 
-def sort_suffixes(values: np.ndarray) -> np.ndarray:
+def sort_suffixes(values: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     """The starts of all suffixes in sorted order, by Larsson-Sadakane refinement.
 
     Suffixes that agree in their first `depth` symbols form a group, which is numbered by its place
     in the order. A pass sorts each group by the group found `depth` symbols further on, which
-    doubles the depth. Groups of one are final and take no part in later passes.
+    doubles the depth. Groups of one are final and take no part in later passes. Also returns, by
+    depth, the suffixes that were still tied there.
     """
     size = len(values)
     bits = size.bit_length()
-    order, groups = np.empty(size, np.int64), np.zeros(size + 1, np.int32)
-    places = suffixes = np.arange(size)
     keys, depth = _leading_symbols(values, _KEY_BITS - bits)
+    places, groups, tied = np.arange(size), np.zeros(size + 1, np.int32), {}
+    keys, suffixes = _sort_by_key(keys, places, bits)
+    order = suffixes
     while places.size:
-        keys, suffixes = _sort_by_key(keys, suffixes, bits)
-        order[places] = suffixes
         is_first = np.ones(len(keys) + 1, bool)
         is_first[1:-1] = keys[1:] != keys[:-1]
-        numbers = np.maximum.accumulate(places * is_first[:-1]) + 1
-        groups[suffixes] = numbers
+        numbers = np.multiply(places, is_first[:-1], dtype=np.int32)
+        np.maximum.accumulate(numbers, out=numbers)
+        groups[suffixes] = numbers + 1
         unsorted = np.flatnonzero(~(is_first[:-1] & is_first[1:]))
-        places, suffixes = places[unsorted], suffixes[unsorted]
-        keys = numbers[unsorted] << bits | groups[suffixes + depth]
+        places, suffixes = places.take(unsorted), suffixes.take(unsorted)
+        keys = np.left_shift(numbers.take(unsorted), bits, dtype=np.int64)
+        keys |= groups[depth:].take(suffixes)
+        keys, suffixes = _sort_by_key(keys, suffixes, bits)
+        order[places] = tied[depth] = suffixes
         depth *= 2
-    return order
+    return order, tied
 
 
 def _leading_symbols(values: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
@@ -141,11 +162,9 @@ def _leading_symbols(values: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
     codes = np.cumsum(np.bincount(values, minlength=1) > 0)
     width = max(1, int(codes[-1]).bit_length())
     depth = bits // width
-    padded = np.append(codes[values], np.zeros(depth, np.int64))
-    keys = np.zeros(len(values), np.int64)
-    for offset in range(depth):
-        keys <<= width
-        keys |= padded[offset : offset + len(values)]
+    keys = codes.take(values) << (depth - 1) * width
+    for step in doubling_steps(1, depth):
+        keys[:-step] |= keys[step:] >> step * width
     return keys, depth
 
 
@@ -154,6 +173,9 @@ def _sort_by_key(keys: np.ndarray, suffixes: np.ndarray, bits: int) -> tuple[np.
     if 3 * bits > _KEY_BITS:
         by_key = np.argsort(keys)
         return keys[by_key], suffixes[by_key]
-    both = keys << bits | suffixes
-    both.sort()
-    return both >> bits, both & ((1 << bits) - 1)
+    keys <<= bits
+    keys |= suffixes
+    keys.sort()
+    suffixes = keys & ((1 << bits) - 1)
+    keys >>= bits
+    return keys, suffixes

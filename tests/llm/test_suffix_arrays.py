@@ -22,6 +22,8 @@ def test_order_and_common_prefixes(values, dtype, limit):
     shared = [len(commonprefix([values[a:], values[b:]])) for a, b in zip(order, order[1:])]
     assert suffixes.order.tolist() == order
     assert suffixes.common_prefixes(limit).tolist() == [min(n, limit) for n in [0, *shared]]
+    is_long = suffixes.common_prefixes(limit, at_least=limit) == limit
+    assert is_long.tolist() == [n >= limit for n in [0, *shared]]
 
 
 @settings(deadline=None, database=None)
@@ -39,7 +41,7 @@ def test_search_finds_longest_matches_and_all_places(values, pattern, dtype):
 
 def test_a_sequence_too_long_for_packed_keys():
     values = np.random.default_rng(0).integers(4, size=2**21 + 5, dtype=np.uint8)
-    order, data = sort_suffixes(values), values.tobytes()
+    order, data = sort_suffixes(values)[0], values.tobytes()
     heads = [data[start : start + 64] for start in order[::997]]
     assert heads == sorted(heads)
     assert np.bincount(order).max() == 1
