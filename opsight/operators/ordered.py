@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from opsight.functions.numbers import floor_div
@@ -136,11 +136,12 @@ class OrderedGroups:
         spark, key = rows.sparkSession, F.xxhash64(F.lit(0), *by)
         tasks, fixed_limit = shuffle_tasks(spark), spark.conf.get(HOT_ROWS_SETTING, None)
         sizes = rows.groupBy(key.alias("key")).agg(F.count("*").alias("size"))
+        sizes = sizes.observe(total := Observation(), F.sum("size").alias("rows"))
         large = sizes.where(F.col("size") > int(fixed_limit or MIN_HOT_ROWS))
         # Fewer groups than there are tasks can exceed a task's share, so none of those is left out.
         wanted = HOT_GROUPS_BY_SETTING if fixed_limit else tasks
         largest = large.orderBy(F.desc("size")).take(wanted)
-        even_share = rows.count() // tasks if largest and not fixed_limit else 0
+        even_share = total.get["rows"] // tasks if largest and not fixed_limit else 0
         hot_keys = [group.key for group in largest if group.size > even_share]
         return cls(by, order, key.isin(hot_keys) if hot_keys else None)
 

@@ -76,12 +76,13 @@ def delete_tracker(
         F.col("watermark").isNull() | (F.col("modified_at") > F.col("watermark"))
     )
     files = spool(due.drop("watermark"))
-    relevant = deletes.deletion_lines(log_lines(spark, logs, files, deletes.concerns_deletes()))
-    lines = materialize(relevant.join(files, FILE))
-    reached = lines.groupBy("instance_id").agg(F.max("modified_at").alias("watermark"))
+    opened = log_lines(spark, logs, files, deletes.concerns_deletes())
+    lines = materialize(deletes.deletion_lines(opened))
+    present = files.join(opened.select(*FILE).distinct(), FILE, "left_semi")
+    reached = spool(present.groupBy("instance_id").agg(F.max("modified_at").alias("watermark")))
     with store.transaction() as change:
         change.append("deletions", deletes.tracked_deletes(lines, fleet["instances"]))
-        change.append("quarantine", deletes.unconditional_deletes(lines.drop("modified_at")))
+        change.append("quarantine", deletes.unconditional_deletes(lines))
         change.upsert("watermarks", reached, ["instance_id"])
     return store.read("deletions")
 

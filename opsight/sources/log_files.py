@@ -31,6 +31,7 @@ LINES_PER_STRETCH = 250_000
 PART = [*FILE, "stretch", "part_no"]
 
 _PART = r"\Afile_name=([^/@]*)(?:@([^/]*))?/part-([0-9]+)[^/]*\z"
+_COMPRESSED = r"\.(?:gz|bz2)\z"
 _LISTED = "listed"
 _NAMES = "_names/table"
 _LONGEST_NAME, _SHORTENED = 200, "~~"
@@ -82,7 +83,7 @@ def read_parts(text: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     Spark divides large files into splits, and gives the lines of a split consecutive ids. The text
     is read once and spooled with these ids; a line's place is then its id plus a shift per split.
     So places do not depend on the division, and no log is ever sorted or held by one task. Files
-    outside an instance's folder are ignored.
+    outside an instance's folder are ignored, as is the compressed twin of a plain file.
     """
     spark, split = text.sparkSession, ["path", "split_start"]
     lines = spool(text.withColumn("line_id", F.monotonically_increasing_id()))
@@ -94,11 +95,12 @@ def read_parts(text: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         F.coalesce(extract_number(path, _PART, 3), F.lit(0)),
     ]
     so_far = F.sum("size").over(Window.partitionBy(*PART).orderBy(*split))
+    twins = Window.partitionBy(F.regexp_replace("path", _COMPRESSED, ""))
     splits = spool(
         lines.groupBy(*split)
         .agg(F.count("*").alias("size"), F.max("line_id").alias("last_id"))
-        .withColumns(dict(zip(PART, part)))
-        .where(F.col("instance_id").isNotNull())
+        .withColumns(dict(zip(PART, part), first_twin=F.min("path").over(twins)))
+        .where("instance_id IS NOT NULL AND path = first_twin")
         .transform(_with_full_names, folder)
         .withColumn("shift", so_far - F.col("last_id"))
     )
@@ -185,7 +187,7 @@ def _log_name(path: Column) -> Column:
     """The name that a path below an instance's folder tells, which may be a shortened one."""
     encoded = F.replace(F.regexp_extract(path, _PART, 1), F.lit(_EMPTY_NAME), F.lit(""))
     return (
-        F.when(~path.rlike(_PART), F.regexp_replace(path, r"\.(?:gz|bz2)\z", ""))
+        F.when(~path.rlike(_PART), F.regexp_replace(path, _COMPRESSED, ""))
         .when(encoded.contains(_SHORTENED), encoded)
         .otherwise(F.url_decode(F.translate(encoded, "~", "%")))
     )

@@ -150,7 +150,7 @@ class Store:
 
 
 class Transaction:
-    """The changes of one commit: per table, at most one set of new `rows` and of deleted `keys`."""
+    """The changes of one commit: per table, new `rows` and at most one set of deleted `keys`."""
 
     def __init__(self, previous: dict):
         self.number = previous["commit"] + 1
@@ -167,6 +167,8 @@ class Transaction:
 
     def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Add rows to a table. `layout` applies if that creates the table."""
+        if name in self.rows:
+            rows = self.rows[name].unionByName(rows)
         if name in self._tables:
             layout = Layout(**self._tables[name]["layout"])
         schema = StructType([rows.schema[kept] for kept in layout.stored_columns(rows)])

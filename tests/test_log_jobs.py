@@ -65,8 +65,9 @@ def test_a_thread_can_be_read_alone_also_after_a_rerun(spark, out):
     for _ in range(2):
         logs.general_log_thread_split(spark, lines, out=out)
     [folder] = Store(spark, out).folders("threads")
-    thread = spark.read.parquet(f"{folder}/instance_id=1/thread_id=7")
-    assert rows_of(thread, "thread_line_no", "line") == [(1, log[1]), (2, log[2]), (3, log[4])]
+    stored = spark.read.parquet(f"{folder}/instance_id=1")
+    in_file_order = stored.select("thread_id", "thread_line_no", "line").collect()
+    assert in_file_order == [(7, 1, log[1]), (7, 2, log[2]), (7, 3, log[4]), (8, 1, log[3])]
 
 
 def test_the_warm_up_script_only_reads(spark, tmp_path, out):

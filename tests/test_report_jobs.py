@@ -31,6 +31,39 @@ def data_file(day: int, name: str, size_mib: int) -> dict:
     return listed | {"path": f"data/{name}.ibd", "size_bytes": size_mib * 2**20 + 1}
 
 
+def test_key_headroom_prefers_a_copy_and_warns_of_what_it_cannot_check(spark, tmp_path, out):
+    def entry(name: str, *columns: str) -> dict:
+        typed = [{"name": c, "data_type": "bigint", "column_type": "unsigned"} for c in columns]
+        return catalog_entry(name, [], list(columns), column_list=typed)
+
+    dump = ["CREATE TABLE `bookings` (", "  `booking_id` bigint", ");"]
+    dump += ["CREATE TABLE `logins` (", "  `note` text,", "  `id` bigint unsigned", ");"]
+    dump += ["INSERT INTO `bookings` VALUES (900);"]
+    dump += [f"INSERT INTO `logins` VALUES (1,{2**63}),(2,1.5),(3,{10**20}),(4);"]
+    data = write_fleet(
+        tmp_path,
+        catalog_tables=[
+            entry("shop.bookings", "booking_id", "venue_id"),
+            entry("shop.logins", "id"),
+            entry("shop.unseen", "id"),
+            entry("mysql.user", "id"),
+        ],
+        bookings=[booking(7)],
+        tool_lines=numbered([*dump, "-- Dump completed"], "shop.sql", kind="dump"),
+    )
+    report = capacity.fleet_key_headroom(spark, data, out=out)
+    assert rows_of(report, "column_name", "source", "max_value", "percent_used") == [
+        ("booking_id", "copy", 7, 0),
+        ("id", "dump", 2**63, 50),
+        ("venue_id", "copy", None, None),
+    ]
+    assert len(stored_text(Store(spark, out), "headroom")) == 3
+    assert sorted(stored_text(Store(spark, out), "warnings")) == [
+        "WARNING 1.shop.bookings: venue_id leads no index",
+        "WARNING 1.shop.unseen: neither a copy nor a complete dump",
+    ]
+
+
 def test_loading_a_day_again_replaces_only_that_day(spark, tmp_path, out):
     first = [data_file(9, "shop/a", 1), data_file(10, "shop/a", 2), data_file(10, "shop/gone", 2)]
     first += [data_file(9, "mysql/user", 1), data_file(9, "shop/sub/a", 1), first[0]]

@@ -37,6 +37,7 @@ def test_line_numbers_do_not_depend_on_splits_or_compression(spark, tmp_path, sm
     lines = [*ODD_LINES, *(f"line {number}" for number in range(10_000))]
     text = "".join(f"{line}\n" for line in lines).encode()
     put(tmp_path / "7" / "general log+1.log", text)
+    put(tmp_path / "7" / "general log+1.log.gz", gzip.compress(text))
     put(tmp_path / "8" / "general.log.gz", gzip.compress(text))
     put(tmp_path / "8" / "_still_copying", text)
     put(tmp_path / "notes.txt", b"outside any instance\n")
