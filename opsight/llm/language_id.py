@@ -55,7 +55,8 @@ def train_classifier(
     sample, languages = _balanced_sample(examples, max_examples)
     if not languages:
         return KernelClassifier([UNDETERMINED], np.zeros((2**_SLOT_BITS, 1), np.float32))
-    first = sample.orderBy("draw", "lang").limit(landmarks).select("present").toArrow()["present"]
+    marked = sample.where(F.col("draw") <= _last_draw(sample, landmarks)).toArrow()
+    first = marked.sort_by([("draw", "ascending"), ("lang", "ascending")])["present"][:landmarks]
     shared = examples.sparkSession.sparkContext.broadcast(first.combine_chunks())
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,8 +115,8 @@ def _balanced_sample(examples: DataFrame, max_examples: int) -> tuple[DataFrame,
         return distinct, []
     size_of = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
     draw = F.col("hash") * size_of[F.col("lang")]
-    least = distinct.select(draw.alias("draw")).orderBy("draw").limit(max_examples)
-    drawn = hashed.withColumn("draw", draw).where(draw <= least.agg(F.max("draw")).first()[0])
+    last = _last_draw(distinct.withColumn("draw", draw), max_examples)
+    drawn = hashed.withColumn("draw", draw).where(draw <= last)
 
     def packed(texts: pa.Array) -> list[list[bytes]]:
         parts = _presence(texts.to_pylist())
@@ -126,6 +127,11 @@ def _balanced_sample(examples: DataFrame, max_examples: int) -> tuple[DataFrame,
     return stage(sample.select("draw", "lang", "present")), sorted(sizes)
 
 
+def _last_draw(rows: DataFrame, wanted: int) -> float:
+    """The `draw` up to which there are so many rows. Only the draws are sorted for this."""
+    return rows.select("draw").orderBy("draw").limit(wanted).agg(F.max("draw")).first()[0]
+
+
 def _presence(texts: Sequence[str]) -> Iterator[np.ndarray]:
     """For a few texts at a time, a row each that marks the slots of the text's n-grams."""
     for start in range(0, len(texts), _TEXTS_AT_ONCE):
