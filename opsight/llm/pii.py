@@ -21,12 +21,15 @@ from opsight.llm.feistel import permute
 _NUMBER_START = r"(?<![0-9A-Za-z])(?<!\d[.,])"
 _NUMBER_END = r"(?:(?![0-9A-Za-z])|(?=T\d\d:))(?!\.\d)"
 
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+
 
 def pseudonymize(docs: DataFrame, key: str, *, inverse: bool = False) -> DataFrame:
     """Replace the personal data in `text`, and add `pii_kinds`, the kind of each replaced value.
 
     The kinds are those of `FORMATS`. Text without any, and a null text, stay as they are. With
-    `inverse`, the same key brings the values back, except for letters beyond ASCII in addresses.
+    `inverse`, the same key brings the values back, except for letters beyond ASCII in mail
+    addresses. IPv6 addresses come back in full, and days beside a month's name without a 0.
     """
     if not key:
         raise ValueError("pseudonyms need a key")
@@ -69,14 +72,14 @@ class Email(Format):
 
     name = "email"
     pattern = r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,10}"
-    _SYMBOL = r"[\p{L}\d](?=.*@)"
+    _SYMBOL = r"[\p{L}\d]"
 
     def read(self, value: Column) -> tuple[Column, Column]:
         def digit(symbol: Column) -> Column:
             letter = F.pmod(F.ascii(F.lower(symbol)) - ord("a"), F.lit(26))
             return F.when(symbol <= "9", F.ascii(symbol) - ord("0")).otherwise(letter)
 
-        symbols = _find_all(value, self._SYMBOL)
+        symbols = _find_all(F.substring_index(value, "@", 1), self._SYMBOL)
         radices = F.transform(symbols, lambda symbol: F.when(symbol <= "9", 10).otherwise(26))
         return F.transform(symbols, digit), radices
 
@@ -85,11 +88,13 @@ class Email(Format):
             letters = F.when(F.lower(symbol) == symbol, ord("a")).otherwise(ord("A"))
             return F.char(digit + F.when(symbol <= "9", ord("0")).otherwise(letters))
 
-        symbols = F.zip_with(_find_all(value, self._SYMBOL), digits, like)
-        return _refill(value, self._SYMBOL, symbols)
+        mailbox, domain = (F.substring_index(value, "@", side) for side in (1, -1))
+        symbols = F.zip_with(_find_all(mailbox, self._SYMBOL), digits, like)
+        return F.concat_ws("@", _refill(mailbox, self._SYMBOL, symbols), domain)
 
     def context(self, value: Column) -> Column:
-        return F.regexp_replace(F.lower(value), r"[a-z\d](?=.*@)", "")
+        mailbox, domain = (F.substring_index(F.lower(value), "@", side) for side in (1, -1))
+        return F.concat_ws("@", F.regexp_replace(mailbox, r"[a-z\d]", ""), domain)
 
 
 class Iban(Format):
@@ -160,6 +165,33 @@ class Ipv4(Format):
         return _refill(value, r"\d+", digits)
 
 
+class Ipv6(Format):
+    """A global address, which starts with 2 or 3, becomes another one with all its eight groups."""
+
+    name = "ipv6"
+    pattern = (
+        r"[23]\p{XDigit}{3}(?:(?::\p{XDigit}{1,4}){7}"
+        r"|(?::\p{XDigit}{1,4}){1,5}:(?::\p{XDigit}{1,4}){1,5})"
+    )
+    _FIRST_GROUP = 0x2000
+
+    def is_valid(self, value: Column) -> Column:
+        return F.size(F.split(value, ":")) <= 8
+
+    def read(self, value: Column) -> tuple[Column, Column]:
+        zeros = F.concat(F.repeat(F.lit(":0"), 9 - F.size(F.split(value, ":"))), F.lit(":"))
+        groups = F.split(F.replace(value, F.lit("::"), zeros), ":")
+        radices = F.lit([self._FIRST_GROUP] + [0x10000] * 7)
+        numbers = F.transform(groups, lambda group: F.conv(group, 16, 10).cast("int"))
+        return F.zip_with(numbers, radices, lambda number, radix: number % radix), radices
+
+    def write(self, value: Column, digits: Column) -> Column:
+        def group(digit: Column, place: Column) -> Column:
+            return F.lower(F.hex(F.when(place == 0, digit + self._FIRST_GROUP).otherwise(digit)))
+
+        return F.array_join(F.transform(digits, group), ":")
+
+
 class SocialSecurityNumber(Format):
     """Areas run from 1 to 899 without 666, and neither group nor serial is 0."""
 
@@ -176,10 +208,16 @@ class SocialSecurityNumber(Format):
 
 
 class Date(Format):
-    """A day from 1900 to 2099, written year-month-day, day.month.year or month/day/year."""
+    """A day from 1900 to 2099.
+
+    It may be written as 2001-03-27, 27.03.2001, 03/27/2001, 27 March 2001 or March 27, 2001.
+    """
 
     name = "date"
-    pattern = r"(?:19|20)\d\d-\d\d-\d\d|(?:\d\d\.\d\d\.|\d\d/\d\d/)(?:19|20)\d\d"
+    pattern = (
+        r"(?:19|20)\d\d-\d\d-\d\d|(?:\d\d\.\d\d\.|\d\d/\d\d/"
+        rf"|\d\d? (?:{_MONTHS}) |(?:{_MONTHS}) \d\d?, )(?:19|20)\d\d"
+    )
     _FIRST_DAY = "1900-01-01"
     # The two centuries have 17 * 4297 days.
     _RADICES = (17, 4297)
@@ -194,14 +232,18 @@ class Date(Format):
     def write(self, value: Column, digits: Column) -> Column:
         day = F.date_add(F.lit(self._FIRST_DAY), digits[0] * self._RADICES[1] + digits[1])
         iso, parts = day.cast("string"), r"(\d+)-(\d+)-(\d+)"
+        named = F.regexp_replace(value, _MONTHS, F.lit(_MONTHS.split("|"))[F.month(day) - 1])
         return (
-            F.when(value.contains("."), F.regexp_replace(iso, parts, "$3.$2.$1"))
+            F.when(value.contains(" "), _refill(named, r"\d+", F.array(F.day(day), F.year(day))))
+            .when(value.contains("."), F.regexp_replace(iso, parts, "$3.$2.$1"))
             .when(value.contains("/"), F.regexp_replace(iso, parts, "$2/$3/$1"))
             .otherwise(iso)
         )
 
     def _day(self, value: Column) -> Column:
-        iso = F.regexp_replace(value, r"(\d+)\.(\d+)\.(\d+)", "$3-$2-$1")
+        month = F.array_position(F.lit(_MONTHS.split("|")), F.regexp_extract(value, _MONTHS, 0))
+        iso = F.regexp_replace(value, r"\D*(\d+)\D* (\d+)", F.format_string("$2-%d-$1", month))
+        iso = F.regexp_replace(iso, r"(\d+)\.(\d+)\.(\d+)", "$3-$2-$1")
         iso = F.regexp_replace(iso, r"(\d+)/(\d+)/(\d+)", "$3-$1-$2")
         return F.datediff(iso.try_cast("date"), F.lit(self._FIRST_DAY))
 
@@ -225,7 +267,8 @@ class Phone(Format):
         return _refill(value, r"\d(?=(?:\D*\d){0,9}\z)", digits)
 
 
-_EMAIL, _NUMBERS = Email(), (Iban(), Card(), Ipv4(), SocialSecurityNumber(), Date(), Phone())
+_EMAIL = Email()
+_NUMBERS = (Iban(), Card(), Ipv4(), Ipv6(), SocialSecurityNumber(), Date(), Phone())
 FORMATS = (_EMAIL, *_NUMBERS)
 _ANY_NUMBER = "|".join(kind.pattern for kind in _NUMBERS)
 _CANDIDATE = rf"{_EMAIL.pattern}|(?=[\d+(A-Z]){_NUMBER_START}(?:{_ANY_NUMBER}){_NUMBER_END}"
