@@ -132,13 +132,19 @@ class ClauseMatcher:
         weight = sum(self._lexicon.insults.get(term, 0.0) for term in terms(word))
         return grammar.INSULT if weight > 0 else grammar.OTHER, weight
 
+    def _entries(self, words: list[str]) -> list[tuple[int, float]]:
+        """A quotation mark that nothing closes opens nothing, or it would excuse all after it."""
+        entries = list(map(self._entry, words))
+        if entries.count(mark := self._entry('"')) % 2:
+            entries[-1 - entries[::-1].index(mark)] = grammar.LINK, 1.0
+        return entries
+
     def _clauses(self, words: list[str]) -> Iterator[tuple[str, list[tuple[str, float]]]]:
         state, start, found = 0, 0, []
-        for position, word in enumerate([*words, "."]):
-            symbol, own_weight = self._entry(word)
+        for position, (symbol, own_weight) in enumerate(self._entries([*words, "."])):
             state, weight = self._arcs[state][symbol]
             if weight:
-                found.append((word, weight * own_weight))
+                found.append((words[position], weight * own_weight))
             if symbol == grammar.STOP:
                 if found:
                     yield " ".join(words[start:position]), found

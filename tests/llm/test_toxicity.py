@@ -16,6 +16,8 @@ TOXIC = [
     "It is not raining. You are stupid",
     "I do not mind, but you are a moron",
     'He said "hello" and I say you are pathetic',
+    'It is a 5" disk. You are an idiot',
+    'The sign read "open". You are an "idiot',
     f"{prose(1, 50_000)} we will kill them",
 ]
 CLEAN = [
@@ -24,6 +26,7 @@ CLEAN = [
     "I will never hurt you",
     "She said you are an idiot",
     'The note read "Go away. You are a moron."',
+    'The note read "You are a moron." It was 5" wide',
     "That was a stupid bug",
     "This command will kill the process",
     "Scunthorpe has skilled foolproof locks",
