@@ -31,6 +31,8 @@ from opsight.llm.frames import with_computed
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _CACHED_PIECES = _CACHED_PAIRS = 2**18
+# Longer pieces seldom come again, and would let the cache grow with a task's input.
+_LONGEST_CACHED = 64
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # What the byte-level pre-tokenizer keeps together with an apostrophe before it.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -157,7 +159,7 @@ class Tokenizer:
             self._automaton.add_word(tokens[token].decode("latin-1"), (token, len(tokens[token])))
         self._automaton.make_automaton()
         self._are_compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-        self._piece_ids = lru_cache(_CACHED_PIECES)(self._encode_piece)
+        self._cached_ids = lru_cache(_CACHED_PIECES)(self._encode_piece)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each text's number of tokens, and its packed ids."""
@@ -210,6 +212,9 @@ class Tokenizer:
             is_cut[start + 1 : end] = False
         return is_cut
 
+    def _piece_ids(self, piece: bytes) -> bytes:
+        return (self._cached_ids if len(piece) <= _LONGEST_CACHED else self._encode_piece)(piece)
+
     def _encode_piece(self, piece: bytes) -> bytes:
         if piece in self._special:
             return self._special[piece].to_bytes(4, "little")

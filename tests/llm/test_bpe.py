@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
@@ -54,6 +55,18 @@ def test_long_runs_every_token_and_all_planes(library, tokenizer):
     assert ids.to_pylist() == [expected_ids(library, text) for text in batch]
 
 
+def test_long_pieces_are_not_held_after_their_batch(tokenizer):
+    tokenizer.encode(pa.array(["z" * 10_000]))
+    tracemalloc.start()
+    try:
+        for length in range(10_001, 10_021):
+            tokenizer.encode(pa.array(["z" * length]))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 100_000
+
+
 @settings(deadline=None, database=None)
 @given(ids=st.lists(st.integers(0, 300) | st.integers(50_250, 50_260)))
 def test_any_ids_decode_as_in_the_library(library, tokenizer, ids):
