@@ -8,7 +8,8 @@ expectation-maximisation; scoring then uses the counts of all training texts.
 
 The counts are never gathered in one place. Documents are packed into blocks. Each block sends the
 64-bit hashes of its distinct n-grams, with its own counts, to the buckets that own them, and gets
-their totals back. A frequent word thus costs one entry per block, whatever its frequency.
+their totals back. A frequent word thus costs one entry per block, whatever its frequency, and
+relays keep those entries from meeting in one task.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from opsight.llm import arrays
 from opsight.llm.columns import text_bytes, whole_text
 from opsight.llm.frames import stage_and_sum
+from opsight.llm.relays import Exchange
 
 # The pseudo-count of every token in the unigram baseline.
 BASE_SMOOTHING = 0.1
@@ -51,6 +53,7 @@ _BLOCK = pa.schema(
         "tokens": pa.binary(),
     }
 )
+_TOTALS = "block long, role long, bucket long, counts binary, retained binary, n_distinct long"
 _CELLS = "bucket long, step long, count_all long"
 _SCORES = """doc_id long, is_training boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double"""
@@ -117,6 +120,7 @@ class InterpolatedModel:
         amounts = {"texts": F.size("doc_ids"), "tokens": F.col("n_tokens")}
         blocks, sums = stage_and_sum(
             _pack_blocks(docs, is_training, block_tokens),
+            blocks=F.lit(1),
             **{
                 f"{name}_{role}": F.when(F.col("role") == role, amount)
                 for name, amount in amounts.items()
@@ -128,10 +132,9 @@ class InterpolatedModel:
             return [sum(sums[f"{name}_{role}"] for role in roles) for name in amounts]
 
         buckets = size(_UNUSED, _RETAINED, _DELETED)[1] // block_tokens + 1
-        counted = [
-            stage_and_sum(_exchange_counts(blocks, length, buckets), distinct=F.col("n_distinct"))
-            for length in range(order, 0, -1)
-        ]
+        lengths = range(order, 0, -1)
+        answers = (_exchange_counts(blocks, length, sums["blocks"], buckets) for length in lengths)
+        counted = [stage_and_sum(rows, distinct=F.col("n_distinct")) for rows in answers]
         totals = reduce(DataFrame.union, [rows for rows, _ in counted])
         vocabulary = counted[-1][1]["distinct"]
         model = cls(blocks, totals, Mixture(*size(_RETAINED), vocabulary))
@@ -269,7 +272,7 @@ def _block_row(number: int, role: int, texts: list[tuple[int, np.ndarray]]) -> p
     return pa.record_batch([[value] for value in values], _BLOCK)
 
 
-def _exchange_counts(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
+def _exchange_counts(blocks: DataFrame, order: int, n_blocks: int, buckets: int) -> DataFrame:
     """Per block and bucket, the training counts of the block's n-grams, in key order."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,8 +291,16 @@ def _exchange_counts(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
             )
 
     asked = blocks.mapInArrow(ask, "block long, role long, bucket long, keys binary, counts binary")
-    answers = "block long, bucket long, counts binary, retained binary, n_distinct long"
-    return asked.groupBy("bucket").applyInArrow(_answer, answers).withColumn("order", F.lit(order))
+    exchange = Exchange(
+        sender="block",
+        answer=_answer,
+        answer_schema=_TOTALS,
+        merge=_merge,
+        merged_columns="keys binary, counts binary",
+        share_out=_share_out,
+        alike=["role"],
+    )
+    return exchange.run(asked, n_blocks).drop("role").withColumn("order", F.lit(order))
 
 
 def _answer(asked: pa.Table) -> pa.Table:
@@ -300,15 +311,35 @@ def _answer(asked: pa.Table) -> pa.Table:
     roles = np.repeat(senders, np.diff(bounds))
     counts = np.bincount(entries, own * (roles != _UNUSED))
     retained = _pack_counts(np.bincount(entries, own * (roles == _RETAINED))[entries], bounds)
-    return pa.table(
-        {
-            "block": asked["block"],
-            "bucket": asked["bucket"],
-            "counts": _pack_counts(counts[entries], bounds),
-            "retained": pc.if_else(senders == _DELETED, retained, None),
-            "n_distinct": np.count_nonzero(counts) * (np.arange(len(asked)) == 0),
-        }
-    )
+    retained = pc.if_else(senders == _DELETED, retained, None)
+    return _totals(asked, _pack_counts(counts[entries], bounds), retained, np.count_nonzero(counts))
+
+
+def _merge(asked: pa.Table) -> dict[str, bytes]:
+    """What several blocks would ask of the bucket if they were one."""
+    keys, entries = np.unique(arrays.unpack(asked["keys"], np.uint64)[0], return_inverse=True)
+    counts = np.bincount(entries, _unpack_counts(asked["counts"]))
+    packed = _pack_counts(counts, arrays.bounds_of([len(keys)]))
+    return {"keys": keys.tobytes(), "counts": packed[0].as_py()}
+
+
+def _share_out(asked: pa.Table, answer: pa.Table) -> pa.Table:
+    """Give each block its part of the answer to their merged question."""
+    keys, bounds = arrays.unpack(asked["keys"], np.uint64)
+    _, entries = np.unique(keys, return_inverse=True)
+
+    def parts(column: str) -> pa.Array:
+        if answer[column].null_count:
+            return pa.nulls(len(asked), pa.binary())
+        return _pack_counts(_unpack_counts(answer[column])[entries], bounds)
+
+    return _totals(asked, parts("counts"), parts("retained"), answer["n_distinct"][0].as_py())
+
+
+def _totals(asked: pa.Table, counts: pa.Array, retained: pa.Array, n_distinct: int) -> pa.Table:
+    senders = {name: asked[name] for name in ("block", "role", "bucket")}
+    once = n_distinct * (np.arange(len(asked)) == 0)
+    return pa.table(senders | {"counts": counts, "retained": retained, "n_distinct": once})
 
 
 def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:

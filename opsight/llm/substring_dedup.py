@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 from opsight.llm import arrays
 from opsight.llm.columns import document_key, let, text_bytes
 from opsight.llm.frames import stage_and_sum, with_looked_up
+from opsight.llm.relays import Exchange
 from opsight.llm.suffix_arrays import SuffixArray, Symbols
 
 _ORDER = ["doc_id", "variant", "start"]
 _PASSAGE = "doc_id long, variant long, start long, data binary"
+_LISTING = "bucket long, shard long, anchors binary"
 _ANCHORS_PER_BUCKET = 1_000_000
 # The hashes of this many bytes fit into a processor's cache.
 _HASHED_AT_ONCE = 2**14
@@ -154,12 +156,13 @@ class _Pass:
         numbered = in_order.sortWithinPartitions(*_ORDER).mapInArrow(
             self._number_shards, f"{_PASSAGE}, shard long"
         )
-        shards, sums = stage_and_sum(numbered, windows=F.length("data") - self.window + 1)
-        homes = self._directory(shards, sums["windows"])
+        size = F.length("data")
+        shards, sums = stage_and_sum(numbered, size=size, windows=size - self.window + 1)
+        homes = self._directory(shards, **sums)
         leaving = shards.groupBy("shard").cogroup(homes.groupBy("shard"))
         visitors, sums = stage_and_sum(
             leaving.applyInArrow(lambda own, found: self._visitors(own, found), shards.schema),
-            size=F.length("data"),
+            size=size,
         )
         hosts, visitors = self._split_busy_homes(shards, visitors, sums["size"])
         meetings = hosts.groupBy("shard", "copy").cogroup(visitors.groupBy("shard", "copy"))
@@ -176,7 +179,7 @@ class _Pass:
             passed += bounds[-1]
             yield batch.append_column("shard", pa.array(numbers))
 
-    def _directory(self, shards: DataFrame, windows: int) -> DataFrame:
+    def _directory(self, shards: DataFrame, size: int, windows: int) -> DataFrame:
         """For each shard, those of its `anchors` that have earlier `homes`."""
         expected = 2 * windows // (self.window - self.anchor_bytes + 2)
         buckets = expected // _ANCHORS_PER_BUCKET + 1
@@ -191,12 +194,16 @@ class _Pass:
             listing = arrays.pack(anchors, bounds)
             return pa.table({"bucket": used, "shard": sender, "anchors": listing})
 
-        return (
-            shards.groupBy("shard")
-            .applyInArrow(list_anchors, "bucket long, shard long, anchors binary")
-            .groupBy("bucket")
-            .applyInArrow(_earlier_homes, "shard long, anchors binary, homes binary")
+        exchange = Exchange(
+            sender="shard",
+            answer=lambda listings: _earlier_homes(listings),
+            answer_schema=f"{_LISTING}, homes binary",
+            merge=_merge_listings,
+            merged_columns="anchors binary, homes binary",
+            share_out=lambda listings, told: _earlier_homes(listings, told),
         )
+        listed = shards.groupBy("shard").applyInArrow(list_anchors, _LISTING)
+        return exchange.run(listed, size // self.shard_bytes + 1).drop("bucket")
 
     def _anchors(self, shard: _Passages) -> tuple[np.ndarray, np.ndarray]:
         """The anchors along a shard, and the bounds of the runs of places that have them."""
@@ -295,19 +302,43 @@ class _Pass:
         return places >= 0
 
 
-def _earlier_homes(listings: pa.Table) -> pa.Table:
-    """Answer each shard's listing with those of its anchors that an earlier shard has too."""
-    anchors, bounds = arrays.unpack(listings["anchors"], np.uint64)
-    shards = np.repeat(listings["shard"].to_numpy(), np.diff(bounds))
-    by_anchor = np.argsort(anchors)
-    runs = arrays.run_bounds(anchors[by_anchor])
-    homes = np.empty_like(shards)
-    homes[by_anchor] = np.repeat(np.minimum.reduceat(shards[by_anchor], runs[:-1]), np.diff(runs))
+def _earlier_homes(listings: pa.Table, *told: pa.Table) -> pa.Table:
+    """Answer each listing with those of its anchors that an earlier shard has too.
+
+    A relay is `told` the homes that lie outside its own listings.
+    """
+    anchors, shards, bounds = _listed(listings)
+    known = zip((anchors, shards), *(_listed(answer)[:2] for answer in told))
+    homes = _least_shards(*map(np.concatenate, known))[: len(anchors)]
     later = np.flatnonzero(homes < shards)
     bounds = np.searchsorted(later, bounds)
     answers = {
+        "bucket": listings["bucket"],
         "shard": listings["shard"],
         "anchors": arrays.pack(anchors[later], bounds),
         "homes": arrays.pack(homes[later], bounds),
     }
     return pa.table(answers).filter(np.diff(bounds) > 0)
+
+
+def _merge_listings(listings: pa.Table) -> dict[str, bytes]:
+    """A relay's listing: each anchor once, with the first of its shards that has it."""
+    anchors, shards, _ = _listed(listings)
+    distinct, first = np.unique(anchors, return_index=True)
+    return {"anchors": distinct.tobytes(), "homes": _least_shards(anchors, shards)[first].tobytes()}
+
+
+def _listed(listings: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors, the first shard that their sender knows for each, and the bounds of the rows."""
+    anchors, bounds = arrays.unpack(listings["anchors"], np.uint64)
+    if "homes" in listings.column_names:
+        return anchors, arrays.unpack(listings["homes"], np.int64)[0], bounds
+    return anchors, np.repeat(listings["shard"].to_numpy(), np.diff(bounds)), bounds
+
+
+def _least_shards(anchors: np.ndarray, shards: np.ndarray) -> np.ndarray:
+    by_anchor = np.argsort(anchors)
+    runs = arrays.run_bounds(anchors[by_anchor])
+    least = np.empty_like(shards)
+    least[by_anchor] = np.repeat(np.minimum.reduceat(shards[by_anchor], runs[:-1]), np.diff(runs))
+    return least

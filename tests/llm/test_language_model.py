@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from opsight.llm import relays
 from opsight.llm.language_model import InterpolatedModel, learn_weights, score_documents
 from opsight.llm.queries import language_model_scores
 from opsight.llm.sql import UNIGRAM_BASELINE
@@ -59,6 +60,16 @@ def test_scores_over_many_blocks_and_buckets(spark):
     assert [row.score for row in in_one_block] == pytest.approx(expected)
 
 
+def test_counts_are_the_same_through_two_levels_of_relays(spark, monkeypatch):
+    docs = frame(spark, [(seed, chained_text(seed)) for seed in range(200)])
+    is_training = F.col("doc_id") < 150
+    direct = sorted(score_documents(docs, is_training, order=2).collect())
+    monkeypatch.setattr(relays, "FAN_IN", 4)
+    model = InterpolatedModel.fit(docs, is_training, order=2, block_tokens=150)
+    assert model.blocks.count() > relays.FAN_IN**2
+    assert np.array(sorted(model.scores().collect())) == pytest.approx(np.array(direct))
+
+
 def test_weights_maximize_the_held_out_likelihood():
     buckets, ratios = np.array([1, 1, 2, 2]), np.array([0, 10, 0, 10])
     weights = learn_weights(buckets, ratios, np.array([50_000, 50_000, 10_000, 90_000]))

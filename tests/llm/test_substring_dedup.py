@@ -8,6 +8,7 @@ from hashlib import sha256
 
 import pytest
 
+from opsight.llm import relays
 from opsight.llm.queries import suffix_array_dedup
 from opsight.llm.substring_dedup import remove_repeats
 from tests.llm.corpora import by_id, frame, odd_rows, prose, read_rows, table_folder, with_clashes
@@ -49,6 +50,13 @@ def test_a_passage_in_most_documents_splits_its_home(spark):
     assert removed(spark, rows, shard_bytes=500) == brute_force(rows, 100)
 
 
+def test_a_passage_in_every_shard_finds_its_home_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(relays, "FAN_IN", 4)
+    rows = [(n, f"{prose(n, 5)} {prose(0, 40)} {prose(-n % 7, 40)}") for n in range(1, 30)]
+    assert sum(len(text) for _, text in rows) > 500 * relays.FAN_IN**2
+    assert removed(spark, rows, shard_bytes=500) == brute_force(rows, 100)
+
+
 def test_the_edges_of_a_repeat(spark):
     text = prose(7, 100)
     rows = enumerate([text[:60], text[60:160], text[:120], text[60:159], text[60:160]], 1)
