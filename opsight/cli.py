@@ -34,10 +34,10 @@ def _jobs_in(package: ModuleType) -> Iterator[Job]:
 JOBS = {job.__name__: job for package in (plans, streaming) for job in _jobs_in(package)}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run the job that the arguments name, show its first rows, and return the exit status."""
-    options = build_parser(datetime.now(UTC)).parse_args(arguments)
-    job = JOBS[options.job]
+    options = build_parser(datetime.now(UTC), jobs).parse_args(arguments)
+    job = jobs[options.job]
     parameters = {parameter.name: getattr(options, parameter.name) for parameter in _options(job)}
     result = job(build_session(options.master), **parameters)
     if options.save:
@@ -47,15 +47,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 1 if options.fail_if and not result.where(options.fail_if).isEmpty() else 0
 
 
-def build_parser(now: datetime) -> argparse.ArgumentParser:
+def build_parser(now: datetime, jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser whose subcommands, options and help texts come from the jobs themselves."""
-    parser = argparse.ArgumentParser(prog="opsight", description="Database fleet jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="opsight", description="Run a job on Spark.")
     parser.add_argument("--master", help="Spark master URL, if spark-submit does not set one")
     parser.add_argument("--show", type=int, default=20, help="number of result rows to print")
     parser.add_argument("--save", help="new folder to write the whole result to, as Parquet")
     parser.add_argument("--fail-if", help="exit with status 1 if a row meets this SQL condition")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         text, hints = inspect.getdoc(job), get_type_hints(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in _options(job):
