@@ -88,7 +88,9 @@ def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.select("doc_id", "text", F.size("pii_kinds").alias("n_replaced"), "pii_kinds")
 
 
-def balanced_shards(spark: SparkSession, data_dir: str, map_folder: str | None = None) -> DataFrame:
+def balanced_shards(
+    spark: SparkSession, data_dir: str, *, map_folder: str | None = None
+) -> DataFrame:
     """Each document's place among 24 shards of near-equal bytes; `slot` counts within the shard."""
     docs = read_table(spark, data_dir, "documents")
     slot_map = sharding.rebalance(docs, map_folder or scratch_folder(spark), shards=24)
@@ -145,6 +147,23 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search(index, vectors.where(F.col("vec_id") % 20 == 0), neighbours=20)
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        balanced_shards,
+        benchmark_contamination,
+        bpe_round_trip,
+        language_model_scores,
+        language_predictions,
+        minhash_components,
+        nearest_neighbours,
+        pii_pseudonyms,
+        suffix_array_dedup,
+        toxicity_scores,
+    )
+}
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A row without `doc_id` is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
