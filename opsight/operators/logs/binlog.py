@@ -13,7 +13,6 @@ from opsight.functions.lists import collect_in_order, join_in_order
 from opsight.functions.literals import decode
 from opsight.functions.text import extract, extract_number, skip_chars
 from opsight.functions.times import LOG_TIME, parse_log_time, seconds_between
-from opsight.operators.joins import attach
 from opsight.operators.logs.lines import FILE, LINE, in_line_order
 from opsight.operators.ordered import OrderedGroups, last_seen, lead, next_seen
 
@@ -224,7 +223,7 @@ def transaction_texts(lines: DataFrame, starts: DataFrame) -> DataFrame:
     `starts` has a file and a `pos`. Starts whose offset or commit is missing give no row.
     """
     commit_line = F.when(F.col("line") == COMMIT_LINE, F.col("line_no"))
-    wanted = attach(lines, starts.select(*FILE).distinct(), FILE, spread="line_no", how="semi")
+    wanted = lines.join(starts.select(*FILE).distinct(), FILE, "left_semi")
     placed = in_line_order(lines).scan(wanted, commit_line=next_seen(commit_line))
     spans = (
         placed.withColumn("pos", event_offset())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from opsight.functions.times import instant
 from opsight.operators.backups import durations, inventory, retention, runs
-from opsight.operators.joins import attach, stack
+from opsight.operators.joins import stack
 from opsight.operators.logs.lines import FILE, listed_logs
 from opsight.operators.monitoring import health, replication
 from opsight.plans.defaults import AS_OF, TODAY
@@ -162,7 +162,7 @@ def binlog_backup_run(
     backups, logs = _inventory(fleet, store), listed_logs(fleet["file_listings"], now.date())
     starts = runs.log_backup_starts(backups, reset)
     pending = spool(runs.pending_logs(logs, starts))
-    lines = attach(fleet["binlog_lines"], pending.select(*FILE), FILE, spread="line_no", how="semi")
+    lines = fleet["binlog_lines"].join(pending.select(*FILE), FILE, "left_semi")
     lines = materialize(lines.distinct())
     new_rows = runs.log_backup_rows(pending, lines, f"{store.root}/saved_logs", now)
     baseless = logs.select("instance_id").distinct().join(starts, "instance_id", "left_anti")
