@@ -23,3 +23,8 @@ def test_the_index_guard_does_not_broadcast_the_catalog(spark, tmp_path):
     data = script_fleet(tmp_path, "DELETE FROM bookings WHERE booking_id = 1;")
     assert not broadcast_by(spark, script_checks.change_index_guard, data)
     assert rows_of(script_checks.change_index_guard(spark, data), "verdict") == [("indexed",)]
+
+
+def test_the_statement_guard_does_not_broadcast_the_catalog(spark, tmp_path):
+    data = script_fleet(tmp_path, "DELETE FROM bookings;")
+    assert not broadcast_by(spark, script_checks.change_statement_guard, data)
