@@ -7,10 +7,24 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from opsight.plans import script_checks
 from opsight.plans.defaults import BOOKINGS
+from opsight.sources.files import Files
+from opsight.sources.layouts import Layout
+from opsight.sources.store import Store
 from tests.support.plans import broadcast_by
-from tests.support.tables import booking, catalog_entry, instance, rows_of, script, write_fleet
+from tests.support.tables import (
+    assert_same_rows,
+    booking,
+    catalog_entry,
+    instance,
+    rows_of,
+    script,
+    write_fleet,
+)
 
 
 def script_fleet(folder: Path, text: str) -> str:
@@ -33,3 +47,44 @@ def test_the_statement_guard_does_not_broadcast_the_catalog(spark, tmp_path):
 def test_finding_insert_keys_does_not_broadcast_the_keys_of_all_tables(spark, tmp_path):
     data = script_fleet(tmp_path, "INSERT INTO bookings (booking_id) VALUES (2);")
     assert "primary_key" not in broadcast_by(spark, script_checks.undo_insert_keys, data)
+
+
+def test_whole_subfolders_are_dropped_without_opening_a_file(spark, out):
+    names = ["p1", "p#2", "a/b", None]
+    listed = [(i, name, i) for i in (1, 2) for name in names]
+    rows = spark.createDataFrame(listed, "i long, p string, n long")
+    store = Store(spark, out)
+    store.save("rows", rows, Layout(by=["i", "p"]))
+    contents = {file: file.read_bytes() for file in Path(out).rglob("part-*")}
+    for file in contents:
+        # Corrupt on purpose: opening the file would stop the job.
+        file.write_bytes(b"not Parquet")
+    with store.transaction() as change:
+        change.delete("rows", rows.where("i = 1").select("p", "i"))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert_same_rows(store.read("rows"), rows.where("i = 2 OR p IS NULL"))
+    assert set(Path(out).rglob("part-*")) == set(contents)
+
+
+@pytest.mark.parametrize("format", ["parquet", "csv", "text"])
+def test_subfolders_are_the_same_on_every_file_system(spark, tmp_path, monkeypatch, format):
+    texts = ["plain", "", None, "a/b=c%#'", ' "雲", \\ ', "two\nlines"]
+    rows = spark.createDataFrame([*enumerate(texts * 2)], "n long, line string")
+    rows = rows.withColumns({"name": F.col("line"), "at": F.timestamp_seconds("n")})
+    if format == "parquet":
+        rows = rows.withColumn("pair", F.when(F.col("n") > 3, F.struct(F.lit(1).alias("one"))))
+    layout = Layout(["name"], ["n"], format)
+
+    def written(folder: Path) -> list:
+        layout.write(rows, str(folder))
+        files = sorted(folder.rglob("part-*"))
+        if format != "parquet":
+            return [(file.parent.name, file.read_bytes()) for file in files]
+        stored = layout.read(spark.read, [str(folder)], rows.schema)[rows.columns]
+        assert stored.orderBy("n").collect() == rows.orderBy("n").collect()
+        return [file.parent.name for file in files]
+
+    mounted = written(tmp_path / "mounted")
+    monkeypatch.setattr(Files, "mounted", lambda files, path: None)
+    assert written(tmp_path / "remote") == mounted
