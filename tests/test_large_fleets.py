@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from opsight.plans import script_checks
+from opsight.plans import changes, script_checks
 from opsight.plans.defaults import BOOKINGS
 from opsight.sources.files import Files
 from opsight.sources.layouts import Layout
@@ -88,3 +88,11 @@ def test_subfolders_are_the_same_on_every_file_system(spark, tmp_path, monkeypat
     mounted = written(tmp_path / "mounted")
     monkeypatch.setattr(Files, "mounted", lambda files, path: None)
     assert written(tmp_path / "remote") == mounted
+
+
+def test_a_script_run_broadcasts_only_what_it_has_measured(spark, tmp_path):
+    data = script_fleet(tmp_path, "DELETE FROM bookings WHERE booking_id = 1;")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    assert not broadcast_by(spark, changes.change_script_run, data)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+    assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
