@@ -96,3 +96,8 @@ def test_a_script_run_broadcasts_only_what_it_has_measured(spark, tmp_path):
     assert not broadcast_by(spark, changes.change_script_run, data)
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
     assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+
+
+def test_the_undo_log_broadcasts_only_what_it_has_measured(spark, tmp_path):
+    data = script_fleet(tmp_path, "DELETE FROM bookings WHERE booking_id = 1;")
+    assert not broadcast_by(spark, changes.change_script_undo, data)
