@@ -5,12 +5,13 @@ All logs and scripts here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from opsight.plans import changes, script_checks
+from opsight.plans import changes, partitions, script_checks
 from opsight.plans.defaults import BOOKINGS
 from opsight.sources.files import Files
 from opsight.sources.layouts import Layout
@@ -25,6 +26,7 @@ from tests.support.tables import (
     script,
     write_fleet,
 )
+from tests.test_partition_jobs import fleet_with
 
 
 def script_fleet(folder: Path, text: str) -> str:
@@ -101,3 +103,14 @@ def test_a_script_run_broadcasts_only_what_it_has_measured(spark, tmp_path):
 def test_the_undo_log_broadcasts_only_what_it_has_measured(spark, tmp_path):
     data = script_fleet(tmp_path, "DELETE FROM bookings WHERE booking_id = 1;")
     assert not broadcast_by(spark, changes.change_script_undo, data)
+
+
+def files_per_subfolder(folder: str) -> set[int]:
+    """How many files, hidden ones included, lie in each innermost subfolder."""
+    return {len(files) for _, subfolders, files in os.walk(folder) if not subfolders}
+
+
+def test_dropping_partitions_writes_no_bookings_again(spark, tmp_path, out):
+    partitions.partition_drop_run(spark, fleet_with(tmp_path), out=out)
+    [version] = Path(out, "bookings").iterdir()
+    assert files_per_subfolder(str(version)) == {1}
