@@ -16,7 +16,7 @@ from opsight.plans.defaults import BOOKINGS
 from opsight.sources.files import Files
 from opsight.sources.layouts import Layout
 from opsight.sources.store import Store
-from tests.support.plans import broadcast_by
+from tests.support.plans import broadcast_by, computed_frames
 from tests.support.tables import (
     assert_same_rows,
     booking,
@@ -114,3 +114,10 @@ def test_dropping_partitions_writes_no_bookings_again(spark, tmp_path, out):
     partitions.partition_drop_run(spark, fleet_with(tmp_path), out=out)
     [version] = Path(out, "bookings").iterdir()
     assert files_per_subfolder(str(version)) == {1}
+
+
+def test_emptying_a_catch_all_reads_no_partition_back(spark, tmp_path, out):
+    data = fleet_with(tmp_path, catch_all_rows=1)
+    with computed_frames(spark) as frames:
+        partitions.catch_all_reorganize(spark, data, out=out, force=True)
+    assert not [file for _, files in frames for file in files if f"{out}/bookings" in file]
