@@ -121,3 +121,8 @@ def test_emptying_a_catch_all_reads_no_partition_back(spark, tmp_path, out):
     with computed_frames(spark) as frames:
         partitions.catch_all_reorganize(spark, data, out=out, force=True)
     assert not [file for _, files in frames for file in files if f"{out}/bookings" in file]
+
+
+def test_a_partition_costs_one_file(spark, tmp_path, out):
+    partitions.partition_row_assignment(spark, fleet_with(tmp_path), out=out)
+    assert files_per_subfolder(f"{out}/bookings") == {1}
