@@ -21,8 +21,9 @@ from opsight.functions.literals import decode, encode
 from opsight.functions.numbers import floor_div
 from opsight.functions.text import ColumnOrName, concat, extract, extract_number
 from opsight.operators.logs.lines import FILE, LINE
-from opsight.session import shuffle_tasks, spool, use_utc
+from opsight.session import list_in_bulk, shuffle_tasks, spool, use_utc
 from opsight.sources.files import Files
+from opsight.sources.subfolders import EMPTY_NAME, write_subfolders
 
 # A longer log is written in stretches of this many lines, each by a task of its own.
 LINES_PER_STRETCH = 250_000
@@ -35,7 +36,6 @@ _COMPRESSED = r"\.(?:gz|bz2)\z"
 _LISTED = "listed"
 _NAMES = "_names/table"
 _LONGEST_NAME, _SHORTENED = 200, "~~"
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -61,6 +61,7 @@ def read_log_folder(
     which saves storing their text on the way.
     """
     use_utc(spark)
+    list_in_bulk(spark)
     text = _text_splits(spark.read, folder)
     if files is not None:
         instance_id, path = locate(spark, folder, "path")
@@ -74,6 +75,7 @@ def read_log_folder(
 def follow_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the text of the logs that appear in the folder, for `read_parts`."""
     use_utc(spark)
+    list_in_bulk(spark)
     return _text_splits(spark.readStream, folder)
 
 
@@ -86,7 +88,9 @@ def read_parts(text: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     outside an instance's folder are ignored, as is the compressed twin of a plain file.
     """
     spark, split = text.sparkSession, ["path", "split_start"]
-    lines = spool(text.withColumn("line_id", F.monotonically_increasing_id()))
+    # Spark would start a task, and spool a file, for every few small logs.
+    tasks = max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    lines = spool(text.withColumn("line_id", F.monotonically_increasing_id()).coalesce(tasks))
     instance_id, path = locate(spark, folder, "path")
     part = [
         instance_id,
@@ -167,8 +171,7 @@ def write_log_folder(lines: DataFrame, folder: str, compression: str = "none") -
     )
     if not (names := shortened_names(lines)).isEmpty():
         names.write.mode("append").parquet(f"{folder}/{_NAMES}")
-    writer = stretches.select(*FILE, "line").write.mode("append").partitionBy(*FILE)
-    writer.text(folder, compression=compression, lineSep="\n")
+    write_subfolders(stretches.select(*FILE, "line"), folder, FILE, "text", compression)
 
 
 def _text_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -185,7 +188,7 @@ def _text_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
 
 def _log_name(path: Column) -> Column:
     """The name that a path below an instance's folder tells, which may be a shortened one."""
-    encoded = F.replace(F.regexp_extract(path, _PART, 1), F.lit(_EMPTY_NAME), F.lit(""))
+    encoded = F.replace(F.regexp_extract(path, _PART, 1), F.lit(EMPTY_NAME), F.lit(""))
     return (
         F.when(~path.rlike(_PART), F.regexp_replace(path, _COMPRESSED, ""))
         .when(encoded.contains(_SHORTENED), encoded)

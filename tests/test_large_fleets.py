@@ -9,19 +9,23 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsight.plans import changes, partitions, script_checks
 from opsight.plans.defaults import BOOKINGS
 from opsight.sources.files import Files
 from opsight.sources.layouts import Layout
+from opsight.sources.log_files import read_log_folder, write_log_folder
 from opsight.sources.store import Store
-from tests.support.plans import broadcast_by, computed_frames
+from tests.support.plans import broadcast_by, computed_frames, stage_widths
 from tests.support.tables import (
     assert_same_rows,
     booking,
     catalog_entry,
+    frame,
     instance,
+    numbered,
     rows_of,
     script,
     write_fleet,
@@ -126,3 +130,19 @@ def test_emptying_a_catch_all_reads_no_partition_back(spark, tmp_path, out):
 def test_a_partition_costs_one_file(spark, tmp_path, out):
     partitions.partition_row_assignment(spark, fleet_with(tmp_path), out=out)
     assert files_per_subfolder(f"{out}/bookings") == {1}
+
+
+def many_logs(spark, folder: str) -> DataFrame:
+    rows = [row for number in range(600) for row in numbered(["a", "b"], "it's", number)]
+    write_log_folder(lines := frame(spark, "binlog_lines", rows), folder)
+    return lines
+
+
+def test_many_small_logs_are_listed_and_read_by_few_tasks(spark, out):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    lines = many_logs(session, out)
+    with stage_widths(session) as widths:
+        assert_same_rows(read_log_folder(session, out), lines)
+    assert max(widths) <= max(64, spark.sparkContext.defaultParallelism)
