@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from opsight.functions.literals import decode, encode
 from opsight.functions.numbers import floor_div
-from opsight.functions.text import ColumnOrName, concat, extract, extract_number
+from opsight.functions.text import ColumnOrName, concat, extract, extract_number, is_among
 from opsight.operators.logs.lines import FILE, LINE
 from opsight.session import list_in_bulk, shuffle_tasks, spool, use_utc
 from opsight.sources.files import Files
@@ -64,8 +64,7 @@ def read_log_folder(
     list_in_bulk(spark)
     text = _text_splits(spark.read, folder)
     if files is not None:
-        instance_id, path = locate(spark, folder, "path")
-        text = text.where(F.concat_ws("/", instance_id, _log_name(path)).isin(_wanted(files)))
+        text = text.where(_is_wanted(folder, files))
     if needed is not None:
         text = text.withColumn("line", F.when(needed, F.col("line")).otherwise(""))
     lines, parts = read_parts(text, folder)
@@ -196,10 +195,27 @@ def _log_name(path: Column) -> Column:
     )
 
 
-def _wanted(files: DataFrame) -> list[str]:
-    """Both spellings of each log, for pruning the list of files that Spark holds anyway."""
-    names = F.explode(F.array_distinct(F.array("file_name", encoded_name())))
-    return [f"{instance}/{name}" for instance, name in files.select("instance_id", names).collect()]
+def _is_wanted(folder: str, files: DataFrame) -> Column:
+    """A test of `path` that prunes the list of files that Spark holds anyway.
+
+    Spark repeats the test on every line, so names are decoded beforehand, once per file. The test
+    lists the wanted files or the others, whichever are fewer.
+    """
+    spark = files.sparkSession
+    spellings = F.explode(F.array_distinct(F.array("file_name", encoded_name())))
+    wanted = files.select("instance_id", spellings, F.lit(True)).toDF(*FILE, "is_wanted")
+    instance_id, path = locate(spark, folder, "path")
+    listed = spool(
+        spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        .select(F.col("_metadata.file_path").alias("path"))
+        .coalesce(shuffle_tasks(spark))
+        .withColumns({"instance_id": instance_id, "file_name": _log_name(path)})
+        .join(wanted.distinct().hint("merge"), FILE, "left")
+    )
+    chosen, others = listed.where("is_wanted"), listed.where("is_wanted IS NULL")
+    fewer = min(chosen, others, key=lambda paths: paths.count())
+    is_listed = is_among("path", fewer.select("path").toArrow()["path"].to_pylist())
+    return is_listed if fewer is chosen else ~is_listed
 
 
 def _with_full_names(parts: DataFrame, folder: str) -> DataFrame:

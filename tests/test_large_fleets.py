@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from opsight.plans import changes, partitions, script_checks
 from opsight.plans.defaults import BOOKINGS
+from opsight.sources import log_files
 from opsight.sources.files import Files
 from opsight.sources.layouts import Layout
 from opsight.sources.log_files import read_log_folder, write_log_folder
@@ -146,3 +148,11 @@ def test_many_small_logs_are_listed_and_read_by_few_tasks(spark, out):
     with stage_widths(session) as widths:
         assert_same_rows(read_log_folder(session, out), lines)
     assert max(widths) <= max(64, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("wanted", [0, 1, 599, 600])
+def test_choosing_logs_lists_the_wanted_or_the_others(spark, out, monkeypatch, wanted):
+    chosen = many_logs(spark, out).where(F.col("instance_id") < wanted)
+    monkeypatch.setattr(log_files, "is_among", listing := Mock(wraps=log_files.is_among))
+    assert_same_rows(read_log_folder(spark, out, chosen), chosen)
+    assert len(listing.call_args.args[1]) == min(wanted, 600 - wanted)
