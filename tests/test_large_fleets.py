@@ -156,3 +156,11 @@ def test_choosing_logs_lists_the_wanted_or_the_others(spark, out, monkeypatch, w
     monkeypatch.setattr(log_files, "is_among", listing := Mock(wraps=log_files.is_among))
     assert_same_rows(read_log_folder(spark, out, chosen), chosen)
     assert len(listing.call_args.args[1]) == min(wanted, 600 - wanted)
+
+
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_a_long_log_costs_one_file(spark, out, compression):
+    lines = frame(spark, "binlog_lines", numbered(list(map(str, range(25_000))), "db.1"))
+    write_log_folder(lines, out, compression)
+    assert files_per_subfolder(out) == {1}
+    assert_same_rows(read_log_folder(spark, out), lines)
