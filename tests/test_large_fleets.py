@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.plans import changes, partitions, script_checks
+from opsight.plans import changes, loads, partitions, script_checks
 from opsight.plans.defaults import BOOKINGS
 from opsight.sources import log_files
 from opsight.sources.files import Files
@@ -164,3 +164,9 @@ def test_a_long_log_costs_one_file(spark, out, compression):
     write_log_folder(lines, out, compression)
     assert files_per_subfolder(out) == {1}
     assert_same_rows(read_log_folder(spark, out), lines)
+
+
+def test_a_rewritten_dump_costs_one_file(spark, out):
+    lines = frame(spark, "binlog_lines", numbered(["-- nothing to rewrite"], "crm.sql"))
+    loads.dump_engine_migration(spark, lines, out=out)
+    assert files_per_subfolder(f"{out}/dumps") == {1}
