@@ -16,9 +16,9 @@ from opsight.operators.joins import attach, stack
 from opsight.operators.logs.lines import LINE
 from opsight.operators.logs.positions import locate_times
 from opsight.operators.monitoring import replication
-from opsight.operators.tables import ROW, ApplicationTable, overlay
+from opsight.operators.tables import ROW, ApplicationTable, names_any, overlay
 from opsight.plans.defaults import AS_OF, BOOKINGS, COPIED_TABLES, TODAY
-from opsight.session import materialize, spool, spool_all
+from opsight.session import materialize, measured_broadcasts, spool, spool_all
 from opsight.sources.fleet import Fleet
 from opsight.sources.layouts import Layout
 from opsight.sources.store import Store
@@ -123,12 +123,14 @@ def replay_conflict_check(
     Changes that are not clean go to `conflicts`, and each instance's first fatal one to `aborts`.
     """
     fleet = Fleet(spark, data_dir)
-    lines, known = fleet["binlog_lines"], fleet["catalog_tables"].select(*TABLE)
+    lines = fleet["binlog_lines"]
+    known = fleet["catalog_tables"].where(names_any(tables)).select(*TABLE)
     files = replay.needed_files(lines, replay.snapshots(fleet["instances"]))
     logged = replay.logged_changes(tables, lines, files)
     logged = spool(attach(logged, known, TABLE, spread="line_no", how="semi"))
     tried = [trials.conflicts(t, fleet[t.copy], replay.typed_changes(t, logged)) for t in tables]
-    outcomes = spool(stack(*tried))
+    with measured_broadcasts(spark):
+        outcomes = spool(stack(*tried))
     with Store(spark, out).transaction() as change:
         change.replace("conflicts", outcomes.where(F.col("outcome") != trials.CLEAN))
         change.replace("aborts", trials.first_aborts(outcomes))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.plans import changes, loads, partitions, script_checks
+from opsight.plans import changes, loads, partitions, restores, script_checks
 from opsight.plans.defaults import BOOKINGS
 from opsight.sources import log_files
 from opsight.sources.files import Files
@@ -170,3 +170,11 @@ def test_a_rewritten_dump_costs_one_file(spark, out):
     lines = frame(spark, "binlog_lines", numbered(["-- nothing to rewrite"], "crm.sql"))
     loads.dump_engine_migration(spark, lines, out=out)
     assert files_per_subfolder(f"{out}/dumps") == {1}
+
+
+def test_trying_a_replay_broadcasts_neither_copies_nor_catalog(spark, tmp_path):
+    copied = instance(snapshot_log={"file": "db.000001", "pos": 4})
+    entry = catalog_entry("shop.bookings", BOOKINGS.columns, ["booking_id"])
+    tables = {"instances": [copied], "bookings": [booking(1)], "catalog_tables": [entry]}
+    data = write_fleet(tmp_path, binlog_lines=numbered(["BEGIN"], "db.000001"), **tables)
+    assert not broadcast_by(spark, restores.replay_conflict_check, data) & {"copied", "table_name"}
