@@ -23,6 +23,7 @@ from opsight.sources.store import Store
 from tests.support.plans import broadcast_by, computed_frames, stage_widths
 from tests.support.tables import (
     assert_same_rows,
+    backup,
     booking,
     catalog_entry,
     frame,
@@ -178,3 +179,11 @@ def test_trying_a_replay_broadcasts_neither_copies_nor_catalog(spark, tmp_path):
     tables = {"instances": [copied], "bookings": [booking(1)], "catalog_tables": [entry]}
     data = write_fleet(tmp_path, binlog_lines=numbered(["BEGIN"], "db.000001"), **tables)
     assert not broadcast_by(spark, restores.replay_conflict_check, data) & {"copied", "table_name"}
+
+
+def test_a_restore_plan_costs_one_file(spark, tmp_path, out):
+    asking = instance(restore_requests=[{"backup_id": "full"}] * 2)
+    data = write_fleet(tmp_path, instances=[asking], backup_history=[backup("full", "2024-07-01")])
+    steps = restores.restore_chain_plan(spark, data, out=out)
+    assert rows_of(steps, "request_no", "uuid") == [(1, "full"), (2, "full")]
+    assert files_per_subfolder(f"{out}/plans") == {1}
