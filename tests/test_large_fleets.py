@@ -6,6 +6,7 @@ All logs and scripts here are made up for the tests.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -20,6 +21,7 @@ from opsight.sources.files import Files
 from opsight.sources.layouts import Layout
 from opsight.sources.log_files import read_log_folder, write_log_folder
 from opsight.sources.store import Store
+from opsight.streaming import text_logs
 from tests.support.plans import broadcast_by, computed_frames, stage_widths
 from tests.support.tables import (
     assert_same_rows,
@@ -187,3 +189,13 @@ def test_a_restore_plan_costs_one_file(spark, tmp_path, out):
     steps = restores.restore_chain_plan(spark, data, out=out)
     assert rows_of(steps, "request_no", "uuid") == [(1, "full"), (2, "full")]
     assert files_per_subfolder(f"{out}/plans") == {1}
+
+
+def test_a_batch_of_many_logs_is_spooled_in_few_files_and_not_broadcast(spark, tmp_path, out):
+    lines = many_logs(spark, logs := str(tmp_path / "logs"))
+    with computed_frames(spark) as frames:
+        assert_same_rows(text_logs.stream_log_ingest(spark, logs, out), lines)
+    assert not any("line" in columns for columns, _ in frames)
+    files = {file for _, files in frames for file in files if logs not in file}
+    spools = Counter(file.rpartition("/")[0] for file in files)
+    assert max(spools.values()) <= max(8, spark.sparkContext.defaultParallelism)
