@@ -199,3 +199,10 @@ def test_a_batch_of_many_logs_is_spooled_in_few_files_and_not_broadcast(spark, t
     files = {file for _, files in frames for file in files if logs not in file}
     spools = Counter(file.rpartition("/")[0] for file in files)
     assert max(spools.values()) <= max(8, spark.sparkContext.defaultParallelism)
+
+
+def test_a_new_archive_is_not_read_back(spark, tmp_path, out):
+    data = fleet_with(tmp_path, archived_booking_id=1)
+    report = partitions.partition_archive_run(spark, data, out=out)
+    assert rows_of(report, "copied_rows", "archive_rows") == [(2, 3)]
+    assert not [file for file in report.inputFiles() if f"{out}/archive" in file]
