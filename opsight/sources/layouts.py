@@ -12,13 +12,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 from opsight.functions.text import concat
 from opsight.operators.ordered import OrderedGroups
 from opsight.session import shuffle_tasks
-from opsight.sources.subfolders import write_subfolders
+from opsight.sources.files import Files
 
 # The column in which `Layout.read` tells the URL of each row's file.
 SOURCE_FILE = "_source_file"
 
 _PLAIN_NAME = r"\A(?!__)[\w.#~@+-]{1,230}\z"
 
+# On a mounted file system, a checksum beside each part costs Hadoop a process of its own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -44,7 +50,10 @@ class Layout:
             rows = rows.withColumns(_as_folder_name(name))
         if self.by or self.order:
             rows = self._distribute(rows).sortWithinPartitions(*self.by, *self.order)
-        write_subfolders(rows.select(*columns), folder, self.by, self.format)
+        writer = rows.select(*columns).write.partitionBy(*self.by)
+        if self.by and Files(rows.sparkSession).mounted(folder):
+            writer = writer.options(**_NO_CHECKSUM_FILES)
+        writer.format(self.format).option("header", True).save(folder)
 
     def subfolders(self, keys: DataFrame) -> set[str]:
         """The unescaped paths of the Parquet subfolders for these values of all of `by`."""

@@ -170,7 +170,7 @@ def write_log_folder(lines: DataFrame, folder: str, compression: str = "none") -
     )
     if not (names := shortened_names(lines)).isEmpty():
         names.write.mode("append").parquet(f"{folder}/{_NAMES}")
-    write_subfolders(stretches.select(*FILE, "line"), folder, FILE, "text", compression)
+    write_subfolders(stretches.select(*FILE, "line"), folder, FILE, compression)
 
 
 def _text_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Writing rows into a subfolder per group, named as by `DataFrameWriter.partitionBy`.
+"""Writing text into a subfolder per group, named as by `DataFrameWriter.partitionBy`.
 
 On a mounted file system, Hadoop without its native library starts a process for every folder, file
-and checksum, and then moves the files into place from one thread. With a subfolder per partition or
+and checksum, and then moves the files into place from one thread. With a subfolder per
 log of a fleet, that takes far longer than the data. There the tasks write their files with Arrow;
 any other file system gets the same subfolders from Spark's writer.
 """
@@ -18,9 +18,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsight.sources.files import Files
@@ -29,63 +28,33 @@ from opsight.sources.files import Files
 EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 _ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-_ENDINGS = {
-    ("parquet", None): "snappy.parquet",
-    ("csv", None): "csv",
-    ("text", None): "txt",
-    ("text", "none"): "txt",
-    ("text", "gzip"): "txt.gz",
-}
+_ENDINGS = {"none": "txt", "gzip": "txt.gz"}
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def write_subfolders(
-    rows: DataFrame, folder: str, by: Sequence[str], format: str, compression: str | None = None
-) -> None:
+def write_subfolders(rows: DataFrame, folder: str, by: Sequence[str], compression: str) -> None:
     """Add a part file for each task and group. The rows of a task are sorted by `by`.
 
     Each file appears whole, and a repeated task replaces its own. A job that fails may leave some.
     """
-    root, ending = Files(rows.sparkSession).mounted(folder), _ENDINGS.get((format, compression))
-    if not (by and root and ending):
-        writer = rows.write.options(header=True, lineSep="\n")
-        writer = writer.option("compression", compression) if compression else writer
-        writer.save(folder, format, "append", list(by))
+    root, ending = Files(rows.sparkSession).mounted(folder), _ENDINGS.get(compression)
+    if not (root and ending):
+        writer = rows.write.mode("append").partitionBy(*by)
+        writer.text(folder, compression=compression, lineSep="\n")
         return
-    content = rows.drop(*by)
-    if format == "parquet":
-        stored = [F.col(field.name).cast(field.dataType) for field in content.schema.toNullable()]
-        write = _parquet_writer()
-    else:
-        header = f"{','.join(content.columns)}\n" if format == "csv" else ""
-        stored, write = [_line(content.columns, format)], _text_writer(header, compression)
+    line = F.concat_ws("", "line", F.lit("\n")).cast("binary").alias("line")
+    write = _text_writer(compression)
     Path(root).mkdir(parents=True, exist_ok=True)
     task = _writing_task(root, by, f"{uuid.uuid4().hex[:12]}.{ending}", write)
-    named = rows.select(*(F.col(name).cast("string") for name in by), *stored)
+    named = rows.select(*(F.col(name).cast("string") for name in by), line)
     named.mapInArrow(task, "nothing int").write.save(format="noop", mode="append")
 
 
-def _line(columns: list[str], format: str) -> Column:
-    text = F.to_csv(F.struct(*columns)) if format == "csv" else F.col(*columns)
-    return F.concat_ws("", text, F.lit("\n")).cast("binary").alias("line")
-
-
 # What runs in tasks is nested, so that it is sent along and executors need not import the library.
-def _parquet_writer() -> Callable[[Path, Batches], None]:
-    def write(path: Path, batches: Batches) -> None:
-        first = next(batches := iter(batches))
-        with open(path, "wb") as file, pq.ParquetWriter(file, first.schema) as writer:
-            for batch in chain([first], batches):
-                writer.write_batch(batch)
-
-    return write
-
-
-def _text_writer(header: str, compression: str | None) -> Callable[[Path, Batches], None]:
+def _text_writer(compression: str) -> Callable[[Path, Batches], None]:
     def write(path: Path, batches: Batches) -> None:
         with gzip.open(path, "wb", 6) if compression == "gzip" else open(path, "wb") as file:
-            file.write(header.encode())
             for batch in batches:
                 lines = pa.ListArray.from_arrays([0, len(batch)], batch["line"])
                 file.write(pc.binary_join(lines, pa.scalar(b"", batch["line"].type))[0].as_buffer())
