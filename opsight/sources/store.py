@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsight.session import concurrently, scratch_folder, spool
+from opsight.functions.text import is_among
+from opsight.session import concurrently, list_in_bulk, scratch_folder, spool
 from opsight.sources.files import Files
 from opsight.sources.layouts import SOURCE_FILE, Layout
 
@@ -115,6 +116,7 @@ class Store:
             schema, layout = StructType.fromJson(table["schema"]), Layout(**table["layout"])
             if not table["data"]:
                 return empty_frame(self.spark, schema.add(SOURCE_FILE, "string"))
+            list_in_bulk(self.spark)
             reader = self.spark.read.options(basePath=f"{self.root}/{table['parent']}")
             self._scans[name] = layout.read(reader, self.folders(name), schema)
         return self._scans[name]
@@ -128,7 +130,7 @@ class Store:
         elif name in change.keys:
             keys, stored = spool(change.keys[name]), self._scan(name)
             if touched := _files_holding(stored, keys):
-                rewritten = stored.where(F.col(SOURCE_FILE).isin(touched)).drop(SOURCE_FILE)
+                rewritten = stored.where(is_among(SOURCE_FILE, touched)).drop(SOURCE_FILE)
                 rows.append(rewritten.join(keys, keys.columns, "left_anti").to(rewritten.schema))
                 files = _relative(table, stored.inputFiles())
                 table["data"] = _paths_without(table, files, _relative(table, touched))

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsight.functions.text import is_among
 from opsight.plans import changes, loads, partitions, restores, script_checks
 from opsight.plans.defaults import BOOKINGS
 from opsight.sources import log_files
@@ -206,3 +207,19 @@ def test_a_new_archive_is_not_read_back(spark, tmp_path, out):
     report = partitions.partition_archive_run(spark, data, out=out)
     assert rows_of(report, "copied_rows", "archive_rows") == [(2, 3)]
     assert not [file for file in report.inputFiles() if f"{out}/archive" in file]
+
+
+def test_a_change_on_every_instance_costs_one_file_each(spark, out):
+    rows = spark.range(200).withColumn("instance_id", F.col("id") % 100)
+    store = Store(spark, out)
+    store.save("rows", rows, Layout(by=["instance_id"]))
+    with store.transaction() as change:
+        change.delete("rows", spark.range(100))
+    assert_same_rows(store.read("rows"), rows.where("id >= 100"))
+    assert files_per_subfolder(f"{out}/rows") == {1}
+
+
+def test_any_text_is_found_among_many(spark):
+    texts = ["plain", "", "it's", "back\\slash", "${spark.master}", "雲"]
+    rows = spark.createDataFrame([(text,) for text in [*texts, "other"]], "text string")
+    assert_same_rows(rows.where(is_among("text", texts)), [(text,) for text in texts])
