@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame
 
 def broadcast_columns(rows: DataFrame) -> set[str]:
     """The columns that Spark plans to broadcast before it has measured anything."""
+    return exchanged_columns(rows, "BroadcastExchange")
+
+
+def exchanged_columns(rows: DataFrame, exchange: str) -> set[str]:
+    """The columns that pass through exchanges of one kind in Spark's first plan."""
     names, nodes = set(), [rows._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         if node.nodeName() == "AdaptiveSparkPlan":
             nodes.append(node.initialPlan())
-        if node.nodeName() == "BroadcastExchange":
+        if node.nodeName() == exchange:
             names.update(node.schema().fieldNames())
         children = node.children()
         nodes.extend(children.apply(place) for place in range(children.size()))
