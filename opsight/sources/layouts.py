@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from opsight.functions.text import concat
 from opsight.operators.ordered import OrderedGroups
 from opsight.session import shuffle_tasks
+from opsight.sources import mounted
 from opsight.sources.files import Files
 
 # The column in which `Layout.read` tells the URL of each row's file.
@@ -19,11 +20,8 @@ SOURCE_FILE = "_source_file"
 
 _PLAIN_NAME = r"\A(?!__)[\w.#~@+-]{1,230}\z"
 
-# On a mounted file system, a checksum beside each part costs Hadoop a process of its own.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# Parquet allocates a page for every file. The usual megabyte costs more than a small file's rows.
+_SMALL_PAGES = {"parquet.page.size": 64 * 2**10}
 
 
 @dataclass(frozen=True)
@@ -51,8 +49,10 @@ class Layout:
         if self.by or self.order:
             rows = self._distribute(rows).sortWithinPartitions(*self.by, *self.order)
         writer = rows.select(*columns).write.partitionBy(*self.by)
+        if self.by and self.format == "parquet":
+            writer = writer.options(**_SMALL_PAGES)
         if self.by and Files(rows.sparkSession).mounted(folder):
-            writer = writer.options(**_NO_CHECKSUM_FILES)
+            writer = writer.options(**mounted.writer_options(rows.sparkSession))
         writer.format(self.format).option("header", True).save(folder)
 
     def subfolders(self, keys: DataFrame) -> set[str]:

@@ -5,9 +5,16 @@ All logs, dumps and scripts here are made up for the tests.
 
 from __future__ import annotations
 
+import stat
+from collections import Counter
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
 from opsight.operators.changes import guards, scripts
 from opsight.plans import script_checks
 from opsight.sources.fleet import Fleet
+from opsight.sources.layouts import Layout
 from tests.support import plans, tables
 from tests.test_large_fleets import script_fleet
 
@@ -25,3 +32,15 @@ def test_verdicts_shuffle_only_the_names_of_columns_and_keys(spark, tmp_path):
 def test_finding_insert_keys_broadcasts_neither_statements_nor_replies(spark, tmp_path):
     data = script_fleet(tmp_path, "INSERT INTO bookings (booking_id) VALUES (2), (3);")
     assert not plans.broadcast_by(spark, script_checks.undo_insert_keys, data)
+
+
+def test_subfolders_get_their_permissions_without_a_process_each(spark, out):
+    session = spark.newSession()
+    session.conf.set("fs.permissions.umask-mode", "027")
+    # Hadoop starts a thread to read the errors of each process that it runs.
+    threads = spark._jvm.java.lang.Thread
+    before = threads().getId()
+    Layout(by=["part"]).write(session.range(400).withColumn("part", F.col("id")), out)
+    assert threads().getId() - before < 400
+    modes = Counter(stat.S_IMODE(path.stat().st_mode) for path in Path(out).rglob("part*"))
+    assert modes == {0o750: 400, 0o640: 400}
