@@ -21,7 +21,7 @@ from opsight.functions.literals import decode, encode
 from opsight.functions.numbers import floor_div
 from opsight.functions.text import ColumnOrName, concat, extract, extract_number, is_among
 from opsight.operators.logs.lines import FILE, LINE
-from opsight.session import list_in_bulk, shuffle_tasks, spool, use_utc
+from opsight.session import list_in_bulk, packed_by_size, shuffle_tasks, spool, use_utc
 from opsight.sources.files import Files
 from opsight.sources.subfolders import EMPTY_NAME, write_subfolders
 
@@ -67,8 +67,11 @@ def read_log_folder(
         text = text.where(_is_wanted(folder, files))
     if needed is not None:
         text = text.withColumn("line", F.when(needed, F.col("line")).otherwise(""))
-    lines, parts = read_parts(text, folder)
-    return number_lines(lines, with_offsets(parts)).select(*LINE, "line")
+    with packed_by_size(spark):
+        lines, splits = _read_splits(text, folder)
+    offsets = with_offsets(_parts(splits)).drop("size")
+    placed = _with_places(lines, spool(splits.join(offsets.hint("merge"), PART)))
+    return placed.select(*FILE, _line_no(), "line")
 
 
 def follow_log_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,30 +89,8 @@ def read_parts(text: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     So places do not depend on the division, and no log is ever sorted or held by one task. Files
     outside an instance's folder are ignored, as is the compressed twin of a plain file.
     """
-    spark, split = text.sparkSession, ["path", "split_start"]
-    # Spark would start a task, and spool a file, for every few small logs.
-    tasks = max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
-    lines = spool(text.withColumn("line_id", F.monotonically_increasing_id()).coalesce(tasks))
-    instance_id, path = locate(spark, folder, "path")
-    part = [
-        instance_id,
-        _log_name(path),
-        F.regexp_extract(path, _PART, 2),
-        F.coalesce(extract_number(path, _PART, 3), F.lit(0)),
-    ]
-    so_far = F.sum("size").over(Window.partitionBy(*PART).orderBy(*split))
-    twins = Window.partitionBy(F.regexp_replace("path", _COMPRESSED, ""))
-    splits = spool(
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("size"), F.max("line_id").alias("last_id"))
-        .withColumns(dict(zip(PART, part), first_twin=F.min("path").over(twins)))
-        .where("instance_id IS NOT NULL AND path = first_twin")
-        .transform(_with_full_names, folder)
-        .withColumn("shift", so_far - F.col("last_id"))
-    )
-    place = (F.col("line_id") + F.col("shift")).alias("place")
-    placed = lines.join(splits, split).select(*PART, place, "listed_no", "line")
-    return placed, splits.groupBy(*PART).agg(F.sum("size").alias("size"))
+    lines, splits = _read_splits(text, folder)
+    return _with_places(lines, splits).select(*PART, "place", "listed_no", "line"), _parts(splits)
 
 
 def with_offsets(parts: DataFrame) -> DataFrame:
@@ -121,8 +102,7 @@ def with_offsets(parts: DataFrame) -> DataFrame:
 
 def number_lines(lines: DataFrame, parts: DataFrame) -> DataFrame:
     """Add `line_no` to the lines of `read_parts`, given their parts `with_offsets`."""
-    number = F.coalesce("listed_no", F.col("offset") + F.col("place"))
-    return lines.join(parts, PART).select(*lines.columns, number.alias("line_no"))
+    return lines.join(parts, PART).select(*lines.columns, _line_no())
 
 
 def locate(spark: SparkSession, folder: str, file_url: ColumnOrName) -> tuple[Column, Column]:
@@ -146,7 +126,9 @@ def encoded_name() -> Column:
 
 def shortened_names(lines: DataFrame) -> DataFrame:
     """The `short_name` and `full_name` of the logs whose name `encoded_name` has to shorten."""
-    names = lines.select("file_name").distinct().select(encoded_name(), "file_name")
+    # Spark tests every line. Encoding at most triples a name, which rules out most at a glance.
+    long = lines.where(F.octet_length("file_name") > _LONGEST_NAME // 3)
+    names = long.select("file_name").distinct().select(encoded_name(), "file_name")
     return names.toDF("short_name", "full_name").where(F.col("short_name").contains(_SHORTENED))
 
 
@@ -161,16 +143,22 @@ def write_log_folder(lines: DataFrame, folder: str, compression: str = "none") -
     has_mark = (number == first) & line.startswith(_BYTE_ORDER_MARK)
     text = F.when(~is_plain, F.concat_ws("\t", number, encode(line)))
     text = text.when(has_mark, concat(_BYTE_ORDER_MARK, line)).otherwise(line)
+    # One sort finds the repeats and orders the text. A stretch's first line encodes its name.
+    numbered, previous = F.struct(number, line), F.col("previous")
+    name = F.max(F.when(previous.isNull(), encoded_name())).over(stretch)
     stretches = (
         lines.select(*LINE, "line", floor_div(number - 1, LINES_PER_STRETCH).alias("block"))
         .repartition(shuffle_tasks(lines.sparkSession), *FILE, "block")
-        .distinct()
-        .withColumns({"file_name": F.concat_ws("@", encoded_name(), ending), "line": text})
-        .sortWithinPartitions(*LINE)
+        .withColumn("previous", F.lag(numbered).over(stretch.orderBy(number, line)))
+        .where(~previous.eqNullSafe(numbered))
+        .withColumns({"name": F.concat_ws("@", name, ending), "text": text})
+        .sortWithinPartitions(*FILE, "block", number)
+        .select("instance_id", "name", number, "text")
+        .toDF(*LINE, "line")
     )
     if not (names := shortened_names(lines)).isEmpty():
         names.write.mode("append").parquet(f"{folder}/{_NAMES}")
-    write_subfolders(stretches.select(*FILE, "line"), folder, FILE, compression)
+    write_subfolders(stretches, folder, FILE, compression)
 
 
 def _text_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -185,6 +173,52 @@ def _text_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     )
 
 
+def _read_splits(text: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The lines with their ids, and for each split its `PART` and the ids that it holds."""
+    spark, split = text.sparkSession, ["path", "split_start"]
+    # Spark would start a task, and spool a file, for every few small logs.
+    tasks = max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    ids = {"line_id": F.monotonically_increasing_id(), "split_hash": F.xxhash64(*split)}
+    lines = spool(text.withColumns(ids).coalesce(tasks))
+    instance_id, path = locate(spark, folder, "path")
+    part = [
+        instance_id,
+        _log_name(path),
+        F.regexp_extract(path, _PART, 2),
+        F.coalesce(extract_number(path, _PART, 3), F.lit(0)),
+    ]
+    so_far = F.sum("size").over(Window.partitionBy(*PART).orderBy(*split))
+    twins = Window.partitionBy(F.regexp_replace("path", _COMPRESSED, ""))
+    splits = spool(
+        lines.groupBy(*split, "split_hash")
+        .agg(F.count("*").alias("size"), F.max("line_id").alias("last_id"))
+        .withColumns(dict(zip(PART, part), first_twin=F.min("path").over(twins)))
+        .where("instance_id IS NOT NULL AND path = first_twin")
+        .transform(_with_full_names, folder)
+        .withColumn("shift", so_far - F.col("last_id"))
+        .select(*PART, "split_hash", "size", "last_id", "shift")
+    )
+    return lines.drop(*split), splits
+
+
+def _with_places(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each line with its split and `place`. A hash stands in for the long path; the ids decide."""
+    line_id, last_id = F.col("line_id"), F.col("last_id")
+    return (
+        lines.join(splits, "split_hash")
+        .where(line_id.between(last_id - F.col("size") + 1, last_id))
+        .withColumn("place", line_id + F.col("shift"))
+    )
+
+
+def _parts(splits: DataFrame) -> DataFrame:
+    return splits.groupBy(*PART).agg(F.sum("size").alias("size"))
+
+
+def _line_no() -> Column:
+    return F.coalesce("listed_no", F.col("offset") + F.col("place")).alias("line_no")
+
+
 def _log_name(path: Column) -> Column:
     """The name that a path below an instance's folder tells, which may be a shortened one."""
     encoded = F.replace(F.regexp_extract(path, _PART, 1), F.lit(EMPTY_NAME), F.lit(""))

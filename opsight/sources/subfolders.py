@@ -34,13 +34,14 @@ Batches = Iterable[pa.RecordBatch]
 
 
 def write_subfolders(rows: DataFrame, folder: str, by: Sequence[str], compression: str) -> None:
-    """Add a part file for each task and group. The rows of a task are sorted by `by`.
+    """Add a part file for each task and group. A task holds each group's lines in order, unmixed.
 
     Each file appears whole, and a repeated task replaces its own. A job that fails may leave some.
     """
     root, ending = Files(rows.sparkSession).mounted(folder), _ENDINGS.get(compression)
     if not (root and ending):
-        writer = rows.write.mode("append").partitionBy(*by)
+        ordered = rows.sortWithinPartitions(*by, "line_no").select(*by, "line")
+        writer = ordered.write.mode("append").partitionBy(*by)
         writer.text(folder, compression=compression, lineSep="\n")
         return
     line = F.concat_ws("", "line", F.lit("\n")).cast("binary").alias("line")

@@ -8,11 +8,16 @@ from __future__ import annotations
 import stat
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from opsight.operators.changes import guards, scripts
 from opsight.plans import script_checks
+from opsight.sources import log_files
+from opsight.sources.files import Files
 from opsight.sources.fleet import Fleet
 from opsight.sources.layouts import Layout
 from tests.support import plans, tables
@@ -44,3 +49,26 @@ def test_subfolders_get_their_permissions_without_a_process_each(spark, out):
     assert threads().getId() - before < 400
     modes = Counter(stat.S_IMODE(path.stat().st_mode) for path in Path(out).rglob("part*"))
     assert modes == {0o750: 400, 0o640: 400}
+
+
+def test_long_logs_among_many_short_ones_are_read_by_several_tasks(spark, tmp_path):
+    for number in range(300):
+        (folder := tmp_path / str(number)).mkdir()
+        (folder / "db.1").write_text(f"{'x' * 99}\n" * (10_000 if number < 16 else 1))
+    lines = log_files.read_log_folder(spark, str(tmp_path))
+    spooled = [pq.read_metadata(urlparse(url).path).num_rows for url in lines.inputFiles()]
+    assert lines.count() == 160_284
+    assert max(spooled) <= 160_284 * 3 / min(8, spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_logs_keep_their_lines_when_all_paths_hash_alike(spark, out, monkeypatch, is_mounted):
+    monkeypatch.setattr(F, "xxhash64", lambda path, start: F.length(path) * 0)
+    monkeypatch.setattr(log_files, "LINES_PER_STRETCH", 2)
+    if not is_mounted:
+        monkeypatch.setattr(Files, "mounted", lambda files, path: None)
+    rows = [row for n in range(20) for row in tables.numbered([f"c{n}", "b", "a"], f"db.{n}")]
+    log_files.write_log_folder(tables.frame(spark, "binlog_lines", rows[::-1] * 2), out)
+    expected = tables.frame(spark, "binlog_lines", rows)
+    tables.assert_same_rows(log_files.read_log_folder(spark, out), expected)
