@@ -65,7 +65,7 @@ def dump_engine_migration(
     """
     lines = materialize(log_lines(spark, logs))
     parts = materialize(dumps.definition_lines(lines))
-    rewrites = migration.plan_rewrites(parts, wide_from)
+    rewrites = materialize(migration.plan_rewrites(parts, wide_from))
     rewritten = materialize(migration.rewrite(lines, rewrites))
     with Store(spark, out).transaction() as change:
         text = rewritten.withColumns({"file_name": encoded_name(), "line": F.col("new_line")})

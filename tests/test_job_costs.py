@@ -15,11 +15,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsight.operators.changes import guards, scripts
-from opsight.plans import script_checks
+from opsight.operators.loads import migration
+from opsight.plans import loads, script_checks
 from opsight.sources import log_files
 from opsight.sources.files import Files
 from opsight.sources.fleet import Fleet
 from opsight.sources.layouts import Layout
+from opsight.sources.store import Store
 from tests.support import plans, tables
 from tests.test_large_fleets import script_fleet
 
@@ -72,3 +74,18 @@ def test_logs_keep_their_lines_when_all_paths_hash_alike(spark, out, monkeypatch
     log_files.write_log_folder(tables.frame(spark, "binlog_lines", rows[::-1] * 2), out)
     expected = tables.frame(spark, "binlog_lines", rows)
     tables.assert_same_rows(log_files.read_log_folder(spark, out), expected)
+
+
+def test_the_rewrites_of_a_dump_are_worked_out_once(spark, out, monkeypatch):
+    passes, plan_rewrites = spark.sparkContext.accumulator(0), migration.plan_rewrites
+    counted = F.udf(lambda action: passes.add(1) or action).asNondeterministic()
+
+    def noted(*arguments):
+        return plan_rewrites(*arguments).withColumn("action", counted("action"))
+
+    monkeypatch.setattr(migration, "plan_rewrites", noted)
+    dump = ["CREATE TABLE `notes` (", "  `body` varchar(300)", ") ENGINE=InnoDB;"]
+    lines = tables.frame(spark, "binlog_lines", tables.numbered(dump, "crm.sql"))
+    loads.dump_engine_migration(spark, lines, out=out)
+    assert tables.stored_text(Store(spark, out), "dumps") == [dump[0], "  `body` text", dump[2]]
+    assert passes.value == 1
