@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from opsight.operators.changes import guards, scripts
 from opsight.operators.loads import migration
-from opsight.plans import loads, script_checks
+from opsight.plans import loads, restores, script_checks
 from opsight.sources import log_files
 from opsight.sources.files import Files
 from opsight.sources.fleet import Fleet
@@ -89,3 +89,11 @@ def test_the_rewrites_of_a_dump_are_worked_out_once(spark, out, monkeypatch):
     loads.dump_engine_migration(spark, lines, out=out)
     assert tables.stored_text(Store(spark, out), "dumps") == [dump[0], "  `body` text", dump[2]]
     assert passes.value == 1
+
+
+@pytest.mark.parametrize("job", [restores.restore_chain_plan, restores.restore_drill_plan])
+def test_planning_restores_broadcasts_only_what_it_has_measured(spark, tmp_path, job):
+    asking = tables.instance(restore_requests=[{"backup_id": "full"}])
+    history = [tables.backup("full", "2024-07-01")]
+    data = tables.write_fleet(tmp_path, instances=[asking], backup_history=history)
+    assert not plans.broadcast_by(spark, job, data)
