@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsight.operators.joins import stack
 from opsight.operators.logs.lines import FILE, LINE
-from opsight.session import spool
+from opsight.session import measured_broadcasts, packed_by_size, spool
 from opsight.sources import log_files
 from opsight.sources.fleet import LINES_SCHEMA
 from opsight.sources.log_files import PART
@@ -43,5 +43,6 @@ def stream_log_ingest(
         change.append("lines", log_files.number_lines(lines, changed))
         change.append("parts", changed)
 
-    follow(log_files.follow_log_folder(spark, logs), store, "lines", ingest, every=every)
+    with measured_broadcasts(spark), packed_by_size(spark):
+        follow(log_files.follow_log_folder(spark, logs), store, "lines", ingest, every=every)
     return store.read("lines", LINES_SCHEMA).select(*LINE, "line")

@@ -22,6 +22,7 @@ from opsight.sources.files import Files
 from opsight.sources.fleet import Fleet
 from opsight.sources.layouts import Layout
 from opsight.sources.store import Store
+from opsight.streaming import text_logs
 from tests.support import plans, tables
 from tests.test_large_fleets import script_fleet
 
@@ -97,3 +98,12 @@ def test_planning_restores_broadcasts_only_what_it_has_measured(spark, tmp_path,
     history = [tables.backup("full", "2024-07-01")]
     data = tables.write_fleet(tmp_path, instances=[asking], backup_history=history)
     assert not plans.broadcast_by(spark, job, data)
+
+
+def test_ingesting_logs_broadcasts_only_what_it_has_measured(spark, tmp_path, out):
+    logs = str(tmp_path / "logs")
+    for name in ["db.1", "db.2"]:
+        lines = tables.frame(spark, "binlog_lines", tables.numbered(["a", "b"], name))
+        log_files.write_log_folder(lines, logs)
+        assert not plans.broadcast_by(spark, text_logs.stream_log_ingest, logs, out)
+    assert Store(spark, out).read("lines").count() == 4
