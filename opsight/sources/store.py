@@ -141,15 +141,22 @@ class Store:
             table["data"].append(folder)
 
     def _other_subfolders(self, table: dict, keys: DataFrame) -> list[str]:
-        """A table's paths without the subfolders of the keys. No file is opened."""
+        """A table's paths without the subfolders of the keys.
+
+        No file is opened, and only the folders on the way to those subfolders are listed.
+        """
         layout, paths = Layout(**table["layout"]), table["data"]
+        named = layout.subfolders(keys)
+        on_the_way = {folder for name in named for folder in ["", *_lineage(name)[:-1]]}
+
+        def name_of(path: str) -> str:
+            return unquote("/".join(path.split("/")[2 : 2 + len(layout.by)]))
+
         for depth, column in enumerate(layout.by, 1):
-            above = [path for path in paths if path.count("/") == depth]
-            below = [path for path in paths if path.count("/") > depth]
-            paths = below + self._files.subfolders(self.root, above, column)
-        named, levels = layout.subfolders(keys), slice(2, 2 + len(layout.by))
-        removed = [path for path in paths if unquote("/".join(path.split("/")[levels])) in named]
-        return _paths_without(table, paths, removed)
+            above = {p for p in paths if p.count("/") == depth and name_of(p) in on_the_way}
+            others = [path for path in paths if path not in above]
+            paths = others + self._files.subfolders(self.root, above, column)
+        return _paths_without(table, paths, [path for path in paths if name_of(path) in named])
 
     def _commit_file(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}.json"

@@ -54,6 +54,23 @@ def test_subfolders_get_their_permissions_without_a_process_each(spark, out):
     assert modes == {0o750: 400, 0o640: 400}
 
 
+def test_emptying_a_partition_lists_no_other_instance(spark, out, monkeypatch):
+    rows = spark.range(20).withColumns({"outer": F.col("id") % 5, "inner": F.col("id") % 2})
+    store, listed, subfolders = Store(spark, out), [], Files.subfolders
+    store.save("rows", rows, Layout(by=["outer", "inner"]))
+
+    def noted(files: Files, folder: str, paths, name: str) -> list[str]:
+        listed.extend(Path(path).name for path in paths if name == "inner")
+        return subfolders(files, folder, paths, name)
+
+    monkeypatch.setattr(Files, "subfolders", noted)
+    for emptied in ["id = 3", "id IN (4, 8)"]:
+        with store.transaction() as change:
+            change.delete("rows", rows.where(emptied).select("outer", "inner"))
+    assert listed == ["outer=3", "outer=4"]
+    tables.assert_same_rows(store.read("rows"), rows.where("id % 10 NOT IN (3, 4, 8)"))
+
+
 def test_long_logs_among_many_short_ones_are_read_by_several_tasks(spark, tmp_path):
     for number in range(300):
         (folder := tmp_path / str(number)).mkdir()
