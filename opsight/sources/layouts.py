@@ -79,13 +79,18 @@ class Layout:
         return texts if self.format == "parquet" else []
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        """A subfolder is one task's file, unless it is so large that it is cut along the order."""
+        """A subfolder is one task's file, unless it is so large that it is cut along the order.
+
+        Spark moves the tasks' output into place from one thread. Nested subfolders are dealt out by
+        range, so that an outer one mostly comes from one task and moves as a whole.
+        """
         if not self.by:
             return rows.repartitionByRange(*self.order)
         tasks = shuffle_tasks(rows.sparkSession)
         is_hot = OrderedGroups.of(rows, self.by, self.order).is_hot
         if is_hot is None:
-            return rows.repartition(tasks, *self.by)
+            deal_out = rows.repartitionByRange if len(self.by) > 1 else rows.repartition
+            return deal_out(tasks, *self.by)
         place = F.struct(*self.order) if self.order else F.xxhash64(*rows.columns)
         return rows.repartitionByRange(tasks, *self.by, F.when(is_hot, place))
 

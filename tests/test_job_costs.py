@@ -71,6 +71,15 @@ def test_emptying_a_partition_lists_no_other_instance(spark, out, monkeypatch):
     tables.assert_same_rows(store.read("rows"), rows.where("id % 10 NOT IN (3, 4, 8)"))
 
 
+def test_the_partitions_of_an_instance_come_from_one_task_or_two(spark, out):
+    rows = spark.range(400).withColumns({"outer": F.col("id") % 20, "inner": F.col("id")})
+    Layout(by=["outer", "inner"]).write(rows, out)
+    folders = Path(out).glob("outer=*")
+    tasks = [{file.name.split("-")[1] for file in folder.rglob("part-*")} for folder in folders]
+    assert len(tasks) == 20 and max(map(len, tasks)) <= 2
+    assert len(set().union(*tasks)) == 8
+
+
 def test_long_logs_among_many_short_ones_are_read_by_several_tasks(spark, tmp_path):
     for number in range(300):
         (folder := tmp_path / str(number)).mkdir()
