status_sample_report: read the sample files once

Symptom: The report read every hourly sample file three times.
Evidence: Three text scans of 268 tasks and 25,333 records each: to size the instances, to number the samples and to parse the transactions.
Fix: The parsing pass also yields a row for each sample with a body. Its result, without the bodies, is stored once in the shared folder, and sizing, numbering and the report use that.
Effect: at 1 GB of input CPU 863 -> 817 s, shuffle 0.46 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 1.28 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3538 -> 2562 s, shuffle 2.77 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 21.12 -> 7.59 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 256 -> 256 MB; with hot keys, at 1 GB of input CPU 926 -> 830 s, shuffle 0.46 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 1.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -17,6 +17,8 @@ from opsight.operators.ordered import OrderedGroups, lag
 
 DUMP = ["instance_id", "sampled_at"]
 BLOCK = [*DUMP, "block_no"]
+# The `block_no` of a row that stands for the dump itself.
+WHOLE_DUMP = 0
 SECTION = ["instance_id", "section_name"]
 TRANSACTION_FIELDS = [
     "trx_id",
@@ -79,25 +81,35 @@ def sample_counters(dumps: DataFrame) -> DataFrame:
     )
 
 
-def active_blocks(dumps: DataFrame) -> DataFrame:
-    """The text `block`, id and runtime of each active transaction. Repeated dumps stay."""
+def active_blocks(dumps: DataFrame, *, with_dumps: bool = False) -> DataFrame:
+    """The text `block`, id and runtime of each active transaction. Repeated dumps stay.
+
+    `with_dumps` adds an empty row, numbered `WHOLE_DUMP`, for each dump that has a body.
+    """
+    blocks, first_no, is_kept = extract_all("body", _BLOCK), 1, F.col("runtime_secs").isNotNull()
+    if with_dumps:
+        blocks, first_no = F.when(has_body(), F.array_prepend(blocks, None)), WHOLE_DUMP
+        is_kept |= F.col("block_no") == WHOLE_DUMP
     return (
-        dumps.select(*DUMP, F.posexplode(extract_all("body", _BLOCK)).alias("offset", "block"))
+        dumps.select(*DUMP, F.posexplode(blocks).alias("offset", "block"))
         .select(
             *DUMP,
-            (F.col("offset") + 1).alias("block_no"),
+            (F.col("offset") + first_no).alias("block_no"),
             F.regexp_extract("block", _ACTIVE, 1).alias("trx_id"),
             extract_number("block", _ACTIVE, 2).alias("runtime_secs"),
             "block",
         )
-        .where(F.col("runtime_secs").isNotNull())
+        .where(is_kept)
     )
 
 
-def transactions(dumps: DataFrame, fields: Sequence[str] = TRANSACTION_FIELDS) -> DataFrame:
+def transactions(
+    dumps: DataFrame, fields: Sequence[str] = TRANSACTION_FIELDS, *, with_dumps: bool = False
+) -> DataFrame:
     """One row per active transaction and dump. `fields` may also name `lock_info`.
 
     Every field has a pattern of its own, so a missing line never shifts the others.
+    `with_dumps` adds a row for each dump, as in `active_blocks`.
     """
     counts, thread = F.col("count_line"), F.col("thread")
     state = F.when(counts.startswith("L"), "WAITING").when(counts.startswith("R"), "ROLLBACK")
@@ -106,7 +118,7 @@ def transactions(dumps: DataFrame, fields: Sequence[str] = TRANSACTION_FIELDS) -
     lock_lines = extract_all("block", f"{_BY_LINE}^(?:{_LOCK_START}).*")
     client_host, user_name = _client(F.col("thread_words"))
     return (
-        active_blocks(dumps)
+        active_blocks(dumps, with_dumps=with_dumps)
         .withColumn("count_line", extract("block", _COUNT_LINE, 0))
         .withColumn("thread", extract("block", _THREAD_AND_QUERY, 0))
         .withColumn("thread_words", words(F.regexp_extract(thread, _THREAD_AND_QUERY, 2)))

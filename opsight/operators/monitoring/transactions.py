@@ -13,8 +13,8 @@ from opsight.operators.chains import trace_to_roots
 from opsight.operators.monitoring.engine_status import (
     BLOCK,
     DUMP,
+    WHOLE_DUMP,
     active_blocks,
-    has_body,
     transactions,
 )
 from opsight.operators.ordered import OrderedGroups, position
@@ -91,13 +91,17 @@ def grade_statements(dumps: DataFrame, include_idle: bool = False) -> DataFrame:
         .when(locks >= LOCK_WARNING_ROWS, "LOCK_WARNING")
         .when(locks > 0, "OK")
     )
-    fetched = dumps.where(has_body()).select(*DUMP)
-    instances = OrderedGroups.of(dumps, ["instance_id"], ["sampled_at"])
-    numbers = instances.scan(fetched, sample_no=position())
     texts = ["user_name", "query_text", "lock_info"]
+    is_dump = F.col("block_no") == WHOLE_DUMP
+    is_listed = F.coalesce(~F.col("query_text").contains(_SAMPLER_STATEMENT), F.lit(include_idle))
+    # One pass over the bodies finds both the statements and the dumps to number.
+    parsed = transactions(dumps, ["trx_id", "runtime_secs", "row_locks", *texts], with_dumps=True)
+    found = materialize(parsed.where(is_dump | is_listed))
+    fetched = found.where(is_dump).select(*DUMP)
+    instances = OrderedGroups.of(fetched, ["instance_id"], ["sampled_at"])
+    numbers = instances.scan(fetched, sample_no=position())
     return (
-        transactions(dumps, ["trx_id", "runtime_secs", "row_locks", *texts])
-        .where(F.coalesce(~F.col("query_text").contains(_SAMPLER_STATEMENT), F.lit(include_idle)))
+        found.where(~is_dump)
         .join(numbers, DUMP)
         .select(
             *BLOCK,
